@@ -39,6 +39,16 @@ def amount_value(text: str = AMOUNT_TEXT) -> Column:
     return digits.try_cast(f"decimal({_WHOLE_DIGITS + _PLACES}, {_PLACES})")
 
 
+def amount_or_null(text: str = AMOUNT_TEXT) -> Column:
+    """The `amount_value` of a valid amount, and null for any other text."""
+    return F.when(is_valid_amount(text), amount_value(text))
+
+
+def nearest_double(text: str = AMOUNT_TEXT) -> Column:
+    """A valid amount as a double, which is far cheaper to sort and to convert than a decimal."""
+    return F.expr(f"try_cast({text} AS DOUBLE)")
+
+
 def descending_cut_digits(text: str = AMOUNT_TEXT) -> Column:
     """A key that, sorted ascending, puts amounts of equal `amount_value` in descending order.
 

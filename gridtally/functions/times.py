@@ -28,10 +28,9 @@ def utc_hour_start(instant: str) -> Column:
     return F.expr(f"timestamp_micros({_floor_micros(instant, _HOUR)})")
 
 
-def on_utc_dates(instant: str, first: date, last: date) -> Column:
-    """Whether a timestamp falls on the UTC dates ``first`` to ``last``, as a pushable range."""
-    start, end = micros(first - _EPOCH), micros(last - _EPOCH) + _DAY
-    return F.expr(f"{instant} >= timestamp_micros({start}) AND {instant} < timestamp_micros({end})")
+def from_utc_date(instant: str, first: date) -> Column:
+    """Whether a timestamp falls on the UTC date ``first`` or later, in a form that scans can use."""
+    return F.expr(f"{instant} >= timestamp_micros({micros(first - _EPOCH)})")
 
 
 def _floor_micros(instant: str, unit: int) -> str:

@@ -3,29 +3,29 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.times import on_utc_dates, utc_date
+from gridtally.functions.times import utc_date
 from gridtally.grid import FINE_GRID, Grid
-from gridtally.operators.density import cell_counts, relative_density
-from gridtally.operators.feeds import READING_COLUMNS, distinct_readings
+from gridtally.operators.density import block_totals, cell_counts, labelled, with_density_index
+from gridtally.operators.feeds import READING_COLUMNS
 from gridtally.sources.stored import AppendTable, SnapshotTable
 
 log = logging.getLogger(__name__)
 
-_DENSITY_SCHEMA = "ix int, iy int, point_count bigint, added_count bigint, rdi double"
-_READING_SCHEMA = "reading_id bigint, x float, y float, observed_at timestamp"
+_TOTALS = ("point_count", "added_count", "neighbour_total")
+_DENSITY_SCHEMA = f"ix int, iy int, {', '.join(f'{name} bigint' for name in _TOTALS)}, rdi double"
+_READING_SCHEMA = "reading_id bigint, x float, y float, observed_at timestamp, arrived_on date"
 
 
 class DensityStore:
     """The density of a base set of points plus all readings merged into it since.
 
-    New readings go into a ledger first, which is how a resent one is recognised later. Version N
-    of the density covers the ledger up to its version N, so a merge that stopped between the two
-    writes is completed by the next one.
+    New readings go into a ledger first, which is how a resent one is recognised later. There they
+    form one increment per arrival date. Version N of the density holds the first N increments, so
+    none is applied twice, and a merge that stopped half way is completed by the next one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grid: Grid = FINE_GRID) -> None:
@@ -41,33 +41,38 @@ class DensityStore:
         """Store the density of the base points."""
         if self.exists():
             raise FileExistsError("the density store has its base points already")
-        self._publish(cell_counts(points, self._grid).withColumn("added_count", F.lit(0)), 0)
+        counts = cell_counts(points, self._grid).withColumn("added_count", F.lit(0))
+        self._publish(block_totals(counts, self._grid), 0)
 
-    def merge(self, messages: DataFrame) -> None:
-        """Add the readings that have not been merged before, whenever they were observed."""
+    def merge(self, feed: DataFrame) -> None:
+        """Add the readings of the feed that are new, one UTC arrival date after the other."""
         if not self.exists():
             raise FileNotFoundError("create the density store before merging into it")
-        incoming, known = distinct_readings(messages).alias("new"), self._ledger.read().alias("old")
-        same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in READING_COLUMNS))
-        version = max(self._ledger.versions(), default=0) + 1
-        self._ledger.publish(incoming.join(known, same, "left_anti"), version)
-
-        pending = self._ledger.read_versions(range(self._density.versions()[-1] + 1, version + 1))
-        added = cell_counts(pending, self._grid).selectExpr("*", "point_count AS added_count")
-        self._publish(self._density.read().drop("rdi").unionByName(added), version)
-
-    def merge_by_arrival_date(self, feed: DataFrame, since: date = date.min) -> None:
-        """Merge the feed one UTC arrival date at a time, from ``since`` on."""
-        feed = feed.where(on_utc_dates("arrived_at", since, date.max))
-        for (day,) in sorted(feed.select(utc_date("arrived_at")).distinct().collect()):
-            self.merge(feed.where(on_utc_dates("arrived_at", day, day)))
-            log.info("merged the readings that arrived on %s", day)
+        self._ledger.publish(self._new_readings(feed), partition_by=["arrived_on"])
+        applied = self._density.versions()[-1]
+        for version, increment in enumerate(self._ledger.partitions()[applied:], applied + 1):
+            self._apply(self._ledger.read_partition(increment), version)
+            log.info("applied increment %d: %s", version, increment)
 
     def density(self) -> DataFrame:
         """``point_count``, the ``added_count`` from readings and ``rdi`` per occupied ``cell``."""
-        label = self._grid.label().alias("cell")
-        return self._density.read().select(label, "point_count", "added_count", "rdi")
+        occupied = self._density.read().where("point_count > 0")
+        return labelled(occupied.drop("neighbour_total"), self._grid)
 
-    def _publish(self, counts: DataFrame, version: int) -> None:
-        density = relative_density(counts, self._grid)
-        self._density.publish(density.select(*counts.columns, "rdi"), version)
+    def _new_readings(self, feed: DataFrame) -> DataFrame:
+        first_arrival = F.min(utc_date("arrived_at")).alias("arrived_on")
+        readings = feed.groupBy(*READING_COLUMNS).agg(first_arrival).alias("new")
+        same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in READING_COLUMNS))
+        return readings.join(self._ledger.read().alias("old"), same, "left_anti")
+
+    def _apply(self, readings: DataFrame, version: int) -> None:
+        """All stored totals are sums, so only the increment's own counts go to the neighbours."""
+        counts = cell_counts(readings, self._grid).selectExpr("*", "point_count AS added_count")
+        parts = self._density.read_versions([version - 1]).drop("rdi")
+        parts = parts.unionByName(block_totals(counts, self._grid))
+        sums = (F.expr(f"sum({name}) AS {name}") for name in _TOTALS)
+        self._publish(parts.groupBy("ix", "iy").agg(*sums), version)
+
+    def _publish(self, totals: DataFrame, version: int) -> None:
+        density = with_density_index(totals, self._grid)
+        self._density.publish(density.drop("n_neighbours", "neighbour_mean"), version)

@@ -20,11 +20,18 @@ class PointStore:
     def replace(self, points: DataFrame) -> None:
         """Make the points that fit a cell the store's whole content.
 
-        Rebalancing brings each cell's points together, so that there are few files, but splits a
-        crowded cell over several tasks.
+        The points are cut into ranges of equal size by cell and place. That makes few files, each
+        covering a narrow strip, and still spreads a crowded cell or location over many tasks.
         """
-        labelled = locate(points, self._grid).select("x", "y", self._grid.label().alias("cell"))
-        self._table.publish(labelled.hint("rebalance", "cell"), partition_by=["cell"])
+        n_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        arranged = (
+            locate(points, self._grid)
+            .select("x", "y", self._grid.label().alias("cell"))
+            .withColumn("origin", F.spark_partition_id())
+            .repartitionByRange(n_tasks, "cell", "x", "y", "origin")
+            .drop("origin")
+        )
+        self._table.publish(arranged, partition_by=["cell"])
 
     def points(self) -> DataFrame:
         """All stored points. A filter on ``cell`` reads only the matching folders."""

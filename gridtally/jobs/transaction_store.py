@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators.feeds import current_versions, has_transaction_id
-from gridtally.operators.skew import filter_by_keys
+from gridtally.operators.skew import split_by_keys
 from gridtally.sources import schemas
 from gridtally.sources.scratch import checkpointed
 from gridtally.sources.stored import SnapshotTable
@@ -25,6 +25,10 @@ class TransactionStore:
         self._table = SnapshotTable(spark, f"{folder}/transactions", _SCHEMA)
         self._quarantine = SnapshotTable(spark, f"{folder}/quarantine", schemas.TABLES["txn_feed"])
 
+    def exists(self) -> bool:
+        """Whether anything has been loaded or merged yet."""
+        return bool(self._table.versions())
+
     def load(self, transactions: DataFrame) -> None:
         """Make these transactions the table's whole content."""
         unversioned = ("bigint(NULL) AS delivery_id", "timestamp(NULL) AS booked_at")
@@ -39,11 +43,10 @@ class TransactionStore:
         self._quarantine.publish(self.quarantined().unionByName(nameless).distinct())
 
         stored = self._table.read()
-        versions = stored.where("delivery_id IS NOT NULL").union(feed.select(*stored.columns))
-        current = checkpointed(current_versions(versions))
-        loaded = stored.where("delivery_id IS NULL")
-        untouched = filter_by_keys(loaded, current.select("trans_id"), keep=False)
-        self._table.publish(untouched.unionByName(current))
+        incoming = checkpointed(current_versions(feed.select(*stored.columns)))
+        touched, untouched = split_by_keys(stored, incoming.select("trans_id"))
+        rivals = touched.where("delivery_id IS NOT NULL")
+        self._table.publish(untouched.unionByName(current_versions(incoming.unionByName(rivals))))
 
     def transactions(self) -> DataFrame:
         """The five transaction columns and ``delivery_id``."""

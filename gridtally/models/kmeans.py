@@ -19,6 +19,10 @@ log = logging.getLogger(__name__)
 
 Centre = tuple[float, ...]
 
+_MAX_STEPS = 300
+# A row this close to its centre, in squared distance, differs from it only by rounding.
+_COINCIDENT = 1e-18
+
 
 @dataclass(frozen=True)
 class Cluster:
@@ -29,17 +33,21 @@ class Cluster:
     squared_error: float
 
 
-def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> Column:
-    """A struct of the squared ``distance`` to the nearest centre and its ``index``.
+def with_nearest_centre(
+    rows: DataFrame, features: Sequence[str], centres: Sequence[Centre], name: str
+) -> DataFrame:
+    """Add the nearest centre's index as ``name``, ties to the lower, and ``squared_distance``."""
 
-    Ties go to the lower index.
-    """
-    candidates = []
-    for index, centre in enumerate(centres):
-        offsets = (f"({name} - {value!r}D)" for name, value in zip(features, centre))
-        distance = " + ".join(f"{offset} * {offset}" for offset in offsets)
-        candidates.append(f"named_struct('distance', {distance}, 'index', {index})")
-    return F.expr(f"array_min(array({', '.join(candidates)}))")
+    def squared_distance(centre: Centre) -> str:
+        offsets = (f"({feature} - {value!r}D)" for feature, value in zip(features, centre))
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    nearest = {
+        name: F.expr("int(array_position(_distances, array_min(_distances))) - 1"),
+        "squared_distance": F.array_min("_distances"),
+    }
+    distances = F.expr(f"array({', '.join(map(squared_distance, centres))})")
+    return rows.withColumn("_distances", distances).withColumns(nearest).drop("_distances")
 
 
 def fit_kmeans(
@@ -49,7 +57,6 @@ def fit_kmeans(
     k: int,
     max_shift: float,
     max_moving_share: float = 0.02,
-    max_steps: int = 300,
 ) -> list[Cluster]:
     """Fit ``k`` centres to checkpointed rows with a ``weight``, and return them in sorted order.
 
@@ -59,24 +66,41 @@ def fit_kmeans(
     there are fewer different rows.
     """
     groups = rows.groupBy(first_group).agg(_weighted_mean(features)).collect()
+    if not groups:
+        return []
     centres = sorted({tuple(group.mean) for group in groups})
-    settled: list[Cluster] = []
-    clusters: list[Cluster] = []
-    for _ in range(max_steps if centres else 0):
-        members = _summarise_members(rows, features, centres, settled)
-        total = sum(member.weight for member in members)
-        if settled and sum(member.moved for member in members) <= max_moving_share * total:
-            return settled
+    cached = rows.select(*features, "weight").persist()
+    try:
+        return _iterate(cached, features, centres, k, max_shift, max_moving_share)
+    finally:
+        cached.unpersist()
+
+
+def _iterate(
+    rows: DataFrame,
+    features: Sequence[str],
+    centres: list[Centre],
+    k: int,
+    max_shift: float,
+    max_moving_share: float,
+) -> list[Cluster]:
+    # Clusters that are near enough to their means, and are final unless too many rows then move.
+    candidate: list[Cluster] = []
+    for _ in range(_MAX_STEPS):
+        members = _summarise_members(rows, features, centres, [c.centre for c in candidate])
+        moving_share = sum(m.moved for m in members) / sum(m.weight for m in members)
+        if candidate and moving_share <= max_moving_share:
+            return candidate
+
         clusters = [Cluster(centres[m.cluster], m.weight, m.squared_error) for m in members]
-        means = [tuple(member.mean) for member in members]
-        reseeds = _worst_served(members, means)[: k - len(means)]
+        means = [tuple(m.mean) for m in members]
+        added = _farthest_rows(rows, features, means, k - len(means)) if len(means) < k else []
         shift = max(math.dist(cluster.centre, mean) for cluster, mean in zip(clusters, means))
-        is_sorted = centres == sorted(centres)
-        settled = clusters if is_sorted and not reseeds and shift <= max_shift else []
-        # To count who would move, the next step keeps the centres in their present order.
-        centres = means if settled else sorted(means + reseeds)
-    if clusters:
-        log.warning("k-means had not settled after %d steps", max_steps)
+        if shift <= max_shift and not added and centres == sorted(centres):
+            candidate, centres = clusters, means
+        else:
+            candidate, centres = [], sorted(means + added)
+    log.warning("k-means had not settled after %d steps", _MAX_STEPS)
     return sorted(clusters, key=lambda cluster: cluster.centre)
 
 
@@ -86,30 +110,34 @@ def _weighted_mean(features: Sequence[str]) -> Column:
 
 
 def _summarise_members(
-    rows: DataFrame, features: Sequence[str], centres: Sequence[Centre], before: Sequence[Cluster]
+    rows: DataFrame, features: Sequence[str], centres: Sequence[Centre], before: Sequence[Centre]
 ) -> list[Row]:
-    """For each centre that has rows: their weight, mean and error, and the farthest of them."""
-    assignments = {"now": nearest_centre(features, centres)}
+    """For each centre with rows, their mean, weight, error and the weight that ``moved`` to it."""
     moved = "0"
     if before:
-        assignments["before"] = nearest_centre(features, [cluster.centre for cluster in before])
-        moved = "if(now.index = before.index, 0, weight)"
+        rows = with_nearest_centre(rows, features, before, "former_cluster")
+        moved = "if(cluster = former_cluster, 0, weight)"
     summary = (
-        rows.withColumns(assignments)
-        .groupBy(F.expr("now.index AS cluster"))
+        with_nearest_centre(rows, features, centres, "cluster")
+        .groupBy("cluster")
         .agg(
             _weighted_mean(features),
             F.expr("sum(weight) AS weight"),
-            F.expr("sum(weight * now.distance) AS squared_error"),
+            F.expr("sum(weight * squared_distance) AS squared_error"),
             F.expr(f"sum({moved}) AS moved"),
-            F.expr(f"max(struct(now.distance, {', '.join(features)})) AS farthest"),
         )
     )
     return sorted(summary.collect())
 
 
-def _worst_served(members: Sequence[Row], taken: Sequence[Centre]) -> list[Centre]:
-    """Places for further centres: the farthest row of each cluster, the farthest of all first."""
-    farthest = sorted((member.farthest for member in members), reverse=True)
-    places = (tuple(map(float, place)) for distance, *place in farthest if distance > 1e-18)
-    return [place for place in places if place not in taken]
+def _farthest_rows(
+    rows: DataFrame, features: Sequence[str], centres: Sequence[Centre], n: int
+) -> list[Centre]:
+    """Up to ``n`` places for further centres: the rows that the present ones serve worst."""
+    farthest = (
+        with_nearest_centre(rows, features, centres, "cluster")
+        .where(f"squared_distance > {_COINCIDENT}")
+        .orderBy(F.desc("squared_distance"), *features)
+        .select(*features)
+    )
+    return sorted({tuple(map(float, row)) for row in farthest.take(n)})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.functions.amounts import nearest_double
 from gridtally.grid import Grid
 from gridtally.operators.density import block_totals
 from gridtally.operators.hotspots import TOP_CELLS
@@ -22,8 +23,8 @@ def amount_by_basket_size(transactions: DataFrame) -> DataFrame:
     """
     purchases = with_amount(transactions.where(F.col("num_of_items").rlike(_BASKET_SIZE)))
     return (
-        purchases.where("amount > 0")
-        .selectExpr("try_cast(num_of_items AS DOUBLE) AS items", "double(amount) AS amount")
+        purchases.withColumns({"items": nearest_double("num_of_items"), "amount": nearest_double()})
+        .where("amount > 0")
         .selectExpr(
             "count(*) AS n",
             "regr_intercept(amount, items) AS intercept",

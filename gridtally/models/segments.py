@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.models.kmeans import fit_kmeans, nearest_centre
+from gridtally.models.kmeans import fit_kmeans, with_nearest_centre
 from gridtally.operators.ranking import with_position
 from gridtally.operators.transactions import HIGH_THRESHOLD, with_amount
-from gridtally.sources.scratch import checkpointed
 
 _FEATURES = {"frequency": "ln(n_transactions)", "size": "ln(mean_amount)", "highs": "high_share"}
 
@@ -36,10 +35,11 @@ def segment_customers(
     if n == 0:
         return ranked.select(*customers.columns, F.lit(0).alias("segment"))
 
-    described = checkpointed(ranked.withColumns(standardised | {"weight": F.lit(1)}))
+    described = ranked.withColumns(standardised | {"weight": F.lit(1)})
     clusters = fit_kmeans(described, list(_FEATURES), _equal_group(n, k), k, max_shift=0.1)
-    nearest = nearest_centre(list(_FEATURES), [cluster.centre for cluster in clusters])
-    return described.select(*customers.columns, nearest["index"].alias("segment"))
+    centres = [cluster.centre for cluster in clusters]
+    segmented = with_nearest_centre(described, list(_FEATURES), centres, "segment")
+    return segmented.select(*customers.columns, "segment")
 
 
 def _standardised_features(customers: DataFrame) -> tuple[int, dict[str, Column]]:

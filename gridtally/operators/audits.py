@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.amounts import amount_value, is_valid_amount
+from gridtally.functions.amounts import amount_or_null
 from gridtally.functions.coordinates import is_finite, truncates_between
 from gridtally.grid import Grid
+from gridtally.operators.skew import join_summary
 from gridtally.sources.schemas import TRANSACTION_COLUMNS
 
 REJECTED_STATUSES = ("missing", "not_finite", "outside")
@@ -36,7 +37,7 @@ def transaction_faults(transactions: DataFrame) -> DataFrame:
     rows_affected["surplus_rows"] = copies - 1
     return (
         _different_rows(transactions)
-        .withColumn("amount", F.when(is_valid_amount(), amount_value()))
+        .withColumn("amount", amount_or_null())
         .agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in rows_affected.items()))
     )
 
@@ -44,20 +45,19 @@ def transaction_faults(transactions: DataFrame) -> DataFrame:
 def repeated_ids(transactions: DataFrame) -> DataFrame:
     """The ids on more than one row, with ``n_rows``, ``n_versions`` and ``n_customers``.
 
-    One version means plain copies. Each grouping is summed before it is shuffled, so an id with
-    very many versions is never gathered in one task.
+    One version means plain copies. The ids are counted on their own first, so that whole rows are
+    compared only for the few that repeat.
     """
+    named = transactions.where("trans_id != ''")
+    repeated = named.groupBy("trans_id").count().where("count > 1")
     return (
-        _different_rows(transactions.where("trans_id != ''"))
-        .groupBy("trans_id", "cust_id")
-        .agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_versions"))
+        _different_rows(join_summary(named, repeated, "trans_id", "count", "left_semi"))
         .groupBy("trans_id")
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_versions").alias("n_versions"),
-            F.count("cust_id").alias("n_customers"),
+            F.sum("copies").alias("n_rows"),
+            F.count("*").alias("n_versions"),
+            F.count_distinct("cust_id").alias("n_customers"),
         )
-        .where("n_rows > 1")
     )
 
 

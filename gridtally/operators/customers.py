@@ -13,7 +13,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.amounts import descending_cut_digits
+from gridtally.functions.amounts import descending_cut_digits, nearest_double
 from gridtally.operators.medians import exact_medians
 from gridtally.operators.ranking import first_rows_per_group, with_descending_rank
 from gridtally.operators.skew import join_summary
@@ -127,6 +127,7 @@ def largest_purchases(transactions: DataFrame, n: int = 3) -> DataFrame:
     """Each customer's ``n`` largest transactions, ties going by id and then by amount text."""
     priced = with_amount(_of_known_customers(transactions))
     order = [
+        nearest_double().desc(),
         F.desc("amount"),
         descending_cut_digits(),
         F.asc_nulls_last("trans_id"),
@@ -139,30 +140,22 @@ def largest_purchases(transactions: DataFrame, n: int = 3) -> DataFrame:
 def customer_profiles(transactions: DataFrame, rule: RarelyHighRule = STANDARD_RULE) -> DataFrame:
     """Each customer's counts, total and median amount, and rank by total among all customers.
 
-    The counts use the exact amounts; total and median use amounts rounded to cents. Everything is
-    derived from one histogram of cents per customer.
+    The counts use the exact amounts; total and median use amounts rounded to cents.
     """
-    histogram = checkpointed(
-        with_amount(_of_known_customers(transactions))
-        .groupBy("cust_id", F.expr("bigint(round(amount, 2) * 100) AS cents"))
-        .agg(
-            F.count("*").alias("n"),
-            _count_from(rule.low).alias("low_count"),
-            _count_from(rule.high).alias("high_count"),
-        )
+    priced = with_amount(_of_known_customers(transactions))
+    priced = priced.withColumn("rounded", F.round("amount", 2))
+    totals = priced.groupBy("cust_id").agg(
+        F.count("*").alias("n_transactions"),
+        _count_from(rule.low).alias("low_count"),
+        _count_from(rule.high).alias("high_count"),
+        F.sum("rounded").cast("decimal(24, 2)").alias("total_amount"),
     )
-    totals = histogram.groupBy("cust_id").agg(
-        F.sum("n").alias("n_transactions"),
-        F.sum("low_count").alias("low_count"),
-        F.sum("high_count").alias("high_count"),
-        F.expr("CAST(sum(CAST(cents * 0.01 AS DECIMAL(12, 2)) * n) AS DECIMAL(24, 2))").alias(
-            "total_amount"
-        ),
+    ranked = with_descending_rank(totals, "total_amount", "cust_id", "spend_rank")
+    cents = priced.selectExpr("cust_id", "bigint(rounded * 100) AS value")
+    medians = exact_medians(cents, ranked.selectExpr("cust_id", "n_transactions AS size"))
+    return ranked.join(medians, "cust_id").selectExpr(
+        *totals.columns, "median / 100 AS median_amount", "spend_rank"
     )
-    medians = exact_medians(histogram, "cust_id", "cents", "n")
-    medians = medians.selectExpr("cust_id", "median / 100 AS median_amount")
-    profiles = totals.join(medians, "cust_id")
-    return with_descending_rank(profiles, "total_amount", "cust_id", "spend_rank")
 
 
 def _of_known_customers(transactions: DataFrame) -> DataFrame:

@@ -78,18 +78,17 @@ def block_totals(counts: DataFrame, grid: Geometry, by: Sequence[str] = ()) -> D
     return send_to_block(counts, grid).groupBy(*keys).agg(*own_counts, neighbour_total)
 
 
-def density_from_totals(
+def with_density_index(
     totals: DataFrame, grid: Geometry, single_precision: bool = False
 ) -> DataFrame:
-    """Turn `block_totals` into the result of `relative_density`."""
+    """Add ``n_neighbours``, ``neighbour_mean`` and ``rdi`` to `block_totals`."""
     rdi = (
         "float(try_divide(float(point_count), float(neighbour_mean)))"
         if single_precision
         else "try_divide(point_count, neighbour_mean)"
     )
     return (
-        totals.where("point_count > 0")
-        .withColumn("n_neighbours", grid.degree())
+        totals.withColumn("n_neighbours", grid.degree())
         .selectExpr("*", "neighbour_total div n_neighbours AS neighbour_mean")
         .selectExpr("*", f"{rdi} AS rdi")
     )
@@ -103,7 +102,8 @@ def relative_density(
     The mean is a whole number, rounded down, and counts empty neighbours as 0. Where it is 0 the
     index is null. With ``single_precision`` the division is done in 32-bit floats.
     """
-    return density_from_totals(block_totals(counts, grid, by), grid, single_precision)
+    occupied = block_totals(counts, grid, by).where("point_count > 0")
+    return with_density_index(occupied, grid, single_precision)
 
 
 def point_density(points: DataFrame, grid: Grid, single_precision: bool = False) -> DataFrame:

@@ -1,30 +1,50 @@
-"""Exact medians of groups that are too large for one task."""
+"""Exact medians of groups of any size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.operators.skew import HOT_KEY_ROWS, split_by_keys
+from gridtally.sources.scratch import checkpointed
+
 BAND_WIDTH = 2**14
 
 
 def exact_medians(
-    histogram: DataFrame, key: str, value: str, count: str, band_width: int = BAND_WIDTH
+    rows: DataFrame,
+    sizes: DataFrame,
+    max_gathered: int = HOT_KEY_ROWS,
+    band_width: int = BAND_WIDTH,
 ) -> DataFrame:
-    """The ``median`` per key, from one row per key and whole-number value with its count.
+    """The ``median`` per key of rows with a key and a whole-number ``value``.
+
+    ``sizes`` holds each key and its ``size``, the number of its rows. Spark's own median gathers a
+    group in one task, so it gets only the groups of up to ``max_gathered`` rows.
+    """
+    large_keys = sizes.where(f"size > {max_gathered}").drop("size")
+    (key,) = large_keys.columns
+    large, small = split_by_keys(rows, large_keys)
+    # Shuffling the rows is cheaper than shuffling a partial median for nearly every row.
+    gathered = small.repartition(key).groupBy(key).agg(F.median("value").alias("median"))
+    return gathered.union(_banded_medians(large, key, band_width))
 
-    Values are cut into bands. Running totals over a key's bands find the one or two bands that
-    hold its middle, and running totals within those find the middle values. A window therefore
-    never holds more than one key's band totals or one band's values.
+
+def _banded_medians(rows: DataFrame, key: str, band_width: int) -> DataFrame:
+    """Medians for which no task holds more than one key's band totals or one band's values.
+
+    Running totals over a key's bands of values find the one or two bands that hold its middle,
+    and running totals within those find the middle values.
     """
-    banded = histogram.selectExpr(
-        key, f"{value} AS value", f"{count} AS n", f"{value} div {band_width} AS band"
+    histogram = checkpointed(
+        rows.groupBy(key, "value")
+        .agg(F.count("*").alias("n"))
+        .withColumn("band", F.expr(f"value div {band_width}"))
     )
     of_key = Window.partitionBy(key)
     holds_a_middle_row = "reached >= (total + 1) div 2 AND reached - n <= total div 2"
-
     middle_bands = (
-        banded.groupBy(key, "band")
+        histogram.groupBy(key, "band")
         .agg(F.sum("n").alias("n"))
         .withColumns(
             {"reached": F.sum("n").over(of_key.orderBy("band")), "total": F.sum("n").over(of_key)}
@@ -34,7 +54,7 @@ def exact_medians(
     )
     within_band = F.sum("n").over(Window.partitionBy(key, "band").orderBy("value"))
     return (
-        banded.join(middle_bands, [key, "band"])
+        histogram.join(middle_bands, [key, "band"])
         .withColumn("reached", F.col("below_band") + within_band)
         .where(holds_a_middle_row)
         .groupBy(key)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.functions.amounts import nearest_double
 from gridtally.grid import Grid
 from gridtally.operators.points import locate
 from gridtally.operators.transactions import HIGH_THRESHOLD, LOW_THRESHOLD, with_amount
@@ -25,7 +26,7 @@ def amount_quantiles(
 ) -> DataFrame:
     """Percentiles of the amount per basket size, off by at most ``1 / accuracy`` in rank."""
     shares = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx(F.col("amount").cast("double"), shares, accuracy)
+    quantiles = F.percentile_approx(nearest_double(), shares, accuracy)
     return (
         with_amount(transactions)
         .groupBy("num_of_items")

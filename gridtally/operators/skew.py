@@ -1,4 +1,8 @@
-"""Joins that stay balanced when a few keys hold much of a table."""
+"""Joins that stay balanced when a few keys hold much of a table.
+
+The side with one row per key is measured first. If it is small it is broadcast and the large side
+is not shuffled at all. Otherwise both are shuffled, with the heaviest keys split over all tasks.
+"""
 
 from __future__ import annotations
 
@@ -10,19 +14,19 @@ from pyspark.sql import functions as F
 from gridtally.sources.scratch import checkpointed
 
 BROADCAST_BYTES = 64 * 2**20
-# What a row of a few numbers takes in a broadcast hash table.
-NARROW_ROW_BYTES = 64
+# What a row takes in a broadcast hash table, apart from 8 bytes per column and its text.
+_ROW_OVERHEAD_BYTES = 48
 
 # A key is worth splitting from this many rows on. Only the heaviest keys are split, which leaves
-# no key with more than a thousandth of the rows.
+# no other with more than a thousandth of the rows.
 HOT_KEY_ROWS = 20_000
 _MAX_HOT_KEYS = 1_000
 _SAMPLE_SHARE = 0.001
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int, text_bytes: int = 0) -> DataFrame:
-    """Broadcast at most ``n_rows`` narrow rows if they fit; otherwise leave them to a shuffle."""
-    return F.broadcast(rows) if _fits_broadcast(n_rows, text_bytes) else rows
+def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast up to ``max_rows`` rows of numbers if they fit; otherwise let them be shuffled."""
+    return F.broadcast(rows) if _size(rows, max_rows) <= BROADCAST_BYTES else rows
 
 
 def join_summary(
@@ -30,23 +34,27 @@ def join_summary(
 ) -> DataFrame:
     """Join rows with a summary that has one row per key and counts the key's rows."""
     summary = checkpointed(summary)
+    if _fits_broadcast(summary):
+        return rows.join(F.broadcast(summary), key, how)
     return salted_join(rows, summary, key, _heaviest_keys(summary, key, row_count), how)
 
 
-def filter_by_keys(rows: DataFrame, keys: DataFrame, *, keep: bool) -> DataFrame:
-    """Keep or drop the rows whose text key is among ``keys``, a table of distinct values.
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among ``keys``, a stored column of distinct values, and all others.
 
-    Few enough keys are broadcast, so that the rows are not shuffled at all. Otherwise a sample
-    tells which keys to salt; it affects only the balance of the join, never its result.
+    Which keys to split is judged from a sample. That affects only the balance, never the result.
     """
     (key,) = keys.columns
-    how = "left_semi" if keep else "left_anti"
-    n_keys, text_bytes = keys.agg(F.count("*"), F.sum(F.octet_length(key))).first()
-    if _fits_broadcast(n_keys, text_bytes or 0):
-        return rows.join(F.broadcast(keys), key, how)
-    sampled = rows.select(key).sample(_SAMPLE_SHARE, seed=0)
-    estimates = sampled.groupBy(key).agg((F.count("*") / _SAMPLE_SHARE).alias("n_rows"))
-    return salted_join(rows, keys, key, _heaviest_keys(estimates, key, "n_rows"), how)
+    if _fits_broadcast(keys):
+        keys, hot_keys = F.broadcast(keys), []
+    else:
+        sampled = rows.select(key).sample(_SAMPLE_SHARE, seed=0)
+        estimates = sampled.groupBy(key).agg((F.count("*") / _SAMPLE_SHARE).alias("n_rows"))
+        hot_keys = _heaviest_keys(estimates, key, "n_rows")
+    return (
+        salted_join(rows, keys, key, hot_keys, "left_semi"),
+        salted_join(rows, keys, key, hot_keys, "left_anti"),
+    )
 
 
 def salted_join(
@@ -71,5 +79,11 @@ def _heaviest_keys(counts: DataFrame, key: str, row_count: str) -> list:
     return [row[key] for row in heavy.select(key).take(_MAX_HOT_KEYS)]
 
 
-def _fits_broadcast(n_rows: int, text_bytes: int) -> bool:
-    return n_rows * NARROW_ROW_BYTES + text_bytes <= BROADCAST_BYTES
+def _fits_broadcast(rows: DataFrame) -> bool:
+    lengths = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    n_rows, *text_bytes = rows.agg(F.count("*"), *lengths).first()
+    return _size(rows, n_rows) + sum(filter(None, text_bytes)) <= BROADCAST_BYTES
+
+
+def _size(rows: DataFrame, n_rows: int) -> int:
+    return n_rows * (_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))

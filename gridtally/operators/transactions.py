@@ -6,7 +6,7 @@ total does not depend on the order of the rows, and become doubles only at the e
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.amounts import amount_value, is_valid_amount
@@ -63,24 +63,28 @@ def band_totals(
 ) -> DataFrame:
     """Transactions, customers and total amount by basket size and amount band, with subtotals.
 
-    ``level`` tells a subtotal from the group of null basket sizes. Each customer's rows are
-    summed before the cube multiplies them.
+    ``level`` tells a subtotal from the group of null basket sizes.
     """
-    band = F.expr(
-        f"CASE WHEN amount < {low} THEN 'low' WHEN amount < {high} THEN 'mid' ELSE 'high' END"
-    )
-    return (
-        with_amount(transactions)
-        .groupBy("num_of_items", band.alias("band"), "cust_id")
+    band = f"int(amount >= {low}) + int(amount >= {high})"
+    banded = with_amount(transactions).selectExpr("*", f"{band} AS band")
+    sums = (
+        banded.groupBy("num_of_items", "band")
         .agg(F.count("*").alias("n"), F.sum("amount").alias("spent"))
         .cube("num_of_items", "band")
-        .agg(
-            F.expr("array('both', 'items', 'band', 'all')[int(grouping_id())] AS level"),
-            F.sum("n").alias("n_transactions"),
-            F.count_distinct("cust_id").alias("n_customers"),
-            F.sum("spent").cast("double").alias("total_amount"),
+        .agg(F.expr("grouping(num_of_items) AS all_sizes"), *_sums("n", "spent"))
+    )
+    return (
+        sums.unionByName(_customers_per_band(banded), allowMissingColumns=True)
+        .groupBy("all_sizes", "num_of_items", "band")
+        .agg(*_sums("n", "spent", "customers"))
+        .selectExpr(
+            "array('both', 'items', 'band', 'all')[2 * all_sizes + int(band IS NULL)] AS level",
+            "num_of_items",
+            "get(array('low', 'mid', 'high'), band) AS band",
+            "n AS n_transactions",
+            "zeroifnull(customers) AS n_customers",
+            "double(spent) AS total_amount",
         )
-        .select("level", "num_of_items", "band", "n_transactions", "n_customers", "total_amount")
     )
 
 
@@ -93,3 +97,27 @@ def listed_item_counts(transactions: DataFrame, listed: DataFrame) -> DataFrame:
     wanted = listed.distinct().withColumn("num_of_items", F.col("value").cast("string"))
     matched = wanted.join(counts, "num_of_items", "left")
     return matched.selectExpr("value", "coalesce(count, 0) AS n_transactions")
+
+
+def _customers_per_band(banded: DataFrame) -> DataFrame:
+    """Partial counts of the different ``customers`` at each level of `band_totals`.
+
+    A distinct count over the cube would shuffle every customer once per cell of it. Here a
+    customer's bands are folded into three bits, and only the totals per bit pattern are unfolded.
+    """
+    in_bands = "filter(array(0, 1, 2, NULL), band -> band IS NULL OR getbit(bands, band) = 1)"
+    return (
+        banded.where("cust_id IS NOT NULL")
+        .groupingSets([["cust_id", "num_of_items"], ["cust_id"]], "cust_id", "num_of_items")
+        .agg(
+            F.expr("grouping(num_of_items) AS all_sizes"),
+            F.expr("bit_or(shiftleft(1, band)) AS bands"),
+        )
+        .groupBy("all_sizes", "num_of_items", "bands")
+        .agg(F.count("*").alias("customers"))
+        .selectExpr("all_sizes", "num_of_items", "customers", f"explode({in_bands}) AS band")
+    )
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

@@ -46,7 +46,7 @@ def grid_density_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """The stored fine density of ``xy_points`` after merging ``point_feed`` day by day."""
     store = DensityStore(spark, scratch_folder(spark, "density-store"))
     store.create(read_table(spark, tables, "xy_points"))
-    store.merge_by_arrival_date(read_table(spark, tables, "point_feed"))
+    store.merge(read_table(spark, tables, "point_feed"))
     return store.density()
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from gridtally.sources import schemas
 from gridtally.sources.tables import BYTES_PER_BATCH
 
+# Short records are padded with nulls and extra fields are ignored. Spark would fail the whole job
+# on a junk line with more fields than its default of 20,480.
+_LENIENT = {"mode": "PERMISSIVE", "maxColumns": 1_000_000}
 # Headerless, with optional double quotes around a field and a backslash before a quote inside.
-# Short records are padded with nulls and extra fields are ignored.
-_TRANSACTION_DIALECT = {"header": False, "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
+_TRANSACTION_DIALECT = {"header": False, "quote": '"', "escape": "\\", **_LENIENT}
 
 
 def read_transactions(spark: SparkSession, location: str) -> DataFrame:
@@ -51,14 +53,7 @@ def read_points(spark: SparkSession, location: str) -> DataFrame:
     The first line of each file that is not blank is its header. Fields are taken by position,
     whatever the header says, and one that is missing or not a number becomes null on its own.
     """
-    points = spark.read.schema(schemas.POINTS).csv(
-        location,
-        header=True,
-        enforceSchema=True,
-        ignoreLeadingWhiteSpace=True,
-        ignoreTrailingWhiteSpace=True,
-        mode="PERMISSIVE",
-    )
+    points = spark.read.schema(schemas.POINTS).csv(location, header=True, **_LENIENT)
     return points.select(_file_id(points), "x", "y")
 
 

@@ -17,10 +17,12 @@ from gridtally.sources.generated import from_rows
 _VERSION_PREFIX = "version="
 
 
-class _VersionedFolder:
+class VersionedTable:
+    """Numbered versions in one folder, read with a declared schema."""
+
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
         self._schema = schema
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -28,7 +30,7 @@ class _VersionedFolder:
 
     def versions(self, before: int | None = None) -> list[int]:
         """The published versions in ascending order, or only those below ``before``."""
-        entries = self._files.globStatus(self._path(f"{self._folder}/{_VERSION_PREFIX}*")) or []
+        entries = self._files.globStatus(self._path(f"{self.folder}/{_VERSION_PREFIX}*")) or []
         found = (int(entry.getPath().getName().removeprefix(_VERSION_PREFIX)) for entry in entries)
         return sorted(version for version in found if before is None or version < before)
 
@@ -48,7 +50,7 @@ class _VersionedFolder:
         """
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        draft = f"{self._folder}/_draft-{uuid.uuid4().hex}"
+        draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
         rows.write.parquet(draft, partitionBy=list(partition_by))
         target = self._path(self._location(version))
         if self._files.exists(target):
@@ -58,10 +60,10 @@ class _VersionedFolder:
         return version
 
     def _location(self, version: int) -> str:
-        return f"{self._folder}/{_VERSION_PREFIX}{version}"
+        return f"{self.folder}/{_VERSION_PREFIX}{version}"
 
 
-class SnapshotTable(_VersionedFolder):
+class SnapshotTable(VersionedTable):
     """A table in which each version replaces the one before."""
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -69,9 +71,24 @@ class SnapshotTable(_VersionedFolder):
         return self.read_versions(self.versions(before)[-1:])
 
 
-class AppendTable(_VersionedFolder):
+class AppendTable(VersionedTable):
     """A table in which each version adds rows."""
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all versions, or of those below ``before``."""
         return self.read_versions(self.versions(before))
+
+    def partitions(self) -> list[str]:
+        """The partition folders of all versions, oldest version first. The list only ever grows."""
+        found = []
+        for version in self.versions():
+            entries = self._files.globStatus(self._path(f"{self._location(version)}/*=*"))
+            names = sorted(entry.getPath().getName() for entry in entries)
+            found += [f"{_VERSION_PREFIX}{version}/{name}" for name in names]
+        return found
+
+    def read_partition(self, partition: str) -> DataFrame:
+        """The rows of one of the `partitions`."""
+        version_folder = f"{self.folder}/{partition.partition('/')[0]}"
+        reader = self._spark.read.schema(self._schema).option("basePath", version_folder)
+        return reader.parquet(f"{self.folder}/{partition}")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridtally.functions.amounts import amount_value, is_valid_amount
+from gridtally.functions.amounts import amount_or_null
 from gridtally.operators.customers import STANDARD_RULE, RarelyHighRule
 from gridtally.operators.feeds import VERSION_COLUMNS, current_versions
-from gridtally.operators.skew import filter_by_keys
+from gridtally.operators.skew import split_by_keys
 from gridtally.sources.scratch import checkpointed
 from gridtally.sources.stored import AppendTable, SnapshotTable
 from gridtally.streaming import runner
@@ -41,7 +41,7 @@ class RarelyHighStream:
 
     def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume on a stream of transaction feed messages."""
-        messages = feed.withColumn("amount", F.when(is_valid_amount(), amount_value())).selectExpr(
+        messages = feed.withColumn("amount", amount_or_null()).selectExpr(
             "trans_id",
             *VERSION_COLUMNS,
             "cust_id",
@@ -69,7 +69,8 @@ class RarelyHighStream:
     def _ledger_entries(self, messages: DataFrame, batch_id: int) -> DataFrame:
         incoming = checkpointed(current_versions(messages))
         accepted = self._ledger.read(before=batch_id).where("sign = 1")
-        known = current_versions(filter_by_keys(accepted, incoming.select("trans_id"), keep=True))
+        touched, _ = split_by_keys(accepted, incoming.select("trans_id"))
+        known = current_versions(touched)
         version = F.struct(*_VERSION_FIELDS)
         return (
             incoming.select("trans_id", version.alias("new"))

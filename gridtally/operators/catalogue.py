@@ -77,12 +77,6 @@ def adjacency(settings: DataFrame) -> DataFrame:
     )
 
 
-def adjacency_edges(settings: DataFrame) -> DataFrame:
-    """`adjacency` as a graph: one row per ``cell`` and ``neighbour``, with its ``position``."""
-    neighbours = F.posexplode(GridPerRow().neighbours()["cell"]).alias("position", "neighbour")
-    return _cells_of_settings(settings).select(*settings.columns, "cell", neighbours)
-
-
 def _cells_of_settings(settings: DataFrame) -> DataFrame:
     blocks = (
         usable_settings(settings)

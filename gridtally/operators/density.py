@@ -111,6 +111,20 @@ def point_density(points: DataFrame, grid: Grid, single_precision: bool = False)
     return relative_density(cell_counts(points, grid), grid, single_precision=single_precision)
 
 
+def neighbour_edges(counts: DataFrame, grid: Grid) -> DataFrame:
+    """One row per occupied ``cell`` and ``neighbour``, with the ``neighbour_count``, 0 if empty.
+
+    ``position`` counts a cell's neighbours from 0, by ``ix`` and then ``iy``.
+    """
+    counts = checkpointed(counts).withColumn("cell", grid.label())
+    edges = counts.select(
+        "cell", "point_count", F.posexplode(grid.neighbours().cell).alias("position", "neighbour")
+    )
+    values = counts.selectExpr("cell AS neighbour", "point_count AS neighbour_count")
+    matched = edges.join(values, "neighbour", "left")
+    return matched.selectExpr(*edges.columns, "zeroifnull(neighbour_count) AS neighbour_count")
+
+
 def empty_neighbours(counts: DataFrame, grid: Grid) -> DataFrame:
     """The occupied cells with empty neighbours: ``n_neighbours``, ``n_empty``, ``first_empty``."""
     # Seen from the receiving cell, the sender lies in the opposite slot.

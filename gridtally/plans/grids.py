@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.grid import COARSE_GRID, FINE_GRID
 from gridtally.jobs.validation import report_rejected_settings
 from gridtally.operators import catalogue
-from gridtally.operators.density import cell_counts, empty_neighbours, labelled, point_density
+from gridtally.operators.density import (
+    cell_counts,
+    empty_neighbours,
+    labelled,
+    neighbour_edges,
+    point_density,
+)
 from gridtally.operators.hotspots import rank_all_cells
 from gridtally.operators.spreading import smooth_counts
 from gridtally.operators.zoom import adaptive_cells, count_pyramid
@@ -21,11 +27,6 @@ cells AS (
            if(numbering = 'x_major', i // ny, i % nx)::INT AS ix,
            if(numbering = 'x_major', i % ny, i // nx)::INT AS iy
     FROM (SELECT *, unnest(range(nx::BIGINT * ny)) AS i FROM usable))"""
-_EDGES = f"""{_CELLS}, {views.STEPS},
-edges AS (
-    SELECT c.grid_id, c.cell, o.ix, o.iy, o.cell AS neighbour
-    FROM (SELECT grid_id, cell, ix + dx AS ix, iy + dy AS iy FROM cells, steps) c
-    JOIN cells o USING (grid_id, ix, iy))"""
 
 
 def _points(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,24 +58,24 @@ def grid_adjacency(spark: SparkSession, tables: str) -> DataFrame:
 
 
 GRID_ADJACENCY_SQL = f"""
-WITH {_EDGES}
-SELECT grid_id, cell, count(*)::INT AS n_neighbours,
-       string_agg(neighbour, '/' ORDER BY ix, iy) AS neighbours
-FROM edges GROUP BY grid_id, cell"""
+WITH {_CELLS}, {views.STEPS}
+SELECT grid_id, c.cell, count(*)::INT AS n_neighbours,
+       string_agg(o.cell, '/' ORDER BY ix, iy) AS neighbours
+FROM (SELECT grid_id, cell, ix + dx AS ix, iy + dy AS iy FROM cells, steps) c
+JOIN cells o USING (grid_id, ix, iy) GROUP BY grid_id, c.cell"""
 
 
 def grid_adjacency_edges(spark: SparkSession, tables: str) -> DataFrame:
-    """The neighbour relation of every usable setting as an edge list, for graph tools and joins."""
-    edges = catalogue.adjacency_edges(_settings(spark, tables))
-    return edges.select("grid_id", "cell", "position", "neighbour")
+    """The occupied fine cells and their neighbours as an edge list with both counts."""
+    return neighbour_edges(cell_counts(_points(spark, tables), FINE_GRID), FINE_GRID)
 
 
 GRID_ADJACENCY_EDGES_SQL = f"""
-WITH {_EDGES}
-SELECT grid_id, cell,
-       (row_number() OVER (PARTITION BY grid_id, cell ORDER BY ix, iy) - 1)::INT AS position,
-       neighbour
-FROM edges"""
+WITH {views.point_density(FINE_GRID)}
+SELECT cell, point_count,
+       (row_number() OVER (PARTITION BY cell ORDER BY jx, jy) - 1)::INT AS position,
+       neighbour, neighbour_count
+FROM pairs"""
 
 
 def grid_density_coarse(spark: SparkSession, tables: str) -> DataFrame:

@@ -114,6 +114,8 @@ def _merge_transactions(spark: SparkSession, args: Args) -> None:
     if not store.exists():
         store.load(read_table(spark, args.tables, "txn_records"))
     store.merge(_feed(spark, args, "txn_feed"))
+    if args.compact:
+        store.compact()
 
 
 def _refresh_density(spark: SparkSession, args: Args) -> None:
@@ -197,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     add("store-points", _store_points, "tables", "store")
 
     merge = add("merge-transactions", _merge_transactions, "tables", "store")
+    merge.add_argument("--compact", action="store_true", help="also rewrite the whole table")
     refresh = add("refresh-density", _refresh_density, "tables", "store")
     for command in (merge, refresh):
         command.add_argument(

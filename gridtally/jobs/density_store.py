@@ -11,6 +11,8 @@ from gridtally.functions.times import utc_date
 from gridtally.grid import FINE_GRID, Grid
 from gridtally.operators.density import block_totals, cell_counts, labelled, with_density_index
 from gridtally.operators.feeds import READING_COLUMNS
+from gridtally.operators.skew import split_by_keys
+from gridtally.sources.scratch import checkpointed
 from gridtally.sources.stored import AppendTable, SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -60,10 +62,14 @@ class DensityStore:
         return labelled(occupied.drop("neighbour_total"), self._grid)
 
     def _new_readings(self, feed: DataFrame) -> DataFrame:
+        """Only the ledger's readings from the hours that the feed mentions are shuffled."""
+        hour = F.expr("zeroifnull(unix_seconds(observed_at) div 3600)")
+        hours = checkpointed(feed.select(hour.alias("hour")).distinct())
+        known, _ = split_by_keys(self._ledger.read().withColumn("hour", hour), hours)
         first_arrival = F.min(utc_date("arrived_at")).alias("arrived_on")
-        readings = feed.groupBy(*READING_COLUMNS).agg(first_arrival).alias("new")
+        readings = feed.groupBy(*READING_COLUMNS).agg(first_arrival)
         same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in READING_COLUMNS))
-        return readings.join(self._ledger.read().alias("old"), same, "left_anti")
+        return readings.alias("new").join(known.alias("old"), same, "left_anti")
 
     def _apply(self, readings: DataFrame, version: int) -> None:
         """All stored totals are sums, so only the increment's own counts go to the neighbours."""

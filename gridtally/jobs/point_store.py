@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtally.grid import COARSE_GRID, LABEL_PREFIX, Grid
 from gridtally.operators.points import Box, locate, within_box
+from gridtally.session import shuffle_partitions
 from gridtally.sources.stored import SnapshotTable
 
 
@@ -23,7 +24,7 @@ class PointStore:
         The points are cut into ranges of equal size by cell and place. That makes few files, each
         covering a narrow strip, and still spreads a crowded cell or location over many tasks.
         """
-        n_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = shuffle_partitions(points.sparkSession)
         arranged = (
             locate(points, self._grid)
             .select("x", "y", self._grid.label().alias("cell"))

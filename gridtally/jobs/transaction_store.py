@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.operators.feeds import current_versions, has_transaction_id
 from gridtally.operators.skew import split_by_keys
 from gridtally.sources import schemas
-from gridtally.sources.scratch import checkpointed
-from gridtally.sources.stored import SnapshotTable
+from gridtally.sources.stored import AppendTable, SnapshotTable
 
 _SCHEMA = f"{schemas.TRANSACTIONS}, delivery_id bigint, booked_at timestamp"
 
@@ -16,23 +15,30 @@ _SCHEMA = f"{schemas.TRANSACTIONS}, delivery_id bigint, booked_at timestamp"
 class TransactionStore:
     """Transactions, each with the ``delivery_id`` of the message it came from, if any.
 
-    A row from the feed also keeps its booking time, so that an older version arriving later cannot
+    A merge writes only the feed's current versions, so its cost does not grow with the table.
+    Readers see them in place of the rows they replace at once, and `compact` rewrites the table
+    with them worked in, which makes reading cheap again.
+
+    A row from the feed keeps its booking time, so that an older version arriving later cannot
     displace it. Merging the feed in any pieces, in any order or twice gives the same table, and an
-    interrupted merge leaves the table as it was.
+    interrupted merge or compaction leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = SnapshotTable(spark, f"{folder}/transactions", _SCHEMA)
+        # The two tables share one numbering: a snapshot supersedes all changes with lower numbers.
+        self._snapshots = SnapshotTable(spark, f"{folder}/transactions", _SCHEMA)
+        self._changes = AppendTable(spark, f"{folder}/changes", _SCHEMA)
         self._quarantine = SnapshotTable(spark, f"{folder}/quarantine", schemas.TABLES["txn_feed"])
 
     def exists(self) -> bool:
         """Whether anything has been loaded or merged yet."""
-        return bool(self._table.versions())
+        return self._next_version() > 0
 
     def load(self, transactions: DataFrame) -> None:
         """Make these transactions the table's whole content."""
         unversioned = ("bigint(NULL) AS delivery_id", "timestamp(NULL) AS booked_at")
-        self._table.publish(transactions.selectExpr(*schemas.TRANSACTION_COLUMNS, *unversioned))
+        rows = transactions.selectExpr(*schemas.TRANSACTION_COLUMNS, *unversioned)
+        self._snapshots.publish(rows, self._next_version())
 
     def merge(self, feed: DataFrame) -> None:
         """Let each transaction's current version replace all stored rows with its id.
@@ -41,17 +47,33 @@ class TransactionStore:
         """
         nameless = feed.where(~has_transaction_id())
         self._quarantine.publish(self.quarantined().unionByName(nameless).distinct())
+        self._changes.publish(current_versions(feed.drop("arrived_at")), self._next_version())
 
-        stored = self._table.read()
-        incoming = checkpointed(current_versions(feed.select(*stored.columns)))
-        touched, untouched = split_by_keys(stored, incoming.select("trans_id"))
-        rivals = touched.where("delivery_id IS NOT NULL")
-        self._table.publish(untouched.unionByName(current_versions(incoming.unionByName(rivals))))
+    def compact(self) -> None:
+        """Rewrite the table with all merged changes worked in."""
+        if self._pending_changes():
+            self._snapshots.publish(self._current_rows(), self._next_version())
 
     def transactions(self) -> DataFrame:
         """The five transaction columns and ``delivery_id``."""
-        return self._table.read().drop("booked_at")
+        return self._current_rows().drop("booked_at")
 
     def quarantined(self) -> DataFrame:
         """The messages that were set aside, each once."""
         return self._quarantine.read()
+
+    def _current_rows(self) -> DataFrame:
+        stored, pending = self._snapshots.read(), self._pending_changes()
+        if not pending:
+            return stored
+        changes = self._changes.read_versions(pending)
+        touched, untouched = split_by_keys(stored, changes.select("trans_id"))
+        rivals = changes.unionByName(touched.where("delivery_id IS NOT NULL"))
+        return untouched.unionByName(current_versions(rivals))
+
+    def _pending_changes(self) -> list[int]:
+        latest_snapshot = max(self._snapshots.versions(), default=-1)
+        return [version for version in self._changes.versions() if version > latest_snapshot]
+
+    def _next_version(self) -> int:
+        return max(self._snapshots.versions() + self._changes.versions(), default=-1) + 1

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import gridtally
+from gridtally.session import shuffle_partitions
 
 # Send this package's code along with each task, so that executors need not have it installed.
 cloudpickle.register_pickle_by_value(gridtally)
@@ -35,4 +36,4 @@ def map_groups(
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle rows that are few bytes but much work, so that Spark does not merge their tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -22,7 +22,7 @@ from gridtally.operators.feeds import distinct_readings
 from gridtally.operators.points import locate, truncate_points
 from gridtally.operators.ranking import first_rows, first_rows_per_group, with_position
 from gridtally.operators.skew import broadcast_if_small
-from gridtally.sources.generated import from_rows
+from gridtally.sources.generated import from_rows, uniform_points
 from gridtally.sources.scratch import checkpointed
 
 TOP_CELLS = 50
@@ -100,6 +100,23 @@ def hotspot_points(points: DataFrame, grid: Grid, k: int = TOP_CELLS) -> DataFra
     return locate(points, grid).join(hotspots, ["ix", "iy"]).drop("ix", "iy")
 
 
+def against_chance(counts: DataFrame, grid: Grid, k: int = TOP_CELLS) -> DataFrame:
+    """The hot spots, each with the ``baseline_rdi`` of its rank among as many random points.
+
+    Small counts give high indices by luck alone. A hot spot that does not beat its baseline is no
+    evidence of anything.
+    """
+    counts = checkpointed(counts)
+    n_points = counts.agg(F.sum("point_count")).first()[0] or 0
+    scattered = uniform_points(counts.sparkSession, n_points, grid.x_range, grid.y_range)
+    baseline = top_cells(point_density(scattered, grid), grid, k)
+    return (
+        top_cells(relative_density(counts, grid), grid, k)
+        .select("rank", "cell", "point_count", "rdi")
+        .join(baseline.selectExpr("rank", "rdi AS baseline_rdi"), "rank", "left")
+    )
+
+
 def drill_down(
     points: DataFrame, coarse: Grid, fine: Grid, k: int = TOP_CELLS, per_hotspot: int = 3
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.session import shuffle_partitions
 from gridtally.sources.scratch import checkpointed
 
 BROADCAST_BYTES = 64 * 2**20
@@ -40,7 +41,7 @@ def join_summary(
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is among ``keys``, a stored column of distinct values, and all others.
+    """The rows whose key is among ``keys``, a stored table of that one column, and all others.
 
     Which keys to split is judged from a sample. That affects only the balance, never the result.
     """
@@ -67,7 +68,7 @@ def salted_join(
     """
     if not hot_keys:
         return rows.join(lookup, key, how)
-    n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = 4 * shuffle_partitions(rows.sparkSession)
     salts = F.when(F.isnull(key) | F.col(key).isin(*hot_keys), n_salts).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

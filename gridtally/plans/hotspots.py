@@ -136,6 +136,11 @@ SELECT cell, point_count, block_count,
 FROM blocks, overall"""
 
 
+def hotspot_random_baseline(spark: SparkSession, tables: str) -> DataFrame:
+    """The coarse top 50 beside the indices that as many uniformly random points would reach."""
+    return hotspots.against_chance(cell_counts(_points(spark, tables), COARSE_GRID), COARSE_GRID)
+
+
 def hotspot_daily_shift(spark: SparkSession, tables: str) -> DataFrame:
     """Each day's coarse top 50 in ``point_feed``, and where each cell stood the day before."""
     return hotspots.daily_hotspots(read_table(spark, tables, "point_feed"), COARSE_GRID)

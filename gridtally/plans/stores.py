@@ -8,16 +8,22 @@ from gridtally.grid import COARSE_GRID, FINE_GRID
 from gridtally.jobs.density_store import DensityStore
 from gridtally.jobs.point_store import PointStore
 from gridtally.jobs.transaction_store import TransactionStore
+from gridtally.operators.points import Box
 from gridtally.plans import duckdb_views as views
+from gridtally.plans.points import STUDY_AREA
 from gridtally.sources.scratch import scratch_folder
 from gridtally.sources.tables import read_table
 
 
-def points_store_by_cell(spark: SparkSession, tables: str) -> DataFrame:
-    """Lay the points out by coarse cell and return the index of that store."""
+def _point_store(spark: SparkSession, tables: str) -> PointStore:
     store = PointStore(spark, scratch_folder(spark, "point-store"))
     store.replace(read_table(spark, tables, "xy_points"))
-    return store.index()
+    return store
+
+
+def points_store_by_cell(spark: SparkSession, tables: str) -> DataFrame:
+    """Lay the points out by coarse cell and return the index of that store."""
+    return _point_store(spark, tables).index()
 
 
 POINTS_STORE_BY_CELL_SQL = f"""
@@ -27,11 +33,22 @@ SELECT cell, count(*) AS point_count,
 FROM located GROUP BY cell"""
 
 
+def points_in_box_from_store(spark: SparkSession, tables: str, box: Box = STUDY_AREA) -> DataFrame:
+    """Lay the points out by coarse cell and read one rectangle from only the cells it overlaps."""
+    return _point_store(spark, tables).points_in(box)
+
+
+POINTS_IN_BOX_FROM_STORE_SQL = f"""
+WITH {views.counts(COARSE_GRID)}
+SELECT x, y, cell FROM located WHERE x BETWEEN 2000 AND 4000 AND y BETWEEN 3000 AND 5000"""
+
+
 def txn_feed_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """The transaction table after merging the new and corrected transactions of ``txn_feed``."""
     store = TransactionStore(spark, scratch_folder(spark, "transaction-store"))
     store.load(read_table(spark, tables, "txn_records"))
     store.merge(read_table(spark, tables, "txn_feed"))
+    store.compact()
     return store.transactions()
 
 

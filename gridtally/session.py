@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoints of intermediate results go away with the DataFrames that use them.
@@ -24,3 +26,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """
     builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -42,22 +42,22 @@ class VersionedTable:
 
     def publish(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
-    ) -> int:
-        """Write the rows as ``version``, by default the next one, and return its number.
+    ) -> None:
+        """Write the rows as ``version``, by default the next one.
 
         A version that exists already stays as it is, which makes a replayed micro-batch harmless.
         The rows are computed all the same, because that is what commits a stream's state.
         """
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft, partitionBy=list(partition_by))
         target = self._path(self._location(version))
         if self._files.exists(target):
-            self._files.delete(self._path(draft), True)
-        elif not self._files.rename(self._path(draft), target):
-            raise OSError(f"could not publish {draft} as version {version}")
-        return version
+            rows.write.format("noop").mode("append").save()
+            return
+        draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
+        rows.write.parquet(draft, partitionBy=list(partition_by))
+        if self._files.exists(target) or not self._files.rename(self._path(draft), target):
+            raise OSError(f"could not publish {draft} as version {version}; is another job writing?")
 
     def _location(self, version: int) -> str:
         return f"{self.folder}/{_VERSION_PREFIX}{version}"

@@ -30,7 +30,8 @@ class AmountStatsStream:
         """Start or resume on a stream of transactions."""
         stats = amount_stats(transactions, self._threshold).drop("min_amount", "max_amount")
         writer = stats.writeStream.outputMode("complete").foreachBatch(self._stats.publish)
-        return [runner.start(writer, self._checkpoint, every)]
+        with runner.small_state(transactions.sparkSession):
+            return [runner.start(writer, self._checkpoint, every)]
 
     def result(self) -> DataFrame:
         """The latest statistics per ``num_of_items``."""

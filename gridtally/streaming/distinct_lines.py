@@ -25,7 +25,7 @@ class DistinctLineStream:
         """Start or resume on a stream with the column ``line``."""
         new_lines = runner.first_arrivals(excluding(lines.select("line"), self._placeholder))
         writer = new_lines.writeStream.outputMode("update").foreachBatch(self._lines.publish)
-        with runner.state_on_disk(lines.sparkSession):
+        with runner.growing_state(lines.sparkSession):
             return [runner.start(writer, self._checkpoint, every)]
 
     def result(self) -> DataFrame:

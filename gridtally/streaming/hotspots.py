@@ -31,7 +31,8 @@ class HotspotStream:
     def start(self, points: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume on a stream of ``x`` and ``y``."""
         writer = cell_counts(points, self._grid).writeStream.outputMode("complete")
-        return [runner.start(writer.foreachBatch(self._publish), self._checkpoint, every)]
+        with runner.small_state(points.sparkSession, self._grid.n_cells):
+            return [runner.start(writer.foreachBatch(self._publish), self._checkpoint, every)]
 
     def result(self) -> DataFrame:
         """The latest ranking."""

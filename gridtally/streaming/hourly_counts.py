@@ -51,7 +51,7 @@ class HourlyCountStream:
         counting = counting.foreachBatch(self._add)
         setting_aside = feed.where(~is_on_time()).writeStream.format("parquet")
         setting_aside = setting_aside.option("path", f"{self._folder}/not_on_time")
-        with runner.state_on_disk(self._spark):
+        with runner.growing_state(self._spark):
             return [
                 runner.start(counting, f"{self._folder}/checkpoint/counts", every),
                 runner.start(setting_aside, f"{self._folder}/checkpoint/not_on_time", every),

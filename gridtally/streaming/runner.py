@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+from gridtally.session import SHUFFLE_PARTITIONS, shuffle_partitions
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_MIN_STATE_PARTITIONS = 8
+_KEYS_PER_STATE_PARTITION = 100_000
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -34,20 +38,21 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started here in RocksDB, unless the session chose a store.
+def growing_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries started in this context keep their state in RocksDB and not on the heap.
 
-    The default store holds all state on the heap, which suits only state of a fixed size.
+    A store that the session has chosen for itself is respected.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    return _setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, None) or _ROCKSDB)
+
+
+def small_state(spark: SparkSession, expected_keys: int = 0) -> AbstractContextManager[None]:
+    """Queries started in this context keep their state in few partitions.
+
+    Every partition commits files in every micro-batch, which a few hundred counters do not repay.
+    """
+    wanted = max(_MIN_STATE_PARTITIONS, expected_keys // _KEYS_PER_STATE_PARTITION)
+    return _setting(spark, SHUFFLE_PARTITIONS, str(min(wanted, shuffle_partitions(spark))))
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -63,3 +68,17 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         .where("first_batch = last_batch")
         .select(*stream.columns)
     )
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a moment. A query keeps the settings that it was started with."""
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)

@@ -18,7 +18,7 @@ def interrupted_at_version(name: str, version: int, after_write: bool = False) -
     """Crash just before, or just after, the table in a folder ``name`` gets this version."""
     publish = VersionedTable.publish
 
-    def crashing_publish(table: VersionedTable, *args: object, **options: object) -> int:
+    def crashing_publish(table: VersionedTable, *args: object, **options: object) -> None:
         if not table.folder.endswith(f"/{name}") or len(table.versions()) != version:
             return publish(table, *args, **options)
         if after_write:

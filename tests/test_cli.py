@@ -46,7 +46,7 @@ def test_command_prints_its_result(spark, inputs, tmp_path, capsys, command, pri
     ("command", "table", "condition"),
     [
         ("store-points {tables} {out}", "version=0", "cell = 'grid_1'"),
-        ("merge-transactions {tables} {out}", "transactions/version=1", "delivery_id = 1"),
+        ("merge-transactions {tables} {out} --compact", "transactions", "delivery_id = 1"),
         ("refresh-density {tables} {out} --since 2025-03-04", "density", "added_count > 0"),
         ("query {tables} txn_count --output {out}", "", "n = 1"),
     ],

@@ -10,6 +10,7 @@ from gridtally import COARSE_GRID
 from gridtally.operators import sketches
 from gridtally.plans import duckdb_views as views
 from gridtally.plans import estimates
+from gridtally.plans.hotspots import hotspot_random_baseline
 from gridtally.plans.points import random_points
 from gridtally.sources.generated import uniform_points
 from tests.comparing import rows_of, run_sql
@@ -34,6 +35,12 @@ def points_per_cell(tables):
     return {cell: list(map(tuple, points)) for (cell,), points in groups.items()}
 
 
+def density_index(counts, ix, iy):
+    block = counts[max(ix - 1, 0) : ix + 2, max(iy - 1, 0) : iy + 2]
+    mean = (block.sum() - counts[ix, iy]) // (block.size - 1)
+    return counts[ix, iy] / mean if mean else None
+
+
 def is_near(estimate, exact):
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
@@ -108,9 +115,7 @@ def test_sampled_density(spark, tables):
         count = len(exact.get(cell, []))
         assert estimate % 10 == 0
         assert abs(estimate - count) <= (50 + 18 * math.sqrt(count) if count else 0)
-        block = sampled[max(ix - 1, 0) : ix + 2, max(iy - 1, 0) : iy + 2]
-        mean = (block.sum() - estimate) // (block.size - 1)
-        assert rows[cell].approx_rdi == (estimate / mean if mean else None)
+        assert rows[cell].approx_rdi == density_index(sampled, ix, iy)
 
 
 def test_sample_per_cell_is_a_fair_weighted_subset(spark, tables):
@@ -144,3 +149,18 @@ def test_a_random_point_depends_only_on_its_id_and_the_seed(spark):
     few = rows_of(uniform_points(spark, 50))
     assert rows_of(uniform_points(spark, 500))[:50] == few
     assert rows_of(uniform_points(spark, 50, seed=1)) != few
+
+
+def test_baseline_ranks_as_many_random_points_as_were_counted(spark, tables):
+    real = [point for points in points_per_cell(tables).values() for point in points]
+    scattered = [point[1:] for point in uniform_points(spark, len(real)).collect()]
+
+    def top_indices(points):
+        counts = np.zeros((20, 20), dtype=int)
+        np.add.at(counts, tuple(np.clip(np.array(points) // 500, 0, 19).T), 1)
+        indices = (density_index(counts, *cell) for cell in np.argwhere(counts))
+        return [*sorted(filter(None, indices), reverse=True), *[None] * 50]
+
+    _, _, _, rdi, baseline_rdi = zip(*rows_of(hotspot_random_baseline(spark, tables)))
+    assert list(rdi) == top_indices(real)[: len(rdi)]
+    assert list(baseline_rdi) == top_indices(scattered)[: len(rdi)]

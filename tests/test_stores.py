@@ -97,19 +97,24 @@ def test_transactions_merge_to_the_same_table_in_any_pieces(spark, tmp_path):
         store.merge(from_rows(spark, messages, schemas.TABLES["txn_feed"]))
 
     store.load(from_rows(spark, stored, schemas.TRANSACTIONS))
-    with interrupted_at_version("transactions", 1), pytest.raises(Interrupted):
+    with interrupted_at_version("changes", 0), pytest.raises(Interrupted):
         merge(newest, tie_lost, nameless)
     assert store.transactions().count() == len(stored)
     merge(newest, tie_lost, nameless)
-    merge(older, undated, tie_won, tie_won, nameless)
+    store.compact()
+    merge(older, tie_won, tie_won, nameless)
+    merge(undated, tie_lost)
 
-    assert rows_of(store.transactions()) == [
+    expected = [
         (None, "c", "30", "1", "x", None),
         ("1", "z", None, "1", "newest", 5),
         ("2", "b", "20", "1", "x", None),
         ("2", "b", "20", "1", "x", None),
         ("3", "d", "41", "1", "won", 7),
     ]
+    assert rows_of(store.transactions()) == expected
+    store.compact()
+    assert rows_of(store.transactions()) == expected
     assert rows_of(store.quarantined().select("delivery_id")) == [(8,)]
 
 

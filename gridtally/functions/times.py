@@ -29,7 +29,7 @@ def utc_hour_start(instant: str) -> Column:
 
 
 def from_utc_date(instant: str, first: date) -> Column:
-    """Whether a timestamp falls on the UTC date ``first`` or later, in a form that scans can use."""
+    """Whether a timestamp falls on the UTC date ``first`` or later, in a form that scans use."""
     return F.expr(f"{instant} >= timestamp_micros({micros(first - _EPOCH)})")
 
 

@@ -1,4 +1,4 @@
-"""Loading CSV files into Parquet tables. A load needs no shuffle, and a rerun replaces the table."""
+"""Loading CSV files into Parquet tables, without a shuffle. A rerun replaces the table."""
 
 from __future__ import annotations
 

@@ -50,42 +50,31 @@ def with_nearest_centre(
     return rows.withColumn("_distances", distances).withColumns(nearest).drop("_distances")
 
 
-def fit_kmeans(
-    rows: DataFrame,
-    features: Sequence[str],
-    first_group: Column,
-    k: int,
-    max_shift: float,
-    max_moving_share: float = 0.02,
-) -> list[Cluster]:
-    """Fit ``k`` centres to checkpointed rows with a ``weight``, and return them in sorted order.
-
-    ``first_group`` takes at most ``k`` values. Fitting stops once every centre is within
-    ``max_shift`` of its rows' mean, and moving them there would give no more than
-    ``max_moving_share`` of the weight another centre. Fewer than ``k`` centres come back only if
-    there are fewer different rows.
-    """
-    groups = rows.groupBy(first_group).agg(_weighted_mean(features)).collect()
-    if not groups:
-        return []
-    centres = sorted({tuple(group.mean) for group in groups})
-    cached = rows.select(*features, "weight").persist()
-    try:
-        return _iterate(cached, features, centres, k, max_shift, max_moving_share)
-    finally:
-        cached.unpersist()
+def group_means(rows: DataFrame, features: Sequence[str], group: Sequence[Column]) -> list[Centre]:
+    """The different means of a few groups of rows with a ``weight``, to start from."""
+    groups = rows.groupBy(*group).agg(_weighted_mean(features)).collect()
+    return sorted({tuple(row.mean) for row in groups})
 
 
-def _iterate(
+def refine_centres(
     rows: DataFrame,
     features: Sequence[str],
     centres: list[Centre],
     k: int,
     max_shift: float,
-    max_moving_share: float,
+    max_moving_share: float | None = None,
 ) -> list[Cluster]:
+    """Move the centres to fit the rows, adding centres up to ``k``; return them in sorted order.
+
+    Fitting stops once every centre is within ``max_shift`` of its rows' mean and, if asked for,
+    moving them there would give at most ``max_moving_share`` of the ``weight`` another centre.
+    Fewer than ``k`` come back only if there are fewer different rows.
+    """
+    if not centres:
+        return []
     # Clusters that are near enough to their means, and are final unless too many rows then move.
     candidate: list[Cluster] = []
+    added: list[Centre] = []
     for _ in range(_MAX_STEPS):
         members = _summarise_members(rows, features, centres, [c.centre for c in candidate])
         moving_share = sum(m.moved for m in members) / sum(m.weight for m in members)
@@ -94,12 +83,15 @@ def _iterate(
 
         clusters = [Cluster(centres[m.cluster], m.weight, m.squared_error) for m in members]
         means = [tuple(m.mean) for m in members]
+        just_added = bool(added)
         added = _farthest_rows(rows, features, means, k - len(means)) if len(means) < k else []
         shift = max(math.dist(cluster.centre, mean) for cluster, mean in zip(clusters, means))
-        if shift <= max_shift and not added and centres == sorted(centres):
-            candidate, centres = clusters, means
-        else:
+        if added or just_added or shift > max_shift or centres != sorted(centres):
             candidate, centres = [], sorted(means + added)
+        elif max_moving_share is None:
+            return clusters
+        else:
+            candidate, centres = clusters, means
     log.warning("k-means had not settled after %d steps", _MAX_STEPS)
     return sorted(clusters, key=lambda cluster: cluster.centre)
 
@@ -135,7 +127,7 @@ def _farthest_rows(
 ) -> list[Centre]:
     """Up to ``n`` places for further centres: the rows that the present ones serve worst."""
     farthest = (
-        with_nearest_centre(rows, features, centres, "cluster")
+        with_nearest_centre(rows.select(*features).distinct(), features, centres, "cluster")
         .where(f"squared_distance > {_COINCIDENT}")
         .orderBy(F.desc("squared_distance"), *features)
         .select(*features)

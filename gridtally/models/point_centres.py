@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.grid import PLANE_SIDE
-from gridtally.models.kmeans import fit_kmeans
-from gridtally.operators.points import location_counts
+from gridtally.models.kmeans import group_means, refine_centres
+from gridtally.operators.points import PLANE, within_box
 from gridtally.sources.generated import from_rows
 from gridtally.sources.scratch import checkpointed
 
+_AXES = ("x", "y")
+# Each starting square is cut into this many patches per side.
+_PATCHES_PER_SQUARE = 25
 _SCHEMA = (
     "centre_id int, centre_x double, centre_y double, point_count bigint, squared_error double"
 )
@@ -21,14 +24,24 @@ _SCHEMA = (
 def cluster_centres(points: DataFrame, k: int = 16, max_shift: float = 40.0) -> DataFrame:
     """``k`` centres in order of x and y, with the count and squared error of their points.
 
-    The fit runs on the different locations, weighted by their counts, so a step costs no more than
-    the plane's area. It starts from the plane cut into equal squares and only improves on that.
+    The fit starts from the plane cut into equal squares and only improves on that, until every
+    centre is within ``max_shift`` of its points' mean. Most steps move whole patches of the plane,
+    of which there is a fixed number. Only the last, usually a single one, reads the points again.
     """
-    locations = checkpointed(location_counts(points).withColumnRenamed("point_count", "weight"))
-    per_side = math.isqrt(k)
-    square = F.struct(
-        *(F.expr(f"least({axis} * {per_side} div {PLANE_SIDE}, {per_side - 1})") for axis in "xy")
+    weighted = within_box(points, PLANE).select(*_AXES, F.lit(1).alias("weight"))
+    squares_per_side = math.isqrt(k)
+    patches = checkpointed(
+        weighted.groupBy(*_square(squares_per_side * _PATCHES_PER_SQUARE))
+        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("weight"))
+        .select(*weighted.columns)
     )
-    clusters = fit_kmeans(locations, ["x", "y"], square, k, max_shift)
+    first = group_means(patches, _AXES, _square(squares_per_side))
+    rough = refine_centres(patches, _AXES, first, k, 0.75 * max_shift)
+    clusters = refine_centres(weighted, _AXES, [c.centre for c in rough], k, max_shift)
     rows = [(i, *c.centre, c.weight, c.squared_error) for i, c in enumerate(clusters)]
     return from_rows(points.sparkSession, rows, _SCHEMA)
+
+
+def _square(per_side: int) -> list[Column]:
+    """Column and row of a point when the plane is cut into so many squares per side."""
+    return [F.expr(f"least(int({a} * {per_side} / {PLANE_SIDE}), {per_side - 1})") for a in _AXES]

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.models.kmeans import fit_kmeans, with_nearest_centre
+from gridtally.models.kmeans import group_means, refine_centres, with_nearest_centre
 from gridtally.operators.ranking import with_position
 from gridtally.operators.transactions import HIGH_THRESHOLD, with_amount
 
 _FEATURES = {"frequency": "ln(n_transactions)", "size": "ln(mean_amount)", "highs": "high_share"}
+# The fit ends when centres move under a tenth of a standard deviation and few customers change.
+_MAX_SHIFT = 0.1
+_MAX_MOVING_SHARE = 0.02
 
 
 def segment_customers(
@@ -35,10 +38,15 @@ def segment_customers(
     if n == 0:
         return ranked.select(*customers.columns, F.lit(0).alias("segment"))
 
+    features = list(standardised)
     described = ranked.withColumns(standardised | {"weight": F.lit(1)})
-    clusters = fit_kmeans(described, list(_FEATURES), _equal_group(n, k), k, max_shift=0.1)
-    centres = [cluster.centre for cluster in clusters]
-    segmented = with_nearest_centre(described, list(_FEATURES), centres, "segment")
+    training = described.select(*features, "weight", "position").persist()
+    try:
+        first = group_means(training, features, [_equal_group(n, k)])
+        clusters = refine_centres(training, features, first, k, _MAX_SHIFT, _MAX_MOVING_SHARE)
+    finally:
+        training.unpersist()
+    segmented = with_nearest_centre(described, features, [c.centre for c in clusters], "segment")
     return segmented.select(*customers.columns, "segment")
 
 

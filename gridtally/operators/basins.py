@@ -48,7 +48,8 @@ def _follow_to_peaks(climbs: DataFrame) -> DataFrame:
     """Let each cell jump to its target's target until all have reached a peak.
 
     Every pass doubles the moves covered, so the longest climb takes a logarithmic number of
-    passes. Only the cells still climbing are looked up and written again.
+    passes. Only the cells still climbing are looked up and written again. Both sides of the join
+    are plain shuffles, so adaptive execution can split a target that very many cells share.
     """
     climbing = checkpointed(climbs)
     arrived = climbing.where("at_peak")

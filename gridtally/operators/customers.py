@@ -24,7 +24,6 @@ from gridtally.operators.transactions import (
     with_amount,
     with_amount_from,
 )
-from gridtally.sources.scratch import checkpointed
 
 
 @dataclass(frozen=True)

@@ -50,7 +50,7 @@ def hotspot_surroundings(density: DataFrame, grid: Grid, k: int = TOP_CELLS) ->
     """The hot spots as ``rank``, ``cell``, ``rdi`` and ``surroundings``, in rank order.
 
     ``surroundings`` lists the ``cell`` and ``rdi`` of every neighbour, hot spot or not, with 0 for
-    an empty one. The few wanted cells are sent to the density table, never the other way round.
+    an empty one. Only the few wanted cells are broadcast, never the density table.
     """
     density = checkpointed(density.select("ix", "iy", "rdi"))
     wanted = send_to_block(top_cells(density, grid, k).select("rank", "ix", "iy"), grid)

@@ -21,18 +21,20 @@ from gridtally.operators.tiles import NO_ROW, Lattice, Tile, map_tiles
 from gridtally.sources.scratch import checkpointed
 
 RADIUS = 5
-PLANE_LATTICE = Lattice(("x", "y"), PLANE_SIDE + 1, PLANE_SIDE + 1, tile_side=256)
 
+# Tile side times radius. A full tile then looks at some five million places, whatever the radius.
+_TILE_BUDGET = 1280
 _NO_CLUSTER = np.iinfo(np.int64).max
 
 
 def radius_counts(
-    points: DataFrame, radius: int = RADIUS, lattice: Lattice = PLANE_LATTICE
+    points: DataFrame, radius: int = RADIUS, lattice: Lattice | None = None
 ) -> DataFrame:
     """Each location's ``point_count``, and the ``nearby_count`` at others within the radius.
 
     ``nearest_distance`` is the distance to the closest of those, and null if there is none.
     """
+    lattice = lattice or _plane_lattice(radius)
     locations = location_counts(points, Box(0, 0, lattice.width - 1, lattice.height - 1))
     schema = "x int, y int, point_count bigint, nearby_count bigint, nearest_distance double"
     count = partial(_count_nearby, steps=_steps_within(radius))
@@ -46,7 +48,7 @@ def density_clusters(
     radius: int = RADIUS,
     min_points: int = 4,
     min_one_in: int = 100_000,
-    lattice: Lattice = PLANE_LATTICE,
+    lattice: Lattice | None = None,
 ) -> DataFrame:
     """Cluster the locations by DBSCAN, giving each a ``role`` and a ``cluster_id``.
 
@@ -55,6 +57,7 @@ def density_clusters(
     them. A ``border`` location joins the least cluster near it, and ``noise`` has none.
     """
     steps = _steps_within(radius)
+    lattice = lattice or _plane_lattice(radius)
     counted = checkpointed(radius_counts(points, radius, lattice).drop("nearest_distance"))
     total = counted.agg(F.sum("point_count")).first()[0] or 0
     is_core = f"point_count + nearby_count >= {max(min_points, -(-total // min_one_in))}"
@@ -77,6 +80,11 @@ def density_clusters(
     )
 
 
+def _plane_lattice(radius: int) -> Lattice:
+    tile_side = max(_TILE_BUDGET // max(radius, RADIUS), 1)
+    return Lattice(("x", "y"), PLANE_SIDE + 1, PLANE_SIDE + 1, tile_side)
+
+
 def _steps_within(radius: int) -> np.ndarray:
     """The steps to all other locations within the radius, the shortest first."""
     if radius < 1:

@@ -57,27 +57,9 @@ def adaptive_cells(
 
     Returns the corners, ``depth`` and ``point_count`` of the final boxes that hold a point. A box
     includes its lower borders only; points on the plane's far border are moved just inside it.
-
-    Where a box splits does not depend on the data, so a pass counts the points several levels
-    down at once and sums the levels between from those counts. Fewer than ``parts`` boxes can
-    still be overfull after a pass, and only their points take part in the next.
     """
-    last_depth = (side - 1).bit_length()
-    paths = _halving_paths(within_box(points, Box(0, 0, side, side)), side, last_depth)
-    levels, total = [], None
-    for first in range(0, last_depth, levels_per_pass):
-        last = min(first + levels_per_pass, last_depth)
-        paths = paths.withColumns(_box_above(last_depth - last, "path_x", "path_y"))
-        boxes = checkpointed(_count_levels(paths, first, last))
-        if total is None:
-            total = boxes.where("depth = 0").agg(F.sum("point_count")).first()[0] or 0
-        # A parent that is overfull has only ancestors that are.
-        levels.append(boxes.where(f"depth = 0 OR parent_count * {parts} > {total}"))
-        still_open = boxes.where(f"depth = {last} AND point_count * {parts} > {total}")
-        if last == last_depth or still_open.isEmpty():
-            break
-        paths = paths.join(broadcast_if_small(still_open, parts), ["ix", "iy"], "left_semi")
-
+    inside = within_box(points, Box(0, 0, side, side))
+    boxes, capacity = _boxes_with_overfull_parents(inside, parts, side, levels_per_pass)
     spans = {
         "x": _span(side, "ix", "depth"),
         "y": _span(side, "iy", "depth"),
@@ -85,10 +67,9 @@ def adaptive_cells(
         "parent_y": _span(side, "shiftright(iy, 1)", "depth - 1"),
     }
     return (
-        reduce(DataFrame.union, levels)
-        .withColumns(spans)
+        boxes.withColumns(spans)
         .where("least(parent_x.size, parent_y.size) >= 2")
-        .where(f"point_count * {parts} <= {total} OR least(x.size, y.size) < 2")
+        .where(f"point_count <= {capacity} OR least(x.size, y.size) < 2")
         .selectExpr(
             "x.low AS x1",
             "y.low AS y1",
@@ -100,6 +81,33 @@ def adaptive_cells(
     )
 
 
+def _boxes_with_overfull_parents(
+    points: DataFrame, parts: int, side: int, levels_per_pass: int
+) -> tuple[DataFrame, int]:
+    """The root and all children of overfull boxes, and the most points that a box may hold.
+
+    Where a box splits does not depend on the data, so a pass counts the points several levels
+    down at once and sums the levels between from those counts. Fewer than ``parts`` boxes can
+    still be overfull after a pass, and only their points take part in the next.
+    """
+    deepest = (side - 1).bit_length()
+    paths = _halving_paths(points, side, deepest)
+    found, capacity = [], 0
+    for first in range(0, deepest, levels_per_pass):
+        last = min(first + levels_per_pass, deepest)
+        paths = paths.withColumns(_box_above(deepest - last, "path_x", "path_y"))
+        boxes = checkpointed(_count_levels(paths, first, last))
+        if first == 0:
+            root = boxes.where("depth = 0").first()
+            capacity = root.point_count // parts if root else 0
+        found.append(boxes.where(f"depth = 0 OR parent_count > {capacity}"))
+        still_open = boxes.where(f"depth = {last} AND point_count > {capacity}").select("ix", "iy")
+        if last == deepest or still_open.isEmpty():
+            break
+        paths = paths.join(broadcast_if_small(still_open, parts), ["ix", "iy"], "left_semi")
+    return reduce(DataFrame.union, found), capacity
+
+
 def _halving_paths(points: DataFrame, side: int, depth: int) -> DataFrame:
     """Replace each coordinate by its path: one bit per halving, set where it takes the upper half.
 
@@ -119,7 +127,10 @@ def _halving_paths(points: DataFrame, side: int, depth: int) -> DataFrame:
 
 
 def _box_above(levels: int | str, ix: str = "ix", iy: str = "iy") -> dict[str, Column]:
-    return {"ix": F.expr(f"shiftright({ix}, {levels})"), "iy": F.expr(f"shiftright({iy}, {levels})")}
+    return {
+        "ix": F.expr(f"shiftright({ix}, {levels})"),
+        "iy": F.expr(f"shiftright({iy}, {levels})"),
+    }
 
 
 def _count_levels(points: DataFrame, first: int, last: int) -> DataFrame:

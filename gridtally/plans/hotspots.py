@@ -148,7 +148,8 @@ def hotspot_daily_shift(spark: SparkSession, tables: str) -> DataFrame:
 
 HOTSPOT_DAILY_SHIFT_SQL = f"""
 WITH readings AS (
-    SELECT DISTINCT reading_id, x, y, observed_at, make_timestamp(epoch_us(observed_at))::DATE AS day
+    SELECT DISTINCT reading_id, x, y, observed_at,
+           make_timestamp(epoch_us(observed_at))::DATE AS day
     FROM point_feed WHERE observed_at IS NOT NULL),
 {views.counts(COARSE_GRID, "readings", by="day")}, {views.density(COARSE_GRID, by="day")}
 SELECT d.day, d.rank, d.cell, d.point_count, d.rdi, p.rank AS previous_rank

@@ -1,4 +1,4 @@
-"""Queries that stream a table through a streaming job and return the result once it has caught up."""
+"""Queries that run a streaming job on a table and return its result once it has caught up."""
 
 from __future__ import annotations
 

@@ -102,7 +102,7 @@ WITH {_COMPARED} SELECT * FROM compared WHERE 5 * high_count < low_count"""
 
 
 def txn_rare_high_purchases(spark: SparkSession, tables: str) -> DataFrame:
-    """For review, the purchases of at least 600 by customers who rarely make one."""
+    """The purchases of at least 600 by customers who rarely make one, for a closer look."""
     return customers.rare_high_purchases(_records(spark, tables))
 
 
@@ -154,8 +154,9 @@ def txn_top_per_customer(spark: SparkSession, tables: str) -> DataFrame:
 TXN_TOP_PER_CUSTOMER_SQL = f"""
 WITH {_PRICED}
 SELECT cust_id,
-       row_number() OVER (PARTITION BY cust_id
-                          ORDER BY amount DESC, trans_id NULLS LAST, transaction_amount)::INT AS rank,
+       row_number() OVER (
+           PARTITION BY cust_id ORDER BY amount DESC, trans_id NULLS LAST, transaction_amount
+       )::INT AS rank,
        trans_id, transaction_amount
 FROM priced WHERE cust_id IS NOT NULL QUALIFY rank <= 3"""
 

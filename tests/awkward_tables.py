@@ -23,6 +23,7 @@ _AMOUNTS = [
     *("200", "+200.", "0200.0", "199.9999999", "599.9999999", "600", "01000.5", "1000.07"),
     *("0", "-0.00", "-0.005", "0.005", "250.125", "-731.5"),
     *("2147483647.99", "2147483648", "-2147483647.5", "-2147483648", "99999999999.00"),
+    *("1e-999999999", "1e999999999", "9" * 30_000, "0" * 300 + "250"),
 ]
 _CUSTOMERS = [None, "", "guest", "GUEST", " 7", "07", "7", "é", "é"]
 _BASKET_SIZES = [None, "", "1", "2", "3", "03", " 4", "2.0", "two", "-1", "0", "5\n", "1234567890"]
@@ -49,9 +50,9 @@ _DELAYS = [
 ]
 
 
-def awkward_rows() -> dict[str, list[tuple]]:
+def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
     """The rows of every input table."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     return {
         "txn_records": [*_transactions(chance, 500), *[("9", "7", "250", "1", "copy")] * 250],
         "txn_file_lines": _transaction_lines(chance),
@@ -93,7 +94,8 @@ def _transaction_lines(chance: random.Random) -> list[tuple]:
 
 def _transaction_feed(chance: random.Random) -> list[tuple]:
     times = [None, datetime(1970, 1, 1, tzinfo=timezone.utc), at(), at(hours=1), at(days=400)]
-    rows = [(i, *row, chance.choice(times), at()) for i, row in enumerate(_transactions(chance, 400))]
+    contents = _transactions(chance, 400)
+    rows = [(i, *content, chance.choice(times), at()) for i, content in enumerate(contents)]
     return chance.sample([*rows, *rows[::5]], k=len(rows) + len(rows[::5]))
 
 

@@ -100,8 +100,8 @@ def test_heavy_customers(spark, tables):
 
 
 def test_heavy_customers_stand_out_from_more_customers_than_the_sketch_holds(spark):
-    customer = "CASE WHEN id % 200 = 0 THEN 'heavy' WHEN id % 260 = 1 THEN 'light' ELSE string(id) END"
-    found = rows_of(sketches.heavy_customers(spark.range(400_000).selectExpr(f"{customer} cust_id")))
+    customer = "if(id % 200 = 0, 'heavy', if(id % 260 = 1, 'light', string(id))) AS cust_id"
+    found = rows_of(sketches.heavy_customers(spark.range(400_000).selectExpr(customer)))
     assert found == [("heavy", pytest.approx(2000, abs=400))]
 
 

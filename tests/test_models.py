@@ -68,6 +68,12 @@ def test_few_locations_get_one_centre_each(spark):
     ]
 
 
+def test_exactly_as_many_close_locations_as_centres_get_one_each(spark):
+    places = [(x, y) for x in range(4) for y in range(4)]
+    centres = cluster_centres(points_at(spark, [*places, *[(0, 0)] * 30]))
+    assert [row[1:3] for row in rows_of(centres)] == places
+
+
 def test_segments_are_stable_and_beat_equal_groups(spark, tables):
     sql = f"""WITH {views.priced()}
               SELECT cust_id, count(*), avg(amount), avg((amount >= 600)::INT) FROM priced
@@ -169,7 +175,8 @@ def test_classifier_scores_awkward_rows_by_their_features_alone(spark, awkward_t
     assert Counter(row[:-1] for row in scored) == expected
     assert all(0 <= row.probability <= 1 for row in scored)
     renamed = [("new", row.cust_id, "1", row.num_of_items, row.descr) for row in scored]
-    again = HighAmountModel(spark, str(tmp_path)).score(from_rows(spark, renamed, schemas.TRANSACTIONS))
+    model = HighAmountModel(spark, str(tmp_path))
+    again = model.score(from_rows(spark, renamed, schemas.TRANSACTIONS))
     assert sorted(row.probability for row in again.collect()) == pytest.approx(
         sorted(row.probability for row in scored)
     )

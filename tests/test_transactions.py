@@ -21,7 +21,7 @@ NINES, ZEROS = "9" * 60, "0" * 60
 def test_only_plain_decimals_reach_a_threshold(spark):
     passing = ["200", "+200.", "01000.5", f"{ZEROS}200", f"200.{ZEROS}1", f"2147483647.{NINES}"]
     # Deliberately malformed or just too small.
-    failing = [f"199.{NINES}", "1E3", " 300", "300\n", "３００", "1,250.00", "NaN", "2147483648", NINES]
+    failing = [f"199.{NINES}", "1E3", " 300", "300\n", "３００", "1,250", "NaN", "2147483648", NINES]
     kept = transactions.at_least(purchases(spark, {"a": passing + failing}), 200)
     assert sorted(row.transaction_amount for row in kept.collect()) == sorted(passing)
 

@@ -53,8 +53,8 @@ class DensityStore:
         self._ledger.publish(self._new_readings(feed), partition_by=["arrived_on"])
         applied = self._density.versions()[-1]
         for version, increment in enumerate(self._ledger.partitions()[applied:], applied + 1):
-            self._apply(self._ledger.read_partition(increment), version)
-            log.info("applied increment %d: %s", version, increment)
+            self._apply(self._ledger.read_partition(*increment), version)
+            log.info("applied increment %d: %s", version, increment[1])
 
     def density(self) -> DataFrame:
         """``point_count``, the ``added_count`` from readings and ``rdi`` per occupied ``cell``."""

@@ -28,7 +28,7 @@ class TransactionStore:
         # The two tables share one numbering: a snapshot supersedes all changes with lower numbers.
         self._snapshots = SnapshotTable(spark, f"{folder}/transactions", _SCHEMA)
         self._changes = AppendTable(spark, f"{folder}/changes", _SCHEMA)
-        self._quarantine = SnapshotTable(spark, f"{folder}/quarantine", schemas.TABLES["txn_feed"])
+        self._quarantine = AppendTable(spark, f"{folder}/quarantine", schemas.TABLES["txn_feed"])
 
     def exists(self) -> bool:
         """Whether anything has been loaded or merged yet."""
@@ -45,8 +45,8 @@ class TransactionStore:
 
         Messages that name no transaction go to the quarantine.
         """
-        nameless = feed.where(~has_transaction_id())
-        self._quarantine.publish(self.quarantined().unionByName(nameless).distinct())
+        nameless = feed.where(~has_transaction_id()).distinct()
+        self._quarantine.publish(nameless.join(self.quarantined(), "delivery_id", "left_anti"))
         self._changes.publish(current_versions(feed.drop("arrived_at")), self._next_version())
 
     def compact(self) -> None:

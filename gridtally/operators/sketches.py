@@ -1,4 +1,4 @@
-"""Estimates from one pass over a table, in which only fixed-size sketches are shuffled."""
+"""Estimates from one pass over a table, in which only sketches of a fixed size are shuffled."""
 
 from __future__ import annotations
 
@@ -15,22 +15,28 @@ from gridtally.operators.transactions import HIGH_THRESHOLD, LOW_THRESHOLD, with
 
 # Distinct counts are exact up to 2^14 and have a standard error of 0.8% beyond.
 _DISTINCT_BITS = 14
-# Frequent-item counts are off by at most 3.5 / _TRACKED_ITEMS of all rows.
+# Quantiles are exact up to this many values, and within about 0.0004 in rank beyond.
+_QUANTILE_VALUES = 8_192
+# Frequent-item counts are then off by less than this share of all rows.
 _TRACKED_ITEMS = 10_000
-# The tasks' frequent-item sketches are merged in this many groups before the final merge.
+_FREQUENCY_ERROR = 0.0005
+
 _MERGE_GROUPS = 512
 
 
 def amount_quantiles(
-    transactions: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 5_000
+    transactions: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of the amount per basket size, off by at most ``1 / accuracy`` in rank."""
-    shares = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx(nearest_double(), shares, accuracy)
+    """Per basket size and ``percent``, an ``amount`` of about that rank among all ``n``."""
+    sketches = _sketch_per_group(
+        with_amount(transactions),
+        ["num_of_items"],
+        F.kll_sketch_agg_double(nearest_double(), _QUANTILE_VALUES),
+        F.kll_merge_agg_double("sketch", _QUANTILE_VALUES),
+    )
+    ranks = F.lit([percent / 100 for percent in percents])
     return (
-        with_amount(transactions)
-        .groupBy("num_of_items")
-        .agg(F.count("*").alias("n"), quantiles.alias("amount"))
+        sketches.withColumn("amount", F.kll_sketch_get_quantile_double("sketch", ranks))
         .withColumn("percent", F.lit(list(percents)))
         .select("num_of_items", "n", F.inline(F.arrays_zip("percent", "amount")))
         .select("num_of_items", "percent", "n", "amount")
@@ -41,18 +47,21 @@ def distinct_customers(
     transactions: DataFrame, thresholds: Sequence[int] = (LOW_THRESHOLD, HIGH_THRESHOLD)
 ) -> DataFrame:
     """Per threshold and basket size, the transactions that reach it and about how many buyers."""
-    return (
+    reaching = (
         with_amount(transactions)
         .withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
         .where("amount >= threshold")
-        .groupBy("threshold", "num_of_items")
-        .agg(
-            F.count("*").alias("n_transactions"),
-            _approx_distinct(F.expr("nvl2(cust_id, xxhash64(cust_id), NULL)")).alias(
-                "approx_customers"
-            ),
-        )
     )
+    # The sketch would ignore the empty text, which is a customer like any other.
+    customer = F.expr("nvl2(cust_id, xxhash64(cust_id), NULL)")
+    counts = _distinct_per_group(reaching, ["threshold", "num_of_items"], customer)
+    return counts.withColumnsRenamed({"n": "n_transactions", "different": "approx_customers"})
+
+
+def distinct_locations(points: DataFrame, grid: Grid) -> DataFrame:
+    """Per occupied cell, its points and about how many different locations they are at."""
+    counts = _distinct_per_group(locate(points, grid), ["ix", "iy"], F.xxhash64("x", "y"))
+    return counts.withColumnsRenamed({"n": "point_count", "different": "approx_locations"})
 
 
 def heavy_customers(transactions: DataFrame, share: float = 0.005) -> DataFrame:
@@ -60,41 +69,45 @@ def heavy_customers(transactions: DataFrame, share: float = 0.005) -> DataFrame:
 
     None of them is missed. Customers up to 0.1% of the rows below the share may appear as well.
     """
-    cut = share - 0.0005
-    if cut < 0.0005:
-        raise ValueError("shares below 0.001 are within the sketch's error; count them exactly")
-    partial = (
-        transactions.where("cust_id IS NOT NULL")
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.expr(f"approx_top_k_accumulate(cust_id, {_TRACKED_ITEMS}) AS sketch"),
-        )
-    )
-    # Grouping by a constant gives no row for no input, where there would be nothing to combine.
-    merged = partial.groupBy(F.lit(True)).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"),
+    cut = share - _FREQUENCY_ERROR
+    if cut < _FREQUENCY_ERROR:
+        raise ValueError(f"a share of {share} is within the sketch's error; count exactly instead")
+    sketch = _sketch_per_group(
+        transactions.where("cust_id IS NOT NULL").withColumn("everyone", F.lit(True)),
+        ["everyone"],
+        F.expr(f"approx_top_k_accumulate(cust_id, {_TRACKED_ITEMS})"),
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS})"),
     )
     return (
-        merged.selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / cut)}))")
-        .where(f"count >= {cut} * n_rows")
+        sketch.selectExpr("n", f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / cut)}))")
+        .where(f"count >= {cut}D * n")
         .selectExpr("item AS cust_id", "count AS approx_count")
     )
 
 
-def distinct_locations(points: DataFrame, grid: Grid) -> DataFrame:
-    """Per occupied cell, its points and about how many different locations they are at."""
-    return (
-        locate(points, grid)
-        .groupBy("ix", "iy")
-        .agg(
-            F.count("*").alias("point_count"),
-            _approx_distinct(F.xxhash64("x", "y")).alias("approx_locations"),
-        )
+def _distinct_per_group(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """A theta sketch's estimate depends only on the set of values, not on order or repeats."""
+    sketches = _sketch_per_group(
+        rows,
+        keys,
+        F.theta_sketch_agg(value, _DISTINCT_BITS),
+        F.theta_union_agg("sketch", _DISTINCT_BITS),
     )
+    return sketches.select(*keys, "n", F.theta_sketch_estimate("sketch").alias("different"))
+
 
+def _sketch_per_group(
+    rows: DataFrame, keys: Sequence[str], build: Column, merge: Column
+) -> DataFrame:
+    """Each group's number of rows ``n`` and its ``sketch``.
 
-def _approx_distinct(value: Column) -> Column:
-    """A distinct count that depends only on the set of values, not on their order or repeats."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(value, _DISTINCT_BITS))
+    A large scan leaves one sketch per task and group, which is too much for one task to merge.
+    They are merged in two steps instead.
+    """
+    return (
+        rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(*keys, "merge_group")
+        .agg(F.count("*").alias("n"), build.alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.sum("n").alias("n"), merge.alias("sketch"))
+    )

@@ -1,19 +1,23 @@
 """Parquet tables that change all at once or not at all.
 
 Rows are written to a hidden folder, which is then renamed to ``version=N``. Readers never see half
-a write, an interrupted job leaves the table as it was, and nothing published is ever deleted. Like
-a streaming checkpoint, a table needs a file system with atomic renames and one writer at a time.
+a write, an interrupted job leaves the table as it was, and nothing is ever deleted. Like a
+streaming checkpoint, a table needs a file system with atomic renames and one writer at a time.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.sources.generated import from_rows
 
+# Of a rolling table's versions, one in this many holds the whole table.
+FULL_VERSION_EVERY = 16
+
 _VERSION_PREFIX = "version="
 
 
@@ -21,24 +25,24 @@ class VersionedTable:
     """Numbered versions in one folder, read with a declared schema."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
-        self._spark = spark
         self.folder = folder
+        self._spark = spark
         self._schema = schema
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path(folder).getFileSystem(hadoop_settings)
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(folder).getFileSystem(settings)
 
     def versions(self, before: int | None = None) -> list[int]:
         """The published versions in ascending order, or only those below ``before``."""
-        entries = self._files.globStatus(self._path(f"{self.folder}/{_VERSION_PREFIX}*")) or []
-        found = (int(entry.getPath().getName().removeprefix(_VERSION_PREFIX)) for entry in entries)
-        return sorted(version for version in found if before is None or version < before)
+        found = (version for version, _ in self._list(f"{_VERSION_PREFIX}*"))
+        return [version for version in found if before is None or version < before]
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions."""
         if not versions:
             return from_rows(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*map(self._location, versions))
+        return self._read(*map(self._location, versions))
 
     def publish(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
@@ -62,33 +66,69 @@ class VersionedTable:
     def _location(self, version: int) -> str:
         return f"{self.folder}/{_VERSION_PREFIX}{version}"
 
+    def _read(self, *folders: str) -> DataFrame:
+        reader = self._spark.read.schema(self._schema).option("basePath", self.folder)
+        return reader.parquet(*folders).drop("version")
+
+    def _list(self, pattern: str) -> list[tuple[int, str]]:
+        """The matching paths in order, each as its version and the path within that version."""
+        entries = self._files.globStatus(self._path(f"{self.folder}/{pattern}"))
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # The JVM returns them as one text "{a,b}", since fetching thousands singly takes seconds.
+        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
+        found = re.findall(rf"/{_VERSION_PREFIX}(\d+)/?([^/,]*)[,}}]", listing)
+        return sorted((int(version), rest) for version, rest in found)
+
 
 class SnapshotTable(VersionedTable):
     """A table in which each version replaces the one before."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest version, or the latest below ``before``; no rows if there is none."""
-        return self.read_versions(self.versions(before)[-1:])
+    def read(self) -> DataFrame:
+        """The latest version; no rows if there is none."""
+        return self.read_versions(self.versions()[-1:])
 
 
 class AppendTable(VersionedTable):
     """A table in which each version adds rows."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all versions, or of those below ``before``."""
-        return self.read_versions(self.versions(before))
+    def read(self) -> DataFrame:
+        """The rows of all versions."""
+        return self.read_versions(self.versions())
 
-    def partitions(self) -> list[str]:
-        """The partition folders of all versions, oldest version first. The list only ever grows."""
-        found = []
-        for version in self.versions():
-            entries = self._files.globStatus(self._path(f"{self._location(version)}/*=*"))
-            names = sorted(entry.getPath().getName() for entry in entries)
-            found += [f"{_VERSION_PREFIX}{version}/{name}" for name in names]
-        return found
+    def partitions(self) -> list[tuple[int, str]]:
+        """Version and name of all partition folders, oldest version first. The list only grows."""
+        return self._list(f"{_VERSION_PREFIX}*/*=*")
 
-    def read_partition(self, partition: str) -> DataFrame:
+    def read_partition(self, version: int, name: str) -> DataFrame:
         """The rows of one of the `partitions`."""
-        version_folder = f"{self.folder}/{partition.partition('/')[0]}"
-        reader = self._spark.read.schema(self._schema).option("basePath", version_folder)
-        return reader.parquet(f"{self.folder}/{partition}")
+        return self._read(f"{self._location(version)}/{name}")
+
+
+class RollingTable(VersionedTable):
+    """A table of aggregates that a stream adds to without rewriting it for every micro-batch.
+
+    Most versions hold only their own batch, and are merged on reading. ``combine`` does the
+    merging, and must not care how the rows are cut into pieces, as sums and maxima do not.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, combine: Callable[..., DataFrame]
+    ) -> None:
+        super().__init__(spark, folder, schema)
+        self._combine = combine
+
+    def add(self, rows: DataFrame, version: int) -> None:
+        """Add the rows of the micro-batch with this number."""
+        if version % FULL_VERSION_EVERY == 0:
+            rows = rows.unionByName(self.pieces(before=version))
+        self.publish(self._combine(rows), version)
+
+    def pieces(self, before: int | None = None) -> DataFrame:
+        """The latest full version and those after it, not yet combined."""
+        versions = self.versions(before)
+        latest_full = max((v for v in versions if v % FULL_VERSION_EVERY == 0), default=0)
+        return self.read_versions([v for v in versions if v >= latest_full])
+
+    def read(self) -> DataFrame:
+        """The whole table."""
+        return self._combine(self.pieces())

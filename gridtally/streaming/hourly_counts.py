@@ -13,7 +13,7 @@ from gridtally.grid import COARSE_GRID, Grid
 from gridtally.operators.feeds import MAX_CLOCK_LEAD, MAX_DELAY, READING_COLUMNS, is_on_time
 from gridtally.operators.points import locate
 from gridtally.sources import schemas
-from gridtally.sources.stored import SnapshotTable
+from gridtally.sources.stored import RollingTable
 from gridtally.streaming import runner
 
 _SCHEMA = "hour_start timestamp, cell string, point_count bigint"
@@ -37,7 +37,7 @@ class HourlyCountStream:
     ) -> None:
         self._spark = spark
         self._folder = folder
-        self._counts = SnapshotTable(spark, f"{folder}/counts", _SCHEMA)
+        self._counts = RollingTable(spark, f"{folder}/counts", _SCHEMA, _sum_per_hour_and_cell)
         self._grid = grid
         self._max_disorder = max_disorder
 
@@ -72,9 +72,8 @@ class HourlyCountStream:
             self._grid.label().alias("cell"),
             F.lit(1).alias("point_count"),
         )
-        counts = (
-            added.unionByName(self._counts.read(before=batch_id))
-            .groupBy("hour_start", "cell")
-            .agg(F.sum("point_count").alias("point_count"))
-        )
-        self._counts.publish(counts, batch_id)
+        self._counts.add(added, batch_id)
+
+
+def _sum_per_hour_and_cell(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start", "cell").agg(F.sum("point_count").alias("point_count"))

@@ -11,32 +11,27 @@ from gridtally.operators.customers import STANDARD_RULE, RarelyHighRule
 from gridtally.operators.feeds import VERSION_COLUMNS, current_versions
 from gridtally.operators.skew import split_by_keys
 from gridtally.sources.scratch import checkpointed
-from gridtally.sources.stored import AppendTable, SnapshotTable
+from gridtally.sources.stored import RollingTable
 from gridtally.streaming import runner
 
-_VERSION_FIELDS = (*VERSION_COLUMNS, "cust_id", "is_low", "is_high")
-_LEDGER_SCHEMA = (
-    "trans_id string, sign int, booked_at timestamp, delivery_id bigint, cust_id string, "
-    "is_low int, is_high int"
-)
-_COUNT_SCHEMA = "cust_id string, low_count bigint, high_count bigint"
+_COUNTS = "cust_id string, low_count bigint, high_count bigint"
+_VERSIONS = f"trans_id string, booked_at timestamp, delivery_id bigint, {_COUNTS}"
 
 
 class RarelyHighStream:
     """Counts only the current version of each transaction, however late it arrives.
 
-    A correction can change an amount or move it to another customer, so what the replaced version
-    added must be taken back. A ledger records each accepted version with the sign +1 and the one it
-    replaces with -1, and a micro-batch's entries are added to the customers' counts. Each batch
-    builds only on the tables as they were before it, so replaying it changes nothing.
+    A correction can change an amount or move it to another customer. A micro-batch therefore looks
+    up the transactions that it mentions, takes back what they counted before and adds what they
+    count now. It builds only on the tables as they were before it, so a replay changes nothing.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, rule: RarelyHighRule = STANDARD_RULE
     ) -> None:
         self._checkpoint = f"{folder}/checkpoint"
-        self._ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
-        self._counts = SnapshotTable(spark, f"{folder}/counts", _COUNT_SCHEMA)
+        self._versions = RollingTable(spark, f"{folder}/versions", _VERSIONS, current_versions)
+        self._counts = RollingTable(spark, f"{folder}/counts", _COUNTS, _sum_per_customer)
         self._rule = rule
 
     def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -45,8 +40,8 @@ class RarelyHighStream:
             "trans_id",
             *VERSION_COLUMNS,
             "cust_id",
-            f"if(amount >= {self._rule.low}, 1, 0) AS is_low",
-            f"if(amount >= {self._rule.high}, 1, 0) AS is_high",
+            f"if(amount >= {self._rule.low}, 1L, 0L) AS low_count",
+            f"if(amount >= {self._rule.high}, 1L, 0L) AS high_count",
         )
         writer = messages.writeStream.foreachBatch(self._apply)
         return [runner.start(writer, self._checkpoint, every)]
@@ -56,27 +51,22 @@ class RarelyHighStream:
         return self._counts.read().where(self._rule.selects())
 
     def _apply(self, messages: DataFrame, batch_id: int) -> None:
-        self._ledger.publish(self._ledger_entries(messages, batch_id), batch_id)
-        changes = self._ledger.read_versions([batch_id]).where("cust_id IS NOT NULL")
-        counts = (
-            self._counts.read(before=batch_id)
-            .union(changes.selectExpr("cust_id", "sign * is_low", "sign * is_high"))
-            .groupBy("cust_id")
-            .agg(F.sum("low_count").alias("low_count"), F.sum("high_count").alias("high_count"))
-        )
-        self._counts.publish(counts.where("low_count > 0"), batch_id)
-
-    def _ledger_entries(self, messages: DataFrame, batch_id: int) -> DataFrame:
         incoming = checkpointed(current_versions(messages))
-        accepted = self._ledger.read(before=batch_id).where("sign = 1")
-        touched, _ = split_by_keys(accepted, incoming.select("trans_id"))
-        known = current_versions(touched)
-        version = F.struct(*_VERSION_FIELDS)
-        return (
-            incoming.select("trans_id", version.alias("new"))
-            .join(known.select("trans_id", version.alias("old")), "trans_id", "left")
-            .where("old IS NULL OR new > old")
-            .selectExpr("trans_id", "stack(2, 1, new, -1, old) AS (sign, entry)")
-            .where("entry IS NOT NULL")
-            .select("trans_id", "sign", "entry.*")
-        )
+        known = self._versions.pieces(before=batch_id)
+        mentioned, _ = split_by_keys(known, incoming.select("trans_id"))
+        before = checkpointed(current_versions(mentioned))
+        after = current_versions(before.unionByName(incoming))
+
+        added = after.select("cust_id", "low_count", "high_count")
+        taken_back = before.selectExpr("cust_id", "-low_count", "-high_count")
+        self._counts.add(added.union(taken_back), batch_id)
+        self._versions.add(incoming, batch_id)
+
+
+def _sum_per_customer(counts: DataFrame) -> DataFrame:
+    return (
+        counts.where("cust_id IS NOT NULL")
+        .groupBy("cust_id")
+        .agg(F.sum("low_count").alias("low_count"), F.sum("high_count").alias("high_count"))
+        .where("low_count != 0 OR high_count != 0")
+    )

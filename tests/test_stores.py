@@ -15,7 +15,7 @@ from gridtally.operators.points import Box
 from gridtally.sources import schemas
 from gridtally.sources.generated import from_integers, from_rows
 from gridtally.sources.scratch import SHARED_FOLDER_SETTING, shared_folder
-from gridtally.sources.stored import AppendTable, SnapshotTable
+from gridtally.sources.stored import AppendTable, RollingTable, SnapshotTable
 from gridtally.sources.tables import read_table
 from tests.building import at, points_at
 from tests.comparing import rows_of
@@ -30,7 +30,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
         table.publish(spark.range(4).select(F.raise_error("disk full").cast("int").alias("value")))
     assert rows_of(table.read()) == [(1,)]
     table.publish(from_integers(spark, [2]))
-    assert (rows_of(table.read()), rows_of(table.read(before=1))) == ([(2,)], [(1,)])
+    assert (rows_of(table.read()), rows_of(table.read_versions([0]))) == ([(2,)], [(1,)])
 
 
 def test_a_replayed_version_is_not_added_again(spark, tmp_path):
@@ -42,6 +42,19 @@ def test_a_replayed_version_is_not_added_again(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["version=10", "version=9"]
 
 
+def test_a_rolling_table_needs_nothing_before_its_latest_full_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridtally.sources.stored.FULL_VERSION_EVERY", 3)
+    table = RollingTable(
+        spark, str(tmp_path), "value bigint", lambda rows: rows.selectExpr("sum(value) AS value")
+    )
+    for version in (0, 1, 2, 3, 3, 4):
+        table.add(from_integers(spark, [10**version]), version)
+
+    assert rows_of(table.read()) == [(11111,)]
+    assert rows_of(table.pieces()) == [(1111,), (10000,)]
+    assert rows_of(table.pieces(before=3)) == [(1,), (10,), (100,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=cluster, conf={SHARED_FOLDER_SETTING: "hdfs:///shared/"})
@@ -137,5 +150,9 @@ def test_density_increments_apply_once_across_a_stop(spark, tmp_path):
     for _ in range(2):
         store.merge(feed)
         assert rows_of(store.density()) == [("grid_1", 6, 0, 3.0), ("grid_2", 2, 2, 2 / 3)]
+    later = [(1, 15.0, 5.0, at(), at(days=9)), (3, 25.0, 5.0, None, at(days=1))]
+    for _ in range(2):
+        store.merge(from_rows(spark, later, schemas.TABLES["point_feed"]))
+        assert rows_of(store.density())[1:] == [("grid_2", 2, 2, 2 / 3), ("grid_3", 1, 1, 0.5)]
     with pytest.raises(FileExistsError):
         store.create(points_at(spark, []))

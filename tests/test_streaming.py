@@ -43,6 +43,11 @@ class Feeder:
                 self.run(*files)
 
 
+@pytest.fixture(autouse=True)
+def frequent_full_versions(monkeypatch):
+    monkeypatch.setattr("gridtally.sources.stored.FULL_VERSION_EVERY", 2)
+
+
 def hours_and_counts(counts):
     hour = (F.unix_seconds("hour_start") - int(START.timestamp())) / 3600
     return rows_of(counts.select(hour, "cell", "point_count"))
@@ -122,7 +127,7 @@ def test_customers_enter_and_leave_the_list_with_corrections(spark, tmp_path):
     first = [message(1, "1", "a", "250", None), message(2, "2", "b", "250", at()), high_for_a]
     assert rows_of(feeder.run(first)) == [("a", 2, 1)]
 
-    feeder.crash("ledger", 1, [message(4, "3", "b", "700", at(hours=2))])
+    feeder.crash("counts", 1, [message(4, "3", "b", "700", at(hours=2))])
     outdated = [high_for_a, message(5, "3", "a", "700", None), message(6, "", "b", "700", at())]
     assert rows_of(feeder.run(outdated)) == [("b", 2, 1)]
     assert rows_of(feeder.run([message(7, "3", "b", "n/a", at(hours=2))])) == []

@@ -15,7 +15,7 @@ from gridtally.functions.times import from_utc_date
 from gridtally.grid import COARSE_GRID, FINE_GRID, X_MAJOR, Y_MAJOR, Grid
 from gridtally.jobs.density_store import DensityStore
 from gridtally.jobs.hotspot_report import HotspotReport, coarse_report, fine_report
-from gridtally.jobs.ingest import ingest_points, ingest_transactions
+from gridtally.jobs.ingest import ingest_lines, ingest_points, ingest_transactions
 from gridtally.jobs.line_report import line_report
 from gridtally.jobs.point_store import PointStore
 from gridtally.jobs.transaction_report import transaction_report
@@ -92,6 +92,12 @@ def _ingest_points(spark: SparkSession, args: Args) -> None:
     print(f"{ingest_points(spark, args.location, args.store).count()} rows stored")
 
 
+def _ingest_lines(spark: SparkSession, args: Args) -> None:
+    """Load text files into a table of numbered lines, and show the first ten."""
+    lines = ingest_lines(spark, args.location, args.store)
+    lines.orderBy("file_id", "line_no").show(10, truncate=100)
+
+
 def _ingest_transactions(spark: SparkSession, args: Args) -> None:
     """Load transaction CSV files into a table, marking malformed records."""
     ingest_transactions(spark, args.location, args.store).groupBy("malformed").count().show()
@@ -194,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("lines", _lines, "location", "--output")
     add("ingest-points", _ingest_points, "location", "store")
+    add("ingest-lines", _ingest_lines, "location", "store")
     add("ingest-transactions", _ingest_transactions, "location", "store")
     add("validate-points", _validate_points, "tables", "output")
     add("store-points", _store_points, "tables", "store")

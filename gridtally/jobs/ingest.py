@@ -1,11 +1,12 @@
-"""Loading CSV files into Parquet tables, without a shuffle. A rerun replaces the table."""
+"""Loading delivered files into Parquet tables, without a shuffle. A rerun replaces the table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.operators.lines import number_lines
 from gridtally.operators.points import truncate_points
-from gridtally.sources.files import read_checked_transactions, read_points
+from gridtally.sources.files import read_checked_transactions, read_line_blocks, read_points
 from gridtally.sources.stored import SnapshotTable
 
 
@@ -22,6 +23,11 @@ def ingest_points(spark: SparkSession, location: str, table: str) -> DataFrame:
     return _store(truncate_points(read_points(spark, location)), table)
 
 
+def ingest_lines(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Store every line of text files with ``file_id`` and ``line_no``; return the stored table."""
+    return _store(number_lines(read_line_blocks(spark, location)), table)
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     table = SnapshotTable(rows.sparkSession, folder, rows.schema.toDDL())
     table.publish(rows)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.text import comma_fields, is_longer_than
+from gridtally.operators.skew import join_summary
+from gridtally.sources.scratch import checkpointed
 
 # The standard line filters: the length that a long line exceeds, the placeholder line that is
 # dropped, and the number of leading fields that make a record.
@@ -14,6 +16,25 @@ PLACEHOLDER = "some_value"
 LEADING_FIELDS = 3
 
 
+def number_lines(blocks: DataFrame) -> DataFrame:
+    """Turn `read_line_blocks` into ``file_id``, ``line_no`` from 1 and ``line``.
+
+    Only the line counts of the blocks are put in order, so a huge file is never sorted or read by
+    one task. The parts of a file follow each other in the order of their paths.
+    """
+    # A second scan could cut the files differently if executors have come or gone in between.
+    lines = checkpointed(blocks.withColumn("block", F.xxhash64("path", "block_start")))
+    so_far = Window.partitionBy("file_id").orderBy("path", "block_start")
+    shifts = (
+        lines.groupBy("file_id", "path", "block_start", "block")
+        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
+        .withColumn("shift", F.sum("n_lines").over(so_far) - F.col("last_serial"))
+        .select("block", "n_lines", "shift")
+    )
+    numbered = join_summary(lines, shifts, "block", "n_lines")
+    return numbered.selectExpr("file_id", "serial + shift AS line_no", "line")
+
+
 def longer_than(lines: DataFrame, length: int = SHORT_LINE_LENGTH) -> DataFrame:
     """Keep the lines of more than ``length`` UTF-16 code units."""
     return lines.where(is_longer_than("line", length))

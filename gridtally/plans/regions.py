@@ -89,3 +89,28 @@ FROM walks GROUP BY cell"""
 def point_density_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Hot spots of any shape, found on the points themselves by density-based clustering."""
     return density_clusters(read_table(spark, tables, "xy_points"))
+
+
+POINT_DENSITY_CLUSTERS_SQL = f"""
+WITH RECURSIVE {views.LOCATIONS},
+near AS MATERIALIZED (
+    SELECT id, 10001 * x::BIGINT + y AS other, point_count
+    FROM (SELECT 10001 * x::BIGINT + y AS id, x + dx AS x, y + dy AS y
+          FROM locations, range(-5, 6) p(dx), range(-5, 6) q(dy) WHERE dx * dx + dy * dy <= 25)
+    JOIN locations USING (x, y)),
+cores AS MATERIALIZED (
+    SELECT id FROM near GROUP BY id
+    HAVING sum(point_count) >= greatest(4, (SELECT count(*) FROM plane) / 100000)),
+links AS MATERIALIZED (
+    SELECT id, other FROM near WHERE id IN (FROM cores) AND other IN (FROM cores)),
+clusters(id, cluster_id) USING KEY (id) AS (
+    SELECT id, id FROM cores
+    UNION ALL
+    SELECT l.other, min(c.cluster_id)
+    FROM clusters c JOIN links l USING (id) JOIN recurring.clusters known ON known.id = l.other
+    WHERE c.cluster_id < known.cluster_id GROUP BY l.other)
+SELECT (n.id // 10001)::INT AS x, (n.id % 10001)::INT AS y,
+       CASE WHEN bool_or(c.id = n.id) THEN 'core' WHEN count(c.id) > 0 THEN 'border'
+            ELSE 'noise' END AS role,
+       min(c.cluster_id) AS cluster_id
+FROM near n LEFT JOIN clusters c ON c.id = n.other GROUP BY n.id"""

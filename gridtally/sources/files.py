@@ -63,6 +63,22 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return lines.select(_file_id(lines), F.col("value").alias("line"))
 
 
+def read_line_blocks(spark: SparkSession, location: str) -> DataFrame:
+    """Like `read_lines`, with what it takes to restore the order of the lines.
+
+    A task reads the block of a ``path`` from byte ``block_start`` on, and its lines get consecutive
+    ``serial`` numbers.
+    """
+    lines = spark.read.text(location)
+    return lines.select(
+        _file_id(lines),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+
+
 def _file_id(rows: DataFrame) -> Column:
     source = "file_id" if "file_id" in rows.columns else "_metadata.file_path"
     return F.col(source).alias("file_id")

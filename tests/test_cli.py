@@ -30,6 +30,7 @@ def inputs(tmp_path_factory):
         ("transactions {records} {out} --factor 1", "2 records"),
         ("lines {records}", "n_distinct"),
         ("ingest-points {points} {out}", "4 rows stored"),
+        ("ingest-lines {records} {out}", "2|2,a,700,1,x"),
         ("ingest-transactions {records} {out}", "|    false|    2|"),
         ("validate-points {tables} {out}", "missing|          1|"),
         ("watch-transactions {records} {out}", "950.0"),

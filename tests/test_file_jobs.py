@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from gridtally import Grid
 from gridtally.jobs.hotspot_report import coarse_report, fine_report
-from gridtally.jobs.ingest import ingest_points, ingest_transactions
+from gridtally.jobs.ingest import ingest_lines, ingest_points, ingest_transactions
 from gridtally.jobs.line_report import line_report
 from gridtally.jobs.transaction_report import transaction_report
 from gridtally.operators.density import EmptyNeighbourError
@@ -98,6 +98,21 @@ def test_transaction_ingest_marks_wrong_field_counts_and_can_be_rerun(spark, tmp
     assert rows_of(stored) == list(expected.values())
 
 
+def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path):
+    files = {"long.txt": ["é" * (i % 40) for i in range(900)], "short.txt": ["", "same", "same"]}
+    location = write_files(tmp_path / "in", files)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    try:
+        stored = ingest_lines(spark, location, str(tmp_path / "table"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    assert len(stored.inputFiles()) > 10
+    assert [(Path(path).name, *line) for path, *line in rows_of(stored)] == [
+        (name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)
+    ]
+
+
 def test_transaction_report_delivers_all_six_results(spark, tmp_path):
     files = {
         "a.csv": ["1,a,200,1,x"] * 5 + ["2,a,600,2,x", "", "3,c,599.99,2,x"],

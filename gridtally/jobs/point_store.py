@@ -31,6 +31,7 @@ class PointStore:
             .withColumn("origin", F.spark_partition_id())
             .repartitionByRange(n_tasks, "cell", "x", "y", "origin")
             .drop("origin")
+            .sortWithinPartitions("cell", "x", "y")
         )
         self._table.publish(arranged, partition_by=["cell"])
 

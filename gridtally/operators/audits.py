@@ -63,12 +63,11 @@ def repeated_ids(transactions: DataFrame) -> DataFrame:
 
 def point_status(grid: Grid) -> Column:
     """The first of `POINT_STATUSES` that applies to a point on this grid."""
-    inside = truncates_between("x", 0, grid.x_range - 1) & truncates_between(
-        "y", 0, grid.y_range - 1
-    )
+    x_inside = truncates_between("x", 0, grid.x_range - 1)
+    y_inside = truncates_between("y", 0, grid.y_range - 1)
     return (
         F.when(F.expr("x IS NULL OR y IS NULL"), "missing")
-        .when(inside, "inside")
+        .when(x_inside & y_inside, "inside")
         .when(grid.accepts(), "folded")
         .when(is_finite("x") & is_finite("y"), "outside")
         .otherwise("not_finite")

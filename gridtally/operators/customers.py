@@ -7,7 +7,7 @@ of one customer in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.amounts import descending_cut_digits, nearest_double
 from gridtally.operators.medians import exact_medians
 from gridtally.operators.ranking import first_rows_per_group, with_descending_rank
-from gridtally.operators.skew import join_summary
+from gridtally.operators.skew import HOT_KEY_ROWS, join_summary
 from gridtally.operators.transactions import (
     HIGH_THRESHOLD,
     LOW_THRESHOLD,
@@ -86,9 +86,11 @@ def rarely_high_customers(
 
 def rare_high_purchases(transactions: DataFrame, rule: RarelyHighRule = STANDARD_RULE) -> DataFrame:
     """The high purchases of the customers that the rule selects, with their two counts."""
-    customers = rarely_high_customers(transactions, rule)
-    purchases = join_summary(at_least(transactions, rule.high), customers, "cust_id", "high_count")
-    return purchases.select(*transactions.columns, "low_count", "high_count")
+    # The busiest customers stay in the summary even if not selected, so that the join splits them.
+    counts = threshold_counts(transactions, rule)
+    summary = counts.where(f"rarely_high OR high_count >= {HOT_KEY_ROWS}")
+    purchases = join_summary(at_least(transactions, rule.high), summary, "cust_id", "high_count")
+    return purchases.where("rarely_high").select(*transactions.columns, "low_count", "high_count")
 
 
 def threshold_sweep(
@@ -99,7 +101,7 @@ def threshold_sweep(
 ) -> DataFrame:
     """How many customers each combination of thresholds and factor compares and selects.
 
-    Customers are counted once at every threshold, and all rules are judged on those counts.
+    Customers are counted once at every threshold, and all rules are applied to those counts.
     """
     names = {threshold: f"count_{i}" for i, threshold in enumerate(sorted({*lows, *highs}))}
     counts = (
@@ -107,24 +109,23 @@ def threshold_sweep(
         .groupBy("cust_id")
         .agg(*(_count_from(threshold).alias(name) for threshold, name in names.items()))
     )
-    outcomes = [
-        F.struct(
-            F.expr(f"{low} AS low"),
-            F.expr(f"{high} AS high"),
-            F.expr(f"{factor} AS factor"),
-            F.expr(f"count_if({names[high]} > 0) AS compared_customers"),
-            F.count_if(RarelyHighRule(low, high, factor).selects(names[low], names[high])).alias(
-                "selected_customers"
-            ),
+
+    def outcome(rule: RarelyHighRule) -> Column:
+        low_count, high_count = names[rule.low], names[rule.high]
+        return F.struct(
+            *(F.expr(f"{value} AS {setting}") for setting, value in asdict(rule).items()),
+            F.expr(f"count_if({high_count} > 0) AS compared_customers"),
+            F.count_if(rule.selects(low_count, high_count)).alias("selected_customers"),
         )
-        for low, high, factor in product(lows, highs, factors)
-    ]
+
+    outcomes = [outcome(RarelyHighRule(*settings)) for settings in product(lows, highs, factors)]
     return counts.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def largest_purchases(transactions: DataFrame, n: int = 3) -> DataFrame:
     """Each customer's ``n`` largest transactions, ties going by id and then by amount text."""
     priced = with_amount(_of_known_customers(transactions))
+    # The cheap double settles nearly every comparison; the next two keys make the order exact.
     order = [
         nearest_double().desc(),
         F.desc("amount"),

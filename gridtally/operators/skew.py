@@ -33,7 +33,10 @@ def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: str, row_count: str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows with a summary that has one row per key and counts the key's rows."""
+    """Join rows with a summary that has one row per key and counts the key's rows.
+
+    A heavy key is split only if the summary lists it.
+    """
     summary = checkpointed(summary)
     if _fits_broadcast(summary):
         return rows.join(F.broadcast(summary), key, how)

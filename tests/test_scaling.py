@@ -7,11 +7,13 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from gridtally.operators.customers import rare_high_purchases
 from gridtally.operators.medians import exact_medians
 from gridtally.operators.ranking import with_descending_rank, with_position
 from gridtally.operators.skew import join_summary, salted_join, split_by_keys
 from gridtally.plans import all_queries
 from gridtally.sources.generated import from_rows
+from gridtally.sources.scratch import checkpointed
 from tests.comparing import rows_of
 
 QUERIES = all_queries()
@@ -92,6 +94,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, without_broadcasts, unmerged_
     )
 
 
+def test_a_busy_customer_is_split_although_the_rule_drops_them(spark, without_broadcasts, plan_of):
+    busy = spark.range(25_000).selectExpr("'walk-in' AS cust_id", "'700' AS transaction_amount")
+    purchases = rare_high_purchases(checkpointed(busy))
+    assert re.search(r"walk-in.* AS _salt", plan_of(purchases))
+    assert purchases.isEmpty()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, how):
     rows = from_rows(spark, zip(["hot"] * 20 + ["lost"] * 9 + ["cold", None]), "key string")

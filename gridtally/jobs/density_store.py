@@ -9,57 +9,60 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.times import utc_date
 from gridtally.grid import FINE_GRID, Grid
-from gridtally.operators.density import block_totals, cell_counts, labelled, with_density_index
+from gridtally.operators.density import cell_counts, labelled, relative_density
 from gridtally.operators.feeds import READING_COLUMNS
+from gridtally.operators.points import locate
 from gridtally.operators.skew import split_by_keys
 from gridtally.sources.scratch import checkpointed
 from gridtally.sources.stored import AppendTable, SnapshotTable
 
 log = logging.getLogger(__name__)
 
-_TOTALS = ("point_count", "added_count", "neighbour_total")
-_DENSITY_SCHEMA = f"ix int, iy int, {', '.join(f'{name} bigint' for name in _TOTALS)}, rdi double"
-_READING_SCHEMA = "reading_id bigint, x float, y float, observed_at timestamp, arrived_on date"
+_READINGS = "reading_id bigint, x float, y float, observed_at timestamp, arrived_on date"
+_COUNTS = "ix int, iy int, point_count bigint, added_count bigint"
+_DENSITY = "cell string, point_count bigint, added_count bigint, rdi double"
 
 
 class DensityStore:
     """The density of a base set of points plus all readings merged into it since.
 
     New readings go into a ledger first, which is how a resent one is recognised later. There they
-    form one increment per arrival date. Version N of the density holds the first N increments, so
-    none is applied twice, and a merge that stopped half way is completed by the next one.
+    form one increment per arrival date. Version N of the cell counts holds the first N increments,
+    so none is applied twice, and a merge that stopped half way is completed by the next one. The
+    density is published from the counts when a merge is complete.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grid: Grid = FINE_GRID) -> None:
         self._grid = grid
-        self._density = SnapshotTable(spark, f"{folder}/density", _DENSITY_SCHEMA)
-        self._ledger = AppendTable(spark, f"{folder}/readings", _READING_SCHEMA)
+        self._ledger = AppendTable(spark, f"{folder}/readings", _READINGS)
+        self._counts = SnapshotTable(spark, f"{folder}/cell_counts", _COUNTS)
+        self._density = SnapshotTable(spark, f"{folder}/density", _DENSITY)
 
     def exists(self) -> bool:
         """Whether the store has been created."""
-        return bool(self._density.versions())
+        return bool(self._counts.versions())
 
     def create(self, points: DataFrame) -> None:
         """Store the density of the base points."""
         if self.exists():
             raise FileExistsError("the density store has its base points already")
-        counts = cell_counts(points, self._grid).withColumn("added_count", F.lit(0))
-        self._publish(block_totals(counts, self._grid), 0)
+        self._counts.publish(cell_counts(points, self._grid).selectExpr("*", "0L AS added_count"))
+        self._publish_density()
 
     def merge(self, feed: DataFrame) -> None:
         """Add the readings of the feed that are new, one UTC arrival date after the other."""
         if not self.exists():
             raise FileNotFoundError("create the density store before merging into it")
         self._ledger.publish(self._new_readings(feed), partition_by=["arrived_on"])
-        applied = self._density.versions()[-1]
-        for version, increment in enumerate(self._ledger.partitions()[applied:], applied + 1):
-            self._apply(self._ledger.read_partition(*increment), version)
-            log.info("applied increment %d: %s", version, increment[1])
+        applied = self._counts.versions()[-1]
+        for ledger_version, arrival_date in self._ledger.partitions()[applied:]:
+            self._add_to_counts(self._ledger.read_partition(ledger_version, arrival_date))
+            log.info("applied the increment %s", arrival_date)
+        self._publish_density()
 
     def density(self) -> DataFrame:
         """``point_count``, the ``added_count`` from readings and ``rdi`` per occupied ``cell``."""
-        occupied = self._density.read().where("point_count > 0")
-        return labelled(occupied.drop("neighbour_total"), self._grid)
+        return self._density.read()
 
     def _new_readings(self, feed: DataFrame) -> DataFrame:
         """Only the ledger's readings from the hours that the feed mentions are shuffled."""
@@ -71,14 +74,16 @@ class DensityStore:
         same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in READING_COLUMNS))
         return readings.alias("new").join(known.alias("old"), same, "left_anti")
 
-    def _apply(self, readings: DataFrame, version: int) -> None:
-        """All stored totals are sums, so only the increment's own counts go to the neighbours."""
-        counts = cell_counts(readings, self._grid).selectExpr("*", "point_count AS added_count")
-        parts = self._density.read_versions([version - 1]).drop("rdi")
-        parts = parts.unionByName(block_totals(counts, self._grid))
-        sums = (F.expr(f"sum({name}) AS {name}") for name in _TOTALS)
-        self._publish(parts.groupBy("ix", "iy").agg(*sums), version)
-
-    def _publish(self, totals: DataFrame, version: int) -> None:
-        density = with_density_index(totals, self._grid)
-        self._density.publish(density.drop("n_neighbours", "neighbour_mean"), version)
+    def _add_to_counts(self, readings: DataFrame) -> None:
+        added = locate(readings, self._grid).selectExpr(
+            "ix", "iy", "1 AS point_count", "1 AS added_count"
+        )
+        sums = (F.expr(f"sum({name}) AS {name}") for name in ("point_count", "added_count"))
+        self._counts.publish(self._counts.read().union(added).groupBy("ix", "iy").agg(*sums))
+
+    def _publish_density(self) -> None:
+        version = self._counts.versions()[-1]
+        if version not in self._density.versions():
+            cells = labelled(relative_density(self._counts.read(), self._grid), self._grid)
+            density = cells.select("cell", "point_count", "added_count", "rdi")
+            self._density.publish(density, version)

@@ -78,34 +78,28 @@ def block_totals(counts: DataFrame, grid: Geometry, by: Sequence[str] = ()) -> D
     return send_to_block(counts, grid).groupBy(*keys).agg(*own_counts, neighbour_total)
 
 
-def with_density_index(
-    totals: DataFrame, grid: Geometry, single_precision: bool = False
+def relative_density(
+    counts: DataFrame, grid: Geometry, by: Sequence[str] = (), single_precision: bool = False
 ) -> DataFrame:
-    """Add ``n_neighbours``, ``neighbour_mean`` and ``rdi`` to `block_totals`."""
+    """Add the relative density index ``rdi``: a cell's count over its ``neighbour_mean``.
+
+    The mean is a whole number, rounded down, and counts empty neighbours as 0. Where it is 0 the
+    index is null. With ``single_precision`` the division is done in 32-bit floats.
+    """
     rdi = (
         "float(try_divide(float(point_count), float(neighbour_mean)))"
         if single_precision
         else "try_divide(point_count, neighbour_mean)"
     )
     return (
-        totals.withColumn("n_neighbours", grid.degree())
+        block_totals(counts, grid, by)
+        .where("point_count > 0")
+        .withColumn("n_neighbours", grid.degree())
         .selectExpr("*", "neighbour_total div n_neighbours AS neighbour_mean")
-        .selectExpr("*", f"{rdi} AS rdi")
+        .selectExpr(*counts.columns, "neighbour_mean", f"{rdi} AS rdi")
     )
 
 
-def relative_density(
-    counts: DataFrame, grid: Geometry, by: Sequence[str] = (), single_precision: bool = False
-) -> DataFrame:
-    """Add the relative density index ``rdi``: a cell's count over its ``neighbour_mean``.
-
-    The mean is a whole number, rounded down, and counts empty neighbours as 0. Where it is 0 the
-    index is null. With ``single_precision`` the division is done in 32-bit floats.
-    """
-    occupied = block_totals(counts, grid, by).where("point_count > 0")
-    return with_density_index(occupied, grid, single_precision)
-
-
 def point_density(points: DataFrame, grid: Grid, single_precision: bool = False) -> DataFrame:
     """The `relative_density` of every cell that holds one of the points."""
     return relative_density(cell_counts(points, grid), grid, single_precision=single_precision)

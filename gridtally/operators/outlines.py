@@ -8,6 +8,8 @@ straight line. The polygon holds the centre of every cell of the region and of n
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from gridtally.grid import Grid
 from gridtally.operators.groups import Columns, map_groups
 from gridtally.operators.regions import region_totals
+from gridtally.operators.tiles import CELL_TILE_SIDE
 
 # Outlines keep at least 0.35 cells from all centres and twice that from each other, so moving them
 # by up to a third of a cell changes neither what they hold nor how they nest.
@@ -28,86 +31,111 @@ _ALL_FOUR = 0b1111
 # A cell's own corners as (step in x, step in y, the cell's bit at that corner).
 _CELL_CORNERS = "array((1, 1, 1), (0, 1, 2), (0, 0, 4), (1, 0, 8))"
 
-_SCHEMA = "region string, n_holes int, n_vertices int, area double, wkt string"
+_ARCS = "region string, vertices array<array<bigint>>"
+_POLYGONS = "region string, n_holes int, n_vertices int, area double, wkt string"
 
+# Vertices in order, measured in half cells.
+Path = list[tuple[int, int]]
 
-def region_outlines(cells: DataFrame, grid: Grid, tolerance: float = SAFE_TOLERANCE) -> DataFrame:
+
+def region_outlines(
+    cells: DataFrame,
+    grid: Grid,
+    tolerance: float = SAFE_TOLERANCE,
+    tile_side: int = CELL_TILE_SIDE,
+) -> DataFrame:
     """One row per ``region`` of `dense_regions`, with its polygon as well-known text.
 
     The outer ring is counterclockwise and holes are clockwise. Vertices are dropped as long as
-    the outline moves by no more than ``tolerance`` cells. Spark finds the corners on a region's
-    border, and only those, which make up the polygon itself, are brought together.
-    """
+    the outline moves by no more than ``tolerance`` cells.
 
-    def trace(border: Columns) -> Columns:
-        rings = [simplify_ring(ring, 2 * tolerance) * grid.cell_size / 2 for ring in _rings(border)]
-        return {
-            "region": border["region"][:1],
-            "n_holes": [len(rings) - 1],
-            "n_vertices": [sum(len(ring) - 1 for ring in rings)],
-            "area": [sum(map(_signed_area, rings))],
-            "wkt": [f"POLYGON ({', '.join(map(_ring_text, rings))})"],
-        }
-
-    borders = (
+    Outlines are traced and simplified tile by tile, so a huge region is shared among many tasks.
+    Only its finished arcs, which are the result row itself, are brought together.
+    """
+    border_corners = (
         cells.select("*", F.inline(F.expr(_CELL_CORNERS)).alias("dx", "dy", "bit"))
         .groupBy("region", F.expr("ix + dx AS x"), F.expr("iy + dy AS y"))
         .agg(F.bit_or("bit").alias("mask"))
         .where(f"mask != {_ALL_FOUR}")
+        .selectExpr("*", f"x div {tile_side} AS tile_x", f"y div {tile_side} AS tile_y")
     )
-    return region_totals(cells).join(map_groups(borders, ["region"], trace, _SCHEMA), "region")
+    trace = partial(_trace_tile, tolerance=2 * tolerance)
+    arcs = map_groups(border_corners, ["tile_x", "tile_y"], trace, _ARCS)
+    polygons = map_groups(arcs, ["region"], partial(_assemble, unit=grid.cell_size / 2), _POLYGONS)
+    return region_totals(cells).join(polygons, "region")
 
 
-def simplify_ring(ring: np.ndarray, tolerance: float) -> np.ndarray:
-    """Douglas-Peucker simplification of a ring whose last vertex repeats its first."""
-    keep = np.zeros(len(ring), dtype=bool)
+def simplify(path: np.ndarray, tolerance: float) -> np.ndarray:
+    """Douglas-Peucker simplification of an open or closed path. Its two ends always stay."""
+    keep = np.zeros(len(path), dtype=bool)
     keep[[0, -1]] = True
-    spans = [(0, len(ring) - 1)]
+    spans = [(0, len(path) - 1)]
     while spans:
         first, last = spans.pop()
         if last - first < 2:
             continue
-        chord, offsets = ring[last] - ring[first], ring[first + 1 : last] - ring[first]
+        chord, offsets = path[last] - path[first], path[first + 1 : last] - path[first]
         along = np.clip(offsets @ chord / max(chord @ chord, 1), 0, 1)
         distances = np.hypot(*(offsets - along[:, None] * chord).T)
         if distances.max() > tolerance + 1e-9:
             farthest = first + 1 + int(distances.argmax())
             keep[farthest] = True
             spans += [(first, farthest), (farthest, last)]
-    return ring[keep]
-
-
-def _rings(border: Columns) -> Iterator[np.ndarray]:
-    """The closed rings through a region's border corners, in half cells, the outer one first."""
-    following = {}
-    for x, y, mask in zip(*(border[name].tolist() for name in ("x", "y", "mask"))):
-        for (from_x, from_y), (to_x, to_y) in _SEGMENTS[mask]:
-            following[2 * x + from_x, 2 * y + from_y] = (2 * x + to_x, 2 * y + to_y)
-    for start in sorted(following):
-        ring = [start]
-        while ring[-1] in following:
-            ring.append(following.pop(ring[-1]))
-        if len(ring) > 1:
-            yield np.array(ring)
-
-
-def _corner_segments(mask: int) -> list[tuple[tuple[int, int], tuple[int, int]]]:
+    return path[keep]
+
+
+def _trace_tile(corners: Columns, tolerance: float) -> Columns:
+    """The simplified rings within one tile, and the arcs of those that leave it."""
+    segments, region_at = [], {}
+    for region, x, y, mask in zip(*(corners[c].tolist() for c in ("region", "x", "y", "mask"))):
+        for ends in _SEGMENTS[mask]:
+            segments.append([(2 * x + dx, 2 * y + dy) for dx, dy in ends])
+            region_at[segments[-1][0]] = region
+    arcs = list(_chain(segments))
+    return {
+        "region": [region_at[arc[0]] for arc in arcs],
+        "vertices": [simplify(np.array(arc), tolerance).tolist() for arc in arcs],
+    }
+
+
+def _assemble(arcs: Columns, unit: float) -> Columns:
+    """One region's polygon from its arcs. The outer ring is the one with a positive area."""
+    pieces = [list(map(tuple, np.stack(arc).tolist())) for arc in arcs["vertices"]]
+    rings = sorted(_chain(pieces), key=_signed_area, reverse=True)
+    texts = (", ".join(f"{x * unit:.15g} {y * unit:.15g}" for x, y in ring) for ring in rings)
+    return {
+        "region": arcs["region"][:1],
+        "n_holes": [len(rings) - 1],
+        "n_vertices": [sum(len(ring) - 1 for ring in rings)],
+        "area": [sum(map(_signed_area, rings)) * unit**2],
+        "wkt": [f"POLYGON (({'), ('.join(texts)}))"],
+    }
+
+
+def _chain(pieces: list[Path]) -> Iterator[Path]:
+    """Join the pieces end to start into paths that are as long as possible."""
+    starting_at = {piece[0]: piece for piece in pieces}
+    open_starts = starting_at.keys() - {piece[-1] for piece in pieces}
+    for start in [*sorted(open_starts), *sorted(starting_at)]:
+        path = [start]
+        while path[-1] in starting_at:
+            path += starting_at.pop(path[-1])[1:]
+        if len(path) > 1:
+            yield path
+
+
+def _signed_area(ring: Path) -> float:
+    return sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in pairwise(ring)) / 2
+
+
+def _corner_segments(mask: int) -> list[Path]:
     """One segment across each run of foreign cells at a corner, with the region on its left."""
     inside = [bool(mask >> (cell % 4) & 1) for cell in range(8)]
     return [
-        (_EDGE_MIDPOINTS[cell], _EDGE_MIDPOINTS[(inside.index(True, cell + 1) - 1) % 4])
+        [_EDGE_MIDPOINTS[cell], _EDGE_MIDPOINTS[(inside.index(True, cell + 1) - 1) % 4]]
         for cell in range(4)
         if inside[cell] and not inside[cell + 1]
     ]
 
 
 _SEGMENTS = [_corner_segments(mask) for mask in range(_ALL_FOUR)]
-
-
-def _signed_area(ring: np.ndarray) -> float:
-    x, y = ring.T
-    return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
-
-
-def _ring_text(ring: np.ndarray) -> str:
-    return "(" + ", ".join(f"{x:.15g} {y:.15g}" for x, y in ring.tolist()) + ")"

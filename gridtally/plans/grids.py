@@ -93,7 +93,7 @@ SELECT cell, point_count, neighbours, neighbour_mean, rdi FROM density"""
 def grid_density_fine_ranked(spark: SparkSession, tables: str) -> DataFrame:
     """All occupied fine cells, ranked by their single-precision relative density."""
     density = point_density(_points(spark, tables), FINE_GRID, single_precision=True)
-    ranked = rank_all_cells(density.drop("neighbour_total", "n_neighbours"), FINE_GRID)
+    ranked = rank_all_cells(density, FINE_GRID)
     return ranked.select("cell", "point_count", "neighbour_mean", "rdi", "rank")
 
 

@@ -15,7 +15,7 @@ class Interrupted(Exception):
 
 @contextmanager
 def interrupted_at_version(name: str, version: int, after_write: bool = False) -> Iterator[None]:
-    """Crash just before, or just after, the table in a folder ``name`` gets this version."""
+    """Crash before or after the write to table ``name`` that follows ``version`` earlier ones."""
     publish = VersionedTable.publish
 
     def crashing_publish(table: VersionedTable, *args: object, **options: object) -> None:

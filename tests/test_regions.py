@@ -10,7 +10,7 @@ import pytest
 
 from gridtally import Grid
 from gridtally.operators.basins import peak_basins
-from gridtally.operators.outlines import region_outlines, simplify_ring
+from gridtally.operators.outlines import region_outlines, simplify
 from gridtally.operators.proximity import density_clusters
 from gridtally.operators.regions import dense_regions
 from gridtally.operators.spreading import hotspot_catchments, smooth_counts
@@ -80,6 +80,14 @@ def polygon_holds(rings, x, y):
     return crossings % 2 == 1
 
 
+def any_edges_cross(rings):
+    starts, ends = np.array([edge for ring in rings for edge in pairwise(ring)]).transpose(1, 0, 2)
+    normals = (ends - starts)[:, ::-1] * (1, -1)
+    sides = [normals @ points.T - (normals * starts).sum(1)[:, None] for points in (starts, ends)]
+    straddles = sides[0] * sides[1] < 0
+    return (straddles & straddles.T).any()
+
+
 def regions_of(spark, cells, **options):
     return dense_regions(counts_of(spark, dict.fromkeys(cells, 1)), GRID, times_mean=1, **options)
 
@@ -92,10 +100,11 @@ def test_regions_are_whole_across_several_levels_of_tiles(spark, cells):
     ]
 
 
-def test_outlines_hold_exactly_the_centres_of_their_cells(spark):
+@pytest.mark.parametrize("tile_side", [3, 128])
+def test_outlines_hold_exactly_the_centres_of_their_cells(spark, tile_side):
     cells = scattered_cells(0.42)
     groups = flood_fill(cells, 2, lambda cell: 40 * cell[1] + cell[0] + 1)
-    outlines = region_outlines(regions_of(spark, cells), GRID).collect()
+    outlines = region_outlines(regions_of(spark, cells), GRID, tile_side=tile_side).collect()
 
     assert len(outlines) == len(set(groups.values()))
     assert any(outline.n_holes for outline in outlines)
@@ -109,6 +118,7 @@ def test_outlines_hold_exactly_the_centres_of_their_cells(spark):
         assert held == {cell for cell, n in groups.items() if f"grid_{n}" == outline.region}
         assert all(ring[0] == ring[-1] for ring in rings)
         assert len({vertex for ring in rings for vertex in ring}) == outline.n_vertices
+        assert not any_edges_cross(rings)
 
 
 def test_outline_of_a_frame_is_an_octagon_with_a_hole(spark):
@@ -122,7 +132,7 @@ def test_outline_of_a_frame_is_an_octagon_with_a_hole(spark):
 
 def test_simplifying_drops_only_vertices_within_the_tolerance():
     ring = np.array([(0, 0), (5, 1), (10, 0), (13, 5), (10, 10), (0, 10), (0, 0)])
-    assert simplify_ring(ring, 1).tolist() == np.delete(ring, 1, axis=0).tolist()
+    assert simplify(ring, 1).tolist() == np.delete(ring, 1, axis=0).tolist()
 
 
 def test_every_region_of_awkward_points_has_an_outline(spark, awkward_tables):

@@ -144,9 +144,10 @@ def test_density_increments_apply_once_across_a_stop(spark, tmp_path):
     store.create(points_at(spark, [(5, 5)] * 6))
     assert rows_of(store.density()) == [("grid_1", 6, 0, None)]
 
-    with interrupted_at_version("density", 2), pytest.raises(Interrupted):
-        store.merge(feed)
-    assert rows_of(store.density()) == [("grid_1", 6, 0, 6.0), ("grid_2", 1, 1, 1 / 3)]
+    for table, version in [("cell_counts", 2), ("density", 1)]:
+        with interrupted_at_version(table, version), pytest.raises(Interrupted):
+            store.merge(feed)
+        assert rows_of(store.density()) == [("grid_1", 6, 0, None)]
     for _ in range(2):
         store.merge(feed)
         assert rows_of(store.density()) == [("grid_1", 6, 0, 3.0), ("grid_2", 2, 2, 2 / 3)]

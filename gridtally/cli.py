@@ -22,6 +22,7 @@ from gridtally.jobs.transaction_report import transaction_report
 from gridtally.jobs.transaction_store import TransactionStore
 from gridtally.jobs.validation import validate_points
 from gridtally.operators.customers import STANDARD_RULE, RarelyHighRule
+from gridtally.operators.density import EmptyNeighbourError
 from gridtally.operators.hotspots import TOP_CELLS
 from gridtally.plans import all_queries
 from gridtally.session import build_session
@@ -57,7 +58,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("gridtally").setLevel(logging.INFO)
-    args.run(build_session(f"gridtally {args.command}"), args)
+    try:
+        args.run(build_session(f"gridtally {args.command}"), args)
+    except EmptyNeighbourError as error:
+        raise SystemExit(f"strict mode: {error}") from None
 
 
 def _coarse_hotspots(spark: SparkSession, args: Args) -> None:

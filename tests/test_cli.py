@@ -55,3 +55,8 @@ def test_command_prints_its_result(spark, inputs, tmp_path, capsys, command, pri
 def test_command_stores_its_result(spark, inputs, tmp_path, command, table, condition):
     main(command.format(out=tmp_path / "out", **inputs).split())
     assert spark.read.parquet(str(tmp_path / "out" / table)).where(condition).count() == 1
+
+
+def test_strict_mode_ends_with_a_message(spark, inputs, tmp_path):
+    with pytest.raises(SystemExit, match="grid_1 has the empty neighbour grid_501"):
+        main(["fine-hotspots", inputs["points"], str(tmp_path / "out"), "--strict"])

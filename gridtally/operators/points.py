@@ -69,21 +69,17 @@ def locate_touching(points: DataFrame, grid: Grid) -> DataFrame:
     That is two cells on a shared edge and four on a shared corner; ``shared`` marks those points.
     Points beyond the border touch nothing.
     """
-    side = grid.cell_size
-    # On a grid line, the location just before the point is in the lower of the two cells.
-    spans = {
-        "_columns": F.expr(f"sequence(greatest(x - 1, 0) div {side}, x div {side})"),
-        "_rows": F.expr(f"sequence(greatest(y - 1, 0) div {side}, y div {side})"),
-        "shared": F.expr(
-            f"(x % {side} = 0 AND x NOT IN (0, {grid.x_range}))"
-            f" OR (y % {side} = 0 AND y NOT IN (0, {grid.y_range}))"
-        ),
-    }
+    on_x_line = f"x % {grid.cell_size} = 0 AND x NOT IN (0, {grid.x_range})"
+    on_y_line = f"y % {grid.cell_size} = 0 AND y NOT IN (0, {grid.y_range})"
     return (
         within_box(points, Box(0, 0, grid.x_range, grid.y_range))
-        .withColumns(spans)
-        .withColumn("ix", F.explode(F.col("_columns").cast("array<int>")))
-        .withColumn("iy", F.explode(F.col("_rows").cast("array<int>")))
-        .where(grid.has_cell())
-        .drop("_columns", "_rows")
+        .withColumns(grid.cell_of_point())
+        .selectExpr("*", f"explode_outer(if({on_x_line}, array(0, -1), array(0))) AS _dx")
+        .selectExpr("*", f"explode_outer(if({on_y_line}, array(0, -1), array(0))) AS _dy")
+        .selectExpr(
+            *points.columns,
+            "ix + _dx AS ix",
+            "iy + _dy AS iy",
+            f"({on_x_line}) OR ({on_y_line}) AS shared",
+        )
     )

@@ -10,6 +10,7 @@ from gridtally.operators.catalogue import all_cells
 from gridtally.operators.density import block_totals, cell_counts
 from gridtally.operators.points import locate
 from gridtally.operators.ranking import first_rows_per_group
+from gridtally.operators.skew import join_summary
 from gridtally.sources.generated import DEFAULT_SEED
 
 
@@ -40,10 +41,13 @@ def sample_per_cell(
     ``weight`` is how many of the cell's points each drawn one stands for. Every point gets a
     random ticket and the lowest tickets win, so a task sends at most ``size`` points per cell.
     """
-    ticketed = locate(points, grid).withColumn("ticket", F.rand(seed))
-    drawn = first_rows_per_group(ticketed, ["ix", "iy"], size, ["ticket"], "draw")
+    located = locate(points, grid).withColumn("number", grid.number())
+    counts = located.groupBy("number").count()
+    ticketed = join_summary(located.withColumn("ticket", F.rand(seed)), counts, "number", "count")
+    # Hopeless tickets need not be sorted. The chance that too few remain is below 10^-40.
+    hopeful = ticketed.where(f"ticket * count < {4 * size + 100}")
     return (
-        drawn.join(cell_counts(points, grid), ["ix", "iy"])
-        .withColumn("weight", F.expr(f"point_count / least(point_count, {size})"))
-        .drop("ticket", "draw", "point_count")
+        first_rows_per_group(hopeful, ["number"], size, ["ticket"], "draw")
+        .withColumn("weight", F.expr(f"count / least(count, {size})"))
+        .drop("number", "ticket", "draw", "count")
     )

@@ -23,6 +23,7 @@ from gridtally.operators.hotspots import (
 )
 from gridtally.operators.points import truncate_points
 from gridtally.sources.files import read_points
+from gridtally.sources.filesystem import require_new
 from gridtally.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
@@ -47,6 +48,7 @@ def coarse_report(
 
     The new folder ``output`` gets one CSV file in rank order.
     """
+    require_new(spark, output)
     counts, accepted, rejected = _count_points(spark, location, grid)
     surroundings = hotspot_surroundings(relative_density(counts, grid), grid, k)
     hotspots = checkpointed(as_slash_lists(surroundings))
@@ -67,6 +69,7 @@ def fine_report(
     The new folder ``output`` gets one text file with a `REPORT_LINE` per cell in rank order. With
     ``strict``, any occupied cell beside an empty one raises `EmptyNeighbourError` instead.
     """
+    require_new(spark, output)
     counts, accepted, rejected = _count_points(spark, location, grid)
     if strict:
         require_occupied_neighbours(counts, grid)

@@ -7,12 +7,12 @@ streaming checkpoint, a table needs a file system with atomic renames and one wr
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.sources.filesystem import FileSystem
 from gridtally.sources.generated import from_rows
 
 # Of a rolling table's versions, one in this many holds the whole table.
@@ -28,10 +28,7 @@ class VersionedTable:
         self.folder = folder
         self._spark = spark
         self._schema = schema
-        self._apache = spark._jvm.org.apache
-        self._path = self._apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path(folder).getFileSystem(settings)
+        self._files = FileSystem(spark, folder)
 
     def versions(self, before: int | None = None) -> list[int]:
         """The published versions in ascending order, or only those below ``before``."""
@@ -54,14 +51,13 @@ class VersionedTable:
         """
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        target = self._path(self._location(version))
+        target = self._location(version)
         if self._files.exists(target):
             rows.write.format("noop").mode("append").save()
             return
         draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
         rows.write.parquet(draft, partitionBy=list(partition_by))
-        if self._files.exists(target) or not self._files.rename(self._path(draft), target):
-            raise OSError(f"could not publish {draft} as version {version}")
+        self._files.rename(draft, target)
 
     def _location(self, version: int) -> str:
         return f"{self.folder}/{_VERSION_PREFIX}{version}"
@@ -72,12 +68,8 @@ class VersionedTable:
 
     def _list(self, pattern: str) -> list[tuple[int, str]]:
         """The matching paths in order, each as its version and the path within that version."""
-        entries = self._files.globStatus(self._path(f"{self.folder}/{pattern}"))
-        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        # The JVM returns them as one text "{a,b}", since fetching thousands singly takes seconds.
-        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
-        found = re.findall(rf"/{_VERSION_PREFIX}(\d+)/?([^/,]*)[,}}]", listing)
-        return sorted((int(version), rest) for version, rest in found)
+        paths = (path.partition("/") for path in self._files.glob(self.folder, pattern))
+        return sorted((int(name.removeprefix(_VERSION_PREFIX)), rest) for name, _, rest in paths)
 
 
 class SnapshotTable(VersionedTable):

@@ -64,9 +64,13 @@ def test_strict_report_fails_before_it_delivers(spark, point_files, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_report_never_overwrites_a_folder(spark, point_files):
+def test_a_report_never_overwrites_a_folder(spark, point_files, tmp_path):
+    (tmp_path / "low_transactions").mkdir()
+    for report in (coarse_report, fine_report):
+        with pytest.raises(FileExistsError, match="already exists"):
+            report(spark, point_files, point_files)
     with pytest.raises(AnalysisException, match="already exists"):
-        coarse_report(spark, point_files, point_files)
+        transaction_report(spark, point_files, str(tmp_path))
 
 
 def test_point_ingest_reads_by_position_and_nulls_each_field_alone(spark, tmp_path):

@@ -42,6 +42,17 @@ def test_a_replayed_version_is_not_added_again(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["version=10", "version=9"]
 
 
+@pytest.mark.parametrize(
+    "spelling", ["{}/", "file://{}", "file:{}/a b,c", "{}//x/../y", "{}/version=7/é", "{}/link/t"]
+)
+def test_a_table_is_found_however_its_folder_is_spelled(spark, tmp_path, spelling):
+    (tmp_path / "real").mkdir()
+    (tmp_path / "link").symlink_to(tmp_path / "real")
+    table = SnapshotTable(spark, spelling.format(tmp_path), "value int")
+    table.publish(from_integers(spark, [1]))
+    assert rows_of(table.read()) == [(1,)]
+
+
 def test_a_rolling_table_needs_nothing_before_its_latest_full_version(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("gridtally.sources.stored.FULL_VERSION_EVERY", 3)
     table = RollingTable(

@@ -63,6 +63,21 @@ def test_ranking_follows_the_points(spark, tmp_path):
     assert rows_of(feeder.run()) == [(1, "grid_2", 8, 4.0), (2, "grid_1", 2, 0.25)]
 
 
+def test_a_running_stream_publishes_as_files_arrive(spark, tmp_path):
+    landing = tmp_path / "xy_points.parquet"
+    landing.mkdir()
+    job = HotspotStream(spark, str(tmp_path / "job"))
+    (query,) = job.start(stream_table(spark, str(tmp_path), "xy_points"), every="100 milliseconds")
+    try:
+        for count in (1, 2):
+            write_part(landing / "_incomplete", "xy_points", [(1, 1)])
+            (landing / "_incomplete").rename(landing / str(count))
+            query.processAllAvailable()
+            assert rows_of(job.result()) == [(1, "grid_1", count, None)]
+    finally:
+        query.stop()
+
+
 def test_hourly_counts_ignore_order_and_resends(spark, tmp_path):
     job = HourlyCountStream(spark, str(tmp_path / "job"))
     feeder = Feeder(spark, tmp_path, "point_feed", job)
@@ -113,6 +128,7 @@ def test_each_line_is_passed_on_once(spark, tmp_path):
     feeder.run(lines("a", "a", "", "some_value"), lines("a", "A"))
     feeder.crash("lines", 2, lines("a", "b"))
     assert rows_of(feeder.run(lines("b", "", "c"))) == [("",), ("A",), ("a",), ("b",), ("c",)]
+    assert "rocksdbPutCount" in feeder.queries[0].lastProgress.stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from fnmatch import fnmatchcase
-
 from pyspark.sql import SparkSession
 
 
@@ -11,8 +9,8 @@ class FileSystem:
     """Hadoop's file system for a location, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._apache = spark._jvm.org.apache
-        self._path = self._apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._hadoop = self._path(location).getFileSystem(settings)
 
@@ -26,14 +24,13 @@ class FileSystem:
             raise OSError(f"could not rename {source} to {target}")
 
     def glob(self, folder: str, pattern: str) -> list[str]:
-        """The matching paths, relative to the folder. Their names must hold no commas."""
+        """The paths in the folder that match the pattern, relative to the folder."""
         matches = self._hadoop.globStatus(self._path(f"{folder}/{pattern}"))
-        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(matches)
-        # The JVM returns them as one text "{a,b}", since fetching thousands singly takes seconds.
-        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        # The JVM returns them as one text, since fetching thousands singly takes seconds.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        endings = ("/".join(piece.split("/")[-depth:]) for piece in listing.split(","))
-        return [ending for ending in endings if fnmatchcase(ending, pattern)]
+        return ["/".join(path.split("/")[-depth:]) for path in listing.split("\0") if path]
 
 
 def require_new(spark: SparkSession, output: str) -> None:

@@ -7,6 +7,7 @@ streaming checkpoint, a table needs a file system with atomic renames and one wr
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -19,6 +20,7 @@ from gridtally.sources.generated import from_rows
 FULL_VERSION_EVERY = 16
 
 _VERSION_PREFIX = "version="
+_VERSION_PATH = re.compile(rf"{_VERSION_PREFIX}([0-9]+)(?:/(.+))?")
 
 
 class VersionedTable:
@@ -68,8 +70,8 @@ class VersionedTable:
 
     def _list(self, pattern: str) -> list[tuple[int, str]]:
         """The matching paths in order, each as its version and the path within that version."""
-        paths = (path.partition("/") for path in self._files.glob(self.folder, pattern))
-        return sorted((int(name.removeprefix(_VERSION_PREFIX)), rest) for name, _, rest in paths)
+        matches = map(_VERSION_PATH.fullmatch, self._files.glob(self.folder, pattern))
+        return sorted((int(match[1]), match[2] or "") for match in matches if match)
 
 
 class SnapshotTable(VersionedTable):

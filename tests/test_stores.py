@@ -43,14 +43,19 @@ def test_a_replayed_version_is_not_added_again(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "spelling", ["{}/", "file://{}", "file:{}/a b,c", "{}//x/../y", "{}/version=7/é", "{}/link/t"]
+    "spelling", ["{}/", "file://{}", "file:{}/a b,c", "{}//x/../y", "{}/version=7,é", "{}/link/t"]
 )
 def test_a_table_is_found_however_its_folder_is_spelled(spark, tmp_path, spelling):
     (tmp_path / "real").mkdir()
     (tmp_path / "link").symlink_to(tmp_path / "real")
     table = SnapshotTable(spark, spelling.format(tmp_path), "value int")
     table.publish(from_integers(spark, [1]))
-    assert rows_of(table.read()) == [(1,)]
+    assert (table.versions(), rows_of(table.read())) == ([0], [(1,)])
+
+
+def test_a_stray_folder_is_not_a_version(spark, tmp_path):
+    (tmp_path / "version=0.bak").mkdir()
+    assert AppendTable(spark, str(tmp_path), "value int").versions() == []
 
 
 def test_a_rolling_table_needs_nothing_before_its_latest_full_version(spark, tmp_path, monkeypatch):

@@ -19,10 +19,13 @@ def four_places(value: Column) -> Column:
 def shortest_float_text(value: Column) -> Column:
     """The fewest digits that read back as this 32-bit float, or ``null``.
 
-    Values below 0.001 or from 10^7 get an exponent, as in ``5.0E-4``. A plain cast has the same
-    style, but before Java 19 it prints surplus digits for some large floats.
+    Values below 0.001 or from 10^7 get an exponent, as in ``5.0E-4``. That is how a plain cast
+    prints, but before Java 19 it adds surplus digits to some floats, so shorter texts are tried.
     """
     patterns = F.lit([f"%.{places}e" for places in range(_FLOAT_DIGITS)])
     texts = F.transform(patterns, lambda pattern: F.printf(pattern, value.cast("double")))
     faithful = F.filter(texts, lambda text: text.try_cast("float") == value)
-    return F.coalesce(F.get(faithful, 0).cast("double").cast("string"), F.lit(NULL_TEXT))
+    shortest, plain = F.get(faithful, 0).cast("double").cast("string"), value.cast("string")
+    # At equal length the cast is the right one: it rounds a tie to the even digit.
+    shorter = F.when(F.length(shortest) < F.length(plain), shortest)
+    return F.coalesce(shorter, plain, F.lit(NULL_TEXT))

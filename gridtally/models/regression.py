@@ -22,18 +22,20 @@ def amount_by_basket_size(transactions: DataFrame) -> DataFrame:
     ``r_squared`` is also null if all amounts are equal.
     """
     purchases = with_amount(transactions.where(F.col("num_of_items").rlike(_BASKET_SIZE)))
+    # A variance cannot tell: merging the tasks' moments leaves it just above 0 for equal values.
+    items_vary, amounts_vary = "min(items) < max(items)", "min(amount) < max(amount)"
     return (
         purchases.withColumns({"items": nearest_double("num_of_items"), "amount": nearest_double()})
         .where("amount > 0")
         .selectExpr(
             "count(*) AS n",
-            "regr_intercept(amount, items) AS intercept",
-            "regr_slope(amount, items) AS slope",
-            "var_pop(amount) AS variance",
-            "var_pop(amount) - regr_slope(amount, items) * covar_pop(amount, items) AS left_over",
+            f"if({items_vary}, regr_intercept(amount, items), NULL) AS intercept",
+            f"if({items_vary}, regr_slope(amount, items), NULL) AS slope",
+            f"if({amounts_vary}, var_pop(amount), 0) AS variance",
+            "covar_pop(amount, items) AS covariance",
         )
         # Rounding can take a perfect fit's residual variance just below zero.
-        .withColumn("left_over", F.expr("if(left_over < 0, 0, left_over)"))
+        .withColumn("left_over", F.expr("abs(variance - slope * covariance)"))
         .selectExpr(
             "n",
             "intercept",

@@ -186,12 +186,16 @@ def _rank_on_grids(points: DataFrame, grids: Sequence[Row], k: int) -> DataFrame
     # No grid tells points apart that share a square whose side divides all cell sizes, so they
     # are counted per such square before being repeated for each grid.
     side = math.gcd(*(row.cell_size for row in grids))
-    squares = truncate_points(points).groupBy(
-        F.expr(f"x - x % {side} AS x"), F.expr(f"y - y % {side} AS y")
+    # A grid's margin can reach beyond 32 bits, so these coordinates are truncated to bigints.
+    squares = points.where(f"abs(x) < {2**32}D AND abs(y) < {2**32}D").groupBy(
+        *(F.expr(f"bigint({axis}) div {side} * {side} AS {axis}") for axis in "xy")
     )
     each_grid = F.inline(F.expr(f"array({', '.join(str(tuple(row)) for row in grids)})"))
     counts = (
-        locate(squares.count().select("*", each_grid.alias(*measures)), grid)
+        squares.count()
+        .select("*", each_grid.alias(*measures))
+        .where(grid.accepts())
+        .withColumns(grid.cell_of_point())
         .groupBy(*measures, "ix", "iy")
         .agg(F.sum("count").alias("point_count"))
     )

@@ -127,10 +127,12 @@ def labelled_list_report(grid: Grid, source: str = "xy_points") -> str:
     """``report``: the top 50 in single precision, with their neighbours as a labelled list."""
     return rf"""{point_density(grid, source, "FLOAT")},
 printed AS (
-    SELECT cell, CASE WHEN rdi IS NULL THEN 'null'
-                      WHEN rdi >= 0.001 AND rdi < 1e7 THEN rdi::VARCHAR
-                      ELSE regexp_replace(printf('%.8e', rdi::VARCHAR::DOUBLE),
-                                          '([.][0-9]+?)0*e[+]?(-?)0*', '\1E\2') END AS text
+    SELECT cell,
+           [t FOR t IN [printf('%.' || p || 'e', rdi) FOR p IN range(9)] IF t::FLOAT = rdi][1] AS t,
+           CASE WHEN rdi IS NULL THEN 'null'
+                WHEN rdi >= 0.001 AND rdi < 1e7 THEN t::DOUBLE::VARCHAR
+                ELSE regexp_replace(printf('%.8e', t::DOUBLE),
+                                    '([.][0-9]+?)0*e[+]?(-?)0*', '\1E\2') END AS text
     FROM density),
 report AS (
     SELECT d.rank, d.cell, d.rdi,

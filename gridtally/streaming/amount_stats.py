@@ -31,7 +31,7 @@ class AmountStatsStream:
         stats = amount_stats(transactions, self._threshold).drop("min_amount", "max_amount")
         writer = stats.writeStream.outputMode("complete").foreachBatch(self._stats.publish)
         with runner.small_state(transactions.sparkSession):
-            return [runner.start(writer, self._checkpoint, every)]
+            return runner.start({self._checkpoint: writer}, every)
 
     def result(self) -> DataFrame:
         """The latest statistics per ``num_of_items``."""

@@ -26,7 +26,7 @@ class DistinctLineStream:
         new_lines = runner.first_arrivals(excluding(lines.select("line"), self._placeholder))
         writer = new_lines.writeStream.outputMode("update").foreachBatch(self._lines.publish)
         with runner.growing_state(lines.sparkSession):
-            return [runner.start(writer, self._checkpoint, every)]
+            return runner.start({self._checkpoint: writer}, every)
 
     def result(self) -> DataFrame:
         """All lines passed on so far."""

@@ -32,7 +32,7 @@ class HotspotStream:
         """Start or resume on a stream of ``x`` and ``y``."""
         writer = cell_counts(points, self._grid).writeStream.outputMode("complete")
         with runner.small_state(points.sparkSession, self._grid.n_cells):
-            return [runner.start(writer.foreachBatch(self._publish), self._checkpoint, every)]
+            return runner.start({self._checkpoint: writer.foreachBatch(self._publish)}, every)
 
     def result(self) -> DataFrame:
         """The latest ranking."""

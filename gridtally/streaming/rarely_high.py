@@ -44,7 +44,7 @@ class RarelyHighStream:
             f"if(amount >= {self._rule.high}, 1L, 0L) AS high_count",
         )
         writer = messages.writeStream.foreachBatch(self._apply)
-        return [runner.start(writer, self._checkpoint, every)]
+        return runner.start({self._checkpoint: writer}, every)
 
     def result(self) -> DataFrame:
         """The customers on the list now, with ``low_count`` and ``high_count``."""

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +17,20 @@ _MIN_STATE_PARTITIONS = 8
 _KEYS_PER_STATE_PARTITION = 100_000
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a query that resumes from its checkpoint.
+def start(writers: Mapping[str, DataStreamWriter], every: str | None) -> list[StreamingQuery]:
+    """Start all of the queries or none. Each resumes from the checkpoint folder it is listed under.
 
-    With an interval such as ``"1 minute"`` it runs until it is stopped. Without one it works
-    through all input that is there now and then ends.
+    With an interval such as ``"1 minute"`` they run until they are stopped. Without one they work
+    through all input that is there now and then end.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    queries = []
+    with ExitStack() as on_failure:
+        for checkpoint, writer in writers.items():
+            queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            on_failure.callback(queries[-1].stop)
+        on_failure.pop_all()
+    return queries
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

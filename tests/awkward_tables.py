@@ -75,6 +75,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
             (11, 10000, 10000, 10000, "x_major"),
             (12, 10000, 10000, 500, "X_MAJOR"),
             (13, None, None, None, None),
+            (14, 2_000_000_000, 1_000_000_000, 1_000_000_000, "y_major"),
         ],
     }
 

@@ -157,6 +157,7 @@ def test_floats_are_printed_with_the_fewest_digits(spark):
     expected = [
         (1.0, "1.0"),
         (4 / 3, "1.3333334"),
+        (513 / 256, "2.0039062"),
         (0.001, "0.001"),
         (0.0005, "5.0E-4"),
         (9_999_999.0, "9999999.0"),

@@ -147,6 +147,19 @@ def test_regression_on_perfect_and_degenerate_data(spark, baskets, expected):
     assert fit == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("items", "amount", "expected"),
+    [
+        ("'1'", "string(id + 1)", (98, None, None, None, None)),
+        ("string(id + 1)", "'1.00'", (98, 1, 0, 0, None)),
+    ],
+)
+def test_regression_sees_constant_columns_across_partitions(spark, items, amount, expected):
+    rows = spark.range(98, numPartitions=2)
+    shop = rows.selectExpr(f"{items} AS num_of_items", f"{amount} AS transaction_amount")
+    assert rows_of(amount_by_basket_size(shop)) == [pytest.approx(expected, abs=1e-9)]
+
+
 def test_an_even_grid_has_no_slope_and_no_anomalies(spark):
     counts = counts_of(spark, {(ix, iy): 6 for ix in range(3) for iy in range(3)})
     assert rows_of(count_anomalies(counts, Grid(30, 30, 10), k=2)) == [

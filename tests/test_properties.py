@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from gridtally import Grid
 from gridtally.functions.amounts import amount_or_null
+from gridtally.functions.formatting import shortest_float_text
 from gridtally.operators.components import least_connected
 from gridtally.operators.density import point_density
 from gridtally.operators.zoom import adaptive_cells
+from gridtally.sources.generated import from_rows
 from tests.building import points_at, purchases
 from tests.comparing import rows_of
 
@@ -95,6 +97,15 @@ def test_amounts_compare_and_round_like_exact_decimals(spark, texts):
                 assert got == [None] * 4, text
 
 
+def test_floats_print_with_the_digits_that_numpy_gives(spark):
+    chance = np.random.default_rng(0)
+    counts = np.floor(2 ** chance.uniform(0, 42, 6000))
+    means = np.r_[np.floor(2 ** chance.uniform(0, 30, 3000)), 2.0 ** chance.integers(0, 30, 3000)]
+    values = from_rows(spark, zip(np.float32(counts) / np.float32(means)), "value float")
+    for value, text in values.select("value", shortest_float_text(F.col("value"))).collect():
+        assert Decimal(text) == Decimal(str(np.float32(value)))
+
+
 @settings(deadline=None, database=None)
 @given(edges=st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), max_size=30))
 def test_least_connected_node_of_any_graph(edges):

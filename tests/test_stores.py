@@ -53,6 +53,11 @@ def test_a_table_is_found_however_its_folder_is_spelled(spark, tmp_path, spellin
     assert (table.versions(), rows_of(table.read())) == ([0], [(1,)])
 
 
+def test_a_folder_that_would_be_read_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        SnapshotTable(spark, str(tmp_path / "store[1]"), "value int")
+
+
 def test_a_stray_folder_is_not_a_version(spark, tmp_path):
     (tmp_path / "version=0.bak").mkdir()
     assert AppendTable(spark, str(tmp_path), "value int").versions() == []

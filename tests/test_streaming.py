@@ -105,6 +105,14 @@ def test_hourly_counts_forget_old_readings_when_disorder_is_bounded(spark, tmp_p
     assert feeder.queries[0].lastProgress.stateOperators[0].numRowsTotal == 3
 
 
+def test_no_query_stays_running_when_the_side_output_cannot_start(spark, empty_tables, tmp_path):
+    (tmp_path / "not_on_time").write_text("a file where the folder should go")
+    with pytest.raises(Exception, match="not_on_time"):
+        feed = stream_table(spark, empty_tables, "point_feed")
+        HourlyCountStream(spark, str(tmp_path)).start(feed, every="1 minute")
+    assert spark.streams.active == []
+
+
 def test_amount_statistics_follow_a_folder_of_csv_files(spark, tmp_path):
     job = AmountStatsStream(spark, str(tmp_path / "job"))
 

@@ -27,7 +27,10 @@ _MERGE_GROUPS = 512
 def amount_quantiles(
     transactions: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Per basket size and ``percent``, an ``amount`` of about that rank among all ``n``."""
+    """Per basket size and ``percent``, an ``amount`` of about that rank among all ``n``.
+
+    The sketch is randomised, so a large group's amounts can differ slightly from run to run.
+    """
     sketches = _sketch_per_group(
         with_amount(transactions),
         ["num_of_items"],

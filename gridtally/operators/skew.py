@@ -37,7 +37,13 @@ def join_summary(
 
     A heavy key is split only if the summary lists it.
     """
-    summary = checkpointed(summary)
+    return join_stored_summary(rows, checkpointed(summary), key, row_count, how)
+
+
+def join_stored_summary(
+    rows: DataFrame, summary: DataFrame, key: str, row_count: str, how: str = "inner"
+) -> DataFrame:
+    """Like `join_summary`, for a summary that is cheap to read several times."""
     if _fits_broadcast(summary):
         return rows.join(F.broadcast(summary), key, how)
     return salted_join(rows, summary, key, _heaviest_keys(summary, key, row_count), how)

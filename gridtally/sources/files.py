@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.sources import schemas
-from gridtally.sources.tables import BYTES_PER_BATCH
+from gridtally.sources.tables import BYTES_PER_BATCH, file_stream
 
 # Short records are padded with nulls and extra fields are ignored. Spark would fail the whole job
 # on a junk line with more fields than its default of 20,480.
@@ -42,9 +42,8 @@ def stream_transactions(
     spark: SparkSession, location: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Watch a folder and its subfolders for transaction CSV files."""
-    reader = spark.readStream.schema(schemas.TRANSACTIONS).options(**_TRANSACTION_DIALECT)
-    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
-    return reader.csv(location)
+    reader = file_stream(spark, schemas.TRANSACTIONS, bytes_per_batch)
+    return reader.options(recursiveFileLookup=True, **_TRANSACTION_DIALECT).csv(location)
 
 
 def read_points(spark: SparkSession, location: str) -> DataFrame:

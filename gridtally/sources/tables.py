@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from gridtally.sources import schemas
 
@@ -19,7 +20,16 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Stream a table's files with its declared schema, those added later included."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
     # A file stream takes a plain path for a folder, but a pattern may also match a single file.
     pattern = f"{folder}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    return file_stream(spark, schemas.TABLES[name], bytes_per_batch).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, schema: str, bytes_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file.
+
+    By default Spark would silently skip one whose timestamp is over a week old, as a moved or
+    backfilled file's is.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFileAge="36500d", maxBytesPerTrigger=bytes_per_batch)

@@ -22,7 +22,8 @@ class AmountStatsStream:
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = LOW_THRESHOLD) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
+        self._spark = spark
+        self._folder = folder
         self._stats = SnapshotTable(spark, f"{folder}/stats", _SCHEMA)
         self._threshold = threshold
 
@@ -30,8 +31,8 @@ class AmountStatsStream:
         """Start or resume on a stream of transactions."""
         stats = amount_stats(transactions, self._threshold).drop("min_amount", "max_amount")
         writer = stats.writeStream.outputMode("complete").foreachBatch(self._stats.publish)
-        with runner.small_state(transactions.sparkSession):
-            return runner.start({self._checkpoint: writer}, every)
+        with runner.small_state(self._spark):
+            return runner.start(self._spark, self._folder, every, stats=writer)
 
     def result(self) -> DataFrame:
         """The latest statistics per ``num_of_items``."""

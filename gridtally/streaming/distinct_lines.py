@@ -17,7 +17,8 @@ class DistinctLineStream:
     """
 
     def __init__(self, spark: SparkSession, folder: str, placeholder: str = PLACEHOLDER) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
+        self._spark = spark
+        self._folder = folder
         self._lines = AppendTable(spark, f"{folder}/lines", "line string")
         self._placeholder = placeholder
 
@@ -25,8 +26,8 @@ class DistinctLineStream:
         """Start or resume on a stream with the column ``line``."""
         new_lines = runner.first_arrivals(excluding(lines.select("line"), self._placeholder))
         writer = new_lines.writeStream.outputMode("update").foreachBatch(self._lines.publish)
-        with runner.growing_state(lines.sparkSession):
-            return runner.start({self._checkpoint: writer}, every)
+        with runner.growing_state(self._spark):
+            return runner.start(self._spark, self._folder, every, lines=writer)
 
     def result(self) -> DataFrame:
         """All lines passed on so far."""

@@ -23,16 +23,18 @@ class HotspotStream:
     def __init__(
         self, spark: SparkSession, folder: str, grid: Grid = COARSE_GRID, k: int = TOP_CELLS
     ) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
+        self._spark = spark
+        self._folder = folder
         self._ranking = SnapshotTable(spark, f"{folder}/ranking", _SCHEMA)
         self._grid = grid
         self._k = k
 
     def start(self, points: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume on a stream of ``x`` and ``y``."""
-        writer = cell_counts(points, self._grid).writeStream.outputMode("complete")
-        with runner.small_state(points.sparkSession, self._grid.n_cells):
-            return runner.start({self._checkpoint: writer.foreachBatch(self._publish)}, every)
+        counts = cell_counts(points, self._grid)
+        writer = counts.writeStream.outputMode("complete").foreachBatch(self._publish)
+        with runner.small_state(self._spark, self._grid.n_cells):
+            return runner.start(self._spark, self._folder, every, ranking=writer)
 
     def result(self) -> DataFrame:
         """The latest ranking."""

@@ -51,12 +51,10 @@ class HourlyCountStream:
         counting = counting.foreachBatch(self._add)
         setting_aside = feed.where(~is_on_time()).writeStream.format("parquet")
         setting_aside = setting_aside.option("path", f"{self._folder}/not_on_time")
-        writers = {
-            f"{self._folder}/checkpoint/counts": counting,
-            f"{self._folder}/checkpoint/not_on_time": setting_aside,
-        }
         with runner.growing_state(self._spark):
-            return runner.start(writers, every)
+            return runner.start(
+                self._spark, self._folder, every, counts=counting, not_on_time=setting_aside
+            )
 
     def result(self) -> DataFrame:
         """``point_count`` per UTC ``hour_start`` and ``cell``, the current hour included."""

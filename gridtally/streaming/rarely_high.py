@@ -29,7 +29,8 @@ class RarelyHighStream:
     def __init__(
         self, spark: SparkSession, folder: str, rule: RarelyHighRule = STANDARD_RULE
     ) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
+        self._spark = spark
+        self._folder = folder
         self._versions = RollingTable(spark, f"{folder}/versions", _VERSIONS, current_versions)
         self._counts = RollingTable(spark, f"{folder}/counts", _COUNTS, _sum_per_customer)
         self._rule = rule
@@ -44,7 +45,7 @@ class RarelyHighStream:
             f"if(amount >= {self._rule.high}, 1L, 0L) AS high_count",
         )
         writer = messages.writeStream.foreachBatch(self._apply)
-        return runner.start({self._checkpoint: writer}, every)
+        return runner.start(self._spark, self._folder, every, counts=writer)
 
     def result(self) -> DataFrame:
         """The customers on the list now, with ``low_count`` and ``high_count``."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridtally.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from gridtally.sources.filesystem import FileSystem
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,17 +18,25 @@ _MIN_STATE_PARTITIONS = 8
 _KEYS_PER_STATE_PARTITION = 100_000
 
 
-def start(writers: Mapping[str, DataStreamWriter], every: str | None) -> list[StreamingQuery]:
-    """Start all of the queries or none. Each resumes from the checkpoint folder it is listed under.
+def start(
+    spark: SparkSession, folder: str, every: str | None, **writers: DataStreamWriter
+) -> list[StreamingQuery]:
+    """Start all of a job's queries or none. Each resumes from its checkpoint in the job's folder.
 
     With an interval such as ``"1 minute"`` they run until they are stopped. Without one they work
     through all input that is there now and then end.
     """
+    files = FileSystem(spark, folder)
+    # Batches would be numbered from 0 again, and new input would be mistaken for a replay.
+    if files.glob(folder, "*/version=*") and not files.exists(f"{folder}/checkpoint"):
+        raise FileNotFoundError(f"{folder} holds results but no checkpoint; use a new folder")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = []
     with ExitStack() as on_failure:
-        for checkpoint, writer in writers.items():
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+        for name, writer in writers.items():
+            writer = writer.option("checkpointLocation", f"{folder}/checkpoint/{name}")
+            queries.append(writer.trigger(**trigger).start())
             on_failure.callback(queries[-1].stop)
         on_failure.pop_all()
     return queries

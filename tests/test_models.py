@@ -41,6 +41,12 @@ def area_under_roc(scores, labels):
     return (rank_sum - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
 
 
+def lead_over_basket_size(spark, rows, folder):
+    scored = score_held_out(from_rows(spark, rows, schemas.TRANSACTIONS), str(folder)).toPandas()
+    labels, sizes = scored.is_high.to_numpy(bool), scored.num_of_items.astype(int).values
+    return area_under_roc(scored.probability.values, labels) - area_under_roc(sizes, labels)
+
+
 def test_centres_describe_their_points_and_beat_equal_squares(spark, tables):
     points = run_sql(f"WITH {views.LOCATIONS} FROM plane", tables).to_pandas().to_numpy(float)
     result = np.array(rows_of(models.point_cluster_centres(spark, tables)))
@@ -203,6 +209,20 @@ def test_meaningless_words_and_customers_do_not_spoil_the_classifier(spark, tmp_
         amount = f"{items * chance.lognormvariate(4.5, 0.8):.2f}"
         words = " ".join(f"w{chance.randrange(2000)}" for _ in range(3))
         rows.append((str(trans_id), str(chance.randrange(900)), amount, str(items), words))
-    scored = score_held_out(from_rows(spark, rows, schemas.TRANSACTIONS), str(tmp_path)).toPandas()
-    labels, sizes = scored.is_high.to_numpy(bool), scored.num_of_items.astype(int).values
-    assert area_under_roc(scored.probability.values, labels) >= area_under_roc(sizes, labels) - 0.01
+    assert lead_over_basket_size(spark, rows, tmp_path) >= -0.01
+
+
+def test_many_meaningless_words_do_not_drown_a_weak_effect_of_basket_size(spark, tmp_path):
+    chance = random.Random(5)
+    rows = []
+    for trans_id in range(8000):
+        items = chance.randint(1, 10)
+        amount = "700" if chance.random() < 0.3 + 0.04 * items else "100"
+        words = " ".join(f"w{chance.randrange(2000)}" for _ in range(12))
+        rows.append((str(trans_id), "a", amount, str(items), words))
+    assert lead_over_basket_size(spark, rows, tmp_path) >= -0.01
+
+
+def test_without_a_high_example_larger_baskets_still_rank_first(spark, tmp_path):
+    rows = [("1", "a", "100", "9", "x"), ("5", "a", "100", "1", "x"), ("10", "a", "700", "9", "x")]
+    assert lead_over_basket_size(spark, rows, tmp_path) == 0

@@ -1,5 +1,6 @@
 """The streaming jobs across batch borders, restarts and crashes between write and commit."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -140,6 +141,21 @@ def test_each_line_is_passed_on_once(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_backfilled_file_is_read_however_old_it_is(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path, "xy_points", HotspotStream(spark, str(tmp_path / "job")))
+    feeder.run([(1, 1)])
+    write_part(tmp_path / "xy_points.parquet/old", "xy_points", [(1, 1)])
+    os.utime(tmp_path / "xy_points.parquet/old", (1, 1))
+    assert rows_of(feeder.run()) == [(1, "grid_1", 2, None)]
+
+
+def test_results_without_their_checkpoint_are_not_built_on(spark, empty_tables, tmp_path):
+    (tmp_path / "lines/version=0").mkdir(parents=True)
+    lines = stream_table(spark, empty_tables, "txn_file_lines")
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        DistinctLineStream(spark, str(tmp_path)).start(lines)
+
+
 def test_customers_enter_and_leave_the_list_with_corrections(spark, tmp_path):
     job = RarelyHighStream(spark, str(tmp_path / "job"), RarelyHighRule(factor=1))
     feeder = Feeder(spark, tmp_path, "txn_feed", job)

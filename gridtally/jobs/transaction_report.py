@@ -20,6 +20,7 @@ from gridtally.operators.customers import (
 )
 from gridtally.operators.transactions import amount_stats, at_least
 from gridtally.sources.files import read_transactions
+from gridtally.sources.filesystem import require_new
 
 log = logging.getLogger(__name__)
 
@@ -44,12 +45,13 @@ class TransactionReport:
 def transaction_report(
     spark: SparkSession, location: str, output: str, rule: RarelyHighRule = STANDARD_RULE
 ) -> TransactionReport:
-    """Run the report on the files at ``location`` and store its results under ``output``."""
+    """Run the report on the files at ``location`` and store it in the new folder ``output``."""
 
     def deliver(name: str, result: DataFrame) -> DataFrame:
         result.write.parquet(f"{output}/{name}")
         return spark.read.schema(result.schema).parquet(f"{output}/{name}")
 
+    require_new(spark, output)
     seen = Observation()
     records = read_transactions(spark, location).observe(seen, F.count("*").alias("n_records"))
     low = deliver("low_transactions", at_least(records, rule.low))

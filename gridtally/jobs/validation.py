@@ -24,6 +24,8 @@ def validate_points(
     Rows that fit no cell are written unchanged to the new folder ``quarantine``, once for each
     grid that rejects them and with that grid's ``cell_size`` and the ``status``.
     """
+    if len({grid.cell_size for grid in grids}) < len(grids):
+        raise ValueError("grids are told apart by their cell size, so the sizes must differ")
     judged = with_point_status(points, grids)
     judged.where(F.col("status").isin(*REJECTED_STATUSES)).write.parquet(quarantine)
 

@@ -26,6 +26,7 @@ MIXTURE_GRID = Grid(cell_size=50)
 
 # Hot spots start at the local peaks of squares that are this many cells wide.
 _SEED_SQUARE_CELLS = 4
+_SETTLED_RESIZE = 0.05
 
 _SCHEMA = (
     "component_id int, kind string, weight double, centre_x double, centre_y double, "
@@ -81,7 +82,8 @@ def fit_mixture(
 ) -> Mixture | None:
     """Fit up to ``k`` hot spots to the points on the grid's extent; None if there are no points.
 
-    Fitting stops when an iteration gains less than ``tolerance`` in log-likelihood per point.
+    Fitting stops when an iteration gains less than ``tolerance`` in log-likelihood per point and
+    no hot spot is still changing in size. A faint one can do so without moving the likelihood.
     """
     inside = within_box(points, Box(0, 0, grid.x_range, grid.y_range))
     cells = checkpointed(
@@ -96,12 +98,13 @@ def fit_mixture(
             F.covar_pop("x", "y").alias("cov_xy"),
         )
     )
-    model = Mixture(0.5, _seed_hot_spots(cells, grid, k))
-    if not model.hot_spots:
+    model = _seed_model(cells, grid, k)
+    if model is None:
         return None
     for _ in range(max_iterations):
         previous, model = model, _improve(model, cells, grid)
-        if model.mean_log_density - previous.mean_log_density < tolerance:
+        gain = model.mean_log_density - previous.mean_log_density
+        if gain < tolerance and _largest_resize(previous, model) < _SETTLED_RESIZE:
             break
     return model
 
@@ -117,16 +120,19 @@ def mixture_table(spark: SparkSession, model: Mixture | None) -> DataFrame:
     return from_rows(spark, rows, _SCHEMA)
 
 
-def _seed_hot_spots(cells: DataFrame, grid: Grid, k: int) -> list[HotSpot]:
-    """Circles on the ``k`` fullest squares that no square beside them beats, sharing weight 0.5."""
+def _seed_model(cells: DataFrame, grid: Grid, k: int) -> Mixture | None:
+    """Circles fitted to the ``k`` fullest squares that no square beside them beats."""
+    total = cells.agg(F.sum("point_count")).first()[0]
+    if not total:
+        return None
+    moments = {"x": "x", "y": "y", "square": "(x * x + var_x + y * y + var_y)"}
     squares = cells.groupBy(
         F.expr(f"ix div {_SEED_SQUARE_CELLS} AS ix"), F.expr(f"iy div {_SEED_SQUARE_CELLS} AS iy")
     ).agg(
         F.expr("sum(point_count) AS n"),
-        F.expr("sum(point_count * x) / sum(point_count) AS x"),
-        F.expr("sum(point_count * y) / sum(point_count) AS y"),
+        *(F.expr(f"sum(point_count * {v}) / sum(point_count) AS {m}") for m, v in moments.items()),
     )
-    own = [F.expr(f"max(if(slot = {OWN_SLOT}, {name}, NULL)) AS {name}") for name in "nxy"]
+    own = [F.expr(f"max(if(slot = {OWN_SLOT}, {m}, NULL)) AS {m}") for m in ("n", *moments)]
     peaks = (
         send_to_block(squares, grid)
         .groupBy("ix", "iy")
@@ -135,8 +141,19 @@ def _seed_hot_spots(cells: DataFrame, grid: Grid, k: int) -> list[HotSpot]:
         .orderBy(F.desc("n"), "ix", "iy")
         .take(k)
     )
-    variance = float(_SEED_SQUARE_CELLS * grid.cell_size) ** 2
-    return [HotSpot(0.5 / len(peaks), peak.x, peak.y, variance, variance, 0.0) for peak in peaks]
+    spots = []
+    for peak in peaks:
+        variance = (peak.square - peak.x**2 - peak.y**2) / 2 + grid.cell_size**2
+        spots.append(HotSpot(peak.n / (total + 1), peak.x, peak.y, variance, variance, 0.0))
+    return Mixture(1 - sum(spot.weight for spot in spots), spots)
+
+
+def _largest_resize(previous: Mixture, model: Mixture) -> float:
+    """The greatest relative change of a hot spot's long axis."""
+    if len(previous.hot_spots) != len(model.hot_spots):
+        return math.inf
+    pairs = zip(previous.hot_spots, model.hot_spots)
+    return max((abs(math.log(new.axes()[0] / old.axes()[0])) for old, new in pairs), default=0.0)
 
 
 def _improve(model: Mixture, cells: DataFrame, grid: Grid) -> Mixture:

@@ -2,8 +2,8 @@
 
 Matching every point with every box that holds it would cost a box's area. Here points are summed
 into small tiles, a box takes the totals of the tiles that it covers, and only the tiles that its
-border cuts are opened. The cost of a box is then close to its perimeter, and does not grow with
-the number of points.
+border cuts are opened. A box then costs one step per tile and one per location along its border,
+however many points there are.
 """
 
 from __future__ import annotations
@@ -40,12 +40,17 @@ def box_summaries(points: DataFrame, boxes: DataFrame) -> DataFrame:
     tiles = locations.groupBy("tile_x", "tile_y").agg(
         *_totals(), F.expr("struct(min(x) AS x1, min(y) AS y1, max(x) AS x2, max(y) AS y2) AS used")
     )
-    overlaps = checkpointed(_overlaps(tiles, boxes.where("x1 <= x2 AND y1 <= y2")))
+    # All tiles that a box covers become one row without a tile, so only its border is stored.
+    cut_tile = [F.expr(f"if(covered, NULL, {name}) AS {name}") for name in ("tile_x", "tile_y")]
+    overlaps = checkpointed(
+        _overlaps(tiles, boxes.where("x1 <= x2 AND y1 <= y2"))
+        .groupBy("box_id", *Box._fields, *cut_tile)
+        .agg(*_totals())
+    )
 
-    whole_tiles = overlaps.where("covered")
+    whole_tiles = overlaps.where("tile_x IS NULL")
     cut_tiles = (
-        overlaps.where("NOT covered")
-        .drop(*_SUMS)
+        overlaps.drop(*_SUMS)
         .join(locations, ["tile_x", "tile_y"])
         .where("x BETWEEN x1 AND x2 AND y BETWEEN y1 AND y2")
     )

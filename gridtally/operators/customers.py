@@ -102,6 +102,7 @@ def threshold_sweep(
     """How many customers each combination of thresholds and factor compares and selects.
 
     Customers are counted once at every threshold, and all rules are applied to those counts.
+    Combinations whose low threshold is above the high one are left out.
     """
     names = {threshold: f"count_{i}" for i, threshold in enumerate(sorted({*lows, *highs}))}
     counts = (
@@ -118,7 +119,11 @@ def threshold_sweep(
             F.count_if(rule.selects(low_count, high_count)).alias("selected_customers"),
         )
 
-    outcomes = [outcome(RarelyHighRule(*settings)) for settings in product(lows, highs, factors)]
+    outcomes = [
+        outcome(RarelyHighRule(low, high, factor))
+        for low, high, factor in product(lows, highs, factors)
+        if low <= high
+    ]
     return counts.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 

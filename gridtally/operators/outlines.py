@@ -52,6 +52,8 @@ def region_outlines(
     Outlines are traced and simplified tile by tile, so a huge region is shared among many tasks.
     Only its finished arcs, which are the result row itself, are brought together.
     """
+    if not 0 <= tolerance <= SAFE_TOLERANCE:
+        raise ValueError("a tolerance above a third of a cell can collapse or tangle outlines")
     border_corners = (
         cells.select("*", F.inline(F.expr(_CELL_CORNERS)).alias("dx", "dy", "bit"))
         .groupBy("region", F.expr("ix + dx AS x"), F.expr("iy + dy AS y"))

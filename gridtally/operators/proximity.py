@@ -21,6 +21,8 @@ from gridtally.operators.tiles import NO_ROW, Lattice, Tile, map_tiles
 from gridtally.sources.scratch import checkpointed
 
 RADIUS = 5
+# The work per location grows with the square of the radius, and margins soon outgrow their tiles.
+MAX_RADIUS = 32
 
 # Tile side times radius. A full tile then looks at some five million places, whatever the radius.
 _TILE_BUDGET = 1280
@@ -87,8 +89,8 @@ def _plane_lattice(radius: int) -> Lattice:
 
 def _steps_within(radius: int) -> np.ndarray:
     """The steps to all other locations within the radius, the shortest first."""
-    if radius < 1:
-        raise ValueError(f"the radius must be at least 1, not {radius}")
+    if not 1 <= radius <= MAX_RADIUS:
+        raise ValueError(f"the radius must be 1 to {MAX_RADIUS}; scale the points down for more")
     span = range(-radius, radius + 1)
     steps = [(dx, dy) for dx in span for dy in span if 0 < dx * dx + dy * dy <= radius * radius]
     return np.array(sorted(steps, key=lambda step: step[0] ** 2 + step[1] ** 2))

@@ -13,6 +13,8 @@ from gridtally.sources.scratch import checkpointed
 
 Order = Sequence[Column | str]
 
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def first_rows(rows: DataFrame, n: int, order: Order, name: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order``, numbered from 1.
@@ -30,7 +32,12 @@ def first_rows_per_group(
 
     Spark applies a limit on ``row_number`` before the shuffle too, so each task sends at most
     ``n`` rows of a group, however large the group is.
+    Beyond the ``n`` up to which it does so, each partition's rows are cut in a step of their own.
     """
+    if n > int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
+        local = F.row_number().over(Window.partitionBy(*keys, "_origin").orderBy(*order))
+        rows = rows.withColumn("_origin", F.spark_partition_id()).withColumn(name, local)
+        rows = rows.where(f"{name} <= {n}").drop("_origin", name)
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, position).where(f"{name} <= {n}")
 

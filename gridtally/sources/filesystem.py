@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_PATTERN_CHARACTERS = "*?[]{}\\"
+
 
 class FileSystem:
     """Hadoop's file system for a location, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        # Spark writes to a path literally but reads it as a pattern, which may match other folders.
+        if set(location) & set(_PATTERN_CHARACTERS):
+            raise ValueError(f"{location} would be read as a pattern; avoid {_PATTERN_CHARACTERS}")
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()

@@ -19,7 +19,6 @@ from gridtally.sources.generated import from_rows
 # Of a rolling table's versions, one in this many holds the whole table.
 FULL_VERSION_EVERY = 16
 
-_PATTERN_CHARACTERS = "*?[]{}\\"
 _VERSION_PREFIX = "version="
 _VERSION_PATH = re.compile(rf"{_VERSION_PREFIX}([0-9]+)(?:/(.+))?")
 
@@ -28,8 +27,6 @@ class VersionedTable:
     """Numbered versions in one folder, read with a declared schema."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
-        if set(folder) & set(_PATTERN_CHARACTERS):
-            raise ValueError(f"{folder} would be read as a pattern; avoid {_PATTERN_CHARACTERS}")
         self.folder = folder
         self._spark = spark
         self._schema = schema

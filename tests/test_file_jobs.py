@@ -4,7 +4,6 @@ import csv
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from gridtally import Grid
 from gridtally.jobs.hotspot_report import coarse_report, fine_report
@@ -64,13 +63,12 @@ def test_strict_report_fails_before_it_delivers(spark, point_files, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_report_never_overwrites_a_folder(spark, point_files, tmp_path):
-    (tmp_path / "low_transactions").mkdir()
-    for report in (coarse_report, fine_report):
-        with pytest.raises(FileExistsError, match="already exists"):
-            report(spark, point_files, point_files)
-    with pytest.raises(AnalysisException, match="already exists"):
-        transaction_report(spark, point_files, str(tmp_path))
+@pytest.mark.parametrize("report", [coarse_report, fine_report, transaction_report])
+def test_a_report_never_writes_to_or_reads_from_another_folder(spark, point_files, report):
+    with pytest.raises(FileExistsError, match="already exists"):
+        report(spark, point_files, point_files)
+    with pytest.raises(ValueError, match="pattern"):
+        report(spark, point_files, f"{point_files}[2]")
 
 
 def test_point_ingest_reads_by_position_and_nulls_each_field_alone(spark, tmp_path):

@@ -17,7 +17,7 @@ from gridtally.models.segments import segment_customers
 from gridtally.plans import duckdb_views as views
 from gridtally.plans import models
 from gridtally.sources import schemas
-from gridtally.sources.generated import from_rows
+from gridtally.sources.generated import from_rows, uniform_points
 from tests.building import counts_of, points_at, purchases
 from tests.comparing import rows_of, run_sql
 
@@ -118,6 +118,14 @@ def test_mixture_recovers_planted_hot_spots(spark):
     assert fallback.axes()[0] < 2
 
 
+def test_mixture_finds_a_faint_hot_spot_on_a_dominant_background(spark):
+    venue = np.random.default_rng(3).normal(5100, 10, (600, 2))
+    points = uniform_points(spark, 300_000).drop("point_id").union(points_at(spark, venue))
+    (spot,) = fit_mixture(points, k=1).hot_spots
+    assert spot.weight == pytest.approx(0.002, rel=0.15)
+    assert spot.axes()[:2] == pytest.approx((10, 10), rel=0.25)
+
+
 def test_mixture_explains_held_out_points_better_than_a_flat_plane(spark, sample_tables):
     plane = run_sql(f"WITH {views.LOCATIONS} FROM plane", sample_tables).to_pandas().to_numpy(float)
     model = fit_mixture(points_at(spark, plane[::2]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtally.operators.customers import rare_high_purchases
 from gridtally.operators.medians import exact_medians
-from gridtally.operators.ranking import with_descending_rank, with_position
+from gridtally.operators.ranking import first_rows_per_group, with_descending_rank, with_position
 from gridtally.operators.skew import join_summary, salted_join, split_by_keys
 from gridtally.plans import all_queries
 from gridtally.sources.generated import from_rows
@@ -81,6 +81,13 @@ def test_groups_are_cut_down_before_the_shuffle(spark, sample_tables, plan_of, n
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, sample_tables)))
 
 
+def test_a_long_top_list_is_cut_per_partition_first(spark, plan_of):
+    rows = spark.range(20_000, numPartitions=4).selectExpr("id % 2 AS key", "id")
+    first = first_rows_per_group(rows, ["key"], 1001, [F.desc("id")])
+    assert count_nodes(plan_of(first), "Window") == 2
+    assert rows_of(first.drop("key")) == [(i, 10_000 - i // 2) for i in range(17_998, 20_000)]
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark, without_broadcasts, unmerged_partitions):
     rows = spark.range(60_000, numPartitions=32).selectExpr("if(id % 2 = 0, 0, id % 999) AS key")
     summary = rows.groupBy("key").count().withColumn("count", F.expr("if(key = 0, count, 1)"))

@@ -14,8 +14,9 @@ from gridtally.sources.generated import from_rows
 from gridtally.sources.scratch import checkpointed
 
 _AXES = ("x", "y")
-# Each starting square is cut into this many patches per side.
-_PATCHES_PER_SQUARE = 25
+# Each starting square is cut into this many patches per side. They must be much smaller than a
+# town, or centres that have settled on the patches start moving again on the points.
+_PATCHES_PER_SQUARE = 125
 _SCHEMA = (
     "centre_id int, centre_x double, centre_y double, point_count bigint, squared_error double"
 )

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from gridtally.session import shuffle_partitions
 from gridtally.sources.scratch import checkpointed
 
 BROADCAST_BYTES = 64 * 2**20
-# What a row takes in a broadcast hash table, apart from 8 bytes per column and its text.
+# What a row takes in a broadcast hash table, apart from its values.
 _ROW_OVERHEAD_BYTES = 48
 
 # A key is worth splitting from this many rows on. Only the heaviest keys are split, which leaves
@@ -27,7 +28,13 @@ _SAMPLE_SHARE = 0.001
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast up to ``max_rows`` rows of numbers if they fit; otherwise let them be shuffled."""
-    return F.broadcast(rows) if _size(rows, max_rows) <= BROADCAST_BYTES else rows
+    size = max_rows * (_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
+
+def broadcast_if_fitting(rows: DataFrame) -> DataFrame:
+    """Measure a stored table and broadcast it if it fits; otherwise let it be shuffled."""
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows
 
 
 def join_summary(
@@ -49,18 +56,19 @@ def join_stored_summary(
     return salted_join(rows, summary, key, _heaviest_keys(summary, key, row_count), how)
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is among ``keys``, a stored table of that one column, and all others.
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with a stored table that has few rows per key, however many rows share a key.
 
     Which keys to split is judged from a sample. That affects only the balance, never the result.
     """
+    lookup, hot_keys = _broadcast_or_hot_keys(rows, lookup, key)
+    return salted_join(rows, lookup, key, hot_keys, how)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among ``keys``, a stored table of that one column, and all others."""
     (key,) = keys.columns
-    if _fits_broadcast(keys):
-        keys, hot_keys = F.broadcast(keys), []
-    else:
-        sampled = rows.select(key).sample(_SAMPLE_SHARE, seed=0)
-        estimates = sampled.groupBy(key).agg((F.count("*") / _SAMPLE_SHARE).alias("n_rows"))
-        hot_keys = _heaviest_keys(estimates, key, "n_rows")
+    keys, hot_keys = _broadcast_or_hot_keys(rows, keys, key)
     return (
         salted_join(rows, keys, key, hot_keys, "left_semi"),
         salted_join(rows, keys, key, hot_keys, "left_anti"),
@@ -84,16 +92,35 @@ def salted_join(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def _broadcast_or_hot_keys(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, list]:
+    if _fits_broadcast(lookup):
+        return F.broadcast(lookup), []
+    sampled = rows.select(key).sample(_SAMPLE_SHARE, seed=0)
+    estimates = sampled.groupBy(key).agg((F.count("*") / _SAMPLE_SHARE).alias("n_rows"))
+    return lookup, _heaviest_keys(estimates, key, "n_rows")
+
+
 def _heaviest_keys(counts: DataFrame, key: str, row_count: str) -> list:
     heavy = counts.where(f"{row_count} >= {HOT_KEY_ROWS}").orderBy(F.desc(row_count))
     return [row[key] for row in heavy.select(key).take(_MAX_HOT_KEYS)]
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    lengths = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    n_rows, *text_bytes = rows.agg(F.count("*"), *lengths).first()
-    return _size(rows, n_rows) + sum(filter(None, text_bytes)) <= BROADCAST_BYTES
-
-
-def _size(rows: DataFrame, n_rows: int) -> int:
-    return n_rows * (_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
+    values = (_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    (size,) = rows.agg(F.sum(sum(values, F.lit(_ROW_OVERHEAD_BYTES)))).first()
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """Eight bytes for a value, and whatever it holds."""
+    held = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        held = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        held = sum((_bytes(value[field.name], field.dataType) for field in kind), held)
+    elif isinstance(kind, ArrayType):
+        held = F.aggregate(value, held.cast("long"), lambda n, x: n + _bytes(x, kind.elementType))
+    elif isinstance(kind, MapType):
+        held = _bytes(F.map_keys(value), ArrayType(kind.keyType))
+        held += _bytes(F.map_values(value), ArrayType(kind.valueType))
+    return F.coalesce(held, F.lit(0)).cast("long") + 8

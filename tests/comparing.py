@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -15,17 +17,19 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=_sort_key)
 
 
-def run_sql(sql: str, tables: str) -> pa.Table:
+def run_sql(sql: str, tables: str, names: Iterable[str] = TABLES) -> pa.Table:
     """Run a statement in DuckDB, with a view for each input table in the folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in names:
             connection.read_parquet(f"{tables}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, tables: str, names: Iterable[str] = TABLES
+) -> None:
     """Assert equal column names, types and rows, in any order. Doubles may differ by rounding."""
-    actual, expected = _comparable(result.toArrow()), _comparable(run_sql(sql, tables))
+    actual, expected = _comparable(result.toArrow()), _comparable(run_sql(sql, tables, names))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

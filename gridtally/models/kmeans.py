@@ -7,7 +7,6 @@ as good, and the same one on every run. A step is one aggregation that returns o
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,11 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from gridtally.models.settling import NotSettledError
 
 Centre = tuple[float, ...]
 
-_MAX_STEPS = 300
+_MAX_STEPS = 10_000
 # A row this close to its centre, in squared distance, differs from it only by rounding.
 _COINCIDENT = 1e-18
 
@@ -92,8 +91,7 @@ def refine_centres(
             return clusters
         else:
             candidate, centres = clusters, means
-    log.warning("k-means had not settled after %d steps", _MAX_STEPS)
-    return sorted(clusters, key=lambda cluster: cluster.centre)
+    raise NotSettledError("k-means", _MAX_STEPS)
 
 
 def _weighted_mean(features: Sequence[str]) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.grid import OWN_SLOT, Grid
+from gridtally.models.settling import NotSettledError
 from gridtally.operators.density import send_to_block
 from gridtally.operators.points import Box, locate, within_box
 from gridtally.sources.generated import from_rows
@@ -78,12 +79,13 @@ def fit_mixture(
     k: int = 16,
     grid: Grid = MIXTURE_GRID,
     tolerance: float = 0.002,
-    max_iterations: int = 100,
+    max_iterations: int = 10_000,
 ) -> Mixture | None:
     """Fit up to ``k`` hot spots to the points on the grid's extent; None if there are no points.
 
     Fitting stops when an iteration gains less than ``tolerance`` in log-likelihood per point and
     no hot spot is still changing in size. A faint one can do so without moving the likelihood.
+    A fit that takes more than ``max_iterations`` raises `NotSettledError`.
     """
     inside = within_box(points, Box(0, 0, grid.x_range, grid.y_range))
     cells = checkpointed(
@@ -105,8 +107,8 @@ def fit_mixture(
         previous, model = model, _improve(model, cells, grid)
         gain = model.mean_log_density - previous.mean_log_density
         if gain < tolerance and _largest_resize(previous, model) < _SETTLED_RESIZE:
-            break
-    return model
+            return model
+    raise NotSettledError("the mixture", max_iterations)
 
 
 def mixture_table(spark: SparkSession, model: Mixture | None) -> DataFrame:

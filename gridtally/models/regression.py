@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridtally.functions.amounts import nearest_double
@@ -10,9 +12,11 @@ from gridtally.grid import Grid
 from gridtally.operators.density import block_totals
 from gridtally.operators.hotspots import TOP_CELLS
 from gridtally.operators.transactions import with_amount
+from gridtally.sources.generated import from_rows
 from gridtally.sources.scratch import checkpointed
 
 _BASKET_SIZE = r"\A[1-9][0-9]{0,8}\z"
+_LINE = "n bigint, intercept double, slope double, rmse double, r_squared double"
 
 
 def amount_by_basket_size(transactions: DataFrame) -> DataFrame:
@@ -22,29 +26,39 @@ def amount_by_basket_size(transactions: DataFrame) -> DataFrame:
     ``r_squared`` is also null if all amounts are equal.
     """
     purchases = with_amount(transactions.where(F.col("num_of_items").rlike(_BASKET_SIZE)))
-    # A variance cannot tell: merging the tasks' moments leaves it just above 0 for equal values.
-    items_vary, amounts_vary = "min(items) < max(items)", "min(amount) < max(amount)"
-    return (
+    baskets = checkpointed(
         purchases.withColumns({"items": nearest_double("num_of_items"), "amount": nearest_double()})
         .where("amount > 0")
-        .selectExpr(
-            "count(*) AS n",
-            f"if({items_vary}, regr_intercept(amount, items), NULL) AS intercept",
-            f"if({items_vary}, regr_slope(amount, items), NULL) AS slope",
-            f"if({amounts_vary}, var_pop(amount), 0) AS variance",
-            "covar_pop(amount, items) AS covariance",
-        )
-        # Rounding can take a perfect fit's residual variance just below zero.
-        .withColumn("left_over", F.expr("abs(variance - slope * covariance)"))
-        .selectExpr(
-            "n",
-            "intercept",
-            "slope",
-            "sqrt(left_over) AS rmse",
-            "1 - try_divide(left_over, variance) AS r_squared",
+        .groupBy("items")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("amount").alias("mean"),
+            F.var_pop("amount").alias("variance"),
+            F.min("amount").alias("least"),
+            F.max("amount").alias("most"),
         )
     )
 
+    def weighted_means(*values: str) -> Row:
+        return baskets.selectExpr(*(f"sum(n * ({value})) / sum(n)" for value in values)).first()
+
+    # A variance cannot tell: merging the tasks' moments leaves it just above 0 for equal values.
+    n, n_sizes, amounts_vary = baskets.selectExpr(
+        "zeroifnull(sum(n))", "count(*)", "min(least) < max(most)"
+    ).first()
+    if n_sizes < 2:
+        return from_rows(transactions.sparkSession, [(n, None, None, None, None)], _LINE)
+
+    mean_items, mean_amount = weighted_means("items", "mean")
+    dx, dy = f"(items - {mean_items!r}D)", f"(mean - {mean_amount!r}D)"
+    spread, covariance, total = weighted_means(f"{dx} * {dx}", f"{dx} * {dy}", _squares(dy))
+    slope = covariance / spread
+    # Summing the residuals themselves avoids the cancellation in variance - slope * covariance.
+    (residual,) = weighted_means(_squares(f"{dy} - ({slope!r}D) * {dx}"))
+    r_squared = 1 - residual / total if amounts_vary and total else None
+    line = (n, mean_amount - slope * mean_items, slope, math.sqrt(residual), r_squared)
+    return from_rows(transactions.sparkSession, [line], _LINE)
+
 
 def count_anomalies(counts: DataFrame, grid: Grid, k: int = TOP_CELLS) -> DataFrame:
     """The ``k`` occupied cells whose count is furthest above what their neighbours predict.
@@ -73,6 +87,11 @@ def count_anomalies(counts: DataFrame, grid: Grid, k: int = TOP_CELLS) -> DataFr
     )
 
 
+def _squares(offset: str) -> str:
+    """The mean squared distance of a basket size's amounts from a value this far off their mean."""
+    return f"variance + pow({offset}, 2)"
+
+
 def _fit_with_zeros(cells: DataFrame, n: int) -> tuple[float, float]:
     """Intercept and slope of ``v`` on ``u``, with the rows filled up to ``n`` by pairs (0, 0)."""
     listed, mean_u, mean_v, var_u, covariance = cells.selectExpr(

@@ -10,10 +10,12 @@ import pytest
 
 from gridtally import Grid
 from gridtally.models.high_amounts import HighAmountModel, score_held_out
+from gridtally.models.kmeans import refine_centres
 from gridtally.models.mixture import fit_mixture
 from gridtally.models.point_centres import cluster_centres
 from gridtally.models.regression import amount_by_basket_size, count_anomalies
 from gridtally.models.segments import segment_customers
+from gridtally.models.settling import NotSettledError
 from gridtally.plans import duckdb_views as views
 from gridtally.plans import models
 from gridtally.sources import schemas
@@ -234,3 +236,50 @@ def test_many_meaningless_words_do_not_drown_a_weak_effect_of_basket_size(spark,
 def test_without_a_high_example_larger_baskets_still_rank_first(spark, tmp_path):
     rows = [("1", "a", "100", "9", "x"), ("5", "a", "100", "1", "x"), ("10", "a", "700", "9", "x")]
     assert lead_over_basket_size(spark, rows, tmp_path) == 0
+
+
+def test_with_one_label_the_classifier_warns_and_gives_the_base_rate(spark, tmp_path, caplog):
+    shop = purchases(spark, {"a": ["100"] * 8})
+    model = HighAmountModel(spark, str(tmp_path))
+    model.train(shop)
+    assert "lack a label" in caplog.text
+    assert model.score(shop).first().probability == pytest.approx(0.1, abs=1e-5)
+
+
+def small_baskets_are_high(spark):
+    """All rows fall in one fold, and only one in a hundred is high."""
+    return spark.range(20_000).selectExpr(
+        "string(NULL) AS trans_id",
+        "'a' AS cust_id",
+        "if(id % 100 = 0, '700', '100') AS transaction_amount",
+        "string(if(id % 100 = 0, 1, 2 + id % 9)) AS num_of_items",
+        "string(NULL) AS descr",
+    )
+
+
+@pytest.mark.parametrize("max_training_rows", [600, 10**6])
+def test_classifier_is_fitted_although_one_fold_holds_all(spark, tmp_path, max_training_rows):
+    shop, model = small_baskets_are_high(spark), HighAmountModel(spark, str(tmp_path))
+    model.train(shop, max_training_rows=max_training_rows)
+    scored = model.score(shop).toPandas()
+    labels = (scored.transaction_amount == "700").to_numpy()
+    assert area_under_roc(scored.probability.values, labels) > 0.99
+    assert scored.probability.mean() == pytest.approx(0.01, abs=0.003)
+
+
+def test_no_unsettled_model_is_returned(spark, sample_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridtally.models.high_amounts._MAX_ITERATIONS", 1)
+    monkeypatch.setattr("gridtally.models.kmeans._MAX_STEPS", 1)
+    with pytest.raises(NotSettledError, match="regression"):
+        HighAmountModel(spark, str(tmp_path)).train(small_baskets_are_high(spark))
+    with pytest.raises(NotSettledError, match="k-means"):
+        refine_centres(spark.range(9).selectExpr("id", "1 AS weight"), ["id"], [(0.0,)], 1, 0.1)
+    with pytest.raises(NotSettledError, match="mixture"):
+        fit_mixture(spark.read.parquet(f"{sample_tables}/xy_points.parquet"), max_iterations=1)
+
+
+def test_an_exact_line_through_huge_amounts_has_no_error(spark):
+    shop = spark.range(1, 1_001, numPartitions=4).selectExpr(
+        "string(id) AS num_of_items", "string(id * 999983.37 + 0.11) AS transaction_amount"
+    )
+    assert amount_by_basket_size(shop.union(shop)).first().rmse < 0.001

@@ -10,7 +10,6 @@ from gridtally.operators.catalogue import all_cells
 from gridtally.operators.density import block_totals, cell_counts
 from gridtally.operators.points import locate
 from gridtally.operators.ranking import first_rows_per_group
-from gridtally.operators.skew import join_summary
 from gridtally.sources.generated import DEFAULT_SEED
 
 
@@ -43,11 +42,10 @@ def sample_per_cell(
     """
     located = locate(points, grid).withColumn("number", grid.number())
     counts = located.groupBy("number").count()
-    ticketed = join_summary(located.withColumn("ticket", F.rand(seed)), counts, "number", "count")
-    # Hopeless tickets need not be sorted. The chance that too few remain is below 10^-40.
-    hopeful = ticketed.where(f"ticket * count < {4 * size + 100}")
+    ticketed = located.withColumn("ticket", F.rand(seed))
+    drawn = first_rows_per_group(ticketed, ["number"], size, ["ticket"], "draw")
     return (
-        first_rows_per_group(hopeful, ["number"], size, ["ticket"], "draw")
+        drawn.join(counts, "number")
         .withColumn("weight", F.expr(f"count / least(count, {size})"))
         .drop("number", "ticket", "draw", "count")
     )

@@ -13,37 +13,38 @@ from pyspark.sql import functions as F
 from gridtally.sources import schemas
 from gridtally.sources.tables import BYTES_PER_BATCH, file_stream
 
-# Short records are padded with nulls and extra fields are ignored. Spark would fail the whole job
-# on a junk line with more fields than its default of 20,480.
-_LENIENT = {"mode": "PERMISSIVE", "maxColumns": 1_000_000}
-# Headerless, with optional double quotes around a field and a backslash before a quote inside.
-_TRANSACTION_DIALECT = {"header": False, "quote": '"', "escape": "\\", **_LENIENT}
+# A line is blank if it has nothing above U+0020, so control characters count as blank.
+NOT_BLANK = r"[^\x00-\x20]"
+
+# A field may stand in double quotes, with a backslash before a quote inside.
+_DIALECT = {"quote": '"', "escape": "\\", "columnNameOfCorruptRecord": "bad_line"}
+_FIELD = r'(?>"(?:[^"\\]++|\\.)*+"(?=,|\z)|[^,]*+)'
+# Spark's CSV parser has room for a fixed number of fields. A line long enough to have more loses
+# its surplus fields first, which are ignored in any case.
+_PARSER_FIELDS = 20_480
+# The parser takes this non-character for the end of a line.
+_PARSER_LINE_END = "\uffff"
 
 
 def read_transactions(spark: SparkSession, location: str) -> DataFrame:
-    """Read transaction CSV files as five text columns, skipping blank lines."""
-    reader = spark.read.schema(schemas.TRANSACTIONS).options(**_TRANSACTION_DIALECT)
-    return reader.csv(location).select(*schemas.TRANSACTION_COLUMNS)
+    """Read headerless transaction CSV files as five text columns, skipping blank lines.
 
+    Short records are padded with nulls, and any number of extra fields is ignored.
+    """
+    return read_checked_transactions(spark, location).drop("malformed")
 
-def read_checked_transactions(spark: SparkSession, location: str) -> DataFrame:
-    """Like `read_transactions`, with ``malformed`` set where a line has other than five fields.
 
-    Spark counts the fields only when it parses all five, so store this result before selecting
-    fewer columns from it.
-    """
-    reader = spark.read.schema(f"{schemas.TRANSACTIONS}, bad_line string")
-    reader = reader.options(columnNameOfCorruptRecord="bad_line", **_TRANSACTION_DIALECT)
-    malformed = F.isnotnull("bad_line").alias("malformed")
-    return reader.csv(location).select(*schemas.TRANSACTION_COLUMNS, malformed)
+def read_checked_transactions(spark: SparkSession, location: str) -> DataFrame:
+    """Like `read_transactions`, with ``malformed`` set where a line has other than five fields."""
+    return _parse_transactions(spark.read.text(location))
 
 
 def stream_transactions(
     spark: SparkSession, location: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Watch a folder and its subfolders for transaction CSV files."""
-    reader = file_stream(spark, schemas.TRANSACTIONS, bytes_per_batch)
-    return reader.options(recursiveFileLookup=True, **_TRANSACTION_DIALECT).csv(location)
+    reader = file_stream(spark, "value string", bytes_per_batch)
+    return _parse_transactions(reader.text(location, recursiveFileLookup=True)).drop("malformed")
 
 
 def read_points(spark: SparkSession, location: str) -> DataFrame:
@@ -51,9 +52,15 @@ def read_points(spark: SparkSession, location: str) -> DataFrame:
 
     The first line of each file that is not blank is its header. Fields are taken by position,
     whatever the header says, and one that is missing or not a number becomes null on its own.
+    A number is what Java takes for one, so ``12.5f`` and ``0x1p3`` count.
     """
-    points = spark.read.schema(schemas.POINTS).csv(location, header=True, **_LENIENT)
-    return points.select(_file_id(points), "x", "y")
+    lines = read_line_blocks(spark, location).where(F.col("line").rlike(NOT_BLANK))
+    blocks = lines.groupBy("path", "block_start").agg(F.min("serial").alias("serial"))
+    headers = blocks.groupBy("path").agg(F.min_by("serial", "block_start").alias("serial"))
+    # This is one number per file, and so far smaller than the list of files that Spark holds.
+    records = lines.join(F.broadcast(headers.drop("path")), "serial", "left_anti")
+    line = F.replace("line", F.lit(_PARSER_LINE_END), F.lit("?"))
+    return records.select("file_id", _csv_fields(line, schemas.POINTS, n_fields=2)).drop("_")
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -78,6 +85,25 @@ def read_line_blocks(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _parse_transactions(lines: DataFrame) -> DataFrame:
+    # No line holds a line feed, so that can stand in for the parser's own line end.
+    marks = F.lit(_PARSER_LINE_END), F.lit("\n")
+    names, schema = schemas.TRANSACTION_COLUMNS, f"{schemas.TRANSACTIONS}, bad_line string"
+    fields = _csv_fields(F.replace("value", *marks), schema, len(names))
+    records = lines.where(F.col("value").rlike(NOT_BLANK)).select(fields)
+    restored = (F.replace(name, *reversed(marks)).alias(name) for name in names)
+    return records.select(*restored, F.isnotnull("bad_line").alias("malformed"))
+
+
+def _csv_fields(line: Column, schema: str, n_fields: int) -> Column:
+    """The columns of a line, to be selected. Behind a generator it is parsed only once."""
+    wanted = F.regexp_extract(line, rf"(?s)\A(?:{_FIELD},){{{n_fields}}}|.*", 0)
+    cut = F.when(F.octet_length(line) + 2 < _PARSER_FIELDS, line).otherwise(wanted)
+    options = _DIALECT | {"maxColumns": str(_PARSER_FIELDS)}
+    # An empty field in front keeps the parser from taking a leading U+FEFF for a byte-order mark.
+    return F.inline(F.array(F.from_csv(F.concat(F.lit(","), cut), f"_ string, {schema}", options)))
+
+
 def _file_id(rows: DataFrame) -> Column:
     source = "file_id" if "file_id" in rows.columns else "_metadata.file_path"
     return F.col(source).alias("file_id")

@@ -34,11 +34,13 @@ _ODD_LINES = [
     *("\U0001f512" * 10, "\U0001f512" * 10 + "x", "1;2;300;4;semicolons", "7,guest,6"),
     *('1,7,650,2,"a, b"', '2,7,"1,250.00",2,"\\"q\\" set"', '3,"",250,"",""', "4,7,700,1,x,,"),
     "trans_id,cust_id,transaction_amount,num_of_items,descr",
+    *("\x1a", "\ufeffsome_value", "\ufeff", "6,7,300,1,a\uffffb"),
     "5,7,300,1," + "long," * 25_000,
 ]
 _COORDINATE_TEXTS = [
     *("", "NaN", "Inf", "-Inf", "unknown", "12.50m", "1.25e3", "499.99999", " 30.5 ", '"77"'),
     *("-0.75", "+5.", ".5", "3e12", "2147483647", "-2147483648", "10499.75", "-500", "10019"),
+    *("12.5f", "30d", "0x10"),
 ]
 _DELAYS = [
     timedelta(minutes=-5, microseconds=-1),

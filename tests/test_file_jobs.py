@@ -144,3 +144,19 @@ def test_line_report_treats_a_named_folder_of_parts_as_one_file(spark, tmp_path)
         (1, 6, 1, 5, 5, 11, 4),
         (2, 1, 0, 1, 1, 1, 1),
     ]
+
+
+def test_control_characters_are_blank_and_surplus_fields_are_unlimited(spark, tmp_path):
+    surplus = "," * 1_100_000
+    points = ["\x1a", "x,y", "12.5f,30d", "\x1a\0", "0x1p3,0x10", f'"7",8{surplus}']
+    location = write_files(tmp_path / "points", {"a.csv": points})
+    stored = ingest_points(spark, location, str(tmp_path / "point-table"))
+    assert rows_of(stored.select("x", "y")) == [(7, 8), (8, None), (12, 30)]
+
+    sales = ["\x1a", f'1,a,5,2,"x,y"{surplus}', f'2,a,5,2,"{surplus}"', "\ufeff3,a,5,2,\uffff!"]
+    location = write_files(tmp_path / "sales", {"a.csv": sales})
+    assert rows_of(ingest_transactions(spark, location, str(tmp_path / "sales-table"))) == [
+        ("1", "a", "5", "2", "x,y", True),
+        ("2", "a", "5", "2", surplus, False),
+        ("\ufeff3", "a", "5", "2", "\uffff!", False),
+    ]

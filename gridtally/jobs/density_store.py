@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.times import utc_date
 from gridtally.grid import FINE_GRID, Grid
+from gridtally.operators import feeds
 from gridtally.operators.density import cell_counts, labelled, relative_density
-from gridtally.operators.feeds import READING_COLUMNS
 from gridtally.operators.points import locate
-from gridtally.operators.skew import split_by_keys
-from gridtally.sources.scratch import checkpointed
-from gridtally.sources.stored import AppendTable, SnapshotTable
+from gridtally.sources import schemas
+from gridtally.sources.stored import AppendTable, SnapshotTable, VersionedTable
 
-log = logging.getLogger(__name__)
-
-_READINGS = "reading_id bigint, x float, y float, observed_at timestamp, arrived_on date"
+_READINGS = f"{schemas.READINGS}, arrived_on date, period int"
+_INCREMENTS = "arrived_on date, ix int, iy int, added_count bigint"
 _COUNTS = "ix int, iy int, point_count bigint, added_count bigint"
 _DENSITY = "cell string, point_count bigint, added_count bigint, rdi double"
 
@@ -26,15 +24,17 @@ _DENSITY = "cell string, point_count bigint, added_count bigint, rdi double"
 class DensityStore:
     """The density of a base set of points plus all readings merged into it since.
 
-    New readings go into a ledger first, which is how a resent one is recognised later. There they
-    form one increment per arrival date. Version N of the cell counts holds the first N increments,
-    so none is applied twice, and a merge that stopped half way is completed by the next one. The
-    density is published from the counts when a merge is complete.
+    New readings go into a ledger first, which is how a resent one is recognised later. It is
+    partitioned by observed date, and a merge opens only the dates that its feed mentions. They are
+    then counted per arrival date and cell, and those increments are added to the cell counts.
+    Each of these tables takes the version number of what it has taken in, so nothing is applied
+    twice, and a merge that stopped half way is completed by the next one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grid: Grid = FINE_GRID) -> None:
         self._grid = grid
         self._ledger = AppendTable(spark, f"{folder}/readings", _READINGS)
+        self._increments = AppendTable(spark, f"{folder}/increments", _INCREMENTS)
         self._counts = SnapshotTable(spark, f"{folder}/cell_counts", _COUNTS)
         self._density = SnapshotTable(spark, f"{folder}/density", _DENSITY)
 
@@ -50,14 +50,15 @@ class DensityStore:
         self._publish_density()
 
     def merge(self, feed: DataFrame) -> None:
-        """Add the readings of the feed that are new, one UTC arrival date after the other."""
+        """Add the readings of the feed that are new, as one increment per UTC arrival date."""
         if not self.exists():
             raise FileNotFoundError("create the density store before merging into it")
-        self._ledger.publish(self._new_readings(feed), partition_by=["arrived_on"])
-        applied = self._counts.versions()[-1]
-        for ledger_version, arrival_date in self._ledger.partitions()[applied:]:
-            self._add_to_counts(self._ledger.read_partition(ledger_version, arrival_date))
-            log.info("applied the increment %s", arrival_date)
+        version = max(self._ledger.versions(), default=0) + 1
+        self._ledger.publish(self._new_readings(feed), version, partition_by=["period"])
+        readings = locate(_not_yet_in(self._increments, self._ledger), self._grid)
+        increments = readings.groupBy("arrived_on", "ix", "iy").count()
+        self._increments.publish(increments.withColumnRenamed("count", "added_count"), version)
+        self._add_to_counts(_not_yet_in(self._counts, self._increments), version)
         self._publish_density()
 
     def density(self) -> DataFrame:
@@ -65,21 +66,18 @@ class DensityStore:
         return self._density.read()
 
     def _new_readings(self, feed: DataFrame) -> DataFrame:
-        """Only the ledger's readings from the hours that the feed mentions are shuffled."""
-        hour = F.expr("zeroifnull(unix_seconds(observed_at) div 3600)")
-        hours = checkpointed(feed.select(hour.alias("hour")).distinct())
-        known, _ = split_by_keys(self._ledger.read().withColumn("hour", hour), hours)
+        day = feeds.observed_period(timedelta(days=1))
+        known = self._ledger.read_partitions("period", feeds.periods_of(feed, day))
         first_arrival = F.min(utc_date("arrived_at")).alias("arrived_on")
-        readings = feed.groupBy(*READING_COLUMNS).agg(first_arrival)
-        same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in READING_COLUMNS))
-        return readings.alias("new").join(known.alias("old"), same, "left_anti")
-
-    def _add_to_counts(self, readings: DataFrame) -> None:
-        added = locate(readings, self._grid).selectExpr(
-            "ix", "iy", "1 AS point_count", "1 AS added_count"
-        )
+        readings = feed.groupBy(*feeds.READING_COLUMNS).agg(first_arrival)
+        new = feeds.unknown_readings(readings, known).withColumn("period", day)
+        return new.hint("rebalance", "period")
+
+    def _add_to_counts(self, increments: DataFrame, version: int) -> None:
+        added = increments.selectExpr("ix", "iy", "added_count AS point_count", "added_count")
         sums = (F.expr(f"sum({name}) AS {name}") for name in ("point_count", "added_count"))
-        self._counts.publish(self._counts.read().union(added).groupBy("ix", "iy").agg(*sums))
+        counts = self._counts.read().union(added).groupBy("ix", "iy").agg(*sums)
+        self._counts.publish(counts, version)
 
     def _publish_density(self) -> None:
         version = self._counts.versions()[-1]
@@ -87,3 +85,9 @@ class DensityStore:
             cells = labelled(relative_density(self._counts.read(), self._grid), self._grid)
             density = cells.select("cell", "point_count", "added_count", "rdi")
             self._density.publish(density, version)
+
+
+def _not_yet_in(target: VersionedTable, source: AppendTable) -> DataFrame:
+    """The rows of the source's versions after the target's latest."""
+    taken_in = max(target.versions(), default=0)
+    return source.read_versions([version for version in source.versions() if version > taken_in])

@@ -15,6 +15,9 @@ READING_COLUMNS = ("reading_id", "x", "y", "observed_at")
 MAX_CLOCK_LEAD = timedelta(minutes=5)
 MAX_DELAY = timedelta(hours=2)
 
+# Ledgers number their periods in a cycle of this length, which bounds how many a feed can name.
+_PERIOD_CYCLE = 100_000
+
 # The versions of a transaction are ordered by these columns. A null time is the earliest.
 VERSION_COLUMNS = ("booked_at", "delivery_id")
 
@@ -24,6 +27,23 @@ def distinct_readings(feed: DataFrame) -> DataFrame:
     return feed.select(*READING_COLUMNS).distinct()
 
 
+def unknown_readings(readings: DataFrame, known: DataFrame) -> DataFrame:
+    """The readings that are not among the known ones, with nulls counting as equal."""
+    same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in READING_COLUMNS))
+    return readings.alias("new").join(known.alias("old"), same, "left_anti")
+
+
+def observed_period(length: timedelta) -> Column:
+    """A number for the stretch of time in which a reading was observed; never null."""
+    period = f"zeroifnull(unix_micros(observed_at) div {micros(length)})"
+    return F.expr(f"int(pmod({period}, {_PERIOD_CYCLE}))")
+
+
+def periods_of(feed: DataFrame, period: Column) -> list[int]:
+    """The values of an `observed_period` that occur in the feed."""
+    return [number for (number,) in feed.select(period).distinct().collect()]
+
+
 def is_on_time() -> Column:
     """Whether a reading arrived within the allowed span of being observed; never null."""
     delay = F.expr("try_subtract(unix_micros(arrived_at), unix_micros(observed_at))")

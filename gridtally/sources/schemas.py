@@ -4,6 +4,7 @@ TRANSACTION_COLUMNS = ("trans_id", "cust_id", "transaction_amount", "num_of_item
 
 TRANSACTIONS = ", ".join(f"{name} string" for name in TRANSACTION_COLUMNS)
 POINTS = "x float, y float"
+READINGS = f"reading_id bigint, {POINTS}, observed_at timestamp"
 FILE_LINES = "file_id bigint, line_no bigint, line string"
 
 TABLES = {
@@ -12,7 +13,7 @@ TABLES = {
     "txn_feed": f"delivery_id bigint, {TRANSACTIONS}, booked_at timestamp, arrived_at timestamp",
     "xy_points": POINTS,
     "point_file_lines": FILE_LINES,
-    "point_feed": f"reading_id bigint, {POINTS}, observed_at timestamp, arrived_at timestamp",
+    "point_feed": f"{READINGS}, arrived_at timestamp",
     "search_boxes": "box_id bigint, x1 int, y1 int, x2 int, y2 int",
     "grid_settings": "grid_id bigint, x_range int, y_range int, cell_size int, numbering string",
 }

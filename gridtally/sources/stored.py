@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,9 +39,7 @@ class VersionedTable:
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions."""
-        if not versions:
-            return from_rows(self._spark, [], self._schema)
-        return self._read(*map(self._location, versions))
+        return self._read(list(map(self._location, versions)))
 
     def publish(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
@@ -64,7 +62,9 @@ class VersionedTable:
     def _location(self, version: int) -> str:
         return f"{self.folder}/{_VERSION_PREFIX}{version}"
 
-    def _read(self, *folders: str) -> DataFrame:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return from_rows(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self.folder)
         return reader.parquet(*folders).drop("version")
 
@@ -89,13 +89,11 @@ class AppendTable(VersionedTable):
         """The rows of all versions."""
         return self.read_versions(self.versions())
 
-    def partitions(self) -> list[tuple[int, str]]:
-        """Version and name of all partition folders, oldest version first. The list only grows."""
-        return self._list(f"{_VERSION_PREFIX}*/*=*")
-
-    def read_partition(self, version: int, name: str) -> DataFrame:
-        """The rows of one of the `partitions`."""
-        return self._read(f"{self._location(version)}/{name}")
+    def read_partitions(self, column: str, values: Iterable[int]) -> DataFrame:
+        """The rows with these values in a table partitioned by ``column``, opening no others."""
+        wanted = {f"{column}={value}" for value in values}
+        present = self._list(f"{_VERSION_PREFIX}*/{column}=*")
+        return self._read([f"{self._location(v)}/{name}" for v, name in present if name in wanted])
 
 
 class RollingTable(VersionedTable):

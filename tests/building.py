@@ -67,3 +67,11 @@ def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     return str(folder)
+
+
+def spoil_parquet_files(folder: Path) -> None:
+    """Overwrite a test's own files with made-up bytes, so that any job that opens them fails."""
+    paths = list(folder.rglob("*.parquet"))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"spoilt for the test")

@@ -17,7 +17,7 @@ from gridtally.sources.generated import from_integers, from_rows
 from gridtally.sources.scratch import SHARED_FOLDER_SETTING, shared_folder
 from gridtally.sources.stored import AppendTable, RollingTable, SnapshotTable
 from gridtally.sources.tables import read_table
-from tests.building import at, points_at
+from tests.building import at, points_at, spoil_parquet_files
 from tests.comparing import rows_of
 from tests.interrupting import Interrupted, interrupted_at_version
 
@@ -165,7 +165,7 @@ def test_density_increments_apply_once_across_a_stop(spark, tmp_path):
     store.create(points_at(spark, [(5, 5)] * 6))
     assert rows_of(store.density()) == [("grid_1", 6, 0, None)]
 
-    for table, version in [("cell_counts", 2), ("density", 1)]:
+    for table, version in [("increments", 0), ("cell_counts", 1), ("density", 1)]:
         with interrupted_at_version(table, version), pytest.raises(Interrupted):
             store.merge(feed)
         assert rows_of(store.density()) == [("grid_1", 6, 0, None)]
@@ -178,3 +178,21 @@ def test_density_increments_apply_once_across_a_stop(spark, tmp_path):
         assert rows_of(store.density())[1:] == [("grid_2", 2, 2, 2 / 3), ("grid_3", 1, 1, 0.5)]
     with pytest.raises(FileExistsError):
         store.create(points_at(spark, []))
+
+
+def test_a_density_merge_opens_no_other_dates_and_takes_no_job_per_date(spark, tmp_path):
+    store = DensityStore(spark, str(tmp_path), Grid(30, 10, 10))
+    store.create(points_at(spark, []))
+
+    def jobs_to_merge(days):
+        messages = [(day, 5.0, 5.0, at(days=day), at(days=day)) for day in days]
+        group = f"merging {days} into {tmp_path}"
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        store.merge(from_rows(spark, messages, schemas.TABLES["point_feed"]))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    few = jobs_to_merge(range(2))
+    spoil_parquet_files(tmp_path / "readings")
+    assert jobs_to_merge(range(2, 40)) <= few + 2
+    assert rows_of(store.density()) == [("grid_1", 40, 40, None)]

@@ -1,5 +1,12 @@
 """Spatial hot spots, transaction reports and text-line processing on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from gridtally.grid import COARSE_GRID, FINE_GRID, Grid
 
 __all__ = ["COARSE_GRID", "FINE_GRID", "Grid"]
+
+# Send this package's code along with each task, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

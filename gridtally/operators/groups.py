@@ -6,17 +6,12 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import gridtally
 from gridtally.session import shuffle_partitions
 
-# Send this package's code along with each task, so that executors need not have it installed.
-cloudpickle.register_pickle_by_value(gridtally)
-
 Columns = dict[str, np.ndarray]
 
 

@@ -8,53 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridtally.functions.times import micros, utc_hour_start
+from gridtally.functions.times import utc_hour_start
 from gridtally.grid import COARSE_GRID, Grid
-from gridtally.operators.feeds import MAX_CLOCK_LEAD, MAX_DELAY, READING_COLUMNS, is_on_time
+from gridtally.operators import feeds
 from gridtally.operators.points import locate
 from gridtally.sources import schemas
-from gridtally.sources.stored import RollingTable
+from gridtally.sources.filesystem import FileSystem
+from gridtally.sources.generated import from_rows
+from gridtally.sources.scratch import checkpointed
+from gridtally.sources.stored import AppendTable, RollingTable
 from gridtally.streaming import runner
 
-_SCHEMA = "hour_start timestamp, cell string, point_count bigint"
+_COUNTS = "hour_start timestamp, cell string, point_count bigint"
+_LEDGER = f"{schemas.READINGS}, batch bigint"
 
 
 class HourlyCountStream:
     """Counts each reading that is on time once, and sets all other messages aside.
 
     Whether a message is on time follows from its own two timestamps, not from when it is read, so
-    the counts do not depend on the order of the stream. For that, every reading is remembered. If
-    messages are known never to be read more than ``max_disorder`` behind the latest arrival time,
-    saying so lets the job forget readings that can no longer be resent on time.
+    the counts do not depend on the order of the stream. Counted readings go into a ledger with a
+    folder per observed hour, and a micro-batch opens only the folders of its own hours.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        grid: Grid = COARSE_GRID,
-        max_disorder: timedelta | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, grid: Grid = COARSE_GRID) -> None:
         self._spark = spark
         self._folder = folder
-        self._counts = RollingTable(spark, f"{folder}/counts", _SCHEMA, _sum_per_hour_and_cell)
+        self._ledger = f"{folder}/readings"
+        self._counts = RollingTable(spark, f"{folder}/counts", _COUNTS, _sum_per_hour_and_cell)
+        self._set_aside = AppendTable(spark, f"{folder}/not_on_time", schemas.TABLES["point_feed"])
         self._grid = grid
-        self._max_disorder = max_disorder
 
     def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume on a stream of point feed messages."""
-        readings = feed.where(is_on_time() & self._grid.accepts()).select(*READING_COLUMNS)
-        if self._max_disorder is not None:
-            horizon = self._max_disorder + MAX_DELAY + MAX_CLOCK_LEAD + timedelta(seconds=1)
-            readings = readings.withWatermark("observed_at", f"{micros(horizon)} microseconds")
-        counting = runner.first_arrivals(readings).writeStream.outputMode("update")
-        counting = counting.foreachBatch(self._add)
-        setting_aside = feed.where(~is_on_time()).writeStream.format("parquet")
-        setting_aside = setting_aside.option("path", f"{self._folder}/not_on_time")
-        with runner.growing_state(self._spark):
-            return runner.start(
-                self._spark, self._folder, every, counts=counting, not_on_time=setting_aside
-            )
+        writer = feed.writeStream.foreachBatch(self._take_in)
+        return runner.start(self._spark, self._folder, every, counts=writer)
 
     def result(self) -> DataFrame:
         """``point_count`` per UTC ``hour_start`` and ``cell``, the current hour included."""
@@ -62,17 +50,34 @@ class HourlyCountStream:
 
     def not_on_time(self) -> DataFrame:
         """The messages that were set aside, unchanged."""
-        reader = self._spark.read.schema(schemas.TABLES["point_feed"])
-        return reader.parquet(f"{self._folder}/not_on_time")
+        return self._set_aside.read()
 
-    def _add(self, readings: DataFrame, batch_id: int) -> None:
-        added = locate(readings, self._grid).select(
+    def _take_in(self, messages: DataFrame, batch_id: int) -> None:
+        """A replay sees only what earlier batches entered, and entering it again does no harm."""
+        messages = checkpointed(messages)
+        self._set_aside.publish(messages.where(~feeds.is_on_time()), batch_id)
+
+        usable = messages.where(feeds.is_on_time() & self._grid.accepts())
+        hour = feeds.observed_period(timedelta(hours=1))
+        known = self._read_ledger(feeds.periods_of(usable, hour)).where(f"batch < {batch_id}")
+        new = checkpointed(feeds.unknown_readings(feeds.distinct_readings(usable), known))
+        entries = new.withColumns({"period": hour, "batch": F.lit(batch_id).cast("long")})
+        entries.hint("rebalance", "period").write.parquet(self._ledger, "append", "period")
+
+        added = locate(new, self._grid).select(
             utc_hour_start("observed_at").alias("hour_start"),
             self._grid.label().alias("cell"),
             F.lit(1).alias("point_count"),
         )
         self._counts.add(added, batch_id)
 
+    def _read_ledger(self, periods: list[int]) -> DataFrame:
+        folders = (f"{self._ledger}/period={period}" for period in periods)
+        present = list(filter(FileSystem(self._spark, self._ledger).exists, folders))
+        if not present:
+            return from_rows(self._spark, [], _LEDGER)
+        return self._spark.read.schema(_LEDGER).parquet(*present)
+
 
 def _sum_per_hour_and_cell(counts: DataFrame) -> DataFrame:
     return counts.groupBy("hour_start", "cell").agg(F.sum("point_count").alias("point_count"))

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridtally.functions.amounts import amount_or_null
 from gridtally.operators.customers import STANDARD_RULE, RarelyHighRule
-from gridtally.operators.feeds import VERSION_COLUMNS, current_versions
-from gridtally.operators.skew import split_by_keys
-from gridtally.sources.scratch import checkpointed
+from gridtally.operators.feeds import VERSION_COLUMNS, has_transaction_id
 from gridtally.sources.stored import RollingTable
 from gridtally.streaming import runner
 
 _COUNTS = "cust_id string, low_count bigint, high_count bigint"
-_VERSIONS = f"trans_id string, booked_at timestamp, delivery_id bigint, {_COUNTS}"
+_COUNT_COLUMNS = pd.Index(["cust_id", "low_count", "high_count"])
+_VERSION = f"booked_at bigint, delivery_id bigint, {_COUNTS}"
+_EARLIEST = -(2**63)
 
 
 class RarelyHighStream:
     """Counts only the current version of each transaction, however late it arrives.
 
-    A correction can change an amount or move it to another customer. A micro-batch therefore looks
-    up the transactions that it mentions, takes back what they counted before and adds what they
-    count now. It builds only on the tables as they were before it, so a replay changes nothing.
+    A correction can change an amount or move it to another customer. Spark's keyed state holds
+    each transaction's current version, and a newer one takes back what that counted and adds its
+    own. So a micro-batch touches only the transactions that it mentions.
     """
 
     def __init__(
@@ -31,37 +35,58 @@ class RarelyHighStream:
     ) -> None:
         self._spark = spark
         self._folder = folder
-        self._versions = RollingTable(spark, f"{folder}/versions", _VERSIONS, current_versions)
         self._counts = RollingTable(spark, f"{folder}/counts", _COUNTS, _sum_per_customer)
         self._rule = rule
 
     def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume on a stream of transaction feed messages."""
-        messages = feed.withColumn("amount", amount_or_null()).selectExpr(
-            "trans_id",
-            *VERSION_COLUMNS,
+        priced = feed.where(has_transaction_id()).withColumn("amount", amount_or_null())
+        versions = priced.selectExpr(
+            f"coalesce(unix_micros(booked_at), {_EARLIEST}L) AS booked_at",
+            "delivery_id",
             "cust_id",
             f"if(amount >= {self._rule.low}, 1L, 0L) AS low_count",
             f"if(amount >= {self._rule.high}, 1L, 0L) AS high_count",
+            "trans_id",
         )
-        writer = messages.writeStream.foreachBatch(self._apply)
-        return runner.start(self._spark, self._folder, every, counts=writer)
+        changes = (
+            versions.mapInPandas(_latest_in_each_part, versions.schema)
+            .groupBy("trans_id")
+            .applyInPandasWithState(
+                _replace_version, _COUNTS, _VERSION, "update", GroupStateTimeout.NoTimeout
+            )
+        )
+        writer = changes.writeStream.outputMode("update").foreachBatch(self._counts.add)
+        with runner.growing_state(self._spark):
+            return runner.start(self._spark, self._folder, every, counts=writer)
 
     def result(self) -> DataFrame:
         """The customers on the list now, with ``low_count`` and ``high_count``."""
         return self._counts.read().where(self._rule.selects())
 
-    def _apply(self, messages: DataFrame, batch_id: int) -> None:
-        incoming = checkpointed(current_versions(messages))
-        known = self._versions.pieces(before=batch_id)
-        mentioned, _ = split_by_keys(known, incoming.select("trans_id"))
-        before = checkpointed(current_versions(mentioned))
-        after = current_versions(before.unionByName(incoming))
-
-        added = after.select("cust_id", "low_count", "high_count")
-        taken_back = before.selectExpr("cust_id", "-low_count", "-high_count")
-        self._counts.add(added.union(taken_back), batch_id)
-        self._versions.add(incoming, batch_id)
+
+def _latest_in_each_part(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin out the versions before the shuffle, so that no transaction crowds one task."""
+    for part in parts:
+        yield part.sort_values(list(VERSION_COLUMNS)).drop_duplicates("trans_id", keep="last")
+
+
+def _replace_version(
+    _: tuple, parts: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """The changes to the counts if one of a transaction's new versions is the latest so far."""
+    versions = (tuple(row[:-1]) for part in parts for row in part.to_numpy(object).tolist())
+    latest, current = max(versions, key=_recency), state.getOption
+    if current and _recency(current) >= _recency(latest):
+        return
+    state.update(latest)
+    signed = [(latest, 1), (current, -1)] if current else [(latest, 1)]
+    changes = [(who, sign * low, sign * high) for (*_, who, low, high), sign in signed]
+    yield pd.DataFrame(changes, columns=_COUNT_COLUMNS, dtype=object)
+
+
+def _recency(version: tuple) -> tuple:
+    return version[: len(VERSION_COLUMNS)]
 
 
 def _sum_per_customer(counts: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The streaming jobs across batch borders, restarts and crashes between write and commit."""
 
 import os
-from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,8 +15,8 @@ from gridtally.streaming.distinct_lines import DistinctLineStream
 from gridtally.streaming.hotspots import HotspotStream
 from gridtally.streaming.hourly_counts import HourlyCountStream
 from gridtally.streaming.rarely_high import RarelyHighStream
-from gridtally.streaming.runner import wait_for
-from tests.building import START, at, write_files, write_part
+from gridtally.streaming.runner import start, wait_for
+from tests.building import START, at, spoil_parquet_files, write_files, write_part
 from tests.comparing import rows_of
 from tests.interrupting import interrupted_at_version
 
@@ -93,24 +92,30 @@ def test_hourly_counts_ignore_order_and_resends(spark, tmp_path):
     assert rows_of(job.not_on_time().select("reading_id")) == [(3,), (4,)]
 
 
-def test_hourly_counts_forget_old_readings_when_disorder_is_bounded(spark, tmp_path):
-    job = HourlyCountStream(spark, str(tmp_path / "job"), max_disorder=timedelta(0))
+def test_hourly_counts_open_only_the_hours_of_their_batch(spark, tmp_path):
+    job = HourlyCountStream(spark, str(tmp_path / "job"))
     feeder = Feeder(spark, tmp_path, "point_feed", job)
     old, recent = (1, 5.0, 5.0, at(), at()), (2, 5.0, 5.0, at(hours=10), at(hours=10))
     clock_ahead = (3, 5.0, 5.0, at(hours=12, minutes=5), at(hours=12))
+    days_behind = (5, 5.0, 5.0, at(days=-3), at(days=-3))
 
-    feeder.run([old, recent, clock_ahead])
-    counts = feeder.run([(*recent[:4], at(hours=12)), (4, 5.0, 5.0, at(hours=10), at(hours=12))])
+    feeder.run([old])
+    spoil_parquet_files(tmp_path / "job/readings")
+    feeder.run([recent, clock_ahead])
+    resent, delayed = (*recent[:4], at(hours=12)), (4, 5.0, 5.0, at(hours=10), at(hours=12))
+    counts = feeder.run([resent, delayed, days_behind])
 
-    assert hours_and_counts(counts) == [(0, "grid_1", 1), (10, "grid_1", 2), (12, "grid_1", 1)]
-    assert feeder.queries[0].lastProgress.stateOperators[0].numRowsTotal == 3
+    assert hours_and_counts(counts) == [
+        (hour, "grid_1", count) for hour, count in [(-72, 1), (0, 1), (10, 2), (12, 1)]
+    ]
 
 
-def test_no_query_stays_running_when_the_side_output_cannot_start(spark, empty_tables, tmp_path):
-    (tmp_path / "not_on_time").write_text("a file where the folder should go")
-    with pytest.raises(Exception, match="not_on_time"):
-        feed = stream_table(spark, empty_tables, "point_feed")
-        HourlyCountStream(spark, str(tmp_path)).start(feed, every="1 minute")
+def test_no_query_stays_running_when_another_cannot_start(spark, empty_tables, tmp_path):
+    (tmp_path / "blocked").write_text("a file where the folder should go")
+    feed = stream_table(spark, empty_tables, "point_feed")
+    blocked = feed.writeStream.format("parquet").option("path", str(tmp_path / "blocked"))
+    with pytest.raises(Exception, match="blocked"):
+        start(spark, str(tmp_path), "1 minute", a=feed.writeStream.format("noop"), b=blocked)
     assert spark.streams.active == []
 
 
@@ -171,3 +176,6 @@ def test_customers_enter_and_leave_the_list_with_corrections(spark, tmp_path):
     outdated = [high_for_a, message(5, "3", "a", "700", None), message(6, "", "b", "700", at())]
     assert rows_of(feeder.run(outdated)) == [("b", 2, 1)]
     assert rows_of(feeder.run([message(7, "3", "b", "n/a", at(hours=2))])) == []
+    (state,) = feeder.queries[0].lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (3, 1)
+    assert "rocksdbPutCount" in state.customMetrics

@@ -15,6 +15,8 @@ from gridtally.sources.generated import from_rows
 
 log = logging.getLogger(__name__)
 
+_SUMMARY = "cell_size int, status string, point_count bigint"
+
 
 def validate_points(
     points: DataFrame, quarantine: str, grids: Sequence[Grid] = (COARSE_GRID, FINE_GRID)
@@ -26,16 +28,19 @@ def validate_points(
     """
     if len({grid.cell_size for grid in grids}) < len(grids):
         raise ValueError("grids are told apart by their cell size, so the sizes must differ")
-    judged = with_point_status(points, grids)
+    outcomes = [(grid.cell_size, status) for grid in grids for status in POINT_STATUSES]
+    tallies = (
+        F.expr(f"count_if(cell_size = {size} AND status = '{status}') AS {status}_{size}")
+        for size, status in outcomes
+    )
+    # The rows are counted on their way to the quarantine's filter, so one scan does both.
+    seen = Observation()
+    judged = with_point_status(points, grids).observe(seen, *tallies)
     judged.where(F.col("status").isin(*REJECTED_STATUSES)).write.parquet(quarantine)
 
-    outcomes = [(grid.cell_size, status, 0) for grid in grids for status in POINT_STATUSES]
-    blanks = from_rows(points.sparkSession, outcomes, "cell_size int, status string, n bigint")
-    return (
-        blanks.union(judged.select("cell_size", "status", F.lit(1)))
-        .groupBy("cell_size", "status")
-        .agg(F.sum("n").alias("point_count"))
-    )
+    counts = seen.get
+    summary = [(size, status, counts[f"{status}_{size}"]) for size, status in outcomes]
+    return from_rows(points.sparkSession, summary, _SUMMARY)
 
 
 def report_rejected_settings(settings: DataFrame, output: str) -> int:

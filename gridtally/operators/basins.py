@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtally.grid import OWN_SLOT, Grid, cell_label
 from gridtally.operators.density import send_to_block
-from gridtally.operators.skew import join_summary
+from gridtally.operators.skew import join_lookup, join_summary
 from gridtally.sources.scratch import checkpointed
 
 
@@ -48,8 +48,8 @@ def _follow_to_peaks(climbs: DataFrame) -> DataFrame:
     """Let each cell jump to its target's target until all have reached a peak.
 
     Every pass doubles the moves covered, so the longest climb takes a logarithmic number of
-    passes. Only the cells still climbing are looked up and written again. Both sides of the join
-    are plain shuffles, so adaptive execution can split a target that very many cells share.
+    passes. Only the cells still climbing are looked up and written again. A target that very many
+    cells share is split over all tasks.
     """
     climbing = checkpointed(climbs)
     arrived = climbing.where("at_peak")
@@ -58,7 +58,7 @@ def _follow_to_peaks(climbs: DataFrame) -> DataFrame:
             "number AS target", "target AS next_target", "moves AS next_moves", "at_peak AS ends"
         )
         climbing = checkpointed(
-            climbing.join(onward, "target").selectExpr(
+            join_lookup(climbing, onward, "target").selectExpr(
                 "number",
                 "point_count",
                 "next_target AS target",

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.coordinates import INT_MAX, INT_MIN
 from gridtally.operators.points import Box, location_counts
-from gridtally.operators.skew import broadcast_if_small
+from gridtally.operators.skew import is_small
+from gridtally.session import shuffle_partitions
 from gridtally.sources.scratch import checkpointed
 
 # Tiles have a side of 2^5. Boxes are filed in buckets of side 2^7, 2^10, 2^13, ... by their size.
@@ -77,7 +78,8 @@ def _overlaps(tiles: DataFrame, boxes: DataFrame) -> DataFrame:
     """Pair each box with the tiles that it overlaps, and say whether a tile is ``covered``.
 
     A box is filed under buckets at least as large as itself, so under at most four however huge it
-    is. A tile lies in one bucket of each size, which makes the search an equality join.
+    is. A tile lies in one bucket of each size, which makes the search an equality join. If the
+    boxes are too many to broadcast, a large bucket's tiles are split over many tasks.
     """
     extent = "greatest(bigint(x2) - x1, bigint(y2) - y1)"
     fitting = " ".join(f"WHEN {extent} <= {2**bits} THEN {bits}" for bits in _BUCKET_BITS[:-1])
@@ -87,16 +89,20 @@ def _overlaps(tiles: DataFrame, boxes: DataFrame) -> DataFrame:
     filed = sized.selectExpr(
         "*", "explode(sequence(shiftright(x1, bits), shiftright(x2, bits))) AS bucket_x"
     ).selectExpr("*", "explode(sequence(shiftright(y1, bits), shiftright(y2, bits))) AS bucket_y")
-    filed = broadcast_if_small(filed, _BUCKETS_PER_BOX * sum(boxes_per_size.values()))
+    broadcasts = is_small(filed, _BUCKETS_PER_BOX * sum(boxes_per_size.values()))
+    most_salts = 1 if broadcasts else shuffle_partitions(tiles.sparkSession)
+    n_salts = f"least(shiftleft(1, bits - {_BUCKET_BITS[0]}), {most_salts})"
+    filed = filed.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt")
     return (
         tiles.withColumn("bits", F.explode(F.lit(sorted(boxes_per_size)).cast("array<int>")))
         .selectExpr(
             "*", "shiftright(used.x1, bits) AS bucket_x", "shiftright(used.y1, bits) AS bucket_y"
         )
-        .join(filed, ["bits", "bucket_x", "bucket_y"])
+        .selectExpr("*", f"pmod(hash(tile_x, tile_y), {n_salts}) AS salt")
+        .join(F.broadcast(filed) if broadcasts else filed, ["bits", "bucket_x", "bucket_y", "salt"])
         .where("used.x1 <= x2 AND used.x2 >= x1 AND used.y1 <= y2 AND used.y2 >= y1")
         .selectExpr(
             "*", "used.x1 >= x1 AND used.x2 <= x2 AND used.y1 >= y1 AND used.y2 <= y2 AS covered"
         )
-        .drop("used", "bits", "bucket_x", "bucket_y")
+        .drop("used", "bits", "bucket_x", "bucket_y", "salt")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.operators.groups import Columns, map_groups
+from gridtally.operators.skew import join_lookup
 from gridtally.operators.tiles import NO_ROW, Lattice, Tile, map_tiles
 from gridtally.sources.scratch import checkpointed
 
@@ -114,5 +115,5 @@ def _merge(links: Columns) -> Columns:
 
 
 def _rename(rows: DataFrame, column: str, renames: DataFrame) -> DataFrame:
-    renamed = rows.join(renames.toDF(column, "_renamed"), column, "left")
+    renamed = join_lookup(rows, renames.toDF(column, "_renamed"), column, "left")
     return renamed.withColumn(column, F.coalesce("_renamed", column)).select(*rows.columns)

@@ -24,6 +24,7 @@ from gridtally.operators.transactions import (
     with_amount,
     with_amount_from,
 )
+from gridtally.sources.scratch import checkpointed
 
 
 @dataclass(frozen=True)
@@ -148,16 +149,25 @@ def customer_profiles(transactions: DataFrame, rule: RarelyHighRule = STANDARD_R
     The counts use the exact amounts; total and median use amounts rounded to cents.
     """
     priced = with_amount(_of_known_customers(transactions))
-    priced = priced.withColumn("rounded", F.round("amount", 2))
-    totals = priced.groupBy("cust_id").agg(
-        F.count("*").alias("n_transactions"),
-        _count_from(rule.low).alias("low_count"),
-        _count_from(rule.high).alias("high_count"),
-        F.sum("rounded").cast("decimal(24, 2)").alias("total_amount"),
+    cents = F.expr("bigint(round(amount, 2) * 100) AS value")
+    histogram = checkpointed(
+        priced.groupBy("cust_id", cents).agg(
+            F.count("*").alias("n"),
+            _count_from(rule.low).alias("low_count"),
+            _count_from(rule.high).alias("high_count"),
+        )
+    )
+    total = F.expr("sum(CAST(value AS DECIMAL(12, 0)) * n) * 0.01").cast("decimal(24, 2)")
+    totals = checkpointed(
+        histogram.groupBy("cust_id").agg(
+            F.sum("n").alias("n_transactions"),
+            F.sum("low_count").alias("low_count"),
+            F.sum("high_count").alias("high_count"),
+            total.alias("total_amount"),
+        )
     )
     ranked = with_descending_rank(totals, "total_amount", "cust_id", "spend_rank")
-    cents = priced.selectExpr("cust_id", "bigint(rounded * 100) AS value")
-    medians = exact_medians(cents, ranked.selectExpr("cust_id", "n_transactions AS size"))
+    medians = exact_medians(histogram, totals.selectExpr("cust_id", "n_transactions AS size"))
     return ranked.join(medians, "cust_id").selectExpr(
         *totals.columns, "median / 100 AS median_amount", "spend_rank"
     )

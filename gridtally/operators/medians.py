@@ -19,14 +19,17 @@ def exact_medians(
 ) -> DataFrame:
     """The ``median`` per key of rows with a key and a whole-number ``value``.
 
+    If the rows have a column ``n``, each stands for that many.
+
     ``sizes`` holds each key and its ``size``, the number of its rows. Spark's own median gathers a
     group in one task, so it gets only the groups of up to ``max_gathered`` rows.
     """
     large_keys = sizes.where(f"size > {max_gathered}").drop("size")
     (key,) = large_keys.columns
-    large, small = split_by_keys(rows, large_keys)
+    weighted = rows.select(key, "value", "n" if "n" in rows.columns else F.lit(1).alias("n"))
+    large, small = split_by_keys(weighted, large_keys)
     # Shuffling the rows is cheaper than shuffling a partial median for nearly every row.
-    gathered = small.repartition(key).groupBy(key).agg(F.median("value").alias("median"))
+    gathered = small.repartition(key).groupBy(key).agg(F.expr("percentile(value, 0.5, n) median"))
     return gathered.union(_banded_medians(large, key, band_width))
 
 
@@ -38,7 +41,7 @@ def _banded_medians(rows: DataFrame, key: str, band_width: int) -> DataFrame:
     """
     histogram = checkpointed(
         rows.groupBy(key, "value")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
         .withColumn("band", F.expr(f"value div {band_width}"))
     )
     of_key = Window.partitionBy(key)

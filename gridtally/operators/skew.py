@@ -26,10 +26,14 @@ _MAX_HOT_KEYS = 1_000
 _SAMPLE_SHARE = 0.001
 
 
+def is_small(rows: DataFrame, max_rows: int) -> bool:
+    """Whether up to ``max_rows`` rows of numbers fit a broadcast."""
+    return max_rows * (_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast up to ``max_rows`` rows of numbers if they fit; otherwise let them be shuffled."""
-    size = max_rows * (_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows, max_rows) else rows
 
 
 def broadcast_if_fitting(rows: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def join_stored_summary(
     """Like `join_summary`, for a summary that is cheap to read several times."""
     if _fits_broadcast(summary):
         return rows.join(F.broadcast(summary), key, how)
-    return salted_join(rows, summary, key, _heaviest_keys(summary, key, row_count), how)
+    return salted_join(rows, summary, key, heaviest_keys(summary, key, row_count), how)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -92,17 +96,18 @@ def salted_join(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def heaviest_keys(counts: DataFrame, key: str, row_count: str) -> list:
+    """The keys that are worth splitting, from a table that counts each key's rows."""
+    heavy = counts.where(f"{row_count} >= {HOT_KEY_ROWS}").orderBy(F.desc(row_count))
+    return [row[key] for row in heavy.select(key).take(_MAX_HOT_KEYS)]
+
+
 def _broadcast_or_hot_keys(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, list]:
     if _fits_broadcast(lookup):
         return F.broadcast(lookup), []
     sampled = rows.select(key).sample(_SAMPLE_SHARE, seed=0)
     estimates = sampled.groupBy(key).agg((F.count("*") / _SAMPLE_SHARE).alias("n_rows"))
-    return lookup, _heaviest_keys(estimates, key, "n_rows")
-
-
-def _heaviest_keys(counts: DataFrame, key: str, row_count: str) -> list:
-    heavy = counts.where(f"{row_count} >= {HOT_KEY_ROWS}").orderBy(F.desc(row_count))
-    return [row[key] for row in heavy.select(key).take(_MAX_HOT_KEYS)]
+    return lookup, heaviest_keys(estimates, key, "n_rows")
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

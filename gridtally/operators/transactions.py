@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.amounts import amount_value, is_valid_amount
+from gridtally.sources.scratch import checkpointed
 
 # The amounts from which a transaction counts as sizeable and as high.
 LOW_THRESHOLD = 200
@@ -66,10 +67,14 @@ def band_totals(
     ``level`` tells a subtotal from the group of null basket sizes.
     """
     band = f"int(amount >= {low}) + int(amount >= {high})"
-    banded = with_amount(transactions).selectExpr("*", f"{band} AS band")
+    banded = checkpointed(
+        with_amount(transactions)
+        .groupBy("cust_id", "num_of_items", F.expr(f"{band} AS band"))
+        .agg(F.count("*").alias("n"), F.sum("amount").alias("spent"))
+    )
     sums = (
         banded.groupBy("num_of_items", "band")
-        .agg(F.count("*").alias("n"), F.sum("amount").alias("spent"))
+        .agg(*_sums("n", "spent"))
         .cube("num_of_items", "band")
         .agg(F.expr("grouping(num_of_items) AS all_sizes"), *_sums("n", "spent"))
     )

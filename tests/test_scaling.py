@@ -7,13 +7,16 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally.operators.customers import rare_high_purchases
+from gridtally.jobs.validation import validate_points
+from gridtally.operators.customers import customer_profiles, rare_high_purchases
 from gridtally.operators.medians import exact_medians
 from gridtally.operators.ranking import first_rows_per_group, with_descending_rank, with_position
-from gridtally.operators.skew import join_summary, salted_join, split_by_keys
+from gridtally.operators.skew import join_lookup, join_summary, salted_join, split_by_keys
+from gridtally.operators.transactions import band_totals
 from gridtally.plans import all_queries
 from gridtally.sources.generated import from_rows
 from gridtally.sources.scratch import checkpointed
+from gridtally.sources.tables import read_table
 from tests.comparing import rows_of
 
 QUERIES = all_queries()
@@ -147,3 +150,34 @@ def test_medians_of_large_groups_are_exact(spark):
     assert rows_of(exact_medians(rows, sizes, max_gathered=3, band_width=8)) == [
         (key, statistics.median(values)) for key, values in groups.items()
     ]
+
+
+@pytest.mark.parametrize("operator", [customer_profiles, band_totals, validate_points])
+def test_operator_reads_its_input_once_with_eager_steps_included(
+    spark, sample_tables, tmp_path, operator
+):
+    takes_points = operator is validate_points
+    table = read_table(spark, sample_tables, "xy_points" if takes_points else "txn_records")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    quarantine = [str(tmp_path / "quarantine")] if takes_points else []
+    operator(table.mapInArrow(counted, table.schema), *quarantine).collect()
+    assert rows_read.value == table.count()
+
+
+def test_one_giant_basin_is_looked_up_by_many_tasks(spark, without_broadcasts, unmerged_partitions):
+    climbing = spark.range(60_000, numPartitions=32).selectExpr("if(id % 9 = 0, id, 7) AS target")
+    onward = spark.range(60_000).selectExpr("id AS target", "id + 1 AS next_target")
+    assert largest_partition_share(join_lookup(climbing, onward, "target")) < 0.25
+
+
+def test_nested_values_count_against_a_broadcast(spark, plan_of, without_broadcasts, monkeypatch):
+    monkeypatch.setattr("gridtally.operators.skew.BROADCAST_BYTES", 1000)
+    for length, is_broadcast in [(10, True), (200, False)]:
+        lookup = spark.range(1).selectExpr("id", f"map(1, struct(sequence(1, {length}))) AS held")
+        assert ("Broadcast" in plan_of(join_lookup(spark.range(9), lookup, "id"))) == is_broadcast

@@ -7,18 +7,18 @@ straight line. The polygon holds the centre of every cell of the region and of n
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.grid import Grid
+from gridtally.operators.components import least_connected
 from gridtally.operators.groups import Columns, map_groups
 from gridtally.operators.regions import region_totals
 from gridtally.operators.tiles import CELL_TILE_SIDE
+from gridtally.sources.scratch import checkpointed
 
 # Outlines keep at least 0.35 cells from all centres and twice that from each other, so moving them
 # by up to a third of a cell changes neither what they hold nor how they nest.
@@ -31,11 +31,9 @@ _ALL_FOUR = 0b1111
 # A cell's own corners as (step in x, step in y, the cell's bit at that corner).
 _CELL_CORNERS = "array((1, 1, 1), (0, 1, 2), (0, 0, 4), (1, 0, 8))"
 
-_ARCS = "region string, vertices array<array<bigint>>"
-_POLYGONS = "region string, n_holes int, n_vertices int, area double, wkt string"
-
-# Vertices in order, measured in half cells.
-Path = list[tuple[int, int]]
+# Vertices are measured in half cells. A ring is named by a vertex, and an arc by its first one.
+_ARCS = "region string, first bigint, last bigint, xs array<bigint>, ys array<bigint>"
+_RING_PLACES = "region string, first bigint, ring bigint, place bigint"
 
 
 def region_outlines(
@@ -50,7 +48,7 @@ def region_outlines(
     the outline moves by no more than ``tolerance`` cells.
 
     Outlines are traced and simplified tile by tile, so a huge region is shared among many tasks.
-    Only its finished arcs, which are the result row itself, are brought together.
+    Only the two ends of each arc that leaves a tile are brought together to find the rings.
     """
     if not 0 <= tolerance <= SAFE_TOLERANCE:
         raise ValueError("a tolerance above a third of a cell can collapse or tangle outlines")
@@ -61,10 +59,18 @@ def region_outlines(
         .where(f"mask != {_ALL_FOUR}")
         .selectExpr("*", f"x div {tile_side} AS tile_x", f"y div {tile_side} AS tile_y")
     )
+    segments = border_corners.select("*", F.explode(_segments_of("mask")).alias("s")).selectExpr(
+        "region",
+        "tile_x",
+        "tile_y",
+        "2L * x + s[0] AS x1",
+        "2L * y + s[1] AS y1",
+        "2L * x + s[2] AS x2",
+        "2L * y + s[3] AS y2",
+    )
     trace = partial(_trace_tile, tolerance=2 * tolerance)
-    arcs = map_groups(border_corners, ["tile_x", "tile_y"], trace, _ARCS)
-    polygons = map_groups(arcs, ["region"], partial(_assemble, unit=grid.cell_size / 2), _POLYGONS)
-    return region_totals(cells).join(polygons, "region")
+    arcs = checkpointed(map_groups(segments, ["tile_x", "tile_y"], trace, _ARCS))
+    return region_totals(cells).join(_polygons(_rings(arcs), grid.cell_size), "region")
 
 
 def simplify(path: np.ndarray, tolerance: float) -> np.ndarray:
@@ -86,58 +92,93 @@ def simplify(path: np.ndarray, tolerance: float) -> np.ndarray:
     return path[keep]
 
 
-def _trace_tile(corners: Columns, tolerance: float) -> Columns:
-    """The simplified rings within one tile, and the arcs of those that leave it."""
-    segments, region_at = [], {}
-    for region, x, y, mask in zip(*(corners[c].tolist() for c in ("region", "x", "y", "mask"))):
-        for ends in _SEGMENTS[mask]:
-            segments.append([(2 * x + dx, 2 * y + dy) for dx, dy in ends])
-            region_at[segments[-1][0]] = region
-    arcs = list(_chain(segments))
-    return {
-        "region": [region_at[arc[0]] for arc in arcs],
-        "vertices": [simplify(np.array(arc), tolerance).tolist() for arc in arcs],
-    }
+def _segments_of(mask: str) -> Column:
+    """One segment across each run of foreign cells at a corner, with the region on its left."""
+
+    def listed(bits: int) -> str:
+        inside = [bool(bits >> (cell % 4) & 1) for cell in range(8)]
+        ends = (
+            _EDGE_MIDPOINTS[cell] + _EDGE_MIDPOINTS[(inside.index(True, cell + 1) - 1) % 4]
+            for cell in range(4)
+            if inside[cell] and not inside[cell + 1]
+        )
+        return f"array({', '.join(f'array{segment}' for segment in ends)})"
+
+    return F.expr(f"array({', '.join(map(listed, range(_ALL_FOUR + 1)))})[{mask}]")
 
 
-def _assemble(arcs: Columns, unit: float) -> Columns:
-    """One region's polygon from its arcs. The outer ring is the one with a positive area."""
-    pieces = [list(map(tuple, np.stack(arc).tolist())) for arc in arcs["vertices"]]
-    rings = sorted(_chain(pieces), key=_signed_area, reverse=True)
-    texts = (", ".join(f"{x * unit:.15g} {y * unit:.15g}" for x, y in ring) for ring in rings)
+def _trace_tile(segments: Columns, tolerance: float) -> Columns:
+    """The simplified rings within one tile, and the arcs of those that leave it."""
+    starts, ends = (np.column_stack([segments[f"x{n}"], segments[f"y{n}"]]) for n in (1, 2))
+    firsts, lasts = (vertices[:, 0] << 32 | vertices[:, 1] for vertices in (starts, ends))
+    heads, places = _chain(firsts, lasts)
+    order = np.lexsort((places, heads))
+    arcs = np.split(order, np.flatnonzero(places[order] == 0)[1:])
+    paths = [simplify(np.vstack([starts[arc], ends[arc[-1]]]), tolerance) for arc in arcs]
     return {
-        "region": arcs["region"][:1],
-        "n_holes": [len(rings) - 1],
-        "n_vertices": [sum(len(ring) - 1 for ring in rings)],
-        "area": [sum(map(_signed_area, rings)) * unit**2],
-        "wkt": [f"POLYGON (({'), ('.join(texts)}))"],
+        "region": [segments["region"][arc[0]] for arc in arcs],
+        "first": [firsts[arc[0]] for arc in arcs],
+        "last": [lasts[arc[-1]] for arc in arcs],
+        "xs": [path[:, 0] for path in paths],
+        "ys": [path[:, 1] for path in paths],
     }
 
 
-def _chain(pieces: list[Path]) -> Iterator[Path]:
-    """Join the pieces end to start into paths that are as long as possible."""
-    starting_at = {piece[0]: piece for piece in pieces}
-    open_starts = starting_at.keys() - {piece[-1] for piece in pieces}
-    for start in [*sorted(open_starts), *sorted(starting_at)]:
-        path = [start]
-        while path[-1] in starting_at:
-            path += starting_at.pop(path[-1])[1:]
-        if len(path) > 1:
-            yield path
+def _rings(arcs: DataFrame) -> DataFrame:
+    """Each ``ring`` of each region, with ``xs`` and ``ys`` that end where they start."""
 
+    def place_in_rings(ends: Columns) -> Columns:
+        heads, places = _chain(ends["first"], ends.pop("last"))
+        return ends | {"ring": ends["first"][heads], "place": places}
 
-def _signed_area(ring: Path) -> float:
-    return sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in pairwise(ring)) / 2
+    open_ends = arcs.where("first != last").select("region", "first", "last")
+    places = map_groups(open_ends, ["region"], place_in_rings, _RING_PLACES)
+    joined = "concat(slice({0}[0], 1, 1), flatten(transform({0}, v -> slice(v, 2, size(v)))))"
+    return (
+        arcs.join(places, ["region", "first"], "left")
+        .groupBy("region", F.coalesce("ring", "first").alias("ring"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "xs", "ys"))).alias("arcs"))
+        .selectExpr("region", "ring", *(f"{joined.format(f'arcs.{v}')} {v}" for v in ("xs", "ys")))
+    )
 
 
-def _corner_segments(mask: int) -> list[Path]:
-    """One segment across each run of foreign cells at a corner, with the region on its left."""
-    inside = [bool(mask >> (cell % 4) & 1) for cell in range(8)]
-    return [
-        [_EDGE_MIDPOINTS[cell], _EDGE_MIDPOINTS[(inside.index(True, cell + 1) - 1) % 4]]
-        for cell in range(4)
-        if inside[cell] and not inside[cell + 1]
-    ]
+def _polygons(rings: DataFrame, cell_size: int) -> DataFrame:
+    """The outer ring is the one with a positive area, so it comes first by falling area."""
+    shoelace = "(total, i) -> total + (xs[i] + xs[i + 1] - 2 * xs[0]) * double(ys[i + 1] - ys[i])"
+    printed = f"replace(string({{}} * {cell_size} * 0.5), '.0', '')".format
+    described = rings.selectExpr(
+        "region",
+        "ring",
+        "size(xs) - 1 AS n_vertices",
+        f"aggregate(sequence(0, size(xs) - 2), 0D, {shoelace}) * {cell_size**2} / 8 AS area",
+        f"zip_with(xs, ys, (x, y) -> {printed('x')} || ' ' || {printed('y')}) AS points",
+    )
+    texts = "sort_array(collect_list(struct(-area, ring, array_join(points, ', ') AS text))).text"
+    return described.groupBy("region").agg(
+        F.expr("int(count(*) - 1) AS n_holes"),
+        F.expr("int(sum(n_vertices)) AS n_vertices"),
+        F.sum("area").alias("area"),
+        F.expr(f"'POLYGON ((' || array_join({texts}, '), (') || '))' AS wkt"),
+    )
+
 
+def _chain(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join pieces end to start. Returns for each the head of its path and its place behind that.
 
-_SEGMENTS = [_corner_segments(mask) for mask in range(_ALL_FOUR)]
+    A closed path starts at its least vertex. Every step doubles how far back a piece has looked.
+    """
+    by_first = np.argsort(firsts)
+    firsts, lasts, pieces = firsts[by_first], lasts[by_first], np.arange(len(firsts))
+    following = np.minimum(np.searchsorted(firsts, lasts), len(firsts) - 1)
+    continued = firsts[following] == lasts
+    before = pieces.copy()
+    before[following[continued]] = pieces[continued]
+    paths = least_connected(len(pieces), pieces, before)
+    closed = np.setdiff1d(paths, paths[~continued])
+    before[closed] = closed
+
+    places = (before != pieces).astype(np.int64)
+    while not np.array_equal(before[before], before):
+        places, before = places + places[before], before[before]
+    as_given = np.argsort(by_first)
+    return by_first[before][as_given], places[as_given]

@@ -14,6 +14,7 @@ from gridtally.operators.density import (
     significance,
     touching_cell_counts,
 )
+from gridtally.operators.episodes import crowded_runs
 from gridtally.plans import duckdb_views as views
 from gridtally.sources.tables import read_table
 
@@ -154,3 +155,28 @@ WITH readings AS (
 {views.counts(COARSE_GRID, "readings", by="day")}, {views.density(COARSE_GRID, by="day")}
 SELECT d.day, d.rank, d.cell, d.point_count, d.rdi, p.rank AS previous_rank
 FROM density d LEFT JOIN density p ON p.cell = d.cell AND p.day = d.day - 1 WHERE d.rank <= 50"""
+
+
+def crowd_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Where and for how long a coarse cell of ``point_feed`` was far busier than usual."""
+    return crowded_runs(read_table(spark, tables, "point_feed"))
+
+
+CROWD_EPISODES_SQL = f"""
+WITH readings AS (
+    SELECT DISTINCT reading_id, x, y, observed_at,
+           floor(epoch_us(observed_at) / 3600e6)::BIGINT AS hour
+    FROM point_feed WHERE observed_at IS NOT NULL),
+{views.counts(COARSE_GRID, "readings", by="hour")},
+crowded AS (
+    SELECT *, sum(point_count) OVER () AS total,
+           sum(point_count) OVER (PARTITION BY cell)
+           * sum(point_count) OVER (PARTITION BY hour) AS product
+    FROM counts QUALIFY point_count >= 3 AND point_count * total >= 3 * product),
+starts AS (SELECT cell, hour FROM crowded EXCEPT SELECT cell, hour + 1 FROM crowded)
+SELECT c.cell, make_timestamp(s.hour * 3600000000) AS started_at,
+       make_timestamp((max(c.hour) + 1) * 3600000000) AS ended_at,
+       sum(c.point_count)::BIGINT AS point_count, sum(product / total) AS expected_count,
+       max(c.point_count) AS peak_count
+FROM crowded c ASOF JOIN starts s ON c.cell = s.cell AND c.hour >= s.hour
+GROUP BY c.cell, s.hour"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.grid import COARSE_GRID
 from gridtally.jobs.validation import validate_points
 from gridtally.operators.boxes import box_summaries
+from gridtally.operators.nearest import nearest_locations
 from gridtally.operators.points import Box, locate, locate_touching, within_box
 from gridtally.operators.proximity import radius_counts
 from gridtally.plans import duckdb_views as views
@@ -100,3 +101,24 @@ reach AS (
 SELECT r.x, r.y, r.point_count, coalesce(sum(o.point_count), 0)::BIGINT AS nearby_count,
        min(distance) FILTER (o.x IS NOT NULL) AS nearest_distance
 FROM reach r LEFT JOIN locations o ON o.x = r.x + dx AND o.y = r.y + dy GROUP BY ALL"""
+
+
+def feed_nearest_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each location of ``point_feed`` with the three nearest locations of ``xy_points``."""
+    feed, known = (read_table(spark, tables, name) for name in ("point_feed", "xy_points"))
+    return nearest_locations(feed, known)
+
+
+FEED_NEAREST_LOCATIONS_SQL = f"""
+WITH {views.LOCATIONS},
+wanted AS (
+    SELECT DISTINCT trunc(x)::INT AS x, trunc(y)::INT AS y FROM point_feed
+    WHERE trunc(x) BETWEEN 0 AND 10000 AND trunc(y) BETWEEN 0 AND 10000),
+nearest AS (
+    SELECT w.x, w.y, min(((w.x - k.x) * (w.x - k.x) + (w.y - k.y) * (w.y - k.y)) * 10000000000
+                         + k.x * 100000 + k.y, 3) AS codes
+    FROM wanted w, locations k GROUP BY ALL),
+matches AS (SELECT x, y, generate_subscripts(codes, 1) AS rank, unnest(codes) AS code FROM nearest)
+SELECT m.x, m.y, rank::INT AS rank, k.x AS known_x, k.y AS known_y,
+       sqrt(code // 10000000000) AS distance, point_count AS known_count
+FROM matches m JOIN locations k ON k.x * 100000 + k.y = code % 10000000000"""

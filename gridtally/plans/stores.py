@@ -8,6 +8,7 @@ from gridtally.grid import COARSE_GRID, FINE_GRID
 from gridtally.jobs.density_store import DensityStore
 from gridtally.jobs.point_store import PointStore
 from gridtally.jobs.transaction_store import TransactionStore
+from gridtally.jobs.version_history import store_version_history
 from gridtally.operators.points import Box
 from gridtally.plans import duckdb_views as views
 from gridtally.plans.points import STUDY_AREA
@@ -60,7 +61,7 @@ SELECT *, NULL FROM txn_records ANTI JOIN current_versions USING (trans_id)"""
 
 
 def grid_density_refresh(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored fine density of ``xy_points`` after merging ``point_feed`` day by day."""
+    """The stored fine density of ``xy_points`` with the daily increments of ``point_feed``."""
     store = DensityStore(spark, scratch_folder(spark, "density-store"))
     store.create(read_table(spark, tables, "xy_points"))
     store.merge(read_table(spark, tables, "point_feed"))
@@ -75,3 +76,18 @@ WITH all_points AS (
 {views.point_density(FINE_GRID, "all_points")},
 added AS (SELECT cell, sum(from_feed)::BIGINT AS added_count FROM located GROUP BY cell)
 SELECT cell, point_count, added_count, rdi FROM density JOIN added USING (cell)"""
+
+
+def txn_version_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored history of every version in ``txn_feed``, with its period of validity."""
+    feed = read_table(spark, tables, "txn_feed")
+    return store_version_history(feed, scratch_folder(spark, "version-history"))
+
+
+TXN_VERSION_HISTORY_SQL = """
+SELECT trans_id, (row_number() OVER in_order)::INT AS version, delivery_id, cust_id,
+       transaction_amount, num_of_items, descr, booked_at AS valid_from,
+       lead(booked_at) OVER in_order AS valid_to,
+       lead(delivery_id) OVER in_order IS NULL AS is_current
+FROM (SELECT DISTINCT ON (delivery_id) * FROM txn_feed WHERE trans_id != '')
+WINDOW in_order AS (PARTITION BY trans_id ORDER BY booked_at NULLS FIRST, delivery_id)"""

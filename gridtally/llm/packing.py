@@ -16,11 +16,12 @@ from gridtally.llm.cutting_stock import plan_patterns
 from gridtally.llm.frames import Carried, Columns, per_slice
 from gridtally.llm.tokenizing import TOKENIZER_SLICE_BYTES
 from gridtally.operators.ranking import with_position
-from gridtally.operators.skew import broadcast_if_small
+from gridtally.operators.skew import broadcast_if_fitting
 from gridtally.sources.generated import from_rows
 from gridtally.sources.scratch import written
 
 _ID = np.dtype("<u4")
+_PLACES_PER_BLOCK = 256
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOTS = (
     "length bigint, from_position bigint, to_position bigint, per_sequence bigint,"
@@ -63,17 +64,20 @@ def pack_documents(
             "first_offset + (position - from_position) % per_sequence * length AS offset",
         )
     )
-    return pieces.join(broadcast_if_small(places, sum(histogram.values())), "piece").drop("piece")
+    return _with_places(pieces, places, sequence_length)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
-    """Per ``sequence_id`` of packed pieces: its padded ``ids`` and the ``lengths`` of its pieces."""
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
+    """Per ``sequence_id`` of packed pieces: its padded ``ids`` and the pieces' ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more))
     padding = F.lit(np.array(pad_id, _ID).tobytes())
     padded = F.call_function("rpad", ids, F.lit(sequence_length * _ID.itemsize), padding)
-    return sequences.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
+    lengths = F.col("pieces.length").alias("lengths")
+    return sequences.select("sequence_id", padded.alias("ids"), lengths)
 
 
 def _cut_into_pieces(docs: Carried, tokenizer_path: str, longest: int, end_id: int) -> DataFrame:
@@ -98,6 +102,24 @@ def _cut_into_pieces(docs: Carried, tokenizer_path: str, longest: int, end_id: i
     return per_slice(texts, cut, _PIECES, TOKENIZER_SLICE_BYTES)
 
 
+def _with_places(pieces: DataFrame, places: DataFrame, sequence_length: int) -> DataFrame:
+    """Pieces are numbered consecutively within a task, so their places can travel as arrays.
+
+    That takes eight bytes a piece, and the ids stay unshuffled while those fit a broadcast.
+    """
+    block = F.expr(f"piece div {_PLACES_PER_BLOCK} AS block")
+    entry = F.struct("piece", F.expr(f"sequence_id * {sequence_length} + offset AS place"))
+    blocks = places.groupBy(block).agg(F.sort_array(F.collect_list(entry))["place"].alias("places"))
+    blocks = broadcast_if_fitting(written(blocks, "places"))
+    placed = pieces.select("*", block).join(blocks, "block")
+    place = f"places[int(piece % {_PLACES_PER_BLOCK})]"
+    return placed.selectExpr(
+        "* EXCEPT (block, piece, places)",
+        f"{place} div {sequence_length} AS sequence_id",
+        f"{place} % {sequence_length} AS offset",
+    )
+
+
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """For each length in each pattern, the pieces that fill it, by their position from 1."""
     lengths = sorted(histogram)

@@ -84,7 +84,7 @@ class Ragged:
 
 
 class SortedKeys:
-    """Distinct 64-bit keys in sorted order, with a directory that takes a probe close to its key."""
+    """Distinct 64-bit keys in sorted order, with a directory that takes a probe near its key."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
         keys = keys.astype(np.uint64) * SPREAD

@@ -60,9 +60,10 @@ def drop_boilerplate_lines(
 
 def _boilerplate(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
     """Per site that has any: its number of rows, and its ``boilerplate`` digests by bucket."""
-    sites = pages.groupBy("site").agg(F.count("*").alias("n_pages"), F.sum("n_rows").alias("n_rows"))
-    counts = pages.select("site", F.explode("digests").alias("digest")).groupBy("site", "digest")
-    recurring = join_summary(counts.count().where(F.col("count") >= min_pages), sites, "site", "n_rows")
+    sites = pages.groupBy("site").agg(F.expr("count(*) n_pages"), F.expr("sum(n_rows) n_rows"))
+    lines = pages.select("site", F.explode("digests").alias("digest"))
+    counts = lines.groupBy("site", "digest").count().where(F.col("count") >= min_pages)
+    recurring = join_summary(counts, sites, "site", "n_rows")
     return (
         recurring.where(F.col("count") / F.col("n_pages") > max_share)
         .groupBy("site", "n_rows", _bucket(F.col("digest")).alias("bucket"))

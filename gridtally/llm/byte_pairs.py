@@ -24,7 +24,7 @@ _NO_RANK = np.int32(MISSING).view(np.uint32)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``n_bytes`` and ``n_tokens``, as the tokenizer in this JSON file gives for the whole text.
+    """Add each whole text's ``n_bytes``, and its ``n_tokens`` by the tokenizer in a JSON file.
 
     No begin or end token is added, and a special token's string in a text counts as that token.
     A null text counts as empty. Each row is counted by itself, so ids and repeated rows do not
@@ -138,7 +138,7 @@ class BytePairModel:
 
 
 def _byte_alphabet() -> list[str]:
-    """The character that stands for each byte: itself if printable, else the next beyond Latin-1."""
+    """The character for each byte: itself if printable, else the next beyond Latin-1."""
     alphabet = set(ByteLevel.alphabet())
     substitutes = iter(sorted(symbol for symbol in alphabet if ord(symbol) > 255))
     return [chr(byte) if chr(byte) in alphabet else next(substitutes) for byte in range(256)]

@@ -60,7 +60,7 @@ def tolerated_rejections(n: int, rate: float, error: float) -> int:
 
 
 def calibrate(holdout: DataFrame, signals: Mapping[str, Column], limit: RiskLimit) -> DataFrame:
-    """Per ``stratum``, the ``cutoffs``: a map from rule to the value of its signal that is too high.
+    """Per ``stratum``, the ``cutoffs``: for each rule, the value from which its signal fails.
 
     ``holdout`` has a non-null ``stratum``, a boolean ``good`` and what the signals need. A signal
     is never negative, and the most useful come first: a stratum with few good documents gets as

@@ -9,7 +9,6 @@ that misses it is certainly unique and passes straight through.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 from typing import Literal
 
 import numpy as np
@@ -69,26 +68,25 @@ def mark_exact_duplicates(
 
 
 def with_possible_repeats(rows: DataFrame, fingerprint: Column) -> DataFrame:
-    """Add ``maybe_repeated``: true wherever the 64-bit fingerprint occurs twice, and seldom else."""
+    """Add ``maybe_repeated``: true wherever a 64-bit fingerprint occurs twice, seldom else."""
     n_words = max(_BLOCK_WORDS, 2 ** (rows.count() // _ROWS_PER_WORD).bit_length())
     n_folded = min(n_words, MAX_FILTER_WORDS)
     # The low bits of a fingerprint choose its word, and each six of the top bits one bit in it.
-    bits = (
-        F.expr(f"shiftleft(1L, int(shiftright(_fingerprint, {58 - 6 * n}) & 63))")
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright(_fingerprint, {58 - 6 * n}) & 63))"
         for n in range(_BITS_PER_HASH)
     )
     # Behind a generator the fingerprint is computed once, however often it is used.
-    hashed = rows.withColumn("_fingerprint", F.explode(F.array(fingerprint))).withColumns(
-        {"_word": F.expr(f"_fingerprint & {n_words - 1}"), "_bits": reduce(lambda a, b: a.bitwiseOR(b), bits)}
-    )
-    block = F.expr(f"(_word % {n_folded}) div {_BLOCK_WORDS}")
+    hashed = rows.withColumn("_fingerprint", F.explode(F.array(fingerprint)))
+    hashed = hashed.selectExpr("*", f"_fingerprint & {n_words - 1} AS _word", f"{bits} AS _bits")
+    block = f"(_word % {n_folded}) div {_BLOCK_WORDS} AS _block"
 
-    cells = hashed.select("_word", "_bits", F.lit(0).cast("long"))
+    cells = hashed.selectExpr("_word", "_bits", "0L")
     cells = per_slice(cells, _merge_words, "_word bigint, once bigint, twice bigint")
-    repeats = per_group(
-        cells.withColumn("_block", block), "_block", _block_of_repeats, "_block bigint, _words array<bigint>"
-    )
-    probed = hashed.withColumn("_block", block).join(F.broadcast(checkpointed(repeats)), "_block", "left")
+    schema = "_block bigint, _words array<bigint>"
+    repeats = per_group(cells.selectExpr("*", block), "_block", _block_of_repeats, schema)
+    repeats = F.broadcast(checkpointed(repeats))
+    probed = hashed.selectExpr("*", block).join(repeats, "_block", "left")
     hit = F.expr(f"(_words[int(_word % {_BLOCK_WORDS})] & _bits) <=> _bits")
     return probed.select(*rows.columns, hit.alias("maybe_repeated"))
 

@@ -8,18 +8,13 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import gridtally
 from gridtally.llm.arrays import slices
 
-# Send this package's code along with each task, so that executors need not have it installed.
-cloudpickle.register_pickle_by_value(gridtally)
-
 # A task works on about this much of its input at a time, or on one row if that is larger.
 SLICE_BYTES = 2**20
 
@@ -120,7 +115,7 @@ def per_partition(
 def per_group(
     rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Replace each group of the rows, which must be bounded, by the parts that ``compute`` makes."""
+    """Replace each group of rows, which must be bounded, by the parts that ``compute`` makes."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 

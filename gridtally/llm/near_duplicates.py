@@ -141,7 +141,8 @@ class ShingleJoin:
         """Each row with the ``first`` document of its group and the ``group_size``."""
         classes = self._classes.join(self._join.components(), "set_id", "left")
         classes = classes.where("component IS NOT NULL OR n_rows > 1")
-        classes = written(classes.withColumn("component", F.ifnull("component", "set_id")), "groups")
+        classes = classes.withColumn("component", F.coalesce("component", "set_id"))
+        classes = written(classes, "grouped-classes")
         groups = classes.groupBy("component").agg(
             F.min("first").alias("first"), F.sum("n_rows").alias("group_size")
         )
@@ -153,7 +154,9 @@ class ShingleJoin:
         return rows.withColumns({"first": first, "group_size": F.coalesce("group_size", F.lit(1))})
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
+) -> DataFrame:
     """Keep the first document of each group of near duplicates, as `ShingleJoin` defines them."""
     return ShingleJoin(docs, shingle_words, min_percent).representatives()
 

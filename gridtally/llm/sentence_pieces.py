@@ -109,7 +109,8 @@ class PieceModel:
 
     def encode(self, texts: list[bytes]) -> Ragged:
         """The ids of each UTF-8 text."""
-        normal = [self._library.normalize(text.decode()).replace(_SPACE_MARK, " ") for text in texts]
+        marked = (self._library.normalize(text.decode()) for text in texts)
+        normal = [text.replace(_SPACE_MARK, " ") for text in marked]
         return self._encode_normalised(Ragged.of_bytes(pa.array(normal, pa.large_string())))
 
     def decode(self, ids: Ragged) -> list[str]:

@@ -189,11 +189,11 @@ class SetJoin:
             needed = join_lookup(tokens, uses, end)
             compared = join_summary(compared, needed, end, "uses").drop("uses")
         # Behind a generator the intersection is computed once, although a filter uses it too.
-        n_common = F.explode(F.array(F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long")))
+        n_common = F.explode(F.array(F.size(F.array_intersect("a_tokens", "b_tokens"))))
         both = (F.size("a_tokens").cast("long") + F.size("b_tokens")).alias("both")
         sized = compared.select("a", "b", both, n_common.alias("n_common"))
         linked = sized.where(self._enough(F.col("n_common"), F.col("both")))
-        return linked.selectExpr("a", "b", "n_common", "both - n_common AS n_union")
+        return linked.selectExpr("a", "b", "bigint(n_common)", "both - n_common AS n_union")
 
     def _enough(self, overlap: Column, both_sizes: Column) -> Column:
         return overlap.cast("long") * (100 + self._percent) >= both_sizes * self._percent

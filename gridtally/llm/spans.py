@@ -52,7 +52,7 @@ def cut_spans(docs: Carried, spans: DataFrame) -> DataFrame:
 
 
 def _total_length(spans: Column) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
 
 
 def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> Columns:

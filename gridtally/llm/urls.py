@@ -38,7 +38,7 @@ def url_path(url: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and its ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the ``rule`` that decides, and its ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains, if
     the URL's path starts with the rule's. The longest rule wins, then the one with the longer
@@ -105,7 +105,9 @@ def _url_part(url: Column, group: int) -> Column:
 def _tries(rules: DataFrame) -> Iterator[Trie]:
     """The rules in as many tries as it takes for each to stay within `TRIE_BYTES`."""
     usable = rules.where(F.isnotnull("host") & F.col("verdict").isin(*VERDICTS)).select(
-        ascii_lower(F.col("host")).alias("host"), F.ifnull("path", F.lit("")).alias("path"), "verdict"
+        ascii_lower(F.col("host")).alias("host"),
+        F.coalesce("path", F.lit("")).alias("path"),
+        "verdict",
     )
     usable = checkpointed(usable.distinct())
     text = F.concat("host", "path")

@@ -1,4 +1,4 @@
-"""Words and windows of words as 64-bit hashes. A word is a run of bytes without ASCII white space."""
+"""Words and windows of words as 64-bit hashes. ASCII white space separates words."""
 
 from __future__ import annotations
 

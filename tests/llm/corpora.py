@@ -24,7 +24,8 @@ CLASHING_NAMES = (
 AWKWARD_ATOMS = (
     *(" ", " ", " ", "  ", " " * 15, "\n", "\t", "\r", "\xa0", "\u2003", "\x1c", "\x85", "\0"),
     *("a", "aa", "the", "ing", "A", "Σ", "İ", "\xe9", "e\u0301", "中文", "😀", "\u0378", "\u2581"),
-    *("'", "'s", "ll", "re", "1", "23", ".", "!!", "-" * 9, "<s>", "<|endoftext|>", "<|startoftext|>"),
+    *("'", "'s", "ll", "re", "1", "23", ".", "!!", "-" * 9),
+    *("<s>", "<|endoftext|>", "<|startoftext|>"),
 )
 
 

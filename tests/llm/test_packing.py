@@ -67,10 +67,10 @@ def test_odd_documents_come_back_from_their_sequences(spark, tokenizer_path):
     pieces = packed.collect()
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 64, 7).collect()}
 
-    found = [
-        (p.doc_id, p.start, p.doc_tokens, bytes(sequences[p.sequence_id].ids[4 * p.offset :][: 4 * p.length]))
-        for p in pieces
-    ]
+    def read_back(piece):
+        return bytes(sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length])
+
+    found = [(piece.doc_id, piece.start, piece.doc_tokens, read_back(piece)) for piece in pieces]
     assert Counter(found) == Counter(expected_pieces(tokenizer_path, rows, 64))
     for number, fill in enumerate(sequence_fills(pieces)):
         assert sum(sequences[number].lengths) == fill <= 64

@@ -38,7 +38,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert row.n_chars == len(row.text)
         return row.text
 
-    assert ids("quality_rules") == ids("line_dedup") == Counter([4, 4, 5, 6, 6, None, 2**62, *texts])
+    assert ids("quality_rules") == Counter([4, 4, 5, 6, 6, None, 2**62, *texts])
+    assert ids("line_dedup") == ids("quality_rules")
     assert text("line_dedup", 21) == corpora.prose(21, 60)
     assert ids("quality_rules") - ids("ngram_jaccard_join") == Counter([4, 5, None, 31])
     assert text("suffix_array_dedup", 40) == texts[40]

@@ -37,7 +37,8 @@ def brute_force_measures(text):
 def test_measures_match_brute_force(spark, sample_tables):
     tricky = ["a a a a", "a b", "a b c\na b c\n\n\n a b c", "a\0 a a\0", "x" * 99, "é#\v<😀>\x1c"]
     rows = [*corpora.odd_documents(), *enumerate(tricky), *corpora.sample_documents(sample_tables)]
-    measured = measure_texts(corpora.with_clashing_columns(corpora.documents(spark, rows), "n_words"))
+    docs = corpora.with_clashing_columns(corpora.documents(spark, rows), "n_words")
+    measured = measure_texts(docs)
     corpora.assert_carries_clashing_columns(measured)
     results = measured.select("text", *MEASURES, "base_failed").collect()
     assert len(results) == len(rows)

@@ -1,7 +1,7 @@
-import hashlib
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
@@ -29,7 +29,8 @@ def brute_force(rows, length):
                 removed[start : start + length] = b"\1" * length
             seen.add(data[start : start + length])
         spans = tuple(match.span() for match in re.finditer(b"\1+", removed))
-        results[doc_id, text] = doc_id, spans, bytes(b for b, gone in zip(data, removed) if not gone)
+        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
+        results[doc_id, text] = doc_id, spans, kept
     return [results[row] for row in rows]
 
 
@@ -65,7 +66,9 @@ def test_pieces_hold_each_window_once_and_equal_windows_share_a_key(texts, windo
         places += [(owner, at) for at in range(start, start + n_windows)]
         assert periodic or len(set(windows)) == len(windows)
         assert all(keys.setdefault(content, key) == key for content in windows)
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    assert places == [
+        (n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)
+    ]
 
 
 def test_odd_documents(spark):
@@ -98,7 +101,8 @@ def test_anchors_spread_over_shards_lose_nothing(spark, monkeypatch, length):
     draw = random.Random(0)
     parts = ["all rights are reserved", corpora.prose(0, 9), "é" * 20, *"abcdefg"]
     rows = [(draw.getrandbits(40), "".join(draw.choices(parts, k=12))) for _ in range(300)]
-    assert_matches_brute_force(remove_repeated_strings(corpora.documents(spark, rows), length), rows, length)
+    result = remove_repeated_strings(corpora.documents(spark, rows), length)
+    assert_matches_brute_force(result, rows, length)
 
 
 def test_empty_table(spark):
@@ -109,6 +113,6 @@ def test_sample_corpus(spark, sample_tables):
     rows = corpora.sample_documents(sample_tables)
     sizes = {doc_id: len(text.encode()) for doc_id, text in rows}
     assert sorted(repeated_string_removal(spark, sample_tables).collect()) == sorted(
-        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, spans, kept in brute_force(rows, 100)
     )

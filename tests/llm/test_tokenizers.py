@@ -19,7 +19,8 @@ PIECE_MODEL, WORD_MODEL = "piece_bpe_32k.model", "word_bpe_49k.json"
 def hard_texts():
     draw = random.Random(0)
     anywhere = [chr(point) for point in range(0, 0x30000, 7) if not 0xD800 <= point < 0xE000]
-    mixed = ["".join(draw.choice([c, f"a{c}", f"{c}1", f" {c} "]) for c in draw.sample(anywhere, 50)) for _ in range(300)]
+    placed = [draw.choice([c, f"a{c}", f"{c}1", f" {c} "]) for c in anywhere]
+    mixed = ["".join(draw.sample(placed, 50)) for _ in range(300)]
     spaces = [" " * n + "x" for n in range(70)]
     return [*corpora.awkward_texts(4_000), *mixed, *spaces, "a" * 20_001, " " * 700 + "x", ""]
 
@@ -43,7 +44,8 @@ def test_a_tokenizer_that_splits_otherwise_is_refused(tmp_path):
 
 def test_token_counts_of_odd_documents(spark):
     docs = corpora.documents(spark, corpora.odd_documents())
-    counted = count_tokens(corpora.with_clashing_columns(docs, "n_tokens"), tokenizer_file(WORD_MODEL))
+    docs = corpora.with_clashing_columns(docs, "n_tokens")
+    counted = count_tokens(docs, tokenizer_file(WORD_MODEL))
     corpora.assert_carries_clashing_columns(counted)
     library, rows = Tokenizer.from_file(tokenizer_file(WORD_MODEL)), counted.collect()
     assert len(rows) == len(corpora.odd_documents())
@@ -115,8 +117,8 @@ def test_decoding_odd_ids(spark):
 def test_piece_ids_of_the_sample(spark, sample_tables):
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     found = sentence_piece_ids(spark, sample_tables).where("lossless").select("doc_id", "ids")
-    expected = {doc_id: library.encode(text) for doc_id, text in corpora.sample_documents(sample_tables)}
-    assert dict(found.collect()) == expected
+    rows = corpora.sample_documents(sample_tables)
+    assert dict(found.collect()) == {doc_id: library.encode(text) for doc_id, text in rows}
 
 
 def test_empty_tables(spark):

@@ -51,7 +51,8 @@ def test_trie_matches_brute_force(rules, host, path):
 def test_hand_worked_urls_in_one_trie_or_several(spark, monkeypatch, trie_bytes):
     monkeypatch.setattr("gridtally.llm.urls.TRIE_BYTES", trie_bytes)
     pages = from_rows(spark, [(url,) for url in CASES] * 2, "url string")
-    judged = judge_urls(corpora.with_clashing_columns(pages, "host"), from_rows(spark, RULES, RULE_COLUMNS))
+    rules = from_rows(spark, RULES, RULE_COLUMNS)
+    judged = judge_urls(corpora.with_clashing_columns(pages, "host"), rules)
     corpora.assert_carries_clashing_columns(judged)
     rows = judged.select("url", "host", "path", "rule", "verdict").collect()
     assert len(rows) == 2 * len(CASES)

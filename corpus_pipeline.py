@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each reading the Parquet table that the one before wrote."""
+    """Apply all stages to ``documents``, each reading the table that the one before wrote."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *cleaning, (_, last_stage) = STAGES
     for name, stage in cleaning:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.components import connected_components, relabelled
 from gridtally.operators.groups import spread
-from gridtally.operators.skew import join_lookup, join_summary
+from gridtally.operators.skew import broadcast_if_fitting, heaviest_keys, salted_join
 from gridtally.sources.scratch import written
 
 # Making and shuffling a posting costs about as much as comparing this many pairs of them.
@@ -71,7 +71,7 @@ class SetJoin:
         bit = F.expr("shiftleft(1L, int(token & 63))")
         bitmap = (F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in _BITMAP_WORDS)
         shared = (
-            spread(join_summary(tokens, frequencies, "token", "count"), ["set_id"])
+            spread(_join_counted(tokens, frequencies, "token", "count"), ["set_id"])
             .groupBy("set_id")
             .agg(
                 F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("ordered"),
@@ -139,7 +139,7 @@ class SetJoin:
         lists = self._postings.groupBy("signature").agg(
             F.min("set").alias("other"), F.count("*").alias("length")
         )
-        met = join_summary(self._postings, lists.where("length > 1"), "signature", "length")
+        met = _join_counted(self._postings, lists.where("length > 1"), "signature", "length")
         return self._candidates(met.where("set.id != other.id"))
 
     def _scan(self, postings: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ class SetJoin:
             F.min("set.size").alias("least_size"),
             F.count("*").alias("length"),
         )
-        listed = join_summary(postings, lists.where("mixed"), "signature", "length")
+        listed = _join_counted(postings, lists.where("mixed"), "signature", "length")
         listed = listed.where(self._enough(F.col("set.reach"), F.expr("set.size + least_size")))
         n_blocks = F.ceil(F.col("length") / LIST_BLOCK)
         scanning = listed.where("group != main_group").withColumn(
@@ -184,10 +184,10 @@ class SetJoin:
         pairs = written(candidates, "candidates")
         compared = pairs
         for end in ("a", "b"):
-            uses = pairs.groupBy(end).agg(F.count("*").alias("uses"))
+            uses = pairs.groupBy(end).count()
             tokens = self._sets.selectExpr(f"set_id AS {end}", f"tokens AS {end}_tokens")
-            needed = join_lookup(tokens, uses, end)
-            compared = join_summary(compared, needed, end, "uses").drop("uses")
+            needed = tokens.join(broadcast_if_fitting(uses), end, "left_semi")
+            compared = salted_join(compared, needed, end, heaviest_keys(uses, end, "count"))
         # Behind a generator the intersection is computed once, although a filter uses it too.
         n_common = F.explode(F.array(F.size(F.array_intersect("a_tokens", "b_tokens"))))
         both = (F.size("a_tokens").cast("long") + F.size("b_tokens")).alias("both")
@@ -202,3 +202,9 @@ class SetJoin:
 def least_overlap(size: Column, min_percent: int) -> Column:
     """How many tokens a set of this size has in common with any set that it is linked to."""
     return F.call_function("div", size * min_percent + 99, F.lit(100))
+
+
+def _join_counted(rows: DataFrame, summary: DataFrame, key: str, row_count: str) -> DataFrame:
+    """Join rows with a summary that grows with them: by shuffle, with its heaviest keys split."""
+    summary = written(summary, f"{key}s")
+    return salted_join(rows, summary, key, heaviest_keys(summary, key, row_count))

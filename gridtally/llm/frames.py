@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,10 @@ from gridtally.llm.arrays import slices
 
 # A task works on about this much of its input at a time, or on one row if that is larger.
 SLICE_BYTES = 2**20
+# Spark hands Python at most this much at a time. Its default takes hundreds of megabytes of buffers
+# per task outside the heap, so the helpers here lower the session's setting if it is higher.
+ARROW_BATCH_BYTES = 4 * 2**20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The columns that `Carried.keyed` adds.
 DOCUMENT_KEY = ["rank", "tag"]
@@ -73,8 +77,7 @@ def per_row(
     compute: Callable[..., Columns], schema: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """The columns of ``schema``, to be selected; ``compute`` makes them from the inputs' arrays."""
-    fields = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(fields)
+    fields, arrow_schema = _prepare(schema)
 
     def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in _sliced(map(pa.RecordBatch.from_struct_array, batches), slice_bytes):
@@ -101,8 +104,7 @@ def per_partition(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Like `per_slice`, for a function that goes through a task's slices itself."""
-    fields = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(fields)
+    fields, arrow_schema = _prepare(schema)
 
     def compute_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(_sliced(batches, slice_bytes)):
@@ -116,8 +118,7 @@ def per_group(
     rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Replace each group of rows, which must be bounded, by the parts that ``compute`` makes."""
-    fields = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(fields)
+    fields, arrow_schema = _prepare(schema)
 
     def compute_group(group: pa.Table) -> pa.Table:
         parts = compute(pa.concat_batches(group.to_batches()))
@@ -131,6 +132,15 @@ def byte_strings(strings: pa.Array) -> list[bytes]:
     return strings.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
+def _prepare(schema: str) -> tuple[StructType, pa.Schema]:
+    """Bound the session's Arrow batches, and return the schema in Spark's and in Arrow's terms."""
+    spark = SparkSession.active()
+    if spark._jconf.arrowMaxBytesPerBatch() > ARROW_BATCH_BYTES:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    fields = StructType.fromDDL(schema)
+    return fields, to_arrow_schema(fields)
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema)
 
@@ -139,6 +149,9 @@ def _sliced(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.
     for batch in batches:
         sizes = sum(map(_sizes, batch.columns), np.zeros(len(batch), np.int64))
         yield from (batch[part] for part in slices(sizes, slice_bytes))
+    # The worker outlives its task, and would otherwise hold on to its peak memory while idle.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _sizes(column: pa.Array) -> np.ndarray | int:

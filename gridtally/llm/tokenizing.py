@@ -13,8 +13,8 @@ from gridtally.llm.arrays import MISSING, Ragged
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# Tokenizers take larger slices than other steps, since their cost per slice is higher.
-TOKENIZER_SLICE_BYTES = 3 * 2**20
+# Tokenizers take a whole Arrow batch at a time, since their cost per slice is higher.
+TOKENIZER_SLICE_BYTES = 5 * 2**20
 # A task stops remembering new words once they and their ids take this much.
 REMEMBERED_BYTES = 16 * 2**20
 

@@ -18,7 +18,7 @@ from gridtally.llm.arrays import slices
 # A task works on about this much of its input at a time, or on one row if that is larger.
 SLICE_BYTES = 2**20
 # Spark hands Python at most this much at a time. Its default takes hundreds of megabytes of buffers
-# per task outside the heap, so the helpers here lower the session's setting if it is higher.
+# per task outside the heap, so the helpers here set this unless the session has chosen a size.
 ARROW_BATCH_BYTES = 4 * 2**20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -135,7 +135,7 @@ def byte_strings(strings: pa.Array) -> list[bytes]:
 def _prepare(schema: str) -> tuple[StructType, pa.Schema]:
     """Bound the session's Arrow batches, and return the schema in Spark's and in Arrow's terms."""
     spark = SparkSession.active()
-    if spark._jconf.arrowMaxBytesPerBatch() > ARROW_BATCH_BYTES:
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     return fields, to_arrow_schema(fields)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.frames import Carried
-from gridtally.operators.skew import join_summary
-from gridtally.sources.scratch import written
+from gridtally.operators.skew import join_lookup, join_summary
+from gridtally.sources.scratch import checkpointed, written
 
 # A site's boilerplate is filed in this many buckets, so that a line is compared with little of it.
 _BUCKETS = 256
@@ -27,7 +27,9 @@ def drop_boilerplate_lines(
     and stay as they are. Null and empty texts have no lines. No rows give no rows.
 
     Only hashes are shuffled to count, and all counting is partial first. A site's boilerplate has
-    at most its mean number of lines per page over ``max_share``, however many pages it has.
+    at most its mean number of lines per page over ``max_share``, however many pages it has. Where
+    that of all sites is too much to broadcast, pages are shuffled to it. Large sites are then split
+    over all tasks, with or without boilerplate, and so are the rows without a site.
     """
     if not 0 < max_share <= 1:
         raise ValueError("max_share must be above 0 and at most 1")
@@ -39,15 +41,15 @@ def drop_boilerplate_lines(
     hashed = rows.where(F.isnotnull("site") & carried.text.isNotNull()).select(
         "site", F.xxhash64(carried.text).alias("page"), digests.alias("digests")
     )
-    distinct = hashed.groupBy("site", "page", "digests").agg(F.count("*").alias("n_rows"))
-    boilerplate = _boilerplate(written(distinct.drop("page"), "page-lines"), max_share, min_pages)
+    distinct = written(hashed.distinct().drop("page"), "page-lines")
+    boilerplate = checkpointed(_boilerplate(distinct, max_share, min_pages))
 
     def is_content(line: Column) -> Column:
         digest = _digest(line)
         listed = F.array_contains(F.col("boilerplate")[_bucket(digest)], digest)
         return ~F.coalesce(listed, F.lit(False))
 
-    rows = join_summary(rows, boilerplate, "site", "n_rows", "left")
+    rows = join_lookup(rows, boilerplate, "site", "left")
     rows = rows.withColumn("content", F.filter("lines", is_content))
     n_dropped = (F.size("lines") - F.size("content")).cast("long")
     return carried.restore(
@@ -59,16 +61,16 @@ def drop_boilerplate_lines(
 
 
 def _boilerplate(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
-    """Per site that has any: its number of rows, and its ``boilerplate`` digests by bucket."""
-    sites = pages.groupBy("site").agg(F.expr("count(*) n_pages"), F.expr("sum(n_rows) n_rows"))
+    """Per site that has any, its ``boilerplate`` digests by bucket."""
+    sites = pages.groupBy("site").agg(F.count("*").alias("n_pages"))
     lines = pages.select("site", F.explode("digests").alias("digest"))
     counts = lines.groupBy("site", "digest").count().where(F.col("count") >= min_pages)
-    recurring = join_summary(counts, sites, "site", "n_rows")
+    recurring = join_summary(counts, sites, "site", "n_pages")
     return (
         recurring.where(F.col("count") / F.col("n_pages") > max_share)
-        .groupBy("site", "n_rows", _bucket(F.col("digest")).alias("bucket"))
+        .groupBy("site", _bucket(F.col("digest")).alias("bucket"))
         .agg(F.collect_list("digest").alias("digests"))
-        .groupBy("site", "n_rows")
+        .groupBy("site")
         .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "digests"))).alias("boilerplate"))
     )
 

@@ -22,9 +22,8 @@ from gridtally.llm.text import ascii_lower
 from gridtally.operators.skew import join_summary
 from gridtally.sources.scratch import checkpointed
 
-# The filter of repeats is sparse, and is folded onto itself until it has at most this many words.
-# That bounds its broadcast at 32 MiB. A fuller filter lets more rows shuffle but changes no result.
-MAX_FILTER_WORDS = 2**22
+# The default bound on the filter that is broadcast, which suits a few hundred million rows.
+FILTER_BYTES = 32 * 2**20
 
 _ROWS_PER_WORD = 4
 _BITS_PER_HASH = 4
@@ -35,6 +34,7 @@ def mark_exact_duplicates(
     docs: DataFrame,
     normalise: Callable[[Column], Column] = ascii_lower,
     keep: Literal["smallest", "largest"] = "largest",
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Add ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` to every row.
 
@@ -42,12 +42,15 @@ def mark_exact_duplicates(
     a null text counts as empty. Exactly one row of a group is kept: that with the largest or
     smallest ``doc_id``, a null id only if there is no other, and any one of several with that id.
     Repeated rows all count in the size. No rows give no rows.
+
+    The filter is folded onto itself until it fits ``filter_bytes``. A fuller filter lets more rows
+    shuffle but changes no result; a byte for every eight rows keeps most unique ones out.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
     carried = Carried(docs)
     text = normalise(F.coalesce(carried.text, F.lit("")))
-    probed = with_possible_repeats(carried.rows, F.xxhash64(text))
+    probed = with_possible_repeats(carried.rows, F.xxhash64(text), filter_bytes)
     probed = probed.withColumn("text_sha256", F.sha2(text, 256))
 
     alone = {"keep_id": carried.doc_id, "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
@@ -67,10 +70,14 @@ def mark_exact_duplicates(
     return carried.restore(unique, *results).union(carried.restore(judged, *results))
 
 
-def with_possible_repeats(rows: DataFrame, fingerprint: Column) -> DataFrame:
+def with_possible_repeats(
+    rows: DataFrame, fingerprint: Column, filter_bytes: int = FILTER_BYTES
+) -> DataFrame:
     """Add ``maybe_repeated``: true wherever a 64-bit fingerprint occurs twice, seldom else."""
+    if filter_bytes < 8 * _BLOCK_WORDS:
+        raise ValueError(f"filter_bytes must be at least {8 * _BLOCK_WORDS}")
     n_words = max(_BLOCK_WORDS, 2 ** (rows.count() // _ROWS_PER_WORD).bit_length())
-    n_folded = min(n_words, MAX_FILTER_WORDS)
+    n_folded = min(n_words, 2 ** ((filter_bytes // 8).bit_length() - 1))
     # The low bits of a fingerprint choose its word, and each six of the top bits one bit in it.
     bits = " | ".join(
         f"shiftleft(1L, int(shiftright(_fingerprint, {58 - 6 * n}) & 63))"

@@ -25,13 +25,12 @@ def test_odd_documents(spark, without_broadcasts, keep, empty, passage):
         assert row.text_sha256 == hashlib.sha256((row.text or "").encode().lower()).hexdigest()
 
 
-@pytest.mark.parametrize(("filter_words", "most_suspects"), [(2**22, 700), (2**10, 1_500)])
-def test_filter_misses_no_repeat_and_few_unique_rows_hit_it(
-    spark, monkeypatch, filter_words, most_suspects
-):
-    monkeypatch.setattr("gridtally.llm.exact_duplicates.MAX_FILTER_WORDS", filter_words)
+@pytest.mark.parametrize(
+    ("filter_bytes", "most_suspects"), [(2**25, 700), (2**13, 1_500), (20_300 // 8, 3_000)]
+)
+def test_filter_misses_no_repeat_and_few_unique_rows_hit_it(spark, filter_bytes, most_suspects):
     rows = spark.range(20_000).union(spark.range(300))
-    suspects = with_possible_repeats(rows, F.xxhash64("id")).where("maybe_repeated")
+    suspects = with_possible_repeats(rows, F.xxhash64("id"), filter_bytes).where("maybe_repeated")
     assert suspects.where("id < 300").count() == 600
     assert suspects.count() < most_suspects
 

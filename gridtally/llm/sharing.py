@@ -2,6 +2,10 @@
 
 Deduplication makes a record for every few words, and most keys occur once. As rows they would
 shuffle several times the corpus, so they travel as packed arrays, one parcel per bucket of keys.
+
+The buckets grow in number with the corpus, and in the end a task would have one record for each.
+So beyond `FAN_OUT` buckets the records are relayed: they first go to a group of buckets, and are
+packed anew there. Parcels then stay full, and a frequent key is thinned out on every hop.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +26,8 @@ from gridtally.session import shuffle_partitions
 
 # How many records a task holds at a time, when it packs them and when it compares them.
 RECORDS_IN_MEMORY = 500_000
+# How many ways one hop divides the records. One hop serves two billion, and two eight trillion.
+FAN_OUT = 4_096
 # A key with this many of the records being packed is compared away from its own bucket.
 _FREQUENT = 8
 
@@ -34,7 +41,7 @@ def records_sharing_a_key(
 
     ``make_records`` turns the arrays of a slice of the rows into a well-mixed unsigned 64-bit
     ``key`` and the integer columns of ``schema``. This is a filter that errs on one side only: a
-    record may be returned twice, and about one in ten thousand is returned without cause.
+    record may be returned several times, and about one in ten thousand is returned without cause.
     """
     fields = to_arrow_schema(StructType.fromDDL(schema))
     kinds = {"key": np.uint32} | {field.name: field.type.to_pandas_dtype() for field in fields}
@@ -42,13 +49,41 @@ def records_sharing_a_key(
         int(expected_records / RECORDS_IN_MEMORY), 4 * shuffle_partitions(rows.sparkSession)
     )
 
+    with_whole_key, n_groups = kinds | {"key": np.uint64}, FAN_OUT
+    while n_groups < n_buckets:
+        rows = _relayed(_packed(rows, make_records, with_whole_key, n_buckets, n_groups), n_groups)
+        make_records, n_groups = partial(_unpacked, kinds=with_whole_key), n_groups * FAN_OUT
+    parcels = _packed(rows, make_records, kinds, n_buckets, n_buckets)
+    return per_group(parcels, "bucket", partial(_shared_records, kinds=kinds), schema)
+
+
+def _packed(
+    rows: DataFrame,
+    make_records: Callable[..., Records],
+    kinds: dict[str, type],
+    n_buckets: int,
+    n_groups: int,
+) -> DataFrame:
     def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for records in _gathered(make_records(*part.columns) for part in parts):
-            yield _parcels(records, kinds, n_buckets)
+            yield _parcels(records, kinds, n_buckets, n_groups)
 
-    parcel_schema = ", ".join(["bucket bigint", *(f"{name} binary" for name in kinds)])
-    parcels = per_partition(rows, pack, parcel_schema)
-    return per_group(parcels, "bucket", partial(_shared_records, kinds=kinds), schema)
+    schema = ", ".join(["bucket bigint", *(f"{name} binary" for name in kinds)])
+    return per_partition(rows, pack, schema)
+
+
+def _relayed(parcels: DataFrame, n_groups: int) -> DataFrame:
+    """The parcels of each group side by side, in as many tasks as the session shuffles to.
+
+    They are fully sorted, so that a task that is run again packs the very same loads.
+    """
+    n_salts = 1 + 4 * shuffle_partitions(parcels.sparkSession) // n_groups
+    salt = F.pmod(F.xxhash64("key"), F.lit(n_salts))
+    return parcels.repartition("bucket", salt).sortWithinPartitions(parcels.columns).drop("bucket")
+
+
+def _unpacked(*columns: pa.Array, kinds: dict[str, type]) -> Records:
+    return {name: Ragged.of_bytes(data, kinds[name]).values for name, data in zip(kinds, columns)}
 
 
 def _gathered(parts: Iterator[Records]) -> Iterator[Records]:
@@ -60,11 +95,11 @@ def _gathered(parts: Iterator[Records]) -> Iterator[Records]:
         yield {name: np.concatenate([part[name] for part in held]) for name in first}
 
 
-def _parcels(records: Records, kinds: dict[str, type], n_buckets: int) -> Columns:
-    """One row per bucket. The upper half of a key chooses the bucket and the lower half is sent.
+def _parcels(records: Records, kinds: dict[str, type], n_buckets: int, n_groups: int) -> Columns:
+    """One row per group of buckets. A key's upper half chooses its bucket, and is not needed there.
 
-    The records of a frequent key go to a bucket that differs from one load to the next, where they
-    meet each other. Only one also goes to the key's own bucket, to meet those of other loads.
+    The records of a frequent key get a new one that differs from one load to the next, under which
+    they meet each other. Only one is also sent under the old key, to meet those of other loads.
     """
     keys = records["key"]
     by_key = np.argsort(keys)
@@ -75,18 +110,19 @@ def _parcels(records: Records, kinds: dict[str, type], n_buckets: int) -> Column
     routes = keys[sent]
     routes[diverted] = mixed(keys[diverted] + keys.sum())
 
-    buckets = (routes >> np.uint64(32)).astype(np.int64) % n_buckets
-    by_bucket = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+    buckets = (routes >> np.uint64(32)).astype(np.int64) % n_buckets % n_groups
+    by_bucket = np.argsort(buckets.astype(np.min_scalar_type(n_groups)), kind="stable")
     buckets, sent = buckets[by_bucket], sent[by_bucket]
+    columns = {name: routes[by_bucket] if name == "key" else records[name][sent] for name in kinds}
     starts, lengths = runs(buckets)
     return {"bucket": buckets[starts]} | {
-        name: Ragged.of_lengths(records[name][sent].astype(kind), lengths).to_binary()
+        name: Ragged.of_lengths(columns[name].astype(kind), lengths).to_binary()
         for name, kind in kinds.items()
     }
 
 
 def _shared_records(parcels: pa.RecordBatch, kinds: dict[str, type]) -> Iterator[Columns]:
-    records = {name: Ragged.of_bytes(parcels[name], kind).values for name, kind in kinds.items()}
+    records = _unpacked(*(parcels[name] for name in kinds), kinds=kinds)
     keys = records.pop("key")
     digests = np.zeros(len(keys), np.uint64)
     for column in records.values():

@@ -106,14 +106,16 @@ class _Pieces(NamedTuple):
 
 
 def _stretches_with_shared_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
-    def anchor_records(ranks: pa.Array, data: pa.Array) -> Records:
+    """Pieces find their text again by its tag, since any number of texts may have one id."""
+
+    def anchor_records(tags: pa.Array, data: pa.Array) -> Records:
         cuts = anchoring.cut(Ragged.of_bytes(data))
         # A periodic piece shares its anchor with itself, which an empty twin record stands for.
         twins = np.flatnonzero(cuts.periodic)
         piece = np.append(np.arange(len(cuts.key)), twins)
         return {
             "key": cuts.key[piece],
-            "rank": ranks.to_numpy()[cuts.owner[piece]],
+            "tag": tags.to_numpy()[cuts.owner[piece]],
             "start": cuts.start[piece],
             "n_windows": np.append(cuts.n_windows, np.zeros_like(twins)),
         }
@@ -122,20 +124,21 @@ def _stretches_with_shared_anchors(texts: DataFrame, anchoring: Anchoring) -> Da
         whole = _Stretches.of(ranks, tags, pa.repeat(0, len(ranks)), data)
         owner = np.repeat(np.arange(len(spans)), spans.value_lengths())
         start, end = (bound.to_numpy() for bound in spans.flatten().flatten())
-        # Different texts under one id get each other's spans too, which may lie beyond their end.
+        # Texts whose tags collide get each other's spans too, which may lie beyond their end.
         end = np.minimum(end + anchoring.window - 1, whole.bytes.lengths[owner])
         return whole.parts(owner, start, np.maximum(end - start, 0)).columns()
 
     count_type = "smallint" if anchoring.window < 2**14 else "int"
     shared = records_sharing_a_key(
-        texts.select("rank", "bytes"),
+        texts.select("tag", "bytes"),
         anchor_records,
-        f"rank bigint, start int, n_windows {count_type}",
+        f"tag bigint, start int, n_windows {count_type}",
         _expected_pieces(texts, anchoring),
     )
     window_starts = shared.withColumn("end", F.col("start") + F.col("n_windows"))
-    wanted = written(merged_spans(window_starts, ["rank"]), "shared-windows")
-    stretches = per_slice(texts.join(broadcast_if_fitting(wanted), "rank"), copy_out, _STRETCHES)
+    wanted = written(merged_spans(window_starts, ["tag"]), "shared-windows")
+    marked = texts.join(broadcast_if_fitting(wanted), "tag").select(*DOCUMENT_KEY, "bytes", "spans")
+    stretches = per_slice(marked, copy_out, _STRETCHES)
     # A repeated row must not count as its own repeat.
     return stretches.distinct()
 

@@ -105,6 +105,19 @@ def test_anchors_spread_over_shards_lose_nothing(spark, monkeypatch, length):
     assert_matches_brute_force(result, rows, length)
 
 
+def test_many_texts_under_few_ids_on_the_path_of_a_huge_corpus(
+    spark, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr("gridtally.llm.sharing.FAN_OUT", 8)
+    rows = [
+        ((None, 0, n)[n % 3], f"{n} {corpora.prose(n, 30 + n)} {corpora.prose(n % 5 + 500, 40)}")
+        for n in range(90)
+    ]
+    # Texts under one id have no stated order, so all that they share is first seen elsewhere.
+    rows.append((-1, "|".join(text[-220:] for _, text in rows)))
+    assert_matches_brute_force(remove_repeated_strings(corpora.documents(spark, rows)), rows, 100)
+
+
 def test_empty_table(spark):
     assert remove_repeated_strings(corpora.documents(spark, [])).collect() == []
 

@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.functions.times import from_utc_date
 from gridtally.grid import COARSE_GRID, FINE_GRID, X_MAJOR, Y_MAJOR, Grid
 from gridtally.jobs.density_store import DensityStore
-from gridtally.jobs.hotspot_report import HotspotReport, coarse_report, fine_report
+from gridtally.jobs.hotspot_report import (
+    HotspotReport,
+    RejectedRowsError,
+    coarse_report,
+    fine_report,
+)
 from gridtally.jobs.ingest import ingest_lines, ingest_points, ingest_transactions
 from gridtally.jobs.line_report import line_report
 from gridtally.jobs.point_store import PointStore
@@ -62,16 +67,23 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(build_session(f"gridtally {args.command}"), args)
     except EmptyNeighbourError as error:
         raise SystemExit(f"strict mode: {error}") from None
+    except RejectedRowsError as error:
+        raise SystemExit(f"{args.location}: {error}") from None
 
 
 def _coarse_hotspots(spark: SparkSession, args: Args) -> None:
     """Report the hot spots of point CSV files, with their neighbours to four places."""
-    _print_report(coarse_report(spark, args.location, args.output, _grid(args), args.top), args)
+    report = coarse_report(
+        spark, args.location, args.output, _grid(args), args.top, args.max_rejected
+    )
+    _print_report(report, args)
 
 
 def _fine_hotspots(spark: SparkSession, args: Args) -> None:
     """Report the hot spots of point CSV files on the fine grid, one text line each."""
-    report = fine_report(spark, args.location, args.output, _grid(args), args.top, args.strict)
+    report = fine_report(
+        spark, args.location, args.output, _grid(args), args.top, args.strict, args.max_rejected
+    )
     _print_report(report, args)
 
 
@@ -193,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     fine.add_argument("--strict", action="store_true", help="fail on an empty neighbour")
     for command, grid in ((coarse, COARSE_GRID), (fine, FINE_GRID)):
         command.add_argument("--top", type=int, default=TOP_CELLS)
+        command.add_argument("--max-rejected", type=int, help="fail if more rows fit no cell")
         for measure in ("--x-range", "--y-range", "--cell-size"):
             command.add_argument(measure, type=int)
         command.add_argument("--numbering", choices=(X_MAJOR, Y_MAJOR))

@@ -32,6 +32,10 @@ log = logging.getLogger(__name__)
 REPORT_LINE = "GRID: %s RDI: %s || Neighbours: %s"
 
 
+class RejectedRowsError(ValueError):
+    """More input rows fit no cell than the report may leave out."""
+
+
 @dataclass(frozen=True)
 class HotspotReport:
     """The hot spots in rank order, and how many input rows were counted and rejected."""
@@ -42,14 +46,20 @@ class HotspotReport:
 
 
 def coarse_report(
-    spark: SparkSession, location: str, output: str, grid: Grid = COARSE_GRID, k: int = TOP_CELLS
+    spark: SparkSession,
+    location: str,
+    output: str,
+    grid: Grid = COARSE_GRID,
+    k: int = TOP_CELLS,
+    max_rejected: int | None = None,
 ) -> HotspotReport:
     """Report the hot spots with their neighbours' indices to four places.
 
-    The new folder ``output`` gets one CSV file in rank order.
+    The new folder ``output`` gets one CSV file in rank order. If more than ``max_rejected`` rows
+    fit no cell, `RejectedRowsError` is raised instead; by default any number is left out.
     """
     require_new(spark, output)
-    counts, accepted, rejected = _count_points(spark, location, grid)
+    counts, accepted, rejected = _count_points(spark, location, grid, max_rejected)
     surroundings = hotspot_surroundings(relative_density(counts, grid), grid, k)
     hotspots = checkpointed(as_slash_lists(surroundings))
     hotspots.write.csv(output, header=True)
@@ -63,14 +73,16 @@ def fine_report(
     grid: Grid = FINE_GRID,
     k: int = TOP_CELLS,
     strict: bool = False,
+    max_rejected: int | None = None,
 ) -> HotspotReport:
     """Report the hot spots in single precision, with a labelled list of their neighbours.
 
     The new folder ``output`` gets one text file with a `REPORT_LINE` per cell in rank order. With
     ``strict``, any occupied cell beside an empty one raises `EmptyNeighbourError` instead.
+    ``max_rejected`` is as in `coarse_report`.
     """
     require_new(spark, output)
-    counts, accepted, rejected = _count_points(spark, location, grid)
+    counts, accepted, rejected = _count_points(spark, location, grid, max_rejected)
     if strict:
         require_occupied_neighbours(counts, grid)
     density = relative_density(counts, grid, single_precision=True)
@@ -80,7 +92,9 @@ def fine_report(
     return HotspotReport(hotspots, accepted, rejected)
 
 
-def _count_points(spark: SparkSession, location: str, grid: Grid) -> tuple[DataFrame, int, int]:
+def _count_points(
+    spark: SparkSession, location: str, grid: Grid, max_rejected: int | None
+) -> tuple[DataFrame, int, int]:
     """The cell counts and the numbers of accepted and of rejected rows."""
     accepted = grid.accepts()
     cell = [F.when(accepted, index).alias(name) for name, index in grid.cell_of_point().items()]
@@ -90,6 +104,8 @@ def _count_points(spark: SparkSession, location: str, grid: Grid) -> tuple[DataF
         "coalesce(sum(point_count) FILTER (WHERE ix IS NOT NULL), 0)",
         "coalesce(sum(point_count) FILTER (WHERE ix IS NULL), 0)",
     ).first()
+    if max_rejected is not None and n_rejected > max_rejected:
+        raise RejectedRowsError(f"{n_rejected} rows fit no cell, and at most {max_rejected} may")
     level = logging.WARNING if n_rejected else logging.INFO
     log.log(level, "%s: %d points counted, %d rows rejected", location, n_accepted, n_rejected)
     return tally.where("ix IS NOT NULL"), n_accepted, n_rejected

@@ -60,3 +60,9 @@ def test_command_stores_its_result(spark, inputs, tmp_path, command, table, cond
 def test_strict_mode_ends_with_a_message(spark, inputs, tmp_path):
     with pytest.raises(SystemExit, match="grid_1 has the empty neighbour grid_501"):
         main(["fine-hotspots", inputs["points"], str(tmp_path / "out"), "--strict"])
+
+
+@pytest.mark.parametrize("command", ["coarse-hotspots", "fine-hotspots"])
+def test_a_rejected_row_can_end_a_report_with_a_message(spark, inputs, tmp_path, command):
+    with pytest.raises(SystemExit, match="1 rows fit no cell"):
+        main([command, inputs["points"], str(tmp_path / "out"), "--max-rejected", "0"])

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from gridtally import Grid
-from gridtally.jobs.hotspot_report import coarse_report, fine_report
+from gridtally.jobs.hotspot_report import RejectedRowsError, coarse_report, fine_report
 from gridtally.jobs.ingest import ingest_lines, ingest_points, ingest_transactions
 from gridtally.jobs.line_report import line_report
 from gridtally.jobs.transaction_report import transaction_report
@@ -57,6 +57,15 @@ def test_fine_report_delivers_one_line_per_cell(spark, point_files, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("report", [coarse_report, fine_report])
+def test_too_many_rejected_rows_stop_a_report(spark, point_files, tmp_path, report):
+    output, grid = str(tmp_path / "out"), Grid(30, 30, 10)
+    with pytest.raises(RejectedRowsError, match="3 rows fit no cell"):
+        report(spark, point_files, output, grid, max_rejected=2)
+    assert not Path(output).exists()
+    assert report(spark, point_files, output, grid, max_rejected=3).rejected_rows == 3
+
+
 def test_strict_report_fails_before_it_delivers(spark, point_files, tmp_path):
     with pytest.raises(EmptyNeighbourError):
         fine_report(spark, point_files, str(tmp_path / "out"), strict=True)

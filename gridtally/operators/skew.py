@@ -38,7 +38,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
 
 def broadcast_if_fitting(rows: DataFrame) -> DataFrame:
     """Measure a stored table and broadcast it if it fits; otherwise let it be shuffled."""
-    return F.broadcast(rows) if _fits_broadcast(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def join_summary(
@@ -55,7 +55,7 @@ def join_stored_summary(
     rows: DataFrame, summary: DataFrame, key: str, row_count: str, how: str = "inner"
 ) -> DataFrame:
     """Like `join_summary`, for a summary that is cheap to read several times."""
-    if _fits_broadcast(summary):
+    if fits_broadcast(summary):
         return rows.join(F.broadcast(summary), key, how)
     return salted_join(rows, summary, key, heaviest_keys(summary, key, row_count), how)
 
@@ -80,20 +80,26 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, hot_keys: Sequence, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot_keys: Sequence,
+    how: str = "inner",
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """An inner or left (outer, semi, anti) join that spreads each hot key over all tasks.
 
     A hot key's rows are salted by the partition they come from, which also separates exact
     copies and is the same when a task is retried. Its lookup rows are repeated for every salt.
+    The columns ``also_on`` must match too, but play no part in what is hot.
     """
     if not hot_keys:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, [key, *also_on], how)
     n_salts = 4 * shuffle_partitions(rows.sparkSession)
     salts = F.when(F.isnull(key) | F.col(key).isin(*hot_keys), n_salts).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [key, *also_on, "_salt"], how).drop("_salt")
 
 
 def heaviest_keys(counts: DataFrame, key: str, row_count: str) -> list:
@@ -102,20 +108,26 @@ def heaviest_keys(counts: DataFrame, key: str, row_count: str) -> list:
     return [row[key] for row in heavy.select(key).take(_MAX_HOT_KEYS)]
 
 
-def _broadcast_or_hot_keys(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, list]:
-    if _fits_broadcast(lookup):
-        return F.broadcast(lookup), []
+def sampled_hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that are worth splitting, as far as a sample of the rows shows them."""
     sampled = rows.select(key).sample(_SAMPLE_SHARE, seed=0)
     estimates = sampled.groupBy(key).agg((F.count("*") / _SAMPLE_SHARE).alias("n_rows"))
-    return lookup, heaviest_keys(estimates, key, "n_rows")
+    return heaviest_keys(estimates, key, "n_rows")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a stored table takes at most `BROADCAST_BYTES`, nested values included."""
     values = (_bytes(F.col(field.name), field.dataType) for field in rows.schema)
     (size,) = rows.agg(F.sum(sum(values, F.lit(_ROW_OVERHEAD_BYTES)))).first()
     return (size or 0) <= BROADCAST_BYTES
 
 
+def _broadcast_or_hot_keys(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, list]:
+    if fits_broadcast(lookup):
+        return F.broadcast(lookup), []
+    return lookup, sampled_hot_keys(rows, key)
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """Eight bytes for a value, and whatever it holds."""
     held = F.lit(0)

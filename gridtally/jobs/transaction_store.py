@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators.feeds import current_versions, has_transaction_id
-from gridtally.operators.skew import split_by_keys
+from gridtally.operators.skew import join_lookup
 from gridtally.sources import schemas
 from gridtally.sources.stored import AppendTable, SnapshotTable
 
@@ -63,12 +63,16 @@ class TransactionStore:
         return self._quarantine.read()
 
     def _current_rows(self) -> DataFrame:
+        """Only a row from the feed can outrank a change, so Parquet skips the others for that."""
         stored, pending = self._snapshots.read(), self._pending_changes()
         if not pending:
             return stored
         changes = self._changes.read_versions(pending)
-        touched, untouched = split_by_keys(stored, changes.select("trans_id"))
-        rivals = changes.unionByName(touched.where("delivery_id IS NOT NULL"))
+        changed_ids = changes.select("trans_id")
+        untouched = join_lookup(stored, changed_ids, "trans_id", "left_anti")
+        # The filter comes before the join, because Spark does not push one below a salt.
+        from_feed = stored.where("delivery_id IS NOT NULL")
+        rivals = changes.unionByName(join_lookup(from_feed, changed_ids, "trans_id", "left_semi"))
         return untouched.unionByName(current_versions(rivals))
 
     def _pending_changes(self) -> list[int]:

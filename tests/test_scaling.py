@@ -7,6 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from gridtally.jobs.transaction_store import TransactionStore
 from gridtally.jobs.validation import validate_points
 from gridtally.operators.customers import customer_profiles, rare_high_purchases
 from gridtally.operators.medians import exact_medians
@@ -42,6 +43,17 @@ def count_nodes(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
 
 
+def rows_scanned(result):
+    """How many rows each scan of a plan gives when the plan is run."""
+    result.sparkSession.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        result.collect()
+    finally:
+        result.sparkSession.conf.unset("spark.sql.adaptive.enabled")
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
+
+
 def largest_partition_share(rows):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -181,3 +193,16 @@ def test_nested_values_count_against_a_broadcast(spark, plan_of, without_broadca
     for length, is_broadcast in [(10, True), (200, False)]:
         lookup = spark.range(1).selectExpr("id", f"map(1, struct(sequence(1, {length}))) AS held")
         assert ("Broadcast" in plan_of(join_lookup(spark.range(9), lookup, "id"))) == is_broadcast
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_merged_changes_cost_one_read_of_the_loaded_rows(
+    spark, sample_tables, tmp_path, request, salted
+):
+    if salted:
+        request.getfixturevalue("without_broadcasts")
+    records = read_table(spark, sample_tables, "txn_records")
+    store = TransactionStore(spark, str(tmp_path))
+    store.load(records)
+    store.merge(read_table(spark, sample_tables, "txn_feed").limit(100))
+    assert 0 < sum(rows_scanned(store.transactions())) - records.count() <= 3 * 100

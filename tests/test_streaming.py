@@ -1,12 +1,15 @@
 """The streaming jobs across batch borders, restarts and crashes between write and commit."""
 
 import os
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gridtally import Grid
+from gridtally.operators import feeds
 from gridtally.operators.customers import RarelyHighRule
 from gridtally.sources.files import stream_transactions
 from gridtally.sources.tables import stream_table
@@ -179,3 +182,37 @@ def test_customers_enter_and_leave_the_list_with_corrections(spark, tmp_path):
     (state,) = feeder.queries[0].lastProgress.stateOperators
     assert (state.numRowsTotal, state.numRowsUpdated) == (3, 1)
     assert "rocksdbPutCount" in state.customMetrics
+
+
+def test_hourly_counts_read_no_more_as_their_history_grows(spark, tmp_path, monkeypatch):
+    rows_read, unknown_readings = [], feeds.unknown_readings
+
+    def counting_the_ledger(readings, known):
+        paths = (urlparse(url).path for url in known.inputFiles())
+        rows_read.append(sum(pq.read_metadata(path).num_rows for path in paths))
+        return unknown_readings(readings, known)
+
+    def reading(hour):
+        return (hour, 5.0, 5.0, at(hours=hour), at(hours=hour))
+
+    monkeypatch.setattr(feeds, "unknown_readings", counting_the_ledger)
+    feeder = Feeder(spark, tmp_path, "point_feed", HourlyCountStream(spark, str(tmp_path / "job")))
+    counts = feeder.run(*([reading(hour), reading(hour + 1)] for hour in range(20)))
+
+    assert hours_and_counts(counts) == [(hour, "grid_1", 1) for hour in range(21)]
+    assert (len(rows_read), sum(rows_read)) == (20, 19)
+
+
+def test_customer_list_updates_no_more_as_its_history_grows(spark, tmp_path):
+    def message(number, amount):
+        return (number, str(number), "a", amount, "1", "x", at(), at())
+
+    job = RarelyHighStream(spark, str(tmp_path / "job"), RarelyHighRule(factor=1))
+    feeder = Feeder(spark, tmp_path, "txn_feed", job)
+    listed = feeder.run(*([message(n, "250"), message(n + 20, "700")] for n in range(20)))
+
+    assert rows_of(listed) == [("a", 40, 20)]
+    states = [batch.stateOperators[0] for batch in feeder.queries[0].recentProgress]
+    assert [(state.numRowsTotal, state.numRowsUpdated) for state in states] == [
+        (total, 2) for total in range(2, 42, 2)
+    ]

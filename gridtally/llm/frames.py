@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridtally.llm.arrays import slices
+from gridtally.operators.skew import fits_broadcast, salted_join, sampled_hot_keys
 
 # A task works on about this much of its input at a time, or on one row if that is larger.
 SLICE_BYTES = 2**20
@@ -73,6 +74,20 @@ class Carried:
         return rows.select(*columns, *(column.alias(name) for name, column in pending.items()))
 
 
+def join_documents(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join keyed rows with a stored table that has one row per ``tag``, or per whole key.
+
+    Findings that fit are broadcast. Otherwise the copies of a much repeated row are spread over all
+    tasks. Such a row has a much repeated id, so texts are read to find it only if there is one.
+    """
+    keys = [name for name in DOCUMENT_KEY if name in findings.columns]
+    if fits_broadcast(findings):
+        return rows.join(F.broadcast(findings), keys, how)
+    hot_ranks = sampled_hot_keys(rows, "rank")
+    hot_tags = hot_ranks and sampled_hot_keys(rows.where(F.col("rank").isin(hot_ranks)), "tag")
+    return salted_join(rows, findings, "tag", hot_tags, how, also_on=keys[:-1])
+
+
 def per_row(
     compute: Callable[..., Columns], schema: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:

@@ -12,11 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.arrays import Ragged, mixed, opens_run
-from gridtally.llm.frames import DOCUMENT_KEY, Carried, Columns, byte_strings, per_row
+from gridtally.llm.frames import (
+    DOCUMENT_KEY,
+    Carried,
+    Columns,
+    byte_strings,
+    join_documents,
+    per_row,
+)
 from gridtally.llm.set_join import SetJoin, least_overlap
 from gridtally.llm.sharing import Records, records_sharing_a_key
 from gridtally.llm.words import window_hashes, word_hashes
-from gridtally.operators.skew import broadcast_if_fitting, join_lookup, join_summary
+from gridtally.operators.skew import join_lookup, join_summary
 from gridtally.sources.scratch import written
 
 # The screening looks at this many percent more of a set than the set may have to itself.
@@ -78,9 +85,9 @@ class ShingleJoin:
         documents = self._grouped_members.groupBy(*DOCUMENT_KEY, is_first).count()
         affected = written(documents.where("count > 1 OR NOT is_first"), "near-duplicates")
         rows = self._docs.keyed()
-        kept = rows.join(broadcast_if_fitting(affected), DOCUMENT_KEY, "left_anti")
+        kept = join_documents(rows, affected, "left_anti")
         if not (repeated := affected.where("is_first")).isEmpty():
-            repeats = rows.join(broadcast_if_fitting(repeated), DOCUMENT_KEY, "left_semi")
+            repeats = join_documents(rows, repeated, "left_semi")
             kept = kept.unionByName(repeats.dropDuplicates(DOCUMENT_KEY))
         return self._docs.restore(kept)
 
@@ -131,7 +138,7 @@ class ShingleJoin:
         return written(hopeful.select("first.rank", "first.tag", "set_id"), "screened-classes")
 
     def _sets_of(self, classes: DataFrame) -> DataFrame:
-        rows = self._docs.keyed().join(broadcast_if_fitting(classes), DOCUMENT_KEY)
+        rows = join_documents(self._docs.keyed(), classes)
         texts = rows.select("set_id", self._docs.text.alias("text")).distinct()
         tokens = per_row(partial(_tokens, width=self._width), "tokens array<bigint>", F.col("text"))
         return texts.select("set_id", tokens)

@@ -25,11 +25,18 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.anchors import Anchoring
 from gridtally.llm.arrays import Ragged, opens_run, ranges, runs
-from gridtally.llm.frames import DOCUMENT_KEY, Carried, Columns, per_group, per_slice
+from gridtally.llm.frames import (
+    DOCUMENT_KEY,
+    Carried,
+    Columns,
+    join_documents,
+    per_group,
+    per_slice,
+)
 from gridtally.llm.run_index import RunLengthIndex
 from gridtally.llm.sharing import Records, records_sharing_a_key
 from gridtally.llm.spans import cut_spans, merged_spans
-from gridtally.operators.skew import broadcast_if_fitting, join_stored_summary
+from gridtally.operators.skew import join_stored_summary
 from gridtally.sources.scratch import written
 
 SHARD_BYTES = 2 * 2**20
@@ -137,7 +144,7 @@ def _stretches_with_shared_anchors(texts: DataFrame, anchoring: Anchoring) -> Da
     )
     window_starts = shared.withColumn("end", F.col("start") + F.col("n_windows"))
     wanted = written(merged_spans(window_starts, ["tag"]), "shared-windows")
-    marked = texts.join(broadcast_if_fitting(wanted), "tag").select(*DOCUMENT_KEY, "bytes", "spans")
+    marked = join_documents(texts, wanted).select(*DOCUMENT_KEY, "bytes", "spans")
     stretches = per_slice(marked, copy_out, _STRETCHES)
     # A repeated row must not count as its own repeat.
     return stretches.distinct()

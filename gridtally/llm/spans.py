@@ -8,8 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.llm.frames import DOCUMENT_KEY, Carried, Columns, byte_strings, per_row
-from gridtally.operators.skew import broadcast_if_fitting
+from gridtally.llm.frames import Carried, Columns, byte_strings, join_documents, per_row
 from gridtally.sources.scratch import written
 
 
@@ -34,7 +33,7 @@ def cut_spans(docs: Carried, spans: DataFrame) -> DataFrame:
     ``spans`` has one row per document key, with ranges that are in order and do not overlap.
     ``text`` is what is kept, less any character that a span cuts through.
     """
-    rows = docs.keyed().join(broadcast_if_fitting(written(spans, "spans")), DOCUMENT_KEY, "left")
+    rows = join_documents(docs.keyed(), written(spans, "spans"), "left")
     # Only the texts that change are handed to Python.
     changed = F.isnotnull("spans")
     inputs = F.when(changed, docs.text), F.col("spans.start"), F.col("spans.end")

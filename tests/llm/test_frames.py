@@ -1,4 +1,9 @@
-from gridtally.llm.frames import ARROW_BATCH_BYTES, per_slice
+import pytest
+from pyspark.sql import functions as F
+
+from gridtally.llm.frames import ARROW_BATCH_BYTES, DOCUMENT_KEY, Carried, join_documents, per_slice
+from tests.comparing import rows_of
+from tests.llm import corpora
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -14,3 +19,25 @@ def test_arrow_batches_are_bounded_unless_the_session_has_chosen_a_size(spark):
     finally:
         spark.conf.unset(BATCH_SETTING)
     assert size_in_use() == str(ARROW_BATCH_BYTES)
+
+
+@pytest.mark.parametrize(
+    ("keys", "how"), [(["tag"], "inner"), (DOCUMENT_KEY, "left"), (DOCUMENT_KEY, "left_anti")]
+)
+def test_the_copies_of_a_much_repeated_row_are_joined_in_many_tasks(
+    spark, without_broadcasts, without_adaptive_execution, keys, how
+):
+    ids = spark.range(24_000, numPartitions=32).selectExpr("if(id % 3 = 2, id, id % 3) AS doc_id")
+    rows = Carried(ids.selectExpr("doc_id", "string(doc_id) AS text")).keyed()
+    findings = rows.where("rank % 2 = 0").select(*keys, F.col("rank").alias("found")).distinct()
+
+    joined, plain = join_documents(rows, findings, how), rows.join(findings, keys, how)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.3 * sum(sizes)
+    assert rows_of(joined.select(plain.columns)) == rows_of(plain)
+
+
+def test_a_join_with_documents_is_not_salted_without_need(spark, monkeypatch):
+    monkeypatch.setattr("gridtally.operators.skew.BROADCAST_BYTES", -1)
+    rows = Carried(spark.range(90_000).selectExpr("NULL AS doc_id", "string(id) AS text")).keyed()
+    assert "_salt" not in corpora.plan_of(join_documents(rows, rows.select(*DOCUMENT_KEY)))

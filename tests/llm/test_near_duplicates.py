@@ -119,3 +119,13 @@ def test_one_row_of_each_group_stays(odd_join):
 
 def test_empty_table(spark):
     assert drop_near_duplicates(corpora.documents(spark, [])).collect() == []
+
+
+def test_one_copy_of_a_much_repeated_row_stays_on_the_path_of_a_huge_corpus(
+    spark, without_broadcasts
+):
+    repeated, other = corpora.prose(1, 12), corpora.prose(2, 12)
+    rows = [(1, repeated)] * 8_000 + [(2, f"{repeated} more"), (3, other)]
+    kept = ShingleJoin(corpora.documents(spark, rows)).representatives()
+    assert "_salt" in corpora.plan_of(kept)
+    assert sorted(kept.collect()) == [(1, repeated), (3, other)]

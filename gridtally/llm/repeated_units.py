@@ -23,13 +23,14 @@ _SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[ \t\
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: Literal["line", "paragraph"] = "line", min_chars: int = 20
+    docs: DataFrame, unit: Literal["line", "paragraph"] = "line", min_chars: int = 1
 ) -> DataFrame:
     """Keep the earliest occurrence of each unit, and remove the others with the break after them.
 
     Units are equal if they agree in NFC form, lower-cased and with white space collapsed, by a
-    128-bit digest. Those shorter than ``min_chars`` in that form always stay, and so do blank ones.
-    The earliest is in the document with the least ``doc_id``, and first within it.
+    128-bit digest. Blank ones always stay. All others are compared, unless ``min_chars`` is raised
+    to spare those that are shorter in that form. The earliest is in the document with the least
+    ``doc_id``, and first within it.
 
     Every row is returned with the remaining ``text``, ``n_bytes``, ``n_removed`` (in bytes) and
     ``spans``. A span gives a removed unit's ``start`` and ``end`` in the original UTF-8 bytes, and

@@ -14,7 +14,7 @@ def brute_force(rows):
         for line in re.split("(?<=\n)", text or ""):
             normal = " ".join(unicodedata.normalize("NFC", line).lower().split())
             end = start + len(line.encode())
-            if len(normal) >= 20 and normal in firsts:
+            if normal and normal in firsts:
                 spans.append((start, end, *firsts[normal]))
             else:
                 firsts[normal] = doc_id, start
@@ -40,6 +40,15 @@ def test_odd_documents(spark, without_broadcasts):
     assert results_of(result) == brute_force(rows)
 
 
+def test_a_repeated_passage_of_short_lines_goes_but_blank_lines_stay(spark):
+    menu = "Home\nNews\n\n \n*\n"
+    rows = [(1, menu), (2, f"{menu}Shop\nSHOP")]
+    result = remove_repeated_units(corpora.documents(spark, rows))
+    spans = (0, 5, 1, 0), (5, 10, 1, 5), (13, 15, 1, 13), (20, 24, 2, 15)
+    expected = Counter([(1, menu, ()), (2, "\n \nShop\n", spans)])
+    assert results_of(result) == expected == brute_force(rows)
+
+
 def test_paragraphs_are_compared_whole_however_they_are_wrapped(spark):
     rows = [(2, "é\n \none\ntwo three\n\n\none\n\nfour"), (1, "one two\nthree")]
     result = remove_repeated_units(corpora.documents(spark, rows), "paragraph", min_chars=0)

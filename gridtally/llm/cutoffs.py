@@ -66,26 +66,33 @@ def calibrate(holdout: DataFrame, signals: Mapping[str, Column], limit: RiskLimi
     is never negative, and the most useful come first: a stratum with few good documents gets as
     many rules as they can certify, which may be none.
 
-    Every cutoff looser than a certified one is certified too. So a rule is used only if it is the
-    first to catch some bad document, and then with a cutoff halfway to the mildest of those.
+    Every certified rule is used, and every cutoff looser than a certified one is certified too. A
+    rule that is the first to catch some bad documents gets the cutoff halfway from its tightest to
+    the mildest of those. Any other gets the tightest that spares all good documents of the holdout.
     """
     measured = holdout.select("stratum", "good", F.array(*signals.values()).alias("signals"))
     measured = written(measured, "holdout")
     names = F.array(*map(F.lit, signals))
-    tightest = written(_tightest_cutoffs(measured.where("good"), len(signals), limit), "cutoffs")
+    certified = written(_certified_cutoffs(measured.where("good"), len(signals), limit), "cutoffs")
 
-    bad = join_lookup(measured.where("NOT good"), tightest, "stratum")
+    bad = join_lookup(measured.where("NOT good"), certified, "stratum")
     too_high = F.zip_with("signals", "tightest", lambda signal, cutoff: signal >= cutoff)
     caught = bad.withColumn("rule", (F.array_position(too_high, True) - 1).cast("int"))
     halfway = F.min(F.get("signals", "rule") + F.get("tightest", "rule")) / 2
-    used = caught.where("rule >= 0").groupBy("stratum", "rule").agg(halfway.alias("cutoff"))
-    entries = F.sort_array(F.collect_list(F.struct(F.get(names, "rule"), "cutoff")))
+    catching = caught.where("rule >= 0").groupBy("stratum", "rule").agg(halfway.alias("halfway"))
+    rules = certified.select("stratum", F.posexplode("sparing").alias("rule", "sparing"))
+    used = rules.join(catching, ["stratum", "rule"], "left")
+    cutoff = F.coalesce("halfway", "sparing")
+    entries = F.sort_array(F.collect_list(F.struct(F.get(names, "rule"), cutoff)))
     cutoffs = used.groupBy("stratum").agg(F.map_from_entries(entries).alias("cutoffs"))
     return written(cutoffs, "cutoffs")
 
 
-def _tightest_cutoffs(good: DataFrame, n_rules: int, limit: RiskLimit) -> DataFrame:
-    """Per stratum, the ``tightest`` certified cutoff of each of its rules, in their order."""
+def _certified_cutoffs(good: DataFrame, n_rules: int, limit: RiskLimit) -> DataFrame:
+    """Per stratum, the ``tightest`` certified cutoff of each of its rules, in their order.
+
+    ``sparing`` likewise has the tightest that reject none of these documents.
+    """
     sizes = good.groupBy("stratum").count()
     n_strata = sizes.count()
 
@@ -102,7 +109,10 @@ def _tightest_cutoffs(good: DataFrame, n_rules: int, limit: RiskLimit) -> DataFr
     loosest_first = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
     tested = histogram.withColumn("rejected", F.sum("count").over(loosest_first) - F.col("count"))
     certified = tested.join(allowed, "stratum").where("rule < n_used AND rejected <= tolerated")
-    cutoff = F.expm1(F.min("step") / _GRID_STEPS).alias("cutoff")
-    in_order = F.sort_array(F.collect_list(F.struct("rule", "cutoff")))["cutoff"]
-    per_rule = certified.groupBy("stratum", "rule").agg(cutoff)
-    return per_rule.groupBy("stratum").agg(in_order.alias("tightest"))
+    cutoff = F.expm1(F.col("step") / _GRID_STEPS)
+    per_rule = certified.groupBy("stratum", "rule").agg(
+        F.min(cutoff).alias("tightest"), F.max(cutoff).alias("sparing")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("rule", "tightest", "sparing")))
+    per_stratum = per_rule.groupBy("stratum").agg(in_order.alias("rules"))
+    return per_stratum.select("stratum", "rules.tightest", "rules.sparing")

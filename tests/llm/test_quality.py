@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.llm.cutoffs import RiskLimit, calibrate, tolerated_rejections
-from gridtally.llm.quality import MEASURES, drop_low_quality, measure_texts
+from gridtally.llm.quality import (
+    MEASURES,
+    apply_cutoffs,
+    drop_low_quality,
+    fit_cutoffs,
+    measure_texts,
+)
 from gridtally.llm.queries import quality_verdicts
 from gridtally.llm.tables import read_corpus_table
 from gridtally.sources.generated import from_rows
@@ -98,6 +104,27 @@ def test_cutoffs_apply_only_where_enough_labels_certify_them(spark):
     assert set(dropped) == {500, 501, 1_500, 1_501, 3_000, 3_001, 3_002}
 
 
+@pytest.mark.parametrize("bad_labels", [[], [(1_000, 0)]])
+def test_certified_rules_reject_kinds_of_junk_that_no_label_shows(spark, bad_labels):
+    good = [corpora.prose(n, 60) for n in range(500)]
+    words = corpora.prose(-1, 60).split()
+    # Junk made up for this test, one kind for each rule.
+    junk = {
+        "symbols": "### ".join(words),
+        "repeated_words": " ".join(words + words[:10]),
+        "long_words": " ".join(word * 9 for word in words),
+        "repeated_lines": "\nmenu\n".join(word[:3] for word in words[:5] + [""]) + good[0],
+        "short_words": " ".join(word[-2:] for word in words),
+    }
+    rows = [*enumerate(good), *enumerate(junk.values(), 1_000)]
+    measured = measure_texts(corpora.documents(spark, rows).withColumn("lang", F.lit("en")))
+    labels = from_rows(spark, [(n, 1) for n in range(len(good))] + bad_labels, LABELS)
+
+    rejected = apply_cutoffs(measured, fit_cutoffs(measured, labels)).where("NOT kept")
+
+    assert dict(rejected.select("doc_id", "failed_rule").collect()) == dict(enumerate(junk, 1_000))
+
+
 def test_empty_tables(spark):
     docs = from_rows(spark, [], "doc_id bigint, text string, lang string")
     assert drop_low_quality(docs, from_rows(spark, [], LABELS)).collect() == []

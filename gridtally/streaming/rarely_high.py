@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridtally.functions.amounts import amount_or_null
 from gridtally.operators.customers import STANDARD_RULE, RarelyHighRule
@@ -17,8 +16,6 @@ from gridtally.sources.stored import RollingTable
 from gridtally.streaming import runner
 
 _COUNTS = "cust_id string, low_count bigint, high_count bigint"
-_COUNT_COLUMNS = pd.Index(["cust_id", "low_count", "high_count"])
-_VERSION = f"booked_at bigint, delivery_id bigint, {_COUNTS}"
 _EARLIEST = -(2**63)
 
 
@@ -26,8 +23,8 @@ class RarelyHighStream:
     """Counts only the current version of each transaction, however late it arrives.
 
     A correction can change an amount or move it to another customer. Spark's keyed state holds
-    each transaction's current version, and a newer one takes back what that counted and adds its
-    own. So a micro-batch touches only the transactions that it mentions.
+    each transaction's versions, and a newer one takes back what the latest of them counted and adds
+    its own. So a micro-batch touches only the transactions that it mentions.
     """
 
     def __init__(
@@ -49,13 +46,7 @@ class RarelyHighStream:
             f"if(amount >= {self._rule.high}, 1L, 0L) AS high_count",
             "trans_id",
         )
-        changes = (
-            versions.mapInPandas(_latest_in_each_part, versions.schema)
-            .groupBy("trans_id")
-            .applyInPandasWithState(
-                _replace_version, _COUNTS, _VERSION, "update", GroupStateTimeout.NoTimeout
-            )
-        )
+        changes = _count_changes(versions.mapInPandas(_latest_in_each_part, versions.schema))
         writer = changes.writeStream.outputMode("update").foreachBatch(self._counts.add)
         with runner.growing_state(self._spark):
             return runner.start(self._spark, self._folder, every, counts=writer)
@@ -66,27 +57,37 @@ class RarelyHighStream:
 
 
 def _latest_in_each_part(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out the versions before the shuffle, so that no transaction crowds one task."""
+    """Thin out the versions before the shuffle, so that no transaction crowds a task or state."""
     for part in parts:
         yield part.sort_values(list(VERSION_COLUMNS)).drop_duplicates("trans_id", keep="last")
 
 
-def _replace_version(
-    _: tuple, parts: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """The changes to the counts if one of a transaction's new versions is the latest so far."""
-    versions = (tuple(row[:-1]) for part in parts for row in part.to_numpy(object).tolist())
-    latest, current = max(versions, key=_recency), state.getOption
-    if current and _recency(current) >= _recency(latest):
-        return
-    state.update(latest)
-    signed = [(latest, 1), (current, -1)] if current else [(latest, 1)]
-    changes = [(who, sign * low, sign * high) for (*_, who, low, high), sign in signed]
-    yield pd.DataFrame(changes, columns=_COUNT_COLUMNS, dtype=object)
+def _count_changes(versions: DataFrame) -> DataFrame:
+    """What each micro-batch adds to the counts and takes back from them. Needs update mode.
+
+    An aggregation keeps the state, since a Python state function would be called once for every
+    transaction. It cannot show its former value, so each version carries the time of its
+    micro-batch, which a restart preserves: the latest one with another time has counted so far.
+    """
 
+    def counts_of(version: Column, sign: int) -> Column:
+        signed = ((sign * version[name]).alias(name) for name in ("low_count", "high_count"))
+        return F.struct(version["cust_id"].alias("cust_id"), *signed)
 
-def _recency(version: tuple) -> tuple:
-    return version[: len(VERSION_COLUMNS)]
+    version = F.struct(*VERSION_COLUMNS, "cust_id", "low_count", "high_count")
+    earlier = F.filter("seen", lambda entry: entry["batch_time"] != F.col("this_batch"))
+    return (
+        versions.withColumns({"version": version, "batch_time": F.current_timestamp()})
+        .groupBy("trans_id")
+        .agg(F.collect_set(F.struct("version", "batch_time")).alias("seen"))
+        .withColumn("this_batch", F.current_timestamp())
+        .select(
+            F.array_max("seen")["version"].alias("latest"),
+            F.array_max(earlier)["version"].alias("counted"),
+        )
+        .where("NOT latest <=> counted")
+        .select(F.inline(F.array(counts_of(F.col("latest"), 1), counts_of(F.col("counted"), -1))))
+    )
 
 
 def _sum_per_customer(counts: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The streaming jobs across batch borders, restarts and crashes between write and commit."""
 
 import os
+import random
+from collections import Counter
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -216,3 +218,32 @@ def test_customer_list_updates_no_more_as_its_history_grows(spark, tmp_path):
     assert [(state.numRowsTotal, state.numRowsUpdated) for state in states] == [
         (total, 2) for total in range(2, 42, 2)
     ]
+
+
+def test_customer_list_follows_many_corrections_without_python_state(spark, tmp_path, capsys):
+    draw = random.Random(0)
+
+    def message(number):
+        trans_id, customer = str(draw.randrange(150)), draw.choice([None, *"abcdefgh"])
+        amount = draw.choice(["100", "250", "250", "700", "n/a"])
+        booked_at = draw.choice([None, at(), at(hours=1), at(hours=2)])
+        return (number, trans_id, customer, amount, "1", "x", booked_at, at())
+
+    def listed(messages):
+        in_order = sorted(messages, key=lambda row: (row[6] or at(days=-1), row[0]))
+        current = {row[1]: row[2:4] for row in in_order}.values()
+        low = Counter(who for who, amount in current if amount in ("250", "700"))
+        high = Counter(who for who, amount in current if amount == "700")
+        return sorted((who, low[who], n) for who, n in high.items() if who and n < low[who])
+
+    job = RarelyHighStream(spark, str(tmp_path / "job"), RarelyHighRule(factor=1))
+    feeder = Feeder(spark, tmp_path, "txn_feed", job)
+    messages, sent = [message(number) for number in range(600)], []
+    for _ in range(3):
+        batch = draw.choices(messages, k=300)
+        sent += batch
+        assert rows_of(feeder.run(batch)) == listed(sent) != []
+
+    feeder.queries[0].explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "InPandasWithState" not in plan

@@ -31,6 +31,7 @@ URL_RULES = (
     ("org", "/fr/", "allow"),
 )
 TOKEN_LIMIT = 2048
+PASSAGE_WORDS = 50
 
 _ASCII_LOWER_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -131,8 +132,11 @@ def sentence_piece_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document without the lines that occur earlier, and where those were."""
-    return remove_repeated_units(_texts(spark, tables), unit="line")
+    """Each document without its stretches of repeated lines and passages, and where those were.
+
+    A stretch goes if it has at least `PASSAGE_WORDS` words or is the whole text.
+    """
+    return remove_repeated_units(_texts(spark, tables), unit="line", passage_words=PASSAGE_WORDS)
 
 
 def pages_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Removing the lines or paragraphs that occur earlier in the corpus."""
+"""Removing the lines, paragraphs or passages that occur earlier in the corpus."""
 
 from __future__ import annotations
 
@@ -10,20 +10,36 @@ from typing import Literal
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.llm.frames import DOCUMENT_KEY, Carried, Columns, byte_strings, per_slice
+from gridtally.llm.frames import (
+    DOCUMENT_KEY,
+    Carried,
+    Columns,
+    byte_strings,
+    join_documents,
+    per_slice,
+)
+from gridtally.llm.passages import ANCHOR_BYTES, hash_passages, hash_pieces
 from gridtally.llm.spans import cut_spans
-from gridtally.operators.skew import join_summary
+from gridtally.operators.skew import join_lookup, join_summary, sampled_hot_keys
 from gridtally.sources.scratch import written
 
 # What ends a unit: a line feed, or a line feed and the blank lines after it.
 _SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[ \t\r]*\n)+")}
 
+_UNITS = (
+    "digest binary, rank bigint, tag bigint, start int, end int, doc_id bigint, "
+    "words_before int, n_words int, text_words int"
+)
+
 
 def remove_repeated_units(
-    docs: DataFrame, unit: Literal["line", "paragraph"] = "line", min_chars: int = 1
+    docs: DataFrame,
+    unit: Literal["line", "paragraph"] = "line",
+    min_chars: int = 1,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Keep the earliest occurrence of each unit, and remove the others with the break after them.
 
@@ -36,32 +52,118 @@ def remove_repeated_units(
     ``spans``. A span gives a removed unit's ``start`` and ``end`` in the original UTF-8 bytes, and
     the ``first_doc_id`` and ``first_start`` of the occurrence that stays.
 
+    With ``passage_words``, copied passages go and stock phrases stay. Every window of that many
+    words is then a unit too, wherever the lines break. Repeats that overlap or have no word between
+    them make one span, which is removed if it has that many words or all the words of its text. It
+    names the earliest occurrence of the unit that opens it, preferring a window.
+
     Null and empty texts stay as they are, and a text of any length is treated whole. Null ids come
     last. Different texts under one id have a fixed but arbitrary order, while rows that repeat both
     id and text are one document and get the same result. No rows give no rows.
     """
     if unit not in _SEPARATORS:
         raise ValueError(f"unit must be one of {tuple(_SEPARATORS)}")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive")
     carried = Carried(docs)
-    units = per_slice(
-        carried.keyed().select(*DOCUMENT_KEY, carried.doc_id.alias("id"), carried.text),
-        partial(_hash_units, separator=_SEPARATORS[unit], min_chars=max(min_chars, 1)),
-        "digest binary, rank bigint, tag bigint, start int, end int, doc_id bigint",
+    texts = carried.keyed().select(
+        *DOCUMENT_KEY, carried.doc_id.alias("id"), carried.text.alias("text")
     )
-    units = written(units, "units")
+    hash_units = partial(_hash_units, separator=_SEPARATORS[unit], min_chars=max(min_chars, 1))
+    units = written(per_slice(texts, hash_units, _UNITS), "units")
+    repeated = _earliest(units).where("n_units > 1")
+    repeats = join_summary(units, repeated, "digest", "n_units").where(_is_later())
+    if passage_words:
+        passages = _later_passages(texts, passage_words).withColumn("is_passage", F.lit(True))
+        repeats = repeats.drop("digest", "n_units").unionByName(passages, allowMissingColumns=True)
+        repeats = _long_stretches(repeats, passage_words)
 
-    place = F.struct(*DOCUMENT_KEY, "start", "doc_id")
-    firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n_units"))
-    repeats = join_summary(units, firsts.where("n_units > 1"), "digest", "n_units")
     span = F.struct(
         "start",
         "end",
         F.col("first.doc_id").alias("first_doc_id"),
         F.col("first.start").alias("first_start"),
     )
-    later = repeats.where(place != F.col("first")).groupBy(*DOCUMENT_KEY)
-    rows = cut_spans(carried, later.agg(F.sort_array(F.collect_set(span)).alias("spans")))
-    return carried.restore(rows, "text", "n_bytes", "n_removed", "spans")
+    spans = repeats.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    return carried.restore(cut_spans(carried, spans), "text", "n_bytes", "n_removed", "spans")
+
+
+def _place() -> Column:
+    return F.struct(*DOCUMENT_KEY, "start", "doc_id")
+
+
+def _earliest(units: DataFrame) -> DataFrame:
+    first, n_units = F.min(_place()).alias("first"), F.count("*").alias("n_units")
+    return units.groupBy("digest").agg(first, n_units)
+
+
+def _is_later() -> Column:
+    return _place() != F.col("first")
+
+
+def _later_passages(texts: DataFrame, width: int) -> DataFrame:
+    """Units that cover exactly the windows of ``width`` words that occur earlier.
+
+    A row for each window would shuffle many times the corpus, so whole pieces are compared first.
+    Different pieces can share a window only if they share their anchor, and only the earliest
+    copies of those are compared window by window.
+    """
+    pieces = _compared_by_anchor(per_slice(texts, partial(hash_pieces, width=width), _UNITS))
+    pieces = written(pieces.where(_is_later() | F.col("has_variants")), "pieces")
+
+    alike = pieces.where(~_is_later()).groupBy(*DOCUMENT_KEY)
+    starts = written(alike.agg(F.collect_set("start").alias("starts")), "alike-pieces")
+    listed = join_documents(texts, starts).select(*texts.columns, "starts")
+    windows = _compared_by_anchor(per_slice(listed, partial(hash_passages, width=width), _UNITS))
+    windows = written(windows.where(_is_later()).drop("has_variants"), "windows")
+
+    # The window that opens a piece may be older than the first copy of the whole piece.
+    origins = windows.select(F.to_json(_place()).alias("opening"), F.col("first").alias("origin"))
+    copies = pieces.where(_is_later()).withColumn("opening", F.to_json("first"))
+    copies = join_lookup(copies, written(origins.distinct(), "origins"), "opening", "left")
+    copies = copies.withColumn("first", F.coalesce("origin", "first"))
+    return windows.unionByName(copies.select(*windows.columns))
+
+
+def _compared_by_anchor(units: DataFrame) -> DataFrame:
+    """Each unit with the ``first`` of its digest, and whether its anchor may have other digests.
+
+    One shuffle by anchor tells both. Anchors too frequent for one task are aggregated and joined.
+    """
+    anchor = F.substring("digest", 1, ANCHOR_BYTES)
+    units = written(units, "anchored-units").withColumn("anchor", anchor)
+    hot_anchors = sampled_hot_keys(units, "anchor")
+    is_hot = F.col("anchor").isin(hot_anchors)
+
+    in_order = Window.partitionBy("anchor").orderBy("digest")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = (
+        units.where(~is_hot)
+        .withColumn("has_variants", F.first("digest").over(whole) != F.last("digest").over(whole))
+        .withColumn("first", F.min(_place()).over(Window.partitionBy("anchor", "digest")))
+    )
+    if hot_anchors:
+        hot = units.where(is_hot).withColumn("has_variants", F.lit(True))
+        hot = join_summary(hot, _earliest(hot), "digest", "n_units")
+        compared = compared.unionByName(hot.drop("n_units"))
+    return compared.drop("anchor", "digest")
+
+
+def _long_stretches(repeats: DataFrame, min_words: int) -> DataFrame:
+    """Join the repeats that no word separates, and keep what is long enough or a whole text."""
+    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", F.desc("is_passage"))
+    end_word = F.col("words_before") + F.col("n_words")
+    reach = F.max(end_word).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("opens"), F.struct("start", "first"))
+    return (
+        repeats.distinct()
+        .withColumn("opens", F.col("words_before") > F.coalesce(reach, F.lit(-1)))
+        .withColumn("opening", F.last(opening, ignorenulls=True).over(in_order))
+        .groupBy(*DOCUMENT_KEY, "text_words", "opening")
+        .agg(F.max("end").alias("end"), (F.max(end_word) - F.min("words_before")).alias("n_words"))
+        .where(F.col("n_words") >= F.least(F.lit(min_words), "text_words"))
+        .select(*DOCUMENT_KEY, "opening.*", "end")
+    )
 
 
 def _hash_units(
@@ -72,16 +174,21 @@ def _hash_units(
     separator: re.Pattern,
     min_chars: int,
 ) -> Columns:
-    units = [
-        (row, start, end, xxhash.xxh3_128_digest(normal.encode()))
-        for row, text in enumerate(byte_strings(texts))
-        for start, end in _bounds(text, separator)
-        if len(normal := _normalised(text[start:end])) >= min_chars
-    ]
-    rows, starts, ends, digests = zip(*units) if units else [()] * 4
+    units, text_words = [], []
+    for row, text in enumerate(byte_strings(texts)):
+        words_before = 0
+        for start, end in _bounds(text, separator):
+            words = _normalised_words(text[start:end])
+            if len(normal := " ".join(words)) >= min_chars:
+                digest = xxhash.xxh3_128_digest(normal.encode())
+                units.append((row, digest, start, end, words_before, len(words)))
+            words_before += len(words)
+        text_words.append(words_before)
+    rows, *columns = zip(*units) if units else [()] * 6
     rows = pa.array(rows, pa.int64())
-    owners = {"rank": ranks.take(rows), "tag": tags.take(rows), "doc_id": ids.take(rows)}
-    return owners | {"digest": digests, "start": starts, "end": ends}
+    owners = {"rank": ranks, "tag": tags, "doc_id": ids, "text_words": pa.array(text_words)}
+    own = dict(zip(["digest", "start", "end", "words_before", "n_words"], columns))
+    return own | {name: column.take(rows) for name, column in owners.items()}
 
 
 def _bounds(text: bytes, separator: re.Pattern) -> Iterator[tuple[int, int]]:
@@ -89,5 +196,5 @@ def _bounds(text: bytes, separator: re.Pattern) -> Iterator[tuple[int, int]]:
     return zip([0, *ends], [*ends, len(text)])
 
 
-def _normalised(unit: bytes) -> str:
-    return " ".join(unicodedata.normalize("NFC", unit.decode(errors="replace")).lower().split())
+def _normalised_words(unit: bytes) -> list[str]:
+    return unicodedata.normalize("NFC", unit.decode(errors="replace")).lower().split()

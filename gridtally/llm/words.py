@@ -9,6 +9,13 @@ from gridtally.llm.arrays import SPREAD, Ragged, mixed, offsets_of, ranges
 
 def word_hashes(texts: Ragged) -> Ragged:
     """For each text, the hashes of its words in order."""
+    starts, ends = word_bounds(texts)
+    hashes = _hash_ranges(texts.values, starts, ends - starts)
+    return Ragged(hashes, np.searchsorted(starts, texts.offsets))
+
+
+def word_bounds(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends among the bytes of all the texts."""
     data = texts.values
     solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     continued = np.zeros(len(data) + 1, bool)
@@ -16,7 +23,7 @@ def word_hashes(texts: Ragged) -> Ragged:
     continued[texts.offsets] = False
     starts = np.flatnonzero(solid & ~continued[:-1])
     ends = np.flatnonzero(solid & ~continued[1:]) + 1
-    return Ragged(_hash_ranges(data, starts, ends - starts), np.searchsorted(starts, texts.offsets))
+    return starts, ends
 
 
 def window_hashes(words: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:

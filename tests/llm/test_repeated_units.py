@@ -2,6 +2,8 @@ import re
 import unicodedata
 from collections import Counter
 
+import pytest
+
 from gridtally.llm.queries import repeated_line_removal
 from gridtally.llm.repeated_units import remove_repeated_units
 from tests.llm import corpora
@@ -24,6 +26,39 @@ def brute_force(rows):
     return Counter(results[row] for row in rows)
 
 
+def brute_force_passages(rows, width=50):
+    firsts, results = {}, {}
+    for doc_id, text in corpora.in_corpus_order(rows):
+        words, bounds, units, offset = [], [], [], 0
+        for line in re.split("(?<=\n)", text or ""):
+            line_start, before = offset, len(words)
+            for token in re.findall(r"\s+|\S+", line):
+                start, offset = offset, offset + len(token.encode())
+                if not token.isspace():
+                    words.append(unicodedata.normalize("NFC", token).lower())
+                    bounds.append((start, offset))
+            if len(words) > before:
+                units.append((line_start, "whole line", offset, before, len(words)))
+        for at in range(len(words) - width + 1):
+            units.append((bounds[at][0], "passage", bounds[at + width - 1][1], at, at + width))
+
+        stretches = []
+        for start, kind, end, low, high in sorted(units):
+            first = firsts.setdefault((kind, *words[low:high]), (doc_id, start, text))
+            if first == (doc_id, start, text):
+                continue
+            if stretches and low <= stretches[-1][1]:
+                low, reach, (start, old_end, *first) = stretches.pop()
+                high, end = max(high, reach), max(end, old_end)
+            stretches.append((low, high, (start, end, *first[:2])))
+        spans = [span for low, high, span in stretches if high - low >= min(width, len(words))]
+        kept = bytearray((text or "").encode())
+        for start, end, *_ in reversed(spans):
+            del kept[start:end]
+        results[doc_id, text] = doc_id, text and kept.decode(), tuple(spans)
+    return Counter(results[row] for row in rows)
+
+
 def results_of(result):
     return Counter((row.doc_id, row.text, tuple(map(tuple, row.spans))) for row in result.collect())
 
@@ -58,10 +93,50 @@ def test_paragraphs_are_compared_whole_however_they_are_wrapped(spark):
     }
 
 
+def test_copied_passages_go_wherever_lines_break_and_stock_phrases_stay(spark, tmp_path):
+    passage, too_short = corpora.prose(1, 50), corpora.prose(2, 49)
+    verse = passage.upper().replace(" ", "\n")
+    rows = [
+        (1, f"one {passage} two\nRead more\n{too_short}"),
+        (2, f"three {passage} four"),
+        (3, f"five {verse} six"),
+        (4, f"{corpora.prose(3, 80)}\nRead more\nseven {too_short} eight"),
+        (5, "Read more"),
+        (6, f"nine\n{too_short}\nRead more\nten"),
+    ]
+    corpora.documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = {row.doc_id: row for row in repeated_line_removal(spark, str(tmp_path)).collect()}
+    kept = dict(rows) | {2: "three  four", 3: "five  six", 5: "", 6: "nine\nten"}
+    assert {doc_id: row.text for doc_id, row in result.items()} == kept
+    assert [result[doc_id].n_removed for doc_id in (1, 2, 3, 4)] == [0, len(passage), len(verse), 0]
+    assert result[2].spans == [(6, 6 + len(passage), 1, 4)]
+
+
+def test_passages_of_odd_and_repetitive_documents(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr("gridtally.operators.skew._SAMPLE_SHARE", 0.5)
+    monkeypatch.setattr("gridtally.operators.skew._MAX_HOT_KEYS", 2)
+    repetitive = [corpora.prose(seed % 40, 30, vocabulary=3) for seed in range(60)]
+    awkward = corpora.awkward_texts(200)
+    overlapping = [" ".join(awkward[at : at + 20]) for at in range(0, 200, 7)]
+    texts = [*repetitive, *overlapping, unicodedata.normalize("NFD", overlapping[0]), "la " * 99]
+    rows = corpora.odd_documents() + list(enumerate(texts, 100)) * 2
+    docs = corpora.with_clashing_columns(corpora.documents(spark, rows), "spans")
+    result = remove_repeated_units(docs, passage_words=7)
+    corpora.assert_carries_clashing_columns(result)
+    assert results_of(result) == brute_force_passages(rows, 7)
+
+
+def test_passages_of_no_documents_and_of_no_words(spark):
+    docs = corpora.documents(spark, [])
+    assert remove_repeated_units(docs, passage_words=50).collect() == []
+    with pytest.raises(ValueError, match="passage_words"):
+        remove_repeated_units(docs, passage_words=0)
+
+
 def test_empty_table(spark):
     assert remove_repeated_units(corpora.documents(spark, [])).collect() == []
 
 
 def test_sample_corpus(spark, sample_tables):
-    expected = brute_force(corpora.sample_documents(sample_tables))
+    expected = brute_force_passages(corpora.sample_documents(sample_tables))
     assert results_of(repeated_line_removal(spark, sample_tables)) == expected

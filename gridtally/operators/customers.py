txn_customer_profile: get totals and medians from one shuffle

Symptom: Profiling customers shuffled almost three times the size of the transaction table.
Evidence: On 3,000,000 rows (43 MB), a histogram by customer and amount shuffled 47 MB and still had 2,775,751 rows; the totals shuffled 24 MB more, and the medians shuffled the histogram again.
Fix: Shuffle narrow purchase rows by customer once and compute counts, total and median together. Busy customers, now recognised by estimated size, still get their exact median band by band. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 681 -> 484 s, shuffle 1.33 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 2109 -> 1739 s, shuffle 9.08 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 436 -> 206 MB; with hot keys, at 1 GB of input CPU 546 -> 538 s, shuffle 1.18 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.amounts import descending_cut_digits, nearest_double
-from gridtally.operators.medians import exact_medians
+from gridtally.operators.medians import estimated_sizes, exact_medians
 from gridtally.operators.ranking import first_rows_per_group, with_descending_rank
 from gridtally.operators.skew import HOT_KEY_ROWS, join_summary
 from gridtally.operators.transactions import (
@@ -150,27 +150,26 @@ def customer_profiles(transactions: DataFrame, rule: RarelyHighRule = STANDARD_R
     """
     priced = with_amount(_of_known_customers(transactions))
     cents = F.expr("bigint(round(amount, 2) * 100) AS value")
-    histogram = checkpointed(
-        priced.groupBy("cust_id", cents).agg(
-            F.count("*").alias("n"),
-            _count_from(rule.low).alias("low_count"),
-            _count_from(rule.high).alias("high_count"),
-        )
-    )
-    total = F.expr("sum(CAST(value AS DECIMAL(12, 0)) * n) * 0.01").cast("decimal(24, 2)")
-    totals = checkpointed(
-        histogram.groupBy("cust_id").agg(
-            F.sum("n").alias("n_transactions"),
-            F.sum("low_count").alias("low_count"),
-            F.sum("high_count").alias("high_count"),
-            total.alias("total_amount"),
-        )
+    # The counts need only the highest threshold reached, which is far narrower than the decimal.
+    reached = F.expr(
+        f"CASE WHEN amount >= {rule.high} THEN {rule.high}"
+        f" WHEN amount >= {rule.low} THEN {rule.low} END AS amount"
     )
-    ranked = with_descending_rank(totals, "total_amount", "cust_id", "spend_rank")
-    medians = exact_medians(histogram, totals.selectExpr("cust_id", "n_transactions AS size"))
-    return ranked.join(medians, "cust_id").selectExpr(
-        *totals.columns, "median / 100 AS median_amount", "spend_rank"
+    purchases = checkpointed(priced.select("cust_id", cents, reached))
+    total = F.expr("sum(CAST(value AS DECIMAL(14, 0))) * 0.01").cast("decimal(24, 2)")
+    totals = {
+        "n_transactions": F.count("*"),
+        "low_count": _count_from(rule.low),
+        "high_count": _count_from(rule.high),
+        "total_amount": total,
+    }
+    profiles = exact_medians(
+        purchases,
+        estimated_sizes(purchases, "cust_id"),
+        aggregates=[column.alias(name) for name, column in totals.items()],
     )
+    ranked = with_descending_rank(checkpointed(profiles), "total_amount", "cust_id", "spend_rank")
+    return ranked.selectExpr("cust_id", *totals, "median / 100 AS median_amount", "spend_rank")
 
 
 def _of_known_customers(transactions: DataFrame) -> DataFrame:

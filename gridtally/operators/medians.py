@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.operators.skew import HOT_KEY_ROWS, split_by_keys
 from gridtally.sources.scratch import checkpointed
 
 BAND_WIDTH = 2**14
+# Enough to tell the size of a group of `HOT_KEY_ROWS` with a standard error of 7%.
+_SAMPLE_SHARE = 0.01
 
 
 def exact_medians(
@@ -16,21 +20,37 @@ def exact_medians(
     sizes: DataFrame,
     max_gathered: int = HOT_KEY_ROWS,
     band_width: int = BAND_WIDTH,
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """The ``median`` per key of rows with a key and a whole-number ``value``.
 
-    If the rows have a column ``n``, each stands for that many.
+    If the rows have a column ``n``, each stands for that many in the median. Further
+    ``aggregates`` of each key's rows are computed in the same shuffle.
 
-    ``sizes`` holds each key and its ``size``, the number of its rows. Spark's own median gathers a
-    group in one task, so it gets only the groups of up to ``max_gathered`` rows.
+    ``sizes`` holds keys and their ``size``, the number of their rows. Spark's own median gathers a
+    group in one task, so it does not get those listed with more than ``max_gathered`` rows. Both
+    ways are exact, so `estimated_sizes` will do.
     """
     large_keys = sizes.where(f"size > {max_gathered}").drop("size")
     (key,) = large_keys.columns
-    weighted = rows.select(key, "value", "n" if "n" in rows.columns else F.lit(1).alias("n"))
+    weighted = rows if "n" in rows.columns else rows.withColumn("n", F.lit(1))
     large, small = split_by_keys(weighted, large_keys)
+    median = F.expr("percentile(value, 0.5, n) median")
     # Shuffling the rows is cheaper than shuffling a partial median for nearly every row.
-    gathered = small.repartition(key).groupBy(key).agg(F.expr("percentile(value, 0.5, n) median"))
-    return gathered.union(_banded_medians(large, key, band_width))
+    gathered = small.repartition(key).groupBy(key).agg(median, *aggregates)
+    banded = _banded_medians(large, key, band_width)
+    if aggregates:
+        banded = banded.join(large.groupBy(key).agg(*aggregates), key)
+    return gathered.union(banded)
+
+
+def estimated_sizes(rows: DataFrame, key: str) -> DataFrame:
+    """The rough ``size`` of the groups of a stored table; small groups are mostly left out.
+
+    Exact counts would shuffle every key once from each task that has it.
+    """
+    sampled = rows.select(key).sample(_SAMPLE_SHARE, seed=0)
+    return checkpointed(sampled.groupBy(key).agg((F.count("*") / _SAMPLE_SHARE).alias("size")))
 
 
 def _banded_medians(rows: DataFrame, key: str, band_width: int) -> DataFrame:

@@ -39,6 +39,34 @@ def unmerged_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """Run a plan and add up a metric of its shuffles, those of its checkpointed steps included."""
+    steps = []
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def recorded(rows):
+        steps.append(rows)
+        return checkpoint(rows)
+
+    def total(node, metric):
+        children = node.children()
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(children.apply(n), metric) for n in range(children.size()))
+
+    def measured(result, metric="shuffleRecordsWritten"):
+        result.collect()
+        plans = [step._jdf.queryExecution().executedPlan() for step in [*steps, result]]
+        steps.clear()
+        return sum(total(plan, metric) for plan in plans)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    yield measured
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def count_nodes(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
 
@@ -164,6 +192,33 @@ def test_medians_of_large_groups_are_exact(spark):
     ]
 
 
+def test_profiles_shuffle_each_purchase_once(spark, shuffled):
+    sales = spark.range(20_000, numPartitions=4).selectExpr(
+        "string(id % 500) AS cust_id", "string(id) AS transaction_amount"
+    )
+    assert shuffled(customer_profiles(sales)) < 1.2 * 20_000
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_a_busy_customer_has_an_exact_profile(spark, request, salted):
+    if salted:
+        request.getfixturevalue("without_broadcasts")
+    sales = spark.range(60_003, numPartitions=4).selectExpr(
+        "if(id < 60000, 'walk-in', 'other') AS cust_id", "string(id % 1000) AS transaction_amount"
+    )
+    assert rows_of(customer_profiles(sales)) == [
+        ("other", 3, 0, 0, 3, 1.0, 2),
+        ("walk-in", 60_000, 48_000, 24_000, 60 * sum(range(1000)), 499.5, 1),
+    ]
+
+
+def test_a_busy_customer_is_not_gathered_for_the_profile(spark, shuffled):
+    sales = spark.range(60_000, numPartitions=4).selectExpr(
+        "'walk-in' AS cust_id", "string(id % 100) AS transaction_amount"
+    )
+    assert shuffled(customer_profiles(sales)) < 1000
+
+
 @pytest.mark.parametrize("operator", [customer_profiles, band_totals, validate_points])
 def test_operator_reads_its_input_once_with_eager_steps_included(
     spark, sample_tables, tmp_path, operator

@@ -73,6 +73,27 @@ def test_profile_rounds_halves_away_from_zero_and_shares_ranks(spark):
     ]
 
 
+def test_profile_counts_repeats_and_skips_null_customers_and_invalid_amounts(spark):
+    # Made up for the test, with deliberately malformed amounts.
+    shop = purchases(
+        spark, {None: ["700"], "": ["199.999", "599.999", "600", None], "a": ["n/a", ""]}
+    )
+    assert rows_of(customers.customer_profiles(shop.union(shop))) == [
+        ("", 6, 4, 2, Decimal("2800.00"), 600.0, 1)
+    ]
+    assert rows_of(customers.customer_profiles(shop.limit(0))) == []
+
+
+@pytest.mark.parametrize(
+    ("low", "high", "counts"),
+    [(-1, 0, (4, 3)), (1e-07, 250.504, (2, 1)), (250.503, 250.503, (2, 2))],
+)
+def test_profile_counts_exact_amounts_at_any_thresholds(spark, low, high, counts):
+    shop = purchases(spark, {"a": ["-1.001", "-1", "0", "250.503", "250.504"]})
+    profile = customers.customer_profiles(shop, customers.RarelyHighRule(low, high)).first()
+    assert (profile.low_count, profile.high_count) == counts
+
+
 def test_a_size_listed_twice_counts_once(spark):
     listed = from_integers(spark, [1, 1, 9])
     counts = transactions.listed_item_counts(purchases(spark, SHOP), listed)

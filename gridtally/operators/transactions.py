txn_amount_band_totals: keep amounts out of the customer shuffle

Symptom: The band totals shuffled more than twice the size of the transaction table for a result of 239 rows.
Evidence: On 3,000,000 rows (43 MB), a count and a decimal sum per customer, basket size and band shuffled 62 MB, and regrouping those rows to count different customers shuffled 32 MB more.
Fix: In the one scan, sum amounts per basket size and band, and note only the bands per customer and basket size. Only the customer counts over all sizes still regroup customers. Results are unchanged.
Effect: at 1 GB of input CPU 358 -> 326 s, shuffle 0.97 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1328 -> 1112 s, shuffle 6.38 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 359 -> 324 s, shuffle 0.83 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -67,14 +67,25 @@ def band_totals(
     ``level`` tells a subtotal from the group of null basket sizes.
     """
     band = f"int(amount >= {low}) + int(amount >= {high})"
+    # Within its basket size, a transaction adds to its band's sums and to its customer's bands.
+    # The customers' rows are nearly all of the shuffle, so they carry no counts or amounts.
+    for_band_and_customer = """stack(2,
+        band, amount, NULL, NULL,
+        NULL, NULL, cust_id, shiftleft(1, band)
+    ) AS (band, amount, cust_id, bands)"""
     banded = checkpointed(
         with_amount(transactions)
-        .groupBy("cust_id", "num_of_items", F.expr(f"{band} AS band"))
-        .agg(F.count("*").alias("n"), F.sum("amount").alias("spent"))
+        .withColumn("band", F.expr(band))
+        .selectExpr("num_of_items", for_band_and_customer)
+        .groupBy("band", "num_of_items", "cust_id")
+        .agg(
+            F.count("amount").alias("n"),
+            F.sum("amount").alias("spent"),
+            F.bit_or("bands").alias("bands"),
+        )
     )
     sums = (
-        banded.groupBy("num_of_items", "band")
-        .agg(*_sums("n", "spent"))
+        banded.where("band IS NOT NULL")
         .cube("num_of_items", "band")
         .agg(F.expr("grouping(num_of_items) AS all_sizes"), *_sums("n", "spent"))
     )
@@ -108,16 +119,14 @@ def _customers_per_band(banded: DataFrame) -> DataFrame:
     """Partial counts of the different ``customers`` at each level of `band_totals`.
 
     A distinct count over the cube would shuffle every customer once per cell of it. Here a
-    customer's bands are folded into three bits, and only the totals per bit pattern are unfolded.
+    customer's bands come folded into three bits, and only the totals per bit pattern are unfolded.
     """
     in_bands = "filter(array(0, 1, 2, NULL), band -> band IS NULL OR getbit(bands, band) = 1)"
+    per_size = banded.where("cust_id IS NOT NULL")
+    overall = per_size.groupBy("cust_id").agg(F.bit_or("bands").alias("bands"))
     return (
-        banded.where("cust_id IS NOT NULL")
-        .groupingSets([["cust_id", "num_of_items"], ["cust_id"]], "cust_id", "num_of_items")
-        .agg(
-            F.expr("grouping(num_of_items) AS all_sizes"),
-            F.expr("bit_or(shiftleft(1, band)) AS bands"),
-        )
+        per_size.selectExpr("0 AS all_sizes", "num_of_items", "bands")
+        .union(overall.selectExpr("1 AS all_sizes", "NULL AS num_of_items", "bands"))
         .groupBy("all_sizes", "num_of_items", "bands")
         .agg(F.count("*").alias("customers"))
         .selectExpr("all_sizes", "num_of_items", "customers", f"explode({in_bands}) AS band")

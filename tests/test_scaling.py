@@ -219,6 +219,16 @@ def test_a_busy_customer_is_not_gathered_for_the_profile(spark, shuffled):
     assert shuffled(customer_profiles(sales)) < 1000
 
 
+def test_band_totals_fold_the_bands_of_a_customer_before_the_shuffle(spark, shuffled):
+    # Each of 2,000 customers buys two basket sizes in all three bands.
+    sales = spark.range(12_000, numPartitions=4).selectExpr(
+        "string(id div 6) AS cust_id",
+        "string(1 + id % 2) AS num_of_items",
+        "string(id % 3 * 300) AS transaction_amount",
+    )
+    assert shuffled(band_totals(sales)) < 2.1 * 4000
+
+
 @pytest.mark.parametrize("operator", [customer_profiles, band_totals, validate_points])
 def test_operator_reads_its_input_once_with_eager_steps_included(
     spark, sample_tables, tmp_path, operator

@@ -5,7 +5,8 @@ from decimal import Decimal
 import pytest
 
 from gridtally.operators import audits, customers, transactions
-from gridtally.sources.generated import from_integers
+from gridtally.sources.generated import from_integers, from_rows
+from gridtally.sources.schemas import TRANSACTIONS
 from tests.building import purchases
 from tests.comparing import rows_of
 
@@ -94,6 +95,35 @@ def test_profile_counts_exact_amounts_at_any_thresholds(spark, low, high, counts
     assert (profile.low_count, profile.high_count) == counts
 
 
+def test_band_totals_count_repeats_and_keep_null_sizes_apart_from_subtotals(spark):
+    # Made up for the test, with a deliberately malformed amount.
+    rows = [
+        *[("1", "a", "100", "1", "x")] * 2,
+        ("1", "a", "700", "1", "x"),
+        ("2", "a", "700", None, None),
+        ("3", "", "-5", None, ""),
+        ("4", None, "300", "01", "x"),
+        ("5", "b", "n/a", "2", "x"),
+        (None,) * 5,
+    ]
+    shop = from_rows(spark, rows, TRANSACTIONS)
+    assert rows_of(transactions.band_totals(shop)) == [
+        ("all", None, None, 6, 2, 1895.0),
+        ("band", None, "high", 2, 1, 1400.0),
+        ("band", None, "low", 3, 2, 195.0),
+        ("band", None, "mid", 1, 0, 300.0),
+        ("both", None, "high", 1, 1, 700.0),
+        ("both", None, "low", 1, 1, -5.0),
+        ("both", "01", "mid", 1, 0, 300.0),
+        ("both", "1", "high", 1, 1, 700.0),
+        ("both", "1", "low", 2, 1, 200.0),
+        ("items", None, None, 2, 2, 695.0),
+        ("items", "01", None, 1, 0, 300.0),
+        ("items", "1", None, 3, 1, 900.0),
+    ]
+    assert rows_of(transactions.band_totals(shop.where("cust_id = 'b'"))) == []
+
+
 def test_a_size_listed_twice_counts_once(spark):
     listed = from_integers(spark, [1, 1, 9])
     counts = transactions.listed_item_counts(purchases(spark, SHOP), listed)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.amounts import amount_or_null
 from gridtally.functions.coordinates import is_finite, truncates_between
+from gridtally.functions.fields import joined_fields
 from gridtally.grid import Grid
 from gridtally.operators.skew import join_summary
 from gridtally.sources.schemas import TRANSACTION_COLUMNS
@@ -25,21 +26,27 @@ def transaction_faults(transactions: DataFrame) -> DataFrame:
     ``surplus_rows`` counts the copies of rows beyond the first. A row may have several faults.
     """
     faults = {
-        "n_rows": F.lit(True),
         "missing_trans_id": F.expr("coalesce(trans_id, '') = ''"),
         "missing_cust_id": F.expr("coalesce(cust_id, '') = ''"),
         "invalid_amount": F.expr("amount IS NULL"),
         "negative_amount": F.expr("amount < 0"),
         "invalid_items": ~F.expr("coalesce(num_of_items, '')").rlike(_POSITIVE_INTEGER),
     }
-    copies = F.col("copies")
-    rows_affected = {name: F.when(fault, copies) for name, fault in faults.items()}
-    rows_affected["surplus_rows"] = copies - 1
-    return (
-        _different_rows(transactions)
-        .withColumn("amount", amount_or_null())
-        .agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in rows_affected.items()))
+    # Nearly every row has to be shuffled to find its copies, and as one text it is smaller.
+    # Its faults travel beside it as a list of names, which is empty for most rows.
+    found = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
+    different = _different_rows(
+        transactions.withColumn("amount", amount_or_null()),
+        [found.alias("found"), joined_fields(TRANSACTION_COLUMNS).alias("record")],
     )
+    copies = F.col("copies")
+    rows_affected = {
+        "n_rows": copies,
+        **{name: F.when(F.find_in_set(F.lit(name), "found") > 0, copies) for name in faults},
+        "surplus_rows": copies - 1,
+    }
+    totals = (F.zeroifnull(F.sum(rows)).alias(name) for name, rows in rows_affected.items())
+    return different.agg(*totals)
 
 
 def repeated_ids(transactions: DataFrame) -> DataFrame:
@@ -83,5 +90,7 @@ def with_point_status(points: DataFrame, grids: Sequence[Grid]) -> DataFrame:
     return points.select("*", F.inline(F.array(*outcomes)))
 
 
-def _different_rows(transactions: DataFrame) -> DataFrame:
-    return transactions.groupBy(*TRANSACTION_COLUMNS).agg(F.count("*").alias("copies"))
+def _different_rows(
+    transactions: DataFrame, columns: Sequence[Column | str] = TRANSACTION_COLUMNS
+) -> DataFrame:
+    return transactions.groupBy(*columns).agg(F.count("*").alias("copies"))

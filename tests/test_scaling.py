@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtally.jobs.transaction_store import TransactionStore
 from gridtally.jobs.validation import validate_points
+from gridtally.operators.audits import transaction_faults
 from gridtally.operators.customers import customer_profiles, rare_high_purchases
 from gridtally.operators.medians import exact_medians
 from gridtally.operators.ranking import first_rows_per_group, with_descending_rank, with_position
@@ -99,6 +100,7 @@ def largest_partition_share(rows):
         ("txn_compare_customer_counts", 1),
         ("txn_top_per_customer", 1),
         ("txn_threshold_sweep", 2),
+        ("txn_validation_summary", 2),
         ("grid_density_coarse", 2),
         ("grid_density_smoothing", 2),
         ("hotspots_shared_borders", 2),
@@ -229,6 +231,12 @@ def test_band_totals_fold_the_bands_of_a_customer_before_the_shuffle(spark, shuf
     assert shuffled(band_totals(sales)) < 2.1 * 4000
 
 
+def test_copies_are_found_with_less_shuffle_than_by_five_columns(spark, sample_tables, shuffled):
+    records = read_table(spark, sample_tables, "txn_records")
+    by_columns = shuffled(records.groupBy(*records.columns).count(), "dataSize")
+    assert shuffled(transaction_faults(records), "dataSize") < 0.75 * by_columns
+
+
 @pytest.mark.parametrize("operator", [customer_profiles, band_totals, validate_points])
 def test_operator_reads_its_input_once_with_eager_steps_included(
     spark, sample_tables, tmp_path, operator

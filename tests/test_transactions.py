@@ -1,9 +1,11 @@
 """Amounts, thresholds and per-customer results, on cases worked out by hand."""
 
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
+from gridtally.functions.fields import joined_fields
 from gridtally.operators import audits, customers, transactions
 from gridtally.sources.generated import from_integers, from_rows
 from gridtally.sources.schemas import TRANSACTIONS
@@ -17,6 +19,8 @@ SHOP = {
     "d": ["199.99", "abc", None],
 }
 NINES, ZEROS = "9" * 60, "0" * 60
+# Made up for the tests: texts that could pass for a border between fields, a length or a null.
+CONFUSABLE = [None, "", "é", "\x1f", "é\x1f", "\x1fé", "0", "-1", "-1\x1f", "\x1f\x1f"]
 
 
 def test_only_plain_decimals_reach_a_threshold(spark):
@@ -32,6 +36,19 @@ def test_a_tiny_negative_amount_is_negative(spark):
     assert faults.first().negative_amount == 1
 
 
+def test_only_rows_equal_in_every_column_are_surplus(spark):
+    different = [(a, b, None, c, d) for a, b, c, d in product(CONFUSABLE, repeat=4)]
+    copies = [(None,) * 5] * 2 + [("1", "a", "-5", "1", "x")] * 3
+    shop = from_rows(spark, different + copies, TRANSACTIONS)
+    assert rows_of(audits.transaction_faults(shop)) == [(10_005, 2002, 2002, 10_002, 3, 10_002, 4)]
+    assert rows_of(audits.transaction_faults(shop.limit(0))) == [(0,) * 7]
+
+
+def test_different_rows_have_different_joined_fields(spark):
+    rows = from_rows(spark, product(CONFUSABLE, repeat=3), "a string, b string, c string")
+    assert rows.select(joined_fields(rows.columns)).distinct().count() == len(CONFUSABLE) ** 3
+
+
 def test_extremes_come_as_text_and_as_numbers(spark):
     assert rows_of(transactions.amount_stats(purchases(spark, SHOP))) == [
         ("1", 12, 4201.99, 4201.99 / 12, "1000", "600", 200.0, 1000.0)
